@@ -1,0 +1,77 @@
+"""Batch jobs that change a stored tracker."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.operators import tracker
+from tidemark.operators.documents import quarantine
+from tidemark.operators.latest import CHANGE_KEY, latest_per_key
+from tidemark.sources.batch_table import BatchTable
+from tidemark.workspace import materialize, write_table
+
+DAILY_BATCH_SCHEMA = (
+    "row_key string, shard string, doc_version bigint, id string, message string, batch_day date, dropped_rows bigint"
+)
+
+
+def backfill(table: BatchTable, documents: DataFrame) -> DataFrame:
+    """Upsert a whole snapshot into the tracker. Returns the tracker with each key's ``outcome``."""
+    before = table.read()
+    return tracker.upsert_outcomes(before, table.upsert(tracker.tracker_row(documents, tie_break="id")))
+
+
+def repair_lost_writes(table: BatchTable, changes: DataFrame, cursors: DataFrame, topic_id: str) -> DataFrame:
+    """Upsert what the topic has passed but the tracker lacks. Returns what was found."""
+    due = changes.select(*CHANGE_KEY, *tracker.PAYLOAD_FIELDS)
+    lost = materialize(tracker.lost_writes(due, cursors, topic_id, table.read()), "lost-writes")
+    table.append(tracker.tracker_row(lost))
+    return lost
+
+
+def archive_expired(table: BatchTable, archive: BatchTable, cutoff: Column) -> None:
+    """Move the rows whose key names an instant before ``cutoff`` from the tracker to the archive.
+
+    They leave the tracker only once the archive has them. Both tables are keyed alike, so a run
+    that failed in between can simply be repeated.
+    """
+    is_expired = tracker.retention_fate(cutoff) == "archived"
+
+    def archive_and_remove(rows: DataFrame) -> DataFrame:
+        archive.append(rows.where(is_expired))
+        return rows.where(~is_expired)
+
+    table.rewrite(archive_and_remove)
+
+
+def migrate_to_document_keys(rows: DataFrame, output: str, rejects: str) -> DataFrame:
+    """Write a new tracker keyed by document id, and the rows without an id to ``rejects``."""
+    identified = tracker.with_document_id(rows)
+    identified.where(F.col("id").isNull()).drop("id").write.parquet(rejects)
+    return write_table(tracker.rekey_by_document(identified), output)
+
+
+def write_daily_batches(changes: DataFrame, path: str) -> BatchTable:
+    """Build a tracker of the feed's messages with one batch per day, holding that day's winners.
+
+    Reading or compacting it counts, in ``dropped_rows``, the batches that each winner beat.
+    """
+    daily = changes.select(tracker.row_key(), *CHANGE_KEY, "id", "message", F.to_date("indexed_at").alias("batch_day"))
+    table = BatchTable(changes.sparkSession, path, DAILY_BATCH_SCHEMA, _merge_counting_losers)
+    table.append_batches(latest_per_key(daily, ["row_key", "batch_day"], dropped_rows=F.lit(0)), "batch_day")
+    return table
+
+
+def split_by_key(keyed: DataFrame, accepted_path: str, rejected_path: str) -> DataFrame:
+    """Write records with a ``row_key`` to one table and the rest to another; return both as stored."""
+    keyed.persist()
+    try:
+        accepted, rejected = quarantine(keyed)
+        return write_table(accepted, accepted_path).unionByName(write_table(rejected, rejected_path))
+    finally:
+        keyed.unpersist()
+
+
+def _merge_counting_losers(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["row_key"], dropped_rows=F.sum(F.col("dropped_rows") + 1) - 1)

@@ -1,0 +1,69 @@
+"""Delivering the feed in batches and saving the positions.
+
+Changes are stored first, and the positions are then taken from what was stored. A failure between
+the two steps delivers those changes again; nothing is ever skipped.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.operators import cursors
+from tidemark.operators.topics import Topic
+from tidemark.sources.batch_table import BatchTable
+from tidemark.workspace import materialize
+
+
+def poll_topic(
+    changes: DataFrame, topic: Topic, positions: BatchTable, output: str, page_rows: int = cursors.PAGE_ROWS
+) -> DataFrame:
+    """Deliver the topic's next page from every shard to the table at ``output``, and return it."""
+    return _deliver(cursors.topic_page(_waiting(changes, topic, positions), page_rows), positions, output)
+
+
+def drain_topic(
+    changes: DataFrame, topic: Topic, positions: BatchTable, output: str, page_rows: int = cursors.PAGE_ROWS
+) -> DataFrame:
+    """Deliver all that waits for the topic, and return it with the ``poll_no`` of each page.
+
+    The pages are those that repeated polls would give, but all are cut in one pass.
+    """
+    return _deliver(cursors.number_pages(_waiting(changes, topic, positions), page_rows), positions, output)
+
+
+def poll_log(delivered: DataFrame) -> DataFrame:
+    """Per shard and poll of ``drain_topic``: how many changes it took, and from where to where."""
+    return delivered.groupBy("shard", "poll_no").agg(
+        F.count("*").alias("delivered"),
+        F.min("doc_version").alias("first_version"),
+        F.max("doc_version").alias("cursor_version"),
+    )
+
+
+def poll_all_topics(
+    changes: DataFrame, topics: DataFrame, positions: BatchTable, page_rows: int = cursors.PAGE_ROWS
+) -> DataFrame:
+    """Move every topic on by a page. Returns all positions, each with the number ``delivered``."""
+    before = positions.read()
+    waiting = cursors.waiting_changes(changes, topics, before).select(*cursors.CURSOR_KEY, "doc_version")
+    after = materialize(cursors.advance_cursor(cursors.topic_page(waiting, page_rows), before), "positions")
+    positions.append(after.where(F.col("delivered") > 0))
+    return after
+
+
+def rewind_topics(changes: DataFrame, positions: BatchTable, since: Column) -> DataFrame:
+    """Move the positions back to before ``since``, and return the moves. No topic may be polling."""
+    moves = cursors.rewind(changes, positions.read(), since)
+    positions.rewrite(lambda _: moves.withColumnRenamed("new_cursor", "cursor_version"))
+    return cursors.with_reopened(moves, changes)
+
+
+def _waiting(changes: DataFrame, topic: Topic, positions: BatchTable) -> DataFrame:
+    return cursors.changes_since(topic.select(changes), positions.read(), topic.topic_id)
+
+
+def _deliver(changes: DataFrame, positions: BatchTable, output: str) -> DataFrame:
+    delivered = BatchTable(changes.sparkSession, output, changes.schema).append(changes)
+    positions.append(cursors.positions_after(delivered))
+    return delivered
