@@ -32,15 +32,14 @@ def json_text(*fields: Column) -> Column:
 def json_members(text: Column) -> Column:
     """The top-level members of ``text`` by name, or null unless it is exactly one JSON object.
 
-    Spark's parser stops at the end of the first value and would accept ``{} junk``. So the text is
-    parsed inside a wrapper object that ends with the text's own hash. That seal only appears if the
-    parser got past the whole text, and the text can't forge it.
+    Spark's parser stops at the end of the first value and would accept ``{} junk``. So what is
+    parsed is the list ``[<text>, <its hash>]``. The hash only comes out second if the text is one
+    whole value, and no text can forge its own hash.
     """
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"seal":"'), seal, F.lit('"}'))
-    wrapper = as_members(F.try_parse_json(wrapped))
-    intact = (F.size(wrapper) == 2) & (wrapper["seal"].try_cast("string") == seal)
-    return F.when(intact, as_members(wrapper["value"]))
+    seal = F.xxhash64(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    intact = F.filter(F.array(parsed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
+    return F.try_variant_get(F.get(intact, 0), "$[0]", _MEMBERS)
 
 
 def value_type(value: Column) -> Column:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import micros_between, parse_instant
 
+# The fields that the main job loads from the collection when it starts.
+SNAPSHOT_FIELDS = ("file_name", "message", "time_stamp")
+
 SEVERITIES = ("DEBUG", "INFO", "WARN", "ERROR", "FATAL")
 ERROR_SEVERITIES = ("ERROR", "FATAL")
 

@@ -29,11 +29,11 @@ def parse_instant(text: Column) -> Column:
     and an optional ``Z`` or ``±HH:mm``. Text without a zone is UTC.
     """
     suffix = F.substring(text, -_OFFSET_LENGTH, _OFFSET_LENGTH)
-    has_offset = F.substring(suffix, 1, 1).isin("+", "-")
-    clock_text = F.when(has_offset, F.left(text, F.length(text) - _OFFSET_LENGTH)).otherwise(F.rtrim(text, F.lit("Z")))
-    minutes = F.substring(suffix, 2, 2).cast("int") * 60 + F.substring(suffix, 5, 2).cast("int")
-    offset = F.when(has_offset, F.when(suffix.startswith("-"), -minutes).otherwise(minutes)).otherwise(0)
-    instant = clock_text.try_cast("timestamp_ntz") - offset * F.lit(timedelta(minutes=1))
+    has_offset = ~text.endswith("Z") & F.substring(suffix, 1, 1).isin("+", "-")
+    minutes = F.substring(suffix, 2, 2).try_cast("int") * 60 + F.substring(suffix, 5, 2).try_cast("int")
+    offset = F.when(suffix.startswith("-"), -minutes).otherwise(minutes) * F.lit(timedelta(minutes=1))
+    shifted = F.left(text, F.length(text) - _OFFSET_LENGTH).try_cast("timestamp_ntz") - offset
+    instant = F.when(has_offset, shifted).otherwise(text.try_cast("timestamp_ntz"))
     return F.when(text.rlike(rf"\A{_INSTANT}\z"), instant)
 
 

@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.log_lines import event_time, first_line, is_error, mask_identifiers
+from tidemark.functions.log_lines import SNAPSHOT_FIELDS, event_time, first_line, is_error, mask_identifiers
 from tidemark.operators.columns import exact_column, with_computed
-from tidemark.operators.joins import join_lookup
+from tidemark.operators.joins import join_lookup, narrow_to_batch
 from tidemark.operators.latest import latest_per_key
 from tidemark.operators.sequences import Sequences
-from tidemark.sources.collection import SNAPSHOT_FIELDS
 from tidemark.workspace import materialize
 
 PREVIEW_ROWS = 20
@@ -98,7 +97,7 @@ def deleted_documents(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 def beyond_snapshot(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The changes that the snapshot does not cover, with ``origin`` new_document or update."""
     covered = F.col("_covered_version")
-    versions = snapshot.select("id", F.col("doc_version").alias("_covered_version"))
+    versions = narrow_to_batch(snapshot, changes, ["id"]).select("id", F.col("doc_version").alias("_covered_version"))
     fresh = join_lookup(changes, versions, "id", "left").where(covered.isNull() | (F.col("doc_version") > covered))
     return _with_origin(fresh, F.when(covered.isNull(), "new_document").otherwise("update")).drop(covered)
 

@@ -1,19 +1,23 @@
 """Connected components by randomised contraction.
 
-Every pass moves each node to the neighbour with the lowest hash and redraws the edges between the
-nodes that remain. Even a long chain shrinks by a constant factor per pass, so the number of passes
-is logarithmic in its length (Bögeholz, Brand and Todor, "In-database connected component analysis",
-ICDE 2020).
+Every pass moves each node towards the neighbour with the lowest hash and redraws the edges between
+the nodes that remain. Even a long chain shrinks by a constant factor per pass, so the number of
+passes is logarithmic in its length (Bögeholz, Brand and Todor, "In-database connected component
+analysis", ICDE 2020).
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import joins
 from tidemark.workspace import materialize
 
+# Once contraction has left no more edges than this, further passes would be all overhead.
+REMAINDER_EDGES = 20_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected ``edges`` (columns ``a`` and ``b``).
@@ -23,21 +27,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes: list[tuple[DataFrame, bool]] = []
     remaining = _store_edges(edges)
-    while size := remaining.count():
+    size = remaining.count()
+    while not passes or size > REMAINDER_EDGES:
         may_be_skewed = size >= joins.HOT_KEY_ROWS
         parents = materialize(_lowest_neighbours(remaining, seed=len(passes)), "parents")
-        moves = _move(parents, ["root"], parents, may_be_skewed)
-        passes.append((moves, may_be_skewed))
-        remaining = _store_edges(_move(remaining, ["a", "b"], moves, may_be_skewed))
+        grandparents = _move(parents, ["root"], parents, may_be_skewed)
+        passes.append((grandparents, may_be_skewed))
+        remaining = _store_edges(_move(remaining, ["a", "b"], grandparents, may_be_skewed))
+        size = remaining.count()
 
-    if not passes:
-        return remaining.toDF("node", "root")
-    labels, _ = passes.pop()
+    labels = _label_remainder(remaining)
     for moves, may_be_skewed in reversed(passes):
         labels = _move(moves, ["root"], labels, may_be_skewed)
     return labels
 
 
+def _label_remainder(edges: DataFrame) -> DataFrame:
+    """Union-find over the at most ``REMAINDER_EDGES`` edges that contraction has left."""
+    parents = {}
+
+    def root_of(node: object) -> object:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parents[node]
+        return node
+
+    ends = edges.toArrow()
+    for a, b in zip(ends["a"].to_pylist(), ends["b"].to_pylist(), strict=True):
+        parents[root_of(a)] = root_of(b)
+    schema = pa.schema({"node": ends["a"].type, "root": ends["a"].type})
+    return edges.sparkSession.createDataFrame(pa.table([list(parents), list(map(root_of, parents))], schema=schema))
+
+
 def _store_edges(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")

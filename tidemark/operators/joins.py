@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from tidemark.functions.timestamps import MICROSECOND, epoch_micros
 
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
+MAX_BROADCAST_HASHES = 2_000_000
 
 _SALTS = 1_024
 _SAMPLED_PER_HOT_KEY = 100
@@ -55,6 +56,18 @@ def join_lookup(
     return joined.drop("_salt")
 
 
+def narrow_to_batch(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop rows of a large table that can't share a key with ``batch``, before a join shuffles them.
+
+    The hashes of a batch of at most ``MAX_BROADCAST_HASHES`` rows are broadcast, eight bytes each.
+    For a larger batch the table is returned whole.
+    """
+    if batch.count() > MAX_BROADCAST_HASHES:
+        return table
+    hashes = batch.select(F.xxhash64(*key).alias("_hash"))
+    return table.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_hash"), "left_semi")
+
+
 def join_intervals(points: DataFrame, time: str, intervals: DataFrame, start: str, end: str) -> DataFrame:
     """Pair each point with every interval that holds it, both ends excluded, by an equi-join.
 

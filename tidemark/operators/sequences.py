@@ -50,8 +50,8 @@ class Sequences:
     ):
         self._group = [group] if group else []
         self._order = list(order)
-        self._in_slice = Window.partitionBy(_SLICE, *self._group).orderBy(*order)
-        self._over_slices = Window.partitionBy(*self._group).orderBy(_SLICE)
+        self._drop_copies = drop_copies
+        self._rows, self._cut_rows, self._parts = rows, None, self._group
 
         cuts = self._choose_cuts(rows, slice_rows or SLICE_ROWS)
         if cuts:
@@ -59,16 +59,14 @@ class Sequences:
             slice_no = self._slice_no(rows, [cut.key for cut in cuts])
             self._rows = rows.withColumn(_SLICE, F.when(is_cut, slice_no).otherwise(0))
             self._cut_rows = rows.where(is_cut).withColumn(_SLICE, slice_no)
-        else:
-            self._rows, self._cut_rows = rows.withColumn(_SLICE, F.lit(0)), None
+            self._parts = [_SLICE, *self._group]
+        self._in_slice = Window.partitionBy(*self._parts).orderBy(*order)
+        self._over_slices = Window.partitionBy(*self._group).orderBy(_SLICE)
 
-        if drop_copies:
-            identity = [_SLICE, *self._group, *order]
-            if all(cut.hits == 1 for cut in cuts):
-                # No row has enough copies to fill a slice, so one shuffle can serve both steps.
-                self._rows = self._rows.repartition(_SLICE, *self._group)
-            self._rows = self._rows.dropDuplicates(identity)
-            self._cut_rows = self._cut_rows.dropDuplicates(identity) if cuts else None
+        if drop_copies and self._parts and all(cut.hits == 1 for cut in cuts):
+            # No row has enough copies to fill a slice, so they can be dropped after the window's shuffle.
+            self._rows = self._rows.repartition(*self._parts)
+        self._rows = self._once(self._rows)
 
     @property
     def rows(self) -> DataFrame:
@@ -80,7 +78,7 @@ class Sequences:
         local = F.row_number().over(self._in_slice).cast("long")
         if self._cut_rows is None:
             return self._with(name, local)
-        sizes = self._per_slice(self._cut_rows, F.count("*"))
+        sizes = self._per_slice(self._once(self._cut_rows), F.count("*"))
         before = F.sum("_summary").over(_before(self._over_slices))
         return self._with(name, local + F.coalesce("_carried", F.lit(0)), sizes, before)
 
@@ -99,16 +97,21 @@ class Sequences:
         local = F.array_compact(F.array(*[F.lead(boxed, ahead).over(self._in_slice) for ahead in range(1, count + 1)]))
         if self._cut_rows is None:
             return self._with(name, local["value"])
-        first_rows = self._cut_rows.withColumn("_place", F.row_number().over(self._in_slice)).where(
-            F.col("_place") <= count
-        )
-        openings = self._per_slice(first_rows, F.sort_array(F.collect_list(F.struct("_place", boxed.alias("box"))))["box"])
+        if count == 1:
+            openings = self._per_slice(self._cut_rows, F.array(F.min_by(boxed, F.struct(*self._order))))
+        else:
+            placed = self._once(self._cut_rows).withColumn("_place", F.row_number().over(self._in_slice))
+            in_order = F.sort_array(F.collect_list(F.struct("_place", boxed.alias("box"))))["box"]
+            openings = self._per_slice(placed.where(F.col("_place") <= count), in_order)
         after = F.flatten(F.collect_list("_summary").over(self._over_slices.rowsBetween(1, count)))
         following = F.slice(F.concat(local, F.coalesce("_carried", F.array())), 1, count)
         return self._with(name, following["value"], openings, after)
 
+    def _once(self, rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates([*self._parts, *self._order]) if self._drop_copies else rows
+
     def _per_slice(self, rows: DataFrame, summary: Column) -> DataFrame:
-        return rows.groupBy(_SLICE, *self._group).agg(summary.alias("_summary"))
+        return rows.groupBy(*self._parts).agg(summary.alias("_summary"))
 
     def _with(
         self, name: str, value: Column, summaries: DataFrame | None = None, carried: Column | None = None
@@ -117,7 +120,7 @@ class Sequences:
         rows = self._rows
         if summaries is not None:
             # A cut makes at most two slices, so this side has at most 2 * MAX_CUTS rows.
-            slice_key = F.struct(_SLICE, *self._group)
+            slice_key = F.struct(*self._parts)
             carries = summaries.select(slice_key.alias("_carried_to"), carried.alias("_carried"))
             rows = rows.join(F.broadcast(carries), slice_key == F.col("_carried_to"), "left")
         extended = copy(self)

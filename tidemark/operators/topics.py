@@ -59,36 +59,37 @@ def past_start(changes: DataFrame) -> DataFrame:
 
 
 def match_topics(changes: DataFrame, topics: DataFrame) -> DataFrame:
-    """One row per change and row of ``topics`` that it matches, with ``topic_id`` and ``doc_fields``.
+    """One row per change and row of ``topics`` that it matches, with the topic's other columns.
 
     A topic's ``file_prefix``, ``severity`` and ``needle`` are literal, and null where it sets no
     condition. The join is on the severity: a change only meets the topics that ask for its own
     severity or for none.
     """
+    others = [column for column in topics.columns if column not in ("file_prefix", "severity", "needle")]
+    # The sign keeps a topic that asks for an empty severity apart from one that asks for none.
+    named, any_severity = F.concat(F.lit("="), "severity"), F.lit("")
     conditions = topics.select(
-        "topic_id",
-        "doc_fields",
+        *others,
         F.col("file_prefix").alias("_prefix"),
         F.col("needle").alias("_needle"),
-        _severity_key(F.col("severity")).alias("_wanted"),
+        F.coalesce(named, any_severity).alias("_wanted"),
     )
-    own_and_any = F.array_distinct(F.array(_severity_key(F.col("severity")), F.lit("")))
     matches = (
         (F.col("_offered") == F.col("_wanted"))
         & (F.col("_prefix").isNull() | F.col("file_name").startswith(F.col("_prefix")))
         & (F.col("_needle").isNull() | F.col("message").contains(F.col("_needle")))
     )
-    offers = changes.withColumn("_offered", F.explode(own_and_any))
-    return offers.join(conditions, matches).select("topic_id", "doc_fields", *changes.columns)
+    offers = changes.withColumn("_offered", F.explode(F.array(named, any_severity)))
+    return offers.join(conditions, matches).select(*others, *changes.columns)
 
 
-def blank_unlisted_fields(matches: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Reduce ``match_topics`` rows to ``fields``, each null unless the row's topic lists it."""
+def with_field_flags(topics: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add ``shows_<field>``: whether the topic's ``doc_fields`` list that field, or ``*``."""
     listed = F.split(F.trim("doc_fields"), " *, *")
-    shown = [F.when(F.arrays_overlap(listed, F.lit([ALL_FIELDS, field])), F.col(field)).alias(field) for field in fields]
-    return matches.select("topic_id", *CHANGE_KEY, *shown)
+    return topics.withColumns({f"shows_{field}": F.arrays_overlap(listed, F.lit([ALL_FIELDS, field])) for field in fields})
 
 
-def _severity_key(severity: Column) -> Column:
-    """The empty text for no severity, which the marker keeps apart from an empty severity."""
-    return F.coalesce(F.concat(F.lit("="), severity), F.lit(""))
+def blank_unlisted_fields(matches: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Reduce the matches of topics ``with_field_flags`` to ``fields``, each null unless it is listed."""
+    shown = [F.when(F.col(f"shows_{field}"), F.col(field)).alias(field) for field in fields]
+    return matches.select("topic_id", *CHANGE_KEY, *shown)

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.functions.log_lines import SNAPSHOT_FIELDS
 from tidemark.functions.timestamps import instant_literal
 from tidemark.operators import collection, history
 from tidemark.operators.latest import CHANGE_KEY
-from tidemark.sources.collection import SNAPSHOT_FIELDS, export_json_lines, scan_collection, scan_collection_fields
+from tidemark.sources.collection import export_json_lines, scan_collection, scan_collection_fields
 from tidemark.sources.tables import read_table, table_source
 from tidemark.workspace import new_folder, write_table
 

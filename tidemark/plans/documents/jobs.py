@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.batch.maintenance import split_by_key
 from tidemark.operators import documents, schemas
-from tidemark.operators.maintenance import split_by_key
 from tidemark.sources.tables import read_table
 from tidemark.workspace import new_folder
 

@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.batch import polling
 from tidemark.functions.predicates import contains, equals, holds, in_range, starts_with
 from tidemark.functions.timestamps import instant_literal
-from tidemark.operators import cursors, polling
+from tidemark.operators import cursors
 from tidemark.operators.topics import MATCH_ALL, Topic, topic_fields, topic_filter
 from tidemark.operators.tracker import PAYLOAD_FIELDS
 from tidemark.sources.batch_table import BatchTable

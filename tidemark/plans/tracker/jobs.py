@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.batch import maintenance
 from tidemark.functions.timestamps import instant_literal
-from tidemark.operators import maintenance, tracker
+from tidemark.operators import tracker
 from tidemark.sources.batch_table import BatchTable
 from tidemark.sources.stores import tracker_scan, tracker_table
 from tidemark.sources.tables import read_table, register_table

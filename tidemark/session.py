@@ -5,30 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.ui.enabled": "false",
-}
-
-
-def create_session(
-    app_name: str = "tidemark", master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Start a session. What ``spark-submit`` or ``settings`` say wins over the defaults."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
-    if master:
-        builder = builder.master(master)
-    submitted = SparkConf()
-    for key, value in DEFAULT_SETTINGS.items():
-        if key not in (settings or {}) and not submitted.contains(key):
-            builder = builder.config(key, value)
-    return builder.getOrCreate()
+# Let Spark split a skewed join even where that costs a further shuffle.
+_DEFAULT_SQL_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+
+def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session, or join the running one. Spark's web page is off unless ``settings`` say otherwise."""
+    builder = SparkSession.builder.appName("tidemark").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key in _unset(spark, _DEFAULT_SQL_SETTINGS):
+        spark.conf.set(key, _DEFAULT_SQL_SETTINGS[key])
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -40,7 +29,7 @@ def is_local(spark: SparkSession) -> bool:
 @contextmanager
 def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those SQL settings that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    unset = _unset(spark, settings)
     for key in unset:
         spark.conf.set(key, settings[key])
     try:
@@ -48,3 +37,7 @@ def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def _unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    return [key for key in settings if spark.conf.get(key, None) is None]

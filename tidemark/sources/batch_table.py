@@ -106,7 +106,9 @@ class BatchTable:
         if replaces is not None:
             filesystem.write_text(self.spark, f"{self.path}/{folder}/{_REPLACED_LABELS}", "\n".join(sorted(replaces)))
         rows = rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
-        writer = rows.withColumn("batch", F.col(batch_column)).write.partitionBy("batch") if batch_column else rows.write
+        writer = rows.write
+        if batch_column:
+            writer = rows.withColumn("batch", F.col(batch_column)).hint("rebalance", "batch").write.partitionBy("batch")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(f"{self.path}/{folder}", self._file_format, mode="append")
         return folder

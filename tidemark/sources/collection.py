@@ -8,11 +8,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tidemark.functions.log_lines import SNAPSHOT_FIELDS
 from tidemark.sources import filesystem
 
-# The fields that the main job loads when it starts.
-SNAPSHOT_FIELDS = ("file_name", "message", "time_stamp")
-
 _JSON_LINES_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 

@@ -13,7 +13,7 @@ from tidemark.operators.collection import beyond_snapshot
 from tidemark.operators.cursors import waiting_changes
 from tidemark.operators.documents import MEMBER_NAMES, document_json
 from tidemark.operators.latest import CHANGE_KEY
-from tidemark.operators.topics import Topic, blank_unlisted_fields, past_start
+from tidemark.operators.topics import Topic, blank_unlisted_fields, past_start, with_field_flags
 from tidemark.sources.batch_table import BatchTable
 from tidemark.sources.day_folder import DayFolder
 from tidemark.streaming.subscription import Subscription
@@ -45,11 +45,12 @@ def json_lines_sink(
 
 def read_json_archive(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
     """The lines that ``json_lines_sink`` committed, with ``columns`` (name to type) decoded from them."""
-    lines = spark.read.schema("json_line string, archive_day string").text(path)
+    lines = spark.read.text(path).withColumnRenamed("value", "json_line")
+    day = F.col("archive_day") if "archive_day" in lines.columns else F.lit(None)
     members = ", ".join(f"`{MEMBER_NAMES.get(name, name)}` {data_type}" for name, data_type in columns.items())
     decoded = lines.withColumn("document", F.from_json("json_line", members, {"mode": "FAILFAST"}))
     values = [F.col("document")[MEMBER_NAMES.get(name, name)].alias(name) for name in columns]
-    return decoded.select(F.to_date("archive_day").alias("archive_day"), *values, "json_line")
+    return decoded.select(day.cast("date").alias("archive_day"), *values, "json_line")
 
 
 def fan_out(
@@ -64,7 +65,7 @@ def fan_out(
 
     A topic gets the matching deliveries past its cursors, with the fields that it does not list blanked.
     """
-    rows = blank_unlisted_fields(waiting_changes(feed, topics, cursors), fields)
+    rows = blank_unlisted_fields(waiting_changes(feed, with_field_flags(topics, fields), cursors), fields)
     return subscription.to_files(rows.withColumn("topic", F.col("topic_id")), path, partition_by=["topic"])
 
 

@@ -103,7 +103,7 @@ class Acknowledgements:
 
         def match(new: DataFrame, batch: str) -> None:
             at = F.col("at")
-            nearby = history.read_around(new, at - self._within, at, at + self._within)
+            nearby = history.read_related(new, ["file_name"], at - self._within, at, at + self._within)
             self._results.upsert(self._affected(new, nearby), batch)
             history.append_new(new, events.columns)
 
