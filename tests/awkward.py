@@ -62,7 +62,8 @@ TIME_TEXTS = [
     *["2024-01-05T00:00:00.0000001Z", "2024-01-05T00:00:00.Z", "2024-01-05T00:00:00Z\n", " 2024-01-05T00:00:00Z"],
     *["2024-01-05t00:00:00z", "2024-01-05T24:00:00Z", "2024-01-05T23:59:60Z", "2024-01-05T00:00:00+0200"],
     *["2024-02-30T00:00:00Z", "2024-02-29T00:00:00-00:30", "2023-02-29 00:00:00", "0000-00-00T00:00:00Z"],
-    *["2024-03-10 02:30:00", "2024-11-03 01:30:00", "1969-12-31T23:59:59.5Z", "1500-06-01 12:00:00", "٢٠٢٤-01-05 00:00:00"],
+    *["2024-03-10 02:30:00", "2024-11-03 01:30:00", "1969-12-31T23:59:59.5Z", "1500-06-01 12:00:00"],
+    "٢٠٢٤-01-05 00:00:00",
 ]
 SEVERITIES = [None, "", "DEBUG", "INFO", "INFO", "INFO", "INFO", "WARN", "ERROR", "ERROR", "FATAL", "error", " INFO"]
 FLAGS = [None, None, "0", "", "1", "1", "1", " ", "00", "Y"]
@@ -90,9 +91,7 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
     return {
         "doc_changes": _with_copies(random, changes),
         "log_docs": _snapshot(random, changes),
-        "raw_feed": [
-            {"feed_seq": number * 3, "received_at": _time(random), "payload": _payload(random)} for number in range(600)
-        ],
+        "raw_feed": _raw_feed(random),
         "tracker_rows": _tracker_rows(random, changes),
         "replay_tracker": [_file_state(random, name, 0.9) for name in [HOT_FILE, *FILES[:60], "/logs/idle.log"]],
         "replay_updates": _with_copies(
@@ -103,7 +102,7 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
             ],
         ),
         "file_lookups": [
-            {"lookup_id": number, "requested_at": _time(random), "file_name": random.choice([None, "%", _file(random)])}
+            {"lookup_id": number, "requested_at": _time(random), "file_name": _typed_name(random)}
             for number in range(200)
         ],
         "replay_windows": _windows(random),
@@ -130,6 +129,11 @@ def _file(random: Random) -> str:
     return HOT_FILE if random.random() < 1 / 3 else random.choice(FILES)
 
 
+def _typed_name(random: Random) -> str | None:
+    name = _file(random)
+    return random.choice([None, "%", name, name, f" {name.upper()}"])
+
+
 def _time_text(random: Random, document: int) -> str | None:
     """A third are one text and some are junk. The rest link a document to its neighbours in a long chain."""
     draw = random.random()
@@ -184,6 +188,15 @@ def _payload(random: Random) -> str | None:
     return random.choice(["{%s}", " {\n%s\t}\r\n"]) % ",".join(members)
 
 
+def _raw_feed(random: Random) -> list[dict]:
+    out_of_order = [json.dumps({"timeStamp": "twice", "_version_": version}) for version in (2**62 + 1, 2**62)]
+    payloads = [_payload(random) for _ in range(600)] + out_of_order
+    return [
+        {"feed_seq": number * 3, "received_at": _time(random), "payload": payload}
+        for number, payload in enumerate(payloads)
+    ]
+
+
 def _tracker_rows(random: Random, changes: list[dict]) -> list[dict]:
     newest = {change["time_stamp"]: change["doc_version"] for change in sorted(changes, key=lambda c: c["doc_version"])}
     keys = [key for key in newest if key is not None and (key in TIME_TEXTS or random.random() < 0.7)]
@@ -209,7 +222,8 @@ def _file_state(random: Random, name: str, registered_share: float) -> dict:
 
 
 def _windows(random: Random) -> list[dict]:
-    bounds = [f"{moment}:00" for moment in MOMENTS] + ["0001-01-01 00:00:00", "9999-12-31 23:59:59", "2024-01-05 10:05:00"]
+    bounds = [f"{moment}:00" for moment in MOMENTS]
+    bounds += ["0001-01-01 00:00:00", "9999-12-31 23:59:59", "2024-01-05 10:05:00"]
     junk = [None, "", "2024-01-05", "2024-02-30 00:00:00", "2024-01-05T10:00:00", " 2024-01-05 10:00:00"]
     pairs = [(start, end) for start in bounds for end in bounds]
     pairs += [pair for text in junk for pair in [(text, bounds[4]), (bounds[0], text)]] + random.sample(pairs, 5)

@@ -10,6 +10,8 @@ from tidemark.plans.catalog import all_jobs, expected_sql
 from tidemark.sources import database
 from tidemark.sources.stores import tracker_table
 
+FATAL = "severity = 'FATAL'"
+
 
 @pytest.fixture
 def subscription(spark, small_data, tmp_path):
@@ -19,12 +21,13 @@ def subscription(spark, small_data, tmp_path):
 
 @pytest.fixture
 def fatal_keys(small_data):
-    return bag(sql(small_data, "SELECT DISTINCT coalesce(time_stamp, 'null') FROM doc_changes WHERE severity = 'FATAL'")[1])
+    _, keys = sql(small_data, f"SELECT DISTINCT coalesce(time_stamp, 'null') FROM doc_changes WHERE {FATAL}")
+    return bag(keys)
 
 
 def test_follow_and_compact(spark, subscription, fatal_keys, tmp_path, capsys):
     tracker = str(tmp_path / "tracker")
-    main(["follow", *subscription, "--query", "severity = 'FATAL'", "--fields", "*", "--tracker", tracker])
+    main(["follow", *subscription, "--query", FATAL, "--fields", "*", "--tracker", tracker])
     main(["compact", "--tracker", tracker])
     assert bag(tracker_table(spark, tracker).read().select("row_key")) == fatal_keys
     assert f"{tracker}/batch-fatal-" in capsys.readouterr().out
@@ -32,7 +35,7 @@ def test_follow_and_compact(spark, subscription, fatal_keys, tmp_path, capsys):
 
 def test_follow_into_a_database(spark, subscription, fatal_keys, tmp_path):
     url = database.embedded_database(spark, str(tmp_path))
-    main(["follow", *subscription, "--query", "severity = 'FATAL'", "--fields", "id", "--tracker", "t", "--database-url", url])
+    main(["follow", *subscription, "--query", FATAL, "--fields", "id", "--tracker", "t", "--database-url", url])
     assert bag(spark.read.jdbc(url, "t").select("row_key")) == fatal_keys
 
 

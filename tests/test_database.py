@@ -23,15 +23,15 @@ def tracker(spark, url):
 
 
 def offers(spark, *rows):
-    return frame(spark, TRACKER_SCHEMA, [(key, "metadata", payload, version, tie) for key, payload, version, tie in rows])
+    return frame(spark, TRACKER_SCHEMA, [(key, "metadata", *values) for key, *values in rows])
 
 
 def payloads(tracker):
     return dict(tracker.read().select("row_key", "payload").collect())
 
 
-def count(spark, url, source):
-    return spark.read.jdbc(url, source).count()
+def count(spark, url, table, condition):
+    return spark.read.jdbc(url, f"(SELECT 1 AS one FROM {table} WHERE {condition}) matching").count()
 
 
 def test_keys_match_exactly_and_text_is_stored_whole(spark, tracker):
@@ -42,8 +42,9 @@ def test_keys_match_exactly_and_text_is_stored_whole(spark, tracker):
 
 
 def test_the_highest_version_wins_in_whatever_batch_it_comes(spark, tracker):
-    first = offers(spark, ("stale", "old", 1, "b"), ("ahead", "old", 9, "a"), ("none", "old", None, None), ("tie", "old", 5, "😀"))
-    second = offers(spark, *[(key, "new", 5, "～") for key in ("stale", "ahead", "none", "tie")])
+    ranks = {"stale": (1, "b"), "ahead": (9, "a"), "none": (None, None), "tie": (5, "😀")}
+    first = offers(spark, *[(key, "old", *rank) for key, rank in ranks.items()])
+    second = offers(spark, *[(key, "new", 5, "～") for key in ranks])
     for batch in (first, second, first, second):
         tracker.upsert(batch)
     assert payloads(tracker) == {"stale": "new", "ahead": "old", "none": "new", "tie": "old"}
@@ -64,11 +65,11 @@ def test_a_failed_batch_leaves_no_rows_tables_or_connections(spark, url, tracker
     with pytest.raises(Exception, match="NULL"):
         tracker.upsert(offers(spark, *[(str(number), "fine", 1, "s") for number in range(20)], ("bad", None, 1, "s")))
     assert payloads(tracker) == {}
-    assert count(spark, url, f"(SELECT tableid FROM sys.systables WHERE tablename LIKE '{tracker.settings.table.upper()}%') t") == 1
-    assert count(spark, url, "(SELECT xid FROM syscs_diag.transaction_table WHERE type = 'UserTransaction') t") == 1
+    assert count(spark, url, "sys.systables", f"tablename LIKE '{tracker.settings.table.upper()}%'") == 1
+    assert count(spark, url, "syscs_diag.transaction_table", "type = 'UserTransaction'") == 1
 
 
-@pytest.mark.parametrize(("url", "table"), [(None, "tracker"), ("jdbc:derby:x", ""), ("jdbc:derby:x", "t; DROP TABLE t")])
+@pytest.mark.parametrize(("url", "table"), [(None, "tracker"), ("jdbc:x", ""), ("jdbc:x", "t; DROP TABLE t")])
 def test_missing_or_unsafe_settings_are_refused(url, table):
     with pytest.raises(ValueError, match="needs|plain table name"):
         DatabaseSettings(url, table)

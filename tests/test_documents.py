@@ -60,7 +60,8 @@ def test_json_decodes_to_the_document(spark, request, data):
 @given(st.lists(st.tuples(JSON_LIKE, JSON_LIKE), min_size=50, max_size=100))
 def test_only_exactly_one_object_is_readable(spark, fragments):
     payloads = [*awkward.NOT_OBJECTS, '{"a": NaN}', '{"a": 1,}', '{"a": "\x01"}', '{"a": 1}, 1]', "{}", ' {"a": [] }\n']
-    payloads += [text for inner, after in fragments for text in (f'{{"k": {inner}}}', f'{{"k": 1}}{after}', f"{inner}{{}}")]
+    for inner, after in fragments:
+        payloads += [f'{{"k": {inner}}}', f'{{"k": 1}}{after}', f"{inner}{{}}"]
     table = documents.json_to_table(feed(spark, payloads), {})
     assert [row["readable"] for row in records(table)] == [is_strict_object(text) for text in payloads]
 
@@ -116,7 +117,7 @@ def test_inference_widens_numbers_and_falls_back_to_text(spark):
 
 
 def test_drift_tells_integers_by_how_they_are_written(spark):
-    numbers = {"huge": "9" * 45, "wide": "-" + "9" * 20, "whole": "100.0", "power": "1e45", "long_fraction": "9" * 20 + ".0"}
+    numbers = {"huge": "9" * 45, "wide": "-" + "9" * 20, "whole": "100.0", "power": "1e45", "long": "9" * 20 + ".0"}
     payload = "{" + ", ".join(f'"{name}": {text}' for name, text in numbers.items()) + "}"
     types = {row["field_name"]: row["json_type"] for row in records(schemas.schema_drift(feed(spark, [payload])))}
     assert [name for name in numbers if types[name] == "integer"] == ["huge", "wide"]

@@ -43,9 +43,10 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir, changes):
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir, changes):
     report = records(jobs.approx_delay_percentiles(spark, data_dir))
-    assert {row["shard"] for row in report} == {change["shard"] for change in changes if change["delay"] is not None}
+    timed = [change for change in changes if change["delay"] is not None]
+    assert {row["shard"] for row in report} == {change["shard"] for change in timed}
     for row in report:
-        delays = sorted(change["delay"] for change in changes if change["shard"] == row["shard"] and change["delay"] is not None)
+        delays = sorted(change["delay"] for change in timed if change["shard"] == row["shard"])
         assert row["timed_rows"] == len(delays)
         for name, rank in sketches.DELAY_QUANTILES.items():
             low = max(1, math.floor((rank - 0.005) * len(delays)))
@@ -55,7 +56,7 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir, changes):
 
 def test_all_hot_values_and_no_cold_ones_are_found(spark, data_dir, changes):
     exact = Counter((field, change[field]) for change in changes for field in ("id", "file_name", "time_stamp"))
-    found = {(row["field_name"], row["hot_value"]): row["estimated_rows"] for row in records(jobs.approx_hot_keys(spark, data_dir))}
+    found = {(field, value): rows for field, value, rows in jobs.approx_hot_keys(spark, data_dir).collect()}
     assert {key for key, rows in exact.items() if key[1] is not None and rows >= 0.003 * len(changes)} <= set(found)
     for key, estimate in found.items():
         assert key[1] is not None
@@ -91,4 +92,5 @@ def test_a_sample_has_its_share_of_documents_with_whole_histories(spark, data_di
 
 def test_added_rows_do_not_change_a_documents_fate(spark):
     ids = spark.range(2_000).selectExpr("string(id) AS id")
-    assert bag(feed.sample_documents(ids, 0.3).where("int(id) < 500")) == bag(feed.sample_documents(ids.limit(500), 0.3))
+    at_first = bag(feed.sample_documents(ids.where("int(id) < 500"), 0.3))
+    assert {row for row in bag(feed.sample_documents(ids, 0.3)) if int(row[0]) < 500} == set(at_first)

@@ -40,7 +40,8 @@ def test_a_table_is_narrowed_only_to_a_small_batch(spark, monkeypatch):
 
 def test_intervals_of_any_length_meet_their_points_once(spark):
     random, origin = Random(2), at("1970-01-01")
-    times = [origin + timedelta(microseconds=random.choice([-1, 1]) * int(10 ** random.uniform(0, 16.5))) for _ in range(120)]
+    distances = [random.choice([-1, 1]) * int(10 ** random.uniform(0, 16.5)) for _ in range(120)]
+    times = [origin + timedelta(microseconds=distance) for distance in distances]
     times += [origin, origin + timedelta(hours=32), origin - timedelta(hours=1)]
     intervals = [(number, random.choice(times), random.choice([*times, None])) for number in range(150)]
     joined = joins.join_intervals(

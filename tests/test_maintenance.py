@@ -38,7 +38,8 @@ def test_retention_puts_each_row_in_one_table_and_then_moves_nothing(spark, awkw
 
 
 def test_rekeying_accounts_for_every_row(spark, awkward_data, tmp_path):
-    merged = jobs.tracker_rekey_by_document(spark, awkward_data, output=str(tmp_path)).groupBy().sum("merged_rows").first()[0]
+    rekeyed = jobs.tracker_rekey_by_document(spark, awkward_data, output=str(tmp_path))
+    merged = sum(row.merged_rows for row in rekeyed.collect())
     set_aside = spark.read.parquet(str(tmp_path / "quarantine")).count()
     assert merged + set_aside == read_table(spark, awkward_data, "tracker_rows").count()
 

@@ -23,6 +23,10 @@ from tidemark.sources.stores import REPLAY_SCHEMA
 from tidemark.sources.tables import read_table
 
 MESSAGE_SCHEMA = "message string, severity string"
+CHANGE_SCHEMA = (
+    "id string, doc_version bigint, shard string, indexed_at timestamp_ntz, "
+    "time_stamp string, severity string, host string"
+)
 WORDS = ["amber", "birch", "cobalt", "dune", "ember"]
 
 
@@ -36,7 +40,9 @@ class TestSeverity:
         predicted = records(jobs.severity_prediction(spark, small_data))
         labelled = [row for row in predicted if row["severity"] in SEVERITIES]
         assert len(labelled) > 1_000
-        assert mean(row["severity"] == row["predicted_severity"] for row in labelled) >= 0.85
+        accuracy = mean(row["severity"] == row["predicted_severity"] for row in labelled)
+        assert accuracy >= 0.85
+        assert abs(mean(row["confidence"] for row in labelled) - accuracy) < 0.04
         assert all(0 <= row["confidence"] <= 1 for row in predicted)
 
     def test_only_the_message_counts_and_all_of_it(self, spark):
@@ -63,22 +69,25 @@ class TestReplayRisk:
 
     def test_a_files_own_flags_do_not_count(self, spark):
         day = at("2024-01-01")
-        files = [(f"/logs/{service}/{n}.log", None, day, flag, "1") for n in range(30) for service, flag in ["a0", "b1"]]
+        flags = {"a": "0", "b": "1"}
+        files = [(f"/logs/{service}/{n}.log", None, day, flags[service], "1") for n in range(30) for service in flags]
         model = ReplayRiskModel.fit(frame(spark, REPLAY_SCHEMA, files))
-        asked = [("/logs/a/x", None, day, "1", "1"), ("/logs/a/y", None, day, "0", ""), ("/logs/b/z", "kb=-5", day, "0", "0")]
+        asked = [("/logs/a/x", None, day, "1", "1"), ("/logs/a/y", None, day, "0", "")]
+        asked += [("/logs/b/z", "kb=-5", day, "0", "0")]
         done, pending, other = (row.risk for row in model.predict(frame(spark, REPLAY_SCHEMA, asked)).collect())
         assert done == pending > 0.5 > other
 
     @pytest.mark.parametrize(("flags", "risk"), [("", 0.5), ("11", 0.25), ("00", 0.75)])
     def test_without_both_kinds_of_file_the_risk_is_the_base_rate(self, spark, flags, risk):
         files = frame(spark, REPLAY_SCHEMA, [(str(n), None, None, flag, None) for n, flag in enumerate(flags)])
-        assert ReplayRiskModel.fit(files).predict(frame(spark, REPLAY_SCHEMA, [("", "", None, "", "")])).first().risk == risk
+        asked = frame(spark, REPLAY_SCHEMA, [("", "", None, "", "")])
+        assert ReplayRiskModel.fit(files).predict(asked).first().risk == risk
 
 
 class TestVolume:
     def test_the_forecast_beats_the_mean(self, spark, large_data):
-        hourly = "SELECT shard, date_trunc('hour', indexed_at), count(DISTINCT doc_version) FROM doc_changes GROUP BY ALL"
-        actual = {(shard, hour): changes for shard, hour, changes in sql(large_data, hourly)[1]}
+        hourly = "SELECT shard, date_trunc('hour', indexed_at), count(DISTINCT doc_version) FROM doc_changes"
+        actual = {(shard, hour): changes for shard, hour, changes in sql(large_data, f"{hourly} GROUP BY ALL")[1]}
         usual = Counter()
         for (shard, hour), changes in actual.items():
             usual[shard] += changes / 552 if hour < at("2024-01-24") else 0
@@ -98,18 +107,23 @@ class TestVolume:
 
 def test_planted_anomalies_are_found_and_little_else(spark):
     random, start, rows = Random(3), at("2024-01-01"), []
-    planted = {("a", 50): "volume_spike", ("b", 100): "volume_drop", ("c", 150): "error_surge", ("a", 200): "slow_indexing"}
+    planted = {
+        ("a", 50): "volume_spike",
+        ("b", 100): "volume_drop",
+        ("c", 150): "error_surge",
+        ("a", 200): "slow_indexing",
+    }
     for host, hour in ((host, hour) for host in "abc" for hour in range(21 * 24)):
         finding = planted.get((host, hour))
         usual = (30 if hour % 24 < 12 else 12) + random.randint(-3, 3)
         for _ in range({"volume_spike": 5 * usual, "volume_drop": 0}.get(finding, usual)):
             indexed_at = start + timedelta(hours=hour, seconds=random.randrange(3_600))
-            logged_at = indexed_at - timedelta(seconds=random.uniform(1, 5) * (200 if finding == "slow_indexing" else 1))
+            delay = random.uniform(1, 5) * (200 if finding == "slow_indexing" else 1)
+            logged_at = indexed_at - timedelta(seconds=delay)
             severity = "ERROR" if random.random() < (0.9 if finding == "error_surge" else 0.1) else None
             rows.append((str(len(rows)), len(rows), "s", indexed_at, logged_at.isoformat(), severity, host))
     rows += [rows[0]] * 500 + [("x", -1, "s", start, "junk", "", None)]
-    schema = "id string, doc_version bigint, shard string, indexed_at timestamp_ntz, time_stamp string, severity string, host string"
-    flagged = records(detect_anomalies(frame(spark, schema, rows)).where("is_anomaly"))
+    flagged = records(detect_anomalies(frame(spark, CHANGE_SCHEMA, rows)).where("is_anomaly"))
     found = {(row["host"], (row["hour_start"] - start) // timedelta(hours=1)): row["findings"] for row in flagged}
     assert found == {key: [finding] for key, finding in planted.items()}
 
@@ -117,7 +131,7 @@ def test_planted_anomalies_are_found_and_little_else(spark):
 class TestTemplates:
     def test_planted_templates_are_recovered(self, spark):
         frames = "".join(f"\n\tat {module}.{method}.run(line 7)" for module in WORDS for method in WORDS)
-        expected = {f"pool {a} sent {n} jobs to {b}": "pool <*> sent # jobs to <*>" for n, a in enumerate(WORDS) for b in WORDS}
+        expected = {f"pool {a} sent {len(a)} jobs to {b}": "pool <*> sent # jobs to <*>" for a in WORDS for b in WORDS}
         expected |= {f"disk {state}": f"disk {state}" for state in ("full", "empty")}
         expected |= {word: word for word in WORDS}
         expected |= {f"crash 0x1f{frames}\nend": "crash #\n\tat <*>.<*>.run(line #)\nend", None: "", "": ""}
@@ -133,7 +147,8 @@ class TestTemplates:
         sizes = Counter(row["template"] for row in assigned)
         assert sum(size for _, size in sizes.most_common(40)) > 0.9 * len(messages)
         for row in assigned:
-            headline = re.escape(row["template"].split("\n")[0]).replace(re.escape(WILDCARD), r"\w+").replace(r"\#", r"[\w#]+")
-            assert re.fullmatch(headline, re.split(r"[\r\n]", messages[row["id"]])[0])
+            headline = re.escape(row["template"].split("\n")[0])
+            pattern = headline.replace(re.escape(WILDCARD), r"\w+").replace(r"\#", r"[\w#]+")
+            assert re.fullmatch(pattern, re.split(r"[\r\n]", messages[row["id"]])[0])
             assert row["needle"] in messages[row["id"]]
             assert row["template_documents"] == sizes[row["template"]]

@@ -31,11 +31,12 @@ def shuffles(plan):
     ],
 )
 def test_filters_reach_the_scan(spark, small_data, job, pushed):
-    assert any(pushed in line for line in plan_of(spark, small_data, job).splitlines() if line.startswith("PushedFilters"))
+    assert any(pushed in filters for filters in re.findall("PushedFilters: .*", plan_of(spark, small_data, job)))
 
 
 def test_the_snapshot_reads_three_columns(spark, small_data):
-    assert "ReadSchema: struct<file_name:string,message:string,time_stamp:string>" in plan_of(spark, small_data, "collection_snapshot")
+    plan = plan_of(spark, small_data, "collection_snapshot")
+    assert "ReadSchema: struct<file_name:string,message:string,time_stamp:string>" in plan
 
 
 @pytest.mark.parametrize(

@@ -66,7 +66,8 @@ def test_draining_cuts_the_same_pages_and_leaves_nothing(changes, positions, tmp
 
 @pytest.mark.parametrize("page_rows", [1, 7, 500, 5_000])
 def test_a_page_holds_exactly_the_lowest_versions(spark, page_rows):
-    waiting = spark.range(9_000).selectExpr("'t' AS topic_id", "'s' AS shard", "int(id / 3) * int(id / 3) AS doc_version")
+    squares_thrice = "int(id / 3) * int(id / 3) AS doc_version"
+    waiting = spark.range(9_000).selectExpr("'t' AS topic_id", "'s' AS shard", squares_thrice)
     assert keys_of(topic_page(waiting, page_rows)) == [("s", step * step) for step in range(min(page_rows, 3_000))]
 
 

@@ -32,12 +32,22 @@ def brute_force(rows, grouped):
         values = [value for _, _, value in members]
         for place, row in enumerate(members):
             known = [value for value in values[:place] if value is not None]
-            yield *row, place + 1, known[-1] if known else None, values[place + 1 : place + 2], values[place + 1 : place + 4]
+            later = values[place + 1 :]
+            yield *row, place + 1, known[-1] if known else None, later[:1], later[:3]
 
 
 @pytest.mark.parametrize(
     ("group", "slice_rows", "copies"),
-    [("name", 1_000, 0), ("name", 1_000, 50), ("name", 1, 0), ("name", 30, 1), ("name", 30, 300), (None, 2, 0), (None, 50, 300)],
+    [
+        ("name", 1_000, 0),
+        ("name", 1_000, 50),
+        ("name", 1, 0),
+        ("name", 30, 1),
+        ("name", 30, 300),
+        (None, 1_000, 50),
+        (None, 2, 0),
+        (None, 50, 300),
+    ],
 )
 def test_results_do_not_depend_on_the_cuts(spark, group, slice_rows, copies):
     rows = make_rows(copies)

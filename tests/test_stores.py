@@ -19,7 +19,7 @@ OFFERS = st.tuples(st.sampled_from(["a", "a ", "A", ""]), st.integers(1, 4), st.
 
 
 def offers(spark, *rows):
-    return frame(spark, TRACKER_SCHEMA, [(key, "metadata", f"{version}{tie}", version, tie) for key, version, tie in rows])
+    return frame(spark, TRACKER_SCHEMA, [(key, "metadata", str(rank), *rank) for key, *rank in rows])
 
 
 def versions(rows):
@@ -59,7 +59,8 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(spark, tmp_path):
     failing = spark.range(8, numPartitions=8).where(F.assert_true(F.col("id") < 7, "made-up failure").isNull())
     with pytest.raises(Exception, match="made-up failure"):
         table.append(failing, "one")
-    spark.range(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{tmp_path}/batch-one.half")
+    unmarked = spark.range(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.parquet(f"{tmp_path}/batch-one.interrupted")
     assert table.read().count() == 0
     table.append(spark.range(8), "one")
     assert table.read().count() == 8

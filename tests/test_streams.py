@@ -22,6 +22,7 @@ from tidemark.streaming.subscription import Subscription, run_to_end
 
 JOBS = {name: job for name, job in jobs_in("streams").items() if expected_sql(job)}
 FEEDS = ("doc_changes", "raw_feed", "replay_updates")
+RAW_FEED_SCHEMA = "feed_seq bigint, received_at timestamp_ntz, payload string"
 FEED_SCHEMA = "id string, doc_version bigint, shard string, file_name string, message string, time_stamp string"
 
 
@@ -32,10 +33,10 @@ def resumed(request, spark, tmp_path_factory):
 
     def run_in_parts(job):
         data, random = root / job / "data", Random(job)
-        arrival = {name: [random.randrange(3) if name in FEEDS else 0 for _ in rows] for name, rows in tables.items()}
+        awkward.write_tables(data, {name: rows for name, rows in tables.items() if name not in FEEDS})
+        shuffled = {name: random.sample(tables[name], len(tables[name])) for name in FEEDS}
         for part in range(3):
-            due = {name: [row for row, when in zip(rows, arrival[name]) if when == part] for name, rows in tables.items()}
-            awkward.write_tables(data, {name: rows for name, rows in due.items() if rows}, part)
+            awkward.write_tables(data, {name: rows[part::3] for name, rows in shuffled.items()}, part)
             result = JOBS[job](spark, str(data), output=str(root / job / "output"))
         return str(data), result.toArrow()
 
@@ -128,7 +129,8 @@ def test_a_new_checkpoint_does_not_mistake_its_batches_for_stored_ones(spark, la
     run_to_end(tracking.follow_topic(spark, follow_settings))
     other = Landing(spark, tmp_path / "other")
     other.add(3)
-    run_to_end(tracking.follow_topic(spark, replace(follow_settings, feed=other.source, checkpoint_root=str(tmp_path / "new"))))
+    started_afresh = replace(follow_settings, feed=other.source, checkpoint_root=str(tmp_path / "new"))
+    run_to_end(tracking.follow_topic(spark, started_afresh))
     assert versions(tracker_table(spark, follow_settings.tracker).read()) == [2, 3]
 
 
@@ -152,7 +154,9 @@ def test_a_polling_topic_shows_the_snapshot_and_picks_up_new_files(spark, landin
     assert "time_stamp: string" in shown and "t2" in shown and "doc_version" not in shown
 
 
-@pytest.mark.parametrize("setting", ["collection", "feed", "query", "doc_fields", "checkpoint_root", "topic_id", "tracker"])
+@pytest.mark.parametrize(
+    "setting", ["collection", "feed", "query", "doc_fields", "checkpoint_root", "topic_id", "tracker"]
+)
 @pytest.mark.parametrize("value", [None, ""])
 def test_the_main_job_refuses_to_start_without_a_setting(follow_settings, setting, value):
     with pytest.raises(ValueError, match=f"missing settings: {setting}"):
@@ -186,12 +190,13 @@ class TestEvolvingTable:
     def land(self, spark, tmp_path):
         """Lands payloads in a run of their own and returns the table. The broken ones are made up."""
         source, numbers = Source(str(tmp_path / "feed")), iter(range(1_000))
+        subscription = Subscription("landing", str(tmp_path / "checkpoints"))
 
         def run(*payloads, max_slots=100):
             rows = [(next(numbers), at("2024-01-01"), payload) for payload in payloads]
-            frame(spark, "feed_seq bigint, received_at timestamp_ntz, payload string", rows).write.parquet(source.path, "append")
+            frame(spark, RAW_FEED_SCHEMA, rows).write.parquet(source.path, "append")
             table = EvolvingTable(spark, str(tmp_path / "table"), max_slots)
-            run_to_end(table.follow(topic_subscribe(spark, source), Subscription("landing", str(tmp_path / "checkpoints"))))
+            run_to_end(table.follow(topic_subscribe(spark, source), subscription))
             return table.read().orderBy("feed_seq").drop("feed_seq", "received_at")
 
         return run
@@ -208,10 +213,11 @@ class TestEvolvingTable:
         ]
 
     def test_names_that_would_clash_get_columns_of_their_own(self, land):
-        payloads = ['{"timeStamp": 1}', '{"timestamp": 2}', '{"a.b": 3}', '{"a": {"b": 4}}', '{"a/b": 5}', '{"feed_seq": 6}', '{"": 7}']
+        payloads = ['{"timeStamp": 1}', '{"timestamp": 2}', '{"a.b": 3}', '{"a": {"b": 4}}']
+        payloads += ['{"a/b": 5}', '{"feed_seq": 6}', '{"": 7}']
         table = land(*payloads).drop("rescued_payload")
         assert table.columns == ["timeStamp", "timestamp_2", "a_b", "a_b_2", "a_b_3", "feed_seq_2", "field"]
-        assert [row[name] for row, name in zip(records(table), table.columns)] == [1, 2, 3, 4, 5, 6, 7]
+        assert [row[name] for row, name in zip(records(table), table.columns, strict=True)] == [1, 2, 3, 4, 5, 6, 7]
 
     def test_what_finds_no_column_is_rescued(self, land):
         table = land('{"a": 1}', '{"a": 2, "b": 3}', '{"a": ', "{}", max_slots=1)

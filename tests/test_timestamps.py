@@ -61,7 +61,8 @@ def test_a_constant_that_is_no_timestamp_is_refused(spark, text):
 
 
 def test_a_constant_has_its_offset_applied(spark):
-    assert values(spark.range(1), timestamps.instant_literal("2024-01-05T01:00:00.5+02:00")) == [at("2024-01-04 23:00:00.5")]
+    constant = timestamps.instant_literal("2024-01-05T01:00:00.5+02:00")
+    assert values(spark.range(1), constant) == [at("2024-01-04 23:00:00.5")]
 
 
 @settings(max_examples=8, deadline=None)
@@ -69,7 +70,8 @@ def test_a_constant_has_its_offset_applied(spark):
 def test_arithmetic_and_printing_agree_with_python(spark, times):
     times = [*times, at("2024-03-10 02:59:59.999999"), at("1969-12-31 23:59:59.5")]
     rows, time = frame(spark, "time timestamp_ntz", [(time,) for time in times]), F.col("time")
-    assert values(rows, timestamps.epoch_micros(time)) == [(t - datetime(1970, 1, 1)) // timestamps.MICROSECOND for t in times]
+    epoch = at("1970-01-01")
+    assert values(rows, timestamps.epoch_micros(time)) == [(t - epoch) // timedelta(microseconds=1) for t in times]
     assert values(rows, timestamps.hour_start(time)) == [t.replace(minute=0, second=0, microsecond=0) for t in times]
     assert values(rows, timestamps.format_seconds(time)) == [t.isoformat(" ", "seconds") for t in times]
 

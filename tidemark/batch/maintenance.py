@@ -9,7 +9,7 @@ from tidemark.operators import tracker
 from tidemark.operators.documents import quarantine
 from tidemark.operators.latest import CHANGE_KEY, latest_per_key
 from tidemark.sources.batch_table import BatchTable
-from tidemark.workspace import materialize, write_table
+from tidemark.workspace import cached, materialize, write_table
 
 DAILY_BATCH_SCHEMA = (
     "row_key string, shard string, doc_version bigint, id string, message string, batch_day date, dropped_rows bigint"
@@ -47,9 +47,9 @@ def archive_expired(table: BatchTable, archive: BatchTable, cutoff: Column) -> N
 
 def migrate_to_document_keys(rows: DataFrame, output: str, rejects: str) -> DataFrame:
     """Write a new tracker keyed by document id, and the rows without an id to ``rejects``."""
-    identified = tracker.with_document_id(rows)
-    identified.where(F.col("id").isNull()).drop("id").write.parquet(rejects)
-    return write_table(tracker.rekey_by_document(identified), output)
+    with cached(tracker.with_document_id(rows)) as identified:
+        identified.where(F.col("id").isNull()).drop("id").write.parquet(rejects)
+        return write_table(tracker.rekey_by_document(identified), output)
 
 
 def write_daily_batches(changes: DataFrame, path: str) -> BatchTable:
@@ -65,12 +65,9 @@ def write_daily_batches(changes: DataFrame, path: str) -> BatchTable:
 
 def split_by_key(keyed: DataFrame, accepted_path: str, rejected_path: str) -> DataFrame:
     """Write records with a ``row_key`` to one table and the rest to another; return both as stored."""
-    keyed.persist()
-    try:
+    with cached(keyed):
         accepted, rejected = quarantine(keyed)
         return write_table(accepted, accepted_path).unionByName(write_table(rejected, rejected_path))
-    finally:
-        keyed.unpersist()
 
 
 def _merge_counting_losers(rows: DataFrame) -> DataFrame:

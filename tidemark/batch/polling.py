@@ -14,6 +14,9 @@ from tidemark.operators.topics import Topic
 from tidemark.sources.batch_table import BatchTable
 from tidemark.workspace import materialize
 
+# Positions are few, so merging their batches now and then costs little and keeps a poll's start quick.
+_MAX_POSITION_BATCHES = 32
+
 
 def poll_topic(
     changes: DataFrame, topic: Topic, positions: BatchTable, output: str, page_rows: int = cursors.PAGE_ROWS
@@ -48,7 +51,7 @@ def poll_all_topics(
     before = positions.read()
     waiting = cursors.waiting_changes(changes, topics, before).select(*cursors.CURSOR_KEY, "doc_version")
     after = materialize(cursors.advance_cursor(cursors.topic_page(waiting, page_rows), before), "positions")
-    positions.append(after.where(F.col("delivered") > 0))
+    _save(positions, after.where(F.col("delivered") > 0))
     return after
 
 
@@ -65,5 +68,10 @@ def _waiting(changes: DataFrame, topic: Topic, positions: BatchTable) -> DataFra
 
 def _deliver(changes: DataFrame, positions: BatchTable, output: str) -> DataFrame:
     delivered = BatchTable(changes.sparkSession, output, changes.schema).append(changes)
-    positions.append(cursors.positions_after(delivered))
+    _save(positions, cursors.positions_after(delivered))
     return delivered
+
+
+def _save(positions: BatchTable, moved: DataFrame) -> None:
+    positions.append(moved)
+    positions.compact(above=_MAX_POSITION_BATCHES)

@@ -101,7 +101,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command) -> argparse.ArgumentParser:
-        options = commands.add_parser(command.__name__.strip("_"), help=_summary(command), description=_summary(command))
+        summary = _summary(command)
+        options = commands.add_parser(command.__name__.strip("_"), help=summary, description=summary)
         options.set_defaults(command=command)
         _add_pairs(options, "--conf", "a Spark setting")
         return options
@@ -138,6 +139,7 @@ def _add_subscription(options: argparse.ArgumentParser, poll_seconds: int) -> No
     options.add_argument("--collection", required=True, help="where the collection's snapshot is")
     options.add_argument("--feed", required=True, help="where its changes arrive")
     options.add_argument("--format", default="parquet", help="the Spark data source of both (default: parquet)")
+    options.add_argument("--schema", help="their columns, as in 'id string, ...', if the source can't tell them")
     _add_pairs(options, "--option", "a reader option, such as maxBytesPerTrigger=64g")
     options.add_argument("--checkpoints", required=True, help="the shared folder in which topics keep their positions")
     options.add_argument("--topic-id", required=True, help="the topic's name")
@@ -161,7 +163,7 @@ def _session(args: argparse.Namespace) -> SparkSession:
 
 
 def _source(args: argparse.Namespace, path: str) -> Source:
-    return Source(path, args.format, dict(args.option))
+    return Source(path, args.format, dict(args.option), args.schema)
 
 
 def _report(args: argparse.Namespace, result: DataFrame) -> None:

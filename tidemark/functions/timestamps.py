@@ -12,6 +12,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemark.functions.numbers import divide
+
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _OFFSET = r"[+-](?:[01][0-9]|2[0-3]):[0-5][0-9]"
@@ -77,7 +79,7 @@ def now() -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """``end`` minus ``start`` in microseconds."""
-    return F.call_function("div", end - start, F.lit(MICROSECOND))
+    return divide(end - start, F.lit(MICROSECOND))
 
 
 def epoch_micros(time: Column) -> Column:

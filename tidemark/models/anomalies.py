@@ -45,7 +45,7 @@ def detect_anomalies(changes: DataFrame, threshold: float = THRESHOLD) -> DataFr
     residuals = usual.withColumns(
         {
             "volume_score": 2 * (F.sqrt(F.col("changes") + 3 / 8) - F.sqrt(F.col("expected_changes") + 3 / 8)),
-            "error_score": F.when(F.col("changes") >= _MIN_DOCUMENTS, _share_score("errors", "changes", "usual_error_share")),
+            "error_score": _share_score("errors", "changes", "usual_error_share"),
             "delay_score": delay - F.log1p(F.greatest("usual_delay_s", F.lit(0.0))),
         }
     )
@@ -84,25 +84,32 @@ def _host_hours(changes: DataFrame) -> DataFrame:
     """Volume and errors count every change once. Delay is that of new documents, as updates come late."""
     key = ["host", hour_start(F.col("indexed_at")).alias("hour_start")]
     once = changes.where(F.col("host").isNotNull()).select(*CHANGE_KEY, *key, is_error().alias("is_error")).distinct()
-    counts = once.groupBy("host", "hour_start").agg(F.count("*").alias("changes"), F.count_if("is_error").alias("errors"))
-    delays = first_delays(changes).groupBy(*key).agg(
-        F.count("delay").alias("timed"), (F.percentile_approx("delay", 0.5, _MEDIAN_ACCURACY) / 1e6).alias("median_delay_s")
+    counts = once.groupBy("host", "hour_start").agg(
+        F.count("*").alias("changes"), F.count_if("is_error").alias("errors")
     )
+    median_delay = (F.percentile_approx("delay", 0.5, _MEDIAN_ACCURACY) / 1e6).alias("median_delay_s")
+    delays = first_delays(changes).groupBy(*key).agg(F.count("delay").alias("timed"), median_delay)
     return counts.join(delays, ["host", "hour_start"], "left")
 
 
 def _with_expected_volume(observed: DataFrame) -> DataFrame:
     """Fill in each host's silent hours, and spread its changes over its hours by the feed's rhythm."""
-    in_week = [F.weekday(F.to_date("hour_start")), F.hour("hour_start")]
+    # These windows see one row per hour in which the feed was running.
+    same_time_of_week = Window.partitionBy(F.weekday(F.to_date("hour_start")), F.hour("hour_start"))
     totals = observed.groupBy("hour_start").agg(F.sum("changes").alias("total"))
-    rhythm = totals.select("hour_start", F.median("total").over(Window.partitionBy(*in_week)).alias("usual_total"))
+    feed_hours = totals.select(
+        "hour_start",
+        F.row_number().over(Window.orderBy("hour_start")).alias("hour_no"),
+        F.median("total").over(same_time_of_week).alias("usual_total"),
+    )
+    feed_hours = materialize(feed_hours, "feed-hours")
 
-    # The hours in which the feed was running: a list that grows with the calendar, not with the rows.
-    feed_hours = rhythm.agg(F.collect_list(F.struct("hour_start", "usual_total"))).scalar()
-    lifetimes = observed.groupBy("host").agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last"))
-    grid = lifetimes.select("*", feed_hours.alias("hours")).select("host", "first", "last", F.inline("hours"))
+    lifetimes = observed.join(feed_hours, "hour_start").groupBy("host").agg(
+        F.sequence(F.min("hour_no"), F.max("hour_no")).alias("hour_nos")
+    )
     filled = (
-        grid.where(F.col("hour_start").between(F.col("first"), F.col("last")))
+        lifetimes.select("host", F.explode("hour_nos").alias("hour_no"))
+        .join(feed_hours, "hour_no")
         .join(observed, ["host", "hour_start"], "left")
         .fillna(0, ["changes", "errors", "timed"])
     )
@@ -114,4 +121,5 @@ def _with_expected_volume(observed: DataFrame) -> DataFrame:
 def _share_score(hits: str, trials: str, usual_share: str) -> Column:
     """How far a binomial share lies above the usual one, after the arcsine transform that evens its variance."""
     share = (F.col(hits) + 3 / 8) / (F.col(trials) + 3 / 4)
-    return 2 * F.sqrt(F.col(trials) + 1 / 2) * (F.asin(F.sqrt(share)) - F.asin(F.sqrt(usual_share)))
+    score = 2 * F.sqrt(F.col(trials) + 1 / 2) * (F.asin(F.sqrt(share)) - F.asin(F.sqrt(usual_share)))
+    return F.when(F.col(trials) >= _MIN_DOCUMENTS, score)

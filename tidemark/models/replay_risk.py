@@ -19,6 +19,7 @@ _HASHED_TRAITS = 1 << 16
 # The weights' penalty counts like this many files, so it fades as the evidence grows.
 _PRIOR_STRENGTH = 4.0
 _MAX_ITERATIONS = 25
+_TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -38,13 +39,15 @@ class ReplayRiskModel:
         base_rate = (by_label.get(1.0, 0) + 1) / (total + 2)
         if len(by_label) < 2:
             return cls(base_rate, None)
-        stages = [
-            HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_TRAITS, binary=True),
-            LogisticRegression(
-                weightCol="count", regParam=_PRIOR_STRENGTH / total, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
-            ),
-        ]
-        return cls(base_rate, Pipeline(stages=stages).fit(examples))
+        hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_TRAITS, binary=True)
+        regression = LogisticRegression(
+            weightCol="count",
+            regParam=_PRIOR_STRENGTH / total,
+            standardization=False,
+            maxIter=_MAX_ITERATIONS,
+            tol=_TOLERANCE,
+        )
+        return cls(base_rate, Pipeline(stages=[hashing, regression]).fit(examples))
 
     def predict(self, files: DataFrame) -> DataFrame:
         """Add ``risk``, which depends on ``id``, ``replay`` and ``created_date`` only."""

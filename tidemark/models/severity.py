@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.log_lines import SEVERITIES, mask_identifiers
+from tidemark.workspace import materialize
 
 # The model has this many weights per severity, however large the collection is.
 _HASHED_WORDS = 1 << 16
@@ -20,37 +21,52 @@ _SMOOTHING = 0.05
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """A fitted classifier and the severities that it saw; neither if there was nothing to learn from."""
+    """A fitted classifier, or none if there was nothing to learn from.
 
-    severities: tuple[str, ...]
-    pipeline: PipelineModel | None
+    Attributes:
+        severities: The severities seen in training, in the order of the classifier's labels.
+        trust: Per severity, the factor that brings the classifier's certainty down to how often it
+            is right. Naive Bayes counts related words as separate evidence, so it is too sure.
+        pipeline: Hashes the words and classifies them.
+    """
+
+    severities: tuple[str, ...] = ()
+    trust: tuple[float, ...] = ()
+    pipeline: PipelineModel | None = None
 
     @classmethod
     def fit(cls, documents: DataFrame) -> SeverityModel:
-        """Learn from all documents that have a valid severity."""
-        examples = documents.where(F.col("severity").isin(*SEVERITIES))
-        severities = tuple(sorted(row.severity for row in examples.select("severity").distinct().collect()))
+        """Learn from all documents with a valid severity. Equal ones become one weighted example."""
+        valid = documents.where(F.col("severity").isin(*SEVERITIES))
+        examples = materialize(valid.groupBy(_words(), "severity").count(), "severity-examples")
+        severities = sorted(row.severity for row in examples.select("severity").distinct().collect())
         if not severities:
-            return cls((), None)
-        label = F.array_position(F.lit(list(severities)), F.col("severity")) - 1
-        stages = [
-            HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True),
-            NaiveBayes(smoothing=_SMOOTHING),
-        ]
-        return cls(severities, Pipeline(stages=stages).fit(examples.select(_words(), label.alias("label"))))
+            return cls()
+        examples = examples.withColumn("label", F.array_position(F.lit(severities), F.col("severity")) - 1)
+        hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True)
+        pipeline = Pipeline(stages=[hashing, NaiveBayes(weightCol="count", smoothing=_SMOOTHING)]).fit(examples)
+
+        right = F.sum(F.when(F.col("prediction") == F.col("label"), F.col("count")).otherwise(0))
+        claimed = F.sum(_certainty() * F.col("count"))
+        trust = dict(pipeline.transform(examples).groupBy("prediction").agg(right / claimed).collect())
+        return cls(tuple(severities), tuple(trust.get(label, 1.0) for label in range(len(severities))), pipeline)
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Add ``predicted_severity`` and its ``confidence``, both from the message alone."""
         if self.pipeline is None:
             scored, severity, confidence = documents, F.lit(None).cast("string"), F.lit(None).cast("double")
         else:
-            scored = self.pipeline.transform(documents.select("*", _words()))
-            severity = F.lit(list(self.severities))[F.col("prediction").cast("int")]
-            confidence = F.array_max(vector_to_array("probability"))
+            scored, label = self.pipeline.transform(documents.select("*", _words())), F.col("prediction").cast("int")
+            severity = F.lit(list(self.severities))[label]
+            confidence = F.least(_certainty() * F.lit(list(self.trust))[label], F.lit(1.0))
         return scored.select(*documents.columns, severity.alias("predicted_severity"), confidence.alias("confidence"))
 
 
+def _certainty() -> Column:
+    return F.array_max(vector_to_array("probability"))
+
+
 def _words() -> Column:
-    """The words of the whole message, in lower case, without numbers and ids."""
+    """The distinct words of the whole message, in lower case, without numbers and ids."""
     text = F.lower(mask_identifiers(F.coalesce("message", F.lit(""))))
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0).alias("words")
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0)).alias("words")

@@ -7,6 +7,8 @@ never compared in pairs.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +34,8 @@ def mine_templates(documents: DataFrame, min_variants: int = MIN_VARIANTS) -> Da
     shaped = documents.select("id", mask_identifiers(F.coalesce("message", F.lit(""))).alias("shape"))
     shaped = materialize(shaped.withColumn("shape_id", F.md5("shape")), "message-shapes")
     shapes = shaped.groupBy("shape_id", "shape").agg(F.count("*").alias("documents"))
-    lines = shapes.select("shape_id", "documents", F.posexplode(F.split("shape", r"\r\n|\r|\n")).alias("line_no", "line"))
-    lines = materialize(lines, "message-lines")
+    each_line = F.posexplode(F.split("shape", r"\r\n|\r|\n")).alias("line_no", "line")
+    lines = materialize(shapes.select("shape_id", "documents", each_line), "message-lines")
 
     line_templates = _merge_lines(lines.select("line").distinct(), min_variants)
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_template")))["line_template"]
@@ -45,7 +47,7 @@ def mine_templates(documents: DataFrame, min_variants: int = MIN_VARIANTS) -> Da
     templates = materialize(templates.withColumn("template_id", F.md5("template")), "templates")
 
     sizes = templates.groupBy("template_id").agg(F.sum("documents").alias("template_documents"))
-    described = join_lookup(templates, sizes, "template_id").withColumn("needle", _longest_fixed_text(F.col("template")))
+    described = join_lookup(templates, sizes, "template_id").withColumn("needle", _longest_fixed_text("template"))
     assigned = join_lookup(shaped.select("id", "shape_id"), described, "shape_id")
     return assigned.select("id", "template_id", "template", "template_documents", "needle")
 
@@ -87,11 +89,12 @@ def _variable_places(lines: DataFrame, min_variants: int) -> DataFrame:
         F.count_distinct("token").alias("variants"), F.bool_or(F.col("token") == WILDCARD).alias("is_open")
     )
     variable = contexts.where((F.col("variants") >= min_variants) | F.col("is_open"))
-    candidates = join_lookup(words.where((F.col("token") != WILDCARD) & (F.col("spare_words") > 0)), variable, "context")
+    may_open = words.where((F.col("token") != WILDCARD) & (F.col("spare_words") > 0))
     best_first = F.sort_array(F.collect_list(F.struct("is_open", "variants", "place")), asc=False)["place"]
-    return candidates.groupBy("line_id", "spare_words").agg(F.slice(best_first, 1, F.col("spare_words")).alias("places"))
+    places = F.slice(best_first, 1, F.col("spare_words")).alias("places")
+    return join_lookup(may_open, variable, "context").groupBy("line_id", "spare_words").agg(places)
 
 
-def _longest_fixed_text(template: Column) -> Column:
-    pieces = F.transform(F.split(template, r"<\*>|#|\n"), lambda piece: F.struct(F.length(piece).alias("length"), piece.alias("text")))
-    return F.array_max(pieces)["text"]
+def _longest_fixed_text(template: str) -> Column:
+    pieces = F.split(template, rf"{re.escape(WILDCARD)}|#|\n")
+    return F.array_max(F.transform(pieces, lambda piece: F.struct(F.length(piece), piece.alias("text"))))["text"]

@@ -58,7 +58,8 @@ def forecast_volume(changes: DataFrame, start: Column, hours: int = HORIZON_HOUR
         .join(days.select("weekday", "weekday_factor").distinct(), "weekday", "left")
         .join(hour_shares, "hour", "left")
         .join(hourly, ["shard", "hour_start"], "left")
-        .select("shard", "hour_start", F.coalesce("changes", F.lit(0)).alias("actual_changes"), forecast.alias("forecast"))
+        .select("shard", "hour_start", F.col("changes").alias("actual_changes"), forecast.alias("forecast"))
+        .fillna(0, "actual_changes")
     )
 
 

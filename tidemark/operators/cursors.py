@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.numbers import divide_up
 from tidemark.operators.latest import CHANGE_KEY
 from tidemark.operators.sequences import Sequences
 from tidemark.operators.topics import START_VERSION, match_topics
@@ -61,12 +62,7 @@ def topic_page(waiting: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
 def number_pages(waiting: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
     """Each of one topic's waiting changes once, with the ``poll_no`` that would deliver it."""
     placed = Sequences(waiting, "shard", ["doc_version"], drop_copies=True).with_position("_place").rows
-    return placed.withColumn("poll_no", pages_for(F.col("_place"), page_rows)).drop("_place")
-
-
-def pages_for(rows: Column, page_rows: int) -> Column:
-    """How many pages it takes to hold ``rows`` rows."""
-    return F.call_function("div", rows + (page_rows - 1), F.lit(page_rows))
+    return placed.withColumn("poll_no", divide_up(F.col("_place"), page_rows)).drop("_place")
 
 
 def positions_after(delivered: DataFrame) -> DataFrame:
@@ -91,19 +87,17 @@ def backlog(changes: DataFrame, topics: DataFrame, cursors: DataFrame, page_rows
         .groupBy(*CURSOR_KEY)
         .agg(F.count_distinct("doc_version").alias("waiting"), F.min("indexed_at").alias("oldest_waiting_at"))
     )
-    # A collection has as many shards as it has servers to put them on, however many its documents.
-    shards = changes.select("shard").distinct().agg(F.collect_list("shard")).scalar()
-    pairs = topics.select("topic_id", shards.alias("shards")).select("topic_id", F.explode("shards").alias("shard"))
     count = F.coalesce("waiting", F.lit(0))
     return (
-        pairs.join(cursors, list(CURSOR_KEY), "left")
+        _per_shard(topics, changes.select("shard").distinct())
+        .join(cursors, list(CURSOR_KEY), "left")
         .join(waiting, list(CURSOR_KEY), "left")
         .select(
             *CURSOR_KEY,
             _position().alias("cursor_version"),
             count.alias("waiting"),
             "oldest_waiting_at",
-            pages_for(count, page_rows).alias("polls_needed"),
+            divide_up(count, page_rows).alias("polls_needed"),
         )
     )
 
@@ -112,10 +106,9 @@ def rewind(changes: DataFrame, cursors: DataFrame, since: Column) -> DataFrame:
     """Each ``old_cursor`` with the ``new_cursor`` from which all indexed since ``since`` comes again."""
     recent = changes.where(F.col("indexed_at") >= since)
     targets = recent.groupBy("shard").agg((F.min("doc_version") - 1).alias("target"))
-    moves = cursors.join(targets, "shard", "left").select(
-        *CURSOR_KEY, F.col("cursor_version").alias("old_cursor"), F.least("cursor_version", "target").alias("new_cursor")
-    )
-    return materialize(moves, "cursor-moves")
+    moves = cursors.withColumnRenamed("cursor_version", "old_cursor").join(targets, "shard", "left")
+    new_cursor = F.least("old_cursor", "target").alias("new_cursor")
+    return materialize(moves.select(*CURSOR_KEY, "old_cursor", new_cursor), "cursor-moves")
 
 
 def with_reopened(moves: DataFrame, changes: DataFrame) -> DataFrame:
@@ -141,6 +134,54 @@ def with_reopened(moves: DataFrame, changes: DataFrame) -> DataFrame:
     return running.where(F.col("topic_id").isNotNull()).drop("changes")
 
 
+def audit_cursors(changes: DataFrame, topics: DataFrame, cursors: DataFrame) -> DataFrame:
+    """The positions that need a look, each with its shard's ``newest_version`` and a ``problem``.
+
+    ``unknown_topic`` and ``unknown_shard`` are left over. ``ahead_of_feed`` will skip changes yet to
+    come. ``no_position`` will receive the shard's whole history at the next poll.
+    """
+    newest = materialize(changes.groupBy("shard").agg(F.max("doc_version").alias("newest_version")), "shard-ends")
+    known_topics = topics.select("topic_id", F.lit(True).alias("is_known"))
+    problem = (
+        F.when(F.col("is_known").isNull(), "unknown_topic")
+        .when(F.col("newest_version").isNull(), "unknown_shard")
+        .when(F.col("cursor_version").isNull(), "no_position")
+        .when(F.col("cursor_version") > F.col("newest_version"), "ahead_of_feed")
+    )
+    return (
+        _per_shard(topics, newest)
+        .join(cursors, list(CURSOR_KEY), "full")
+        .join(known_topics, "topic_id", "left")
+        .join(newest, "shard", "left")
+        .select(*CURSOR_KEY, "cursor_version", "newest_version", problem.alias("problem"))
+        .where(F.col("problem").isNotNull())
+    )
+
+
+def trim_points(changes: DataFrame, topics: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Per shard: the oldest change that some topic still awaits, and how many older ones can go.
+
+    ``keep_from`` is that change's version and ``held_by`` the topic; both are null if nothing waits.
+    """
+    oldest = F.min(F.struct(F.col("doc_version").alias("keep_from"), F.col("topic_id").alias("held_by")))
+    needed = waiting_changes(changes, topics, cursors).groupBy("shard").agg(oldest.alias("oldest"))
+    needed = materialize(needed.select("shard", "oldest.*"), "trim-points")
+    is_spent = F.col("keep_from").isNull() | (F.col("doc_version") < F.col("keep_from"))
+    return (
+        changes.select(*CHANGE_KEY)
+        .distinct()
+        .join(needed, "shard", "left")
+        .groupBy(*needed.columns)
+        .agg(F.count("*").alias("changes"), F.count_if(is_spent).alias("trimmable"))
+    )
+
+
+def _per_shard(topics: DataFrame, shards: DataFrame) -> DataFrame:
+    """Each topic with each shard. Shards grow with a collection's servers, not with its documents."""
+    names = shards.agg(F.collect_list("shard")).scalar()
+    return topics.select("topic_id", names.alias("names")).select("topic_id", F.explode("names").alias("shard"))
+
+
 def _position() -> Column:
     return F.coalesce("cursor_version", F.lit(START_VERSION))
 

@@ -63,17 +63,25 @@ def json_to_table(
     return with_members(records, column).select(*others, F.col("members").isNotNull().alias("readable"), *typed)
 
 
+def member_key(member: str = KEY_MEMBER, missing_key: str | None = None) -> Column:
+    """For a record ``with_members``: the string in ``member``, ``missing_key`` if it is absent, else null."""
+    value = F.col("members")[member]
+    is_missing = F.col("members").isNotNull() & json_values.is_absent(value)
+    return F.when(is_missing, F.lit(missing_key).cast("string")).otherwise(json_values.as_string(value))
+
+
 def extract_key(records: DataFrame, member: str = KEY_MEMBER, missing_key: str | None = None) -> DataFrame:
     """Add ``row_key``, the string in the payload's top-level ``member``, or else a ``reason``.
 
     The reasons are ``malformed_json``, ``missing_key`` and ``non_string_key``. If ``missing_key`` is
     given, a record without the member gets that key instead of being rejected.
     """
-    value = F.col("members")[member]
-    is_object, is_absent = F.col("members").isNotNull(), json_values.is_absent(value)
-    key = F.when(is_object & is_absent, F.lit(missing_key).cast("string")).otherwise(json_values.as_string(value))
-    reason = F.when(~is_object, "malformed_json").when(is_absent, "missing_key").otherwise("non_string_key")
-    keyed = with_members(records).withColumn("row_key", key)
+    reason = (
+        F.when(F.col("members").isNull(), "malformed_json")
+        .when(json_values.is_absent(F.col("members")[member]), "missing_key")
+        .otherwise("non_string_key")
+    )
+    keyed = with_members(records).withColumn("row_key", member_key(member, missing_key))
     return keyed.withColumn("reason", F.when(F.col("row_key").isNull(), reason)).drop("members")
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.log_lines import indexing_delay
+from tidemark.functions.numbers import divide_up
 from tidemark.functions.timestamps import MICROSECOND
 from tidemark.operators.latest import CHANGE_KEY, first_changes
 from tidemark.operators.sequences import Sequences
@@ -52,14 +53,16 @@ def delay_by_host(changes: DataFrame) -> DataFrame:
     )
     counts = materialize(counts, "host-counts")
 
-    def is_at(percent: int) -> Column:
-        # Untimed documents sort first, so the timed ones start after them.
-        timed = F.col("documents") - F.col("untimed")
-        return F.col("place") == F.col("untimed") + F.call_function("div", timed * percent + 99, F.lit(100))
-
-    placed = Sequences(delays, "host", ["delay", "id"]).with_position("place").rows.join(counts, "host")
-    picks = [F.max(F.when(is_at(percent), delay)).alias(name) for name, percent in DELAY_PERCENTILES.items()]
-    return placed.groupBy(*counts.columns).agg(*picks)
+    # Untimed documents sort first, so a percentile's place lies after them.
+    timed = F.col("documents") - F.col("untimed")
+    places = [
+        F.struct(F.lit(name).alias("name"), (F.col("untimed") + divide_up(timed * percent, 100)).alias("place"))
+        for name, percent in DELAY_PERCENTILES.items()
+    ]
+    wanted = counts.select("*", F.inline(F.array(*places)))
+    placed = Sequences(delays, "host", ["delay", "id"]).with_position("place").rows
+    picks = [F.max(F.when(F.col("name") == name, delay)).alias(name) for name in DELAY_PERCENTILES]
+    return placed.join(wanted, ["host", "place"]).groupBy(*counts.columns).agg(*picks)
 
 
 def sample_documents(changes: DataFrame, share: float, seed: int = 0) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.numbers import divide
 from tidemark.functions.timestamps import MICROSECOND, epoch_micros
 
 HOT_KEY_ROWS = 100_000
@@ -89,4 +90,4 @@ def join_intervals(points: DataFrame, time: str, intervals: DataFrame, start: st
 
 
 def _bucket(micros: Column) -> Column:
-    return F.call_function("div", micros, F.col("_width"))
+    return divide(micros, F.col("_width"))

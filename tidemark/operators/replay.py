@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.numbers import divide_up
 from tidemark.functions.stages import STAGES, is_done, is_pending, is_unfinished
 from tidemark.functions.timestamps import instant_literal, parse_seconds
-from tidemark.operators.cursors import pages_for
-from tidemark.operators.joins import join_intervals, join_lookup
+from tidemark.operators.joins import hot_keys, join_intervals, join_lookup
 from tidemark.operators.sequences import Sequences
 
 DISPATCH_BATCH_FILES = 500
@@ -58,6 +58,21 @@ def lookup_files(lookups: DataFrame, tracker: DataFrame) -> DataFrame:
     return answers.select(*lookups.columns, F.col("is_found").isNotNull().alias("is_found"), "replay")
 
 
+def near_misses(lookups: DataFrame, tracker: DataFrame) -> DataFrame:
+    """The failed lookups that would find a file if case and surrounding blanks were ignored.
+
+    ``suggestion`` is the least such file and ``candidates`` their number.
+    """
+
+    def folded(name: str) -> Column:
+        return F.lower(F.trim(name)).alias("folded")
+
+    files = tracker.groupBy(folded("id")).agg(F.min("id").alias("suggestion"), F.count("*").alias("candidates"))
+    failed = lookup_files(lookups, tracker).where(~F.col("is_found")).select(*lookups.columns, folded("file_name"))
+    hot = hot_keys(lookups.select(folded("file_name")), "folded")
+    return join_lookup(failed, files, "folded", hot=hot).drop("folded")
+
+
 def validate_windows(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split search requests into valid ones, with ``start`` and ``end``, and others, with a ``reason``."""
     parsed = windows.withColumns({"start": parse_seconds(F.col("from_date")), "end": parse_seconds(F.col("to_date"))})
@@ -83,7 +98,7 @@ def dispatch_batches(tracker: DataFrame, batch_files: int = DISPATCH_BATCH_FILES
     """The pending files in one queue, oldest first and undated last, cut into numbered batches."""
     files = stage_pending(tracker).select("id", "replay", "created_date", F.isnull("created_date").alias("undated"))
     queue = Sequences(files, None, ["undated", "created_date", "id"]).with_position("queue_no").rows
-    return queue.withColumn("batch_no", pages_for(F.col("queue_no"), batch_files)).drop("undated")
+    return queue.withColumn("batch_no", divide_up(F.col("queue_no"), batch_files)).drop("undated")
 
 
 def backlog_by_day(tracker: DataFrame) -> DataFrame:

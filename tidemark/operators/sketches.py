@@ -19,6 +19,7 @@ _HLL_LOG_REGISTERS = 14
 _KLL_SIZE = 2_000
 # Counts are at most 0.043% of the rows too high.
 _TRACKED_VALUES = 6_000
+_MIN_HOT_SHARE = 0.001
 # About 0.6% false positives.
 _FILTER_KEYS_PER_WORD = 4
 _FILTER_BITS_PER_KEY = 5
@@ -68,26 +69,32 @@ def delay_quantiles(changes: DataFrame) -> DataFrame:
         .groupBy("shard")
         .agg(F.sum("timed_rows").alias("timed_rows"), F.kll_merge_agg_bigint("sketch").alias("sketch"))
     )
-    quantiles = [F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).alias(name) for name, rank in DELAY_QUANTILES.items()]
+    quantiles = [
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).alias(name) for name, rank in DELAY_QUANTILES.items()
+    ]
     return merged.select("shard", "timed_rows", *quantiles)
 
 
 def hot_values(rows: DataFrame, fields: Sequence[str], share: float = HOT_SHARE) -> DataFrame:
     """The non-null values of each text field that are estimated to fill ``share`` of the rows or more."""
-    tracked = F.lit(_TRACKED_VALUES)
+    if not _MIN_HOT_SHARE <= share <= 1:
+        raise ValueError(f"share must be from {_MIN_HOT_SHARE} to 1, not {share}")
+
+    def top_values(step: str, column: str, size: int) -> Column:
+        return F.call_function(f"approx_top_k_{step}", F.col(column), F.lit(size))
+
     sketches = [
-        F.struct(F.lit(field).alias("field_name"), F.call_function("approx_top_k_accumulate", F.col(field), tracked).alias("sketch"))
+        F.struct(F.lit(field).alias("field_name"), top_values("accumulate", field, _TRACKED_VALUES).alias("sketch"))
         for field in fields
     ]
     parts = rows.groupBy(_merge_group()).agg(F.count("*").alias("total"), F.array(*sketches).alias("sketches"))
     merged = (
         parts.select("total", F.inline("sketches"))
         .groupBy("field_name")
-        .agg(F.sum("total").alias("total"), F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"))
+        .agg(F.sum("total").alias("total"), top_values("combine", "sketch", _TRACKED_VALUES).alias("sketch"))
     )
     # No more than 1 / share values can be hot; twice that leaves room for the estimates' error.
-    most_hot = F.lit(min(_TRACKED_VALUES, int(2 / share)))
-    values = merged.select("field_name", "total", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_hot)))
+    values = merged.select("field_name", "total", F.inline(top_values("estimate", "sketch", int(2 / share))))
     return values.where(F.col("item").isNotNull() & (F.col("count") >= F.col("total") * share)).select(
         "field_name", F.col("item").alias("hot_value"), F.col("count").alias("estimated_rows")
     )
@@ -120,8 +127,9 @@ def _word_no(key: str, words: int) -> Column:
 
 def _key_bits(key: str) -> Column:
     """A word with the key's bits set. A shift takes its distance from the lowest six bits."""
-    hashes = (F.hash(key, F.lit(number)) for number in range(_FILTER_BITS_PER_KEY))
-    return reduce(lambda word, bit: word.bitwiseOR(bit), (F.call_function("shiftleft", F.lit(1).cast("long"), hashed) for hashed in hashes))
+    one = F.lit(1).cast("long")
+    bits = [F.call_function("shiftleft", one, F.hash(key, F.lit(number))) for number in range(_FILTER_BITS_PER_KEY)]
+    return reduce(lambda word, bit: word.bitwiseOR(bit), bits)
 
 
 def _merge_group() -> Column:

@@ -50,7 +50,9 @@ def topic_fields(changes: DataFrame, fields: Sequence[str] | str = ALL_FIELDS) -
 def listed_fields(changes: DataFrame, fields: Sequence[str] | str) -> list[str]:
     """The columns that a field list names, once each. Unknown names are ignored."""
     names = [name.strip(" ") for name in (fields.split(",") if isinstance(fields, str) else fields)]
-    return changes.columns if ALL_FIELDS in names else [name for name in dict.fromkeys(names) if name in changes.columns]
+    if ALL_FIELDS in names:
+        return changes.columns
+    return [name for name in dict.fromkeys(names) if name in changes.columns]
 
 
 def past_start(changes: DataFrame) -> DataFrame:
@@ -83,10 +85,20 @@ def match_topics(changes: DataFrame, topics: DataFrame) -> DataFrame:
     return offers.join(conditions, matches).select(*others, *changes.columns)
 
 
+def coverage(changes: DataFrame, topics: DataFrame) -> DataFrame:
+    """Per combination of ``topic_ids``: the number of ``changes`` that match exactly those topics."""
+    # A nameless topic without conditions matches everything, so unmatched changes get the empty list.
+    with_catch_all = topics.unionByName(topics.sparkSession.range(1).select(), allowMissingColumns=True)
+    matched = F.sort_array(F.collect_set("topic_id")).alias("topic_ids")
+    per_change = match_topics(changes, with_catch_all).groupBy(*CHANGE_KEY).agg(matched)
+    return per_change.groupBy("topic_ids").agg(F.count("*").alias("changes"))
+
+
 def with_field_flags(topics: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add ``shows_<field>``: whether the topic's ``doc_fields`` list that field, or ``*``."""
     listed = F.split(F.trim("doc_fields"), " *, *")
-    return topics.withColumns({f"shows_{field}": F.arrays_overlap(listed, F.lit([ALL_FIELDS, field])) for field in fields})
+    flags = {f"shows_{field}": F.arrays_overlap(listed, F.lit([ALL_FIELDS, field])) for field in fields}
+    return topics.withColumns(flags)
 
 
 def blank_unlisted_fields(matches: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -16,9 +16,9 @@ from tidemark.functions import json_values
 from tidemark.functions.timestamps import parse_instant
 from tidemark.operators.columns import with_computed
 from tidemark.operators.components import connected_components
-from tidemark.operators.documents import MEMBER_NAMES, document_json, json_to_table
+from tidemark.operators.documents import MEMBER_NAMES, document_json, json_to_table, member_key, with_members
 from tidemark.operators.joins import hot_keys, join_lookup
-from tidemark.operators.latest import CHANGE_KEY, latest_per_key
+from tidemark.operators.latest import CHANGE_KEY, CHANGE_ORDER, latest_per_key
 from tidemark.operators.topics import past_start
 from tidemark.workspace import materialize
 
@@ -42,8 +42,13 @@ def tracker_row(
 
     Of two offers with the same key and version, the one with the greater ``tie_break`` wins.
     """
-    payload = document_json(fields).alias("payload")
-    return documents.select(row_key(key), F.lit(KIND).alias("kind"), payload, "doc_version", F.col(tie_break).alias("tie_break"))
+    return documents.select(
+        row_key(key),
+        F.lit(KIND).alias("kind"),
+        document_json(fields).alias("payload"),
+        "doc_version",
+        F.col(tie_break).alias("tie_break"),
+    )
 
 
 def existing_rows(rows: DataFrame) -> DataFrame:
@@ -105,11 +110,11 @@ def hidden_documents(changes: DataFrame) -> DataFrame:
     """The documents whose newest change is overwritten by another document with the same key."""
     keyed = changes.select("id", row_key(), *CHANGE_KEY)
     winners = keyed.groupBy("row_key").agg(
-        F.max(F.struct("doc_version", "shard", "id")).alias("winner"), F.count_distinct("id").alias("key_documents")
-    )
-    shared = winners.where(F.col("key_documents") > 1).select(
-        "row_key", F.col("winner.id").alias("winner_id"), F.col("winner.doc_version").alias("winner_version"), "key_documents"
+        F.max_by("id", F.struct(*CHANGE_ORDER)).alias("winner_id"),
+        F.max("doc_version").alias("winner_version"),
+        F.count_distinct("id").alias("key_documents"),
     )
+    shared = winners.where(F.col("key_documents") > 1)
     contested = join_lookup(latest_per_key(keyed, ["id"]), shared, "row_key", hot=hot_keys(keyed, "row_key"))
     return contested.where(F.col("id") != F.col("winner_id")).select(
         "id", "row_key", "doc_version", "winner_id", "winner_version", "key_documents"
@@ -129,12 +134,8 @@ def collision_groups(changes: DataFrame) -> DataFrame:
 
     groups = members.groupBy("root").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     grouped = join_lookup(members, groups, "root").withColumnRenamed("node", "id")
-    return (
-        changes.select("id")
-        .distinct()
-        .join(grouped, "id", "left")
-        .select("id", F.coalesce("group_id", "id").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
-    )
+    documents = changes.select("id").distinct().join(grouped, "id", "left")
+    return documents.select("id", F.coalesce("group_id", "id").alias("group_id"), "group_size").fillna(1, "group_size")
 
 
 def key_spellings(tracker: DataFrame) -> DataFrame:
@@ -166,7 +167,40 @@ def rekey_by_document(identified: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["id"], ["doc_version", "old_key"], merged_rows=F.count("*"))
 
 
+def stale_rows(tracker: DataFrame, documents: DataFrame) -> DataFrame:
+    """The tracker rows that no longer show their document as it is in ``documents``, with the ``problem``.
+
+    The tracker never removes a row. So when a document's time text is corrected, its old row stays
+    behind as ``moved``. An ``outdated`` row has the right key but an older version, and an
+    ``unknown_document`` is not in the collection.
+    """
+    stored = with_document_id(tracker).select("row_key", "id", F.col("doc_version").alias("stored_version"))
+    stored = materialize(stored.where(F.col("id").isNotNull()), "tracked-ids")
+    current = documents.select("id", row_key().alias("current_key"), F.col("doc_version").alias("current_version"))
+    problem = (
+        F.when(F.col("current_key").isNull(), "unknown_document")
+        .when(F.col("current_key") != F.col("row_key"), "moved")
+        .when(F.col("stored_version") < F.col("current_version"), "outdated")
+    )
+    judged = join_lookup(stored, current, "id", "left").withColumn("problem", problem)
+    return judged.where(F.col("problem").isNotNull()).select(
+        "row_key", "id", "problem", "stored_version", "current_key", "current_version"
+    )
+
+
+def arrival_regressions(records: DataFrame) -> DataFrame:
+    """The keys of a schemaless feed at which the last arrival is not the highest version."""
+    version = json_values.as_bigint(F.col("members")[MEMBER_NAMES["doc_version"]]).alias("version")
+    keyed = with_members(records).select("feed_seq", member_key(missing_key=MISSING_KEY).alias("row_key"), version)
+    per_key = keyed.groupBy("row_key").agg(
+        F.max("feed_seq").alias("feed_seq"),
+        F.max_by("version", "feed_seq").alias("stored_version"),
+        F.max("version").alias("highest_version"),
+    )
+    return per_key.where(F.col("row_key").isNotNull() & (F.col("stored_version") < F.col("highest_version")))
+
+
 def retention_fate(cutoff: Column) -> Column:
     """``archived`` if the key names an instant before ``cutoff``, else ``kept`` or ``undated``."""
-    expired = parse_instant(F.col("row_key")) < cutoff
-    return F.coalesce(F.create_map(F.lit(True), F.lit("archived"), F.lit(False), F.lit("kept"))[expired], F.lit("undated"))
+    instant = parse_instant(F.col("row_key"))
+    return F.when(instant < cutoff, "archived").when(instant.isNotNull(), "kept").otherwise("undated")

@@ -55,8 +55,8 @@ def snapshot_union(
 
 def collection_current_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write an up-to-date copy of the collection: each document's newest version from either source."""
-    state = collection.current_state(read_table(spark, data_dir, "log_docs"), read_table(spark, data_dir, "doc_changes"))
-    return write_table(state, output or new_folder(spark, "current-state"))
+    snapshot, changes = read_table(spark, data_dir, "log_docs"), read_table(spark, data_dir, "doc_changes")
+    return write_table(collection.current_state(snapshot, changes), output or new_folder(spark, "current-state"))
 
 
 def collection_as_of(

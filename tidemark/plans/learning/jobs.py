@@ -44,6 +44,8 @@ def feed_anomaly_detection(spark: SparkSession, data_dir: str, threshold: float
     return anomalies.detect_anomalies(read_table(spark, data_dir, "doc_changes"), threshold)
 
 
-def message_template_mining(spark: SparkSession, data_dir: str, min_variants: int = templates.MIN_VARIANTS) -> DataFrame:
+def message_template_mining(
+    spark: SparkSession, data_dir: str, min_variants: int = templates.MIN_VARIANTS
+) -> DataFrame:
     """Merge similar messages into templates and assign each document to one, as candidates for topics."""
     return templates.mine_templates(read_table(spark, data_dir, "log_docs"), min_variants)

@@ -35,6 +35,12 @@ def file_lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.lookup_files(lookups, _files(spark, data_dir))
 
 
+def file_lookup_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the file that each failed lookup meant, where only case or padding was wrong."""
+    lookups = read_table(spark, data_dir, "file_lookups").select("lookup_id", "file_name")
+    return replay.near_misses(lookups, _files(spark, data_dir))
+
+
 def replay_search_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run all searches in ``replay_windows`` at once. Those with unreadable bounds go to ``output``."""
     valid, invalid = replay.validate_windows(read_table(spark, data_dir, "replay_windows"))
@@ -50,7 +56,8 @@ def replay_unfinished_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the documents of all pending files to a folder, from which they can be sent again."""
     documents = read_table(spark, data_dir, "log_docs").select(*PAYLOAD_FIELDS)
-    return write_table(replay.documents_to_replay(documents, _files(spark, data_dir)), output or new_folder(spark, "replay"))
+    pending = replay.documents_to_replay(documents, _files(spark, data_dir))
+    return write_table(pending, output or new_folder(spark, "replay"))
 
 
 def replay_dispatch_batches(

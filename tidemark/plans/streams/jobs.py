@@ -10,10 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators.latest import CHANGE_KEY
-from tidemark.operators.topics import Topic
+from tidemark.operators.topics import Topic, topic_fields
 from tidemark.operators.tracker import PAYLOAD_FIELDS, TRACKER_COLUMNS, existing_rows
 from tidemark.sources import database
 from tidemark.sources.batch_table import BatchTable
@@ -137,8 +136,8 @@ def stream_snapshot_then_follow(spark: SparkSession, data_dir: str, output: str
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the at-least-once feed into a folder that holds each change exactly once."""
-    feed = _feed(spark, data_dir).select(*CHANGE_KEY, "id", "indexed_at", "file_name", "message", "time_stamp")
-    return _first_deliveries(feed, output or new_folder(spark, "exactly-once")).read()
+    fields = ["id", "indexed_at", "file_name", "message", "time_stamp"]
+    return _first_deliveries(_feed(spark, data_dir), fields, output or new_folder(spark, "exactly-once")).read()
 
 
 def stream_schema_evolution(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -152,7 +151,7 @@ def stream_schema_evolution(spark: SparkSession, data_dir: str, output: str | No
 def stream_event_time_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep hourly counts of changes per severity, by the time at which the lines were logged."""
     output = output or new_folder(spark, "hourly-counts")
-    changes = _first_deliveries(_feed(spark, data_dir).select(*CHANGE_KEY, "indexed_at", "time_stamp", "severity"), output)
+    changes = _first_deliveries(_feed(spark, data_dir), ["indexed_at", "time_stamp", "severity"], output)
     counts = activity.hourly_counts_table(spark, f"{output}/counts")
     run_to_end(activity.count_by_event_time(changes.stream(), counts, _draining("hourly_counts", output)))
     return counts.read()
@@ -163,7 +162,7 @@ def stream_error_bursts(
 ) -> DataFrame:
     """Raise an alert wherever one log file produces many errors within ten minutes."""
     output = output or new_folder(spark, "bursts")
-    errors = _first_deliveries(activity.file_errors(_feed(spark, data_dir)).select(*CHANGE_KEY, "indexed_at", "file_name"), output)
+    errors = _first_deliveries(activity.file_errors(_feed(spark, data_dir)), ["indexed_at", "file_name"], output)
     alerts = activity.burst_table(spark, f"{output}/alerts")
     run_to_end(activity.alert_on_bursts(errors.stream(), alerts, _draining("bursts", output), threshold))
     return alerts.read()
@@ -172,8 +171,7 @@ def stream_error_bursts(
 def stream_file_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Track each log file's periods of activity, split wherever it is silent for over half an hour."""
     output = output or new_folder(spark, "sessions")
-    named = _feed(spark, data_dir).where(F.col("file_name").isNotNull())
-    changes = _first_deliveries(named.select(*CHANGE_KEY, "indexed_at", "file_name", "severity"), output)
+    changes = _first_deliveries(_feed(spark, data_dir), ["indexed_at", "file_name", "severity"], output)
     sessions = activity.session_table(spark, f"{output}/sessions")
     run_to_end(activity.track_sessions(changes.stream(), sessions, _draining("sessions", output)))
     return sessions.read()
@@ -213,7 +211,8 @@ def _draining(topic_id: str, output: str) -> Subscription:
     return Subscription(topic_id, f"{output}/checkpoints")
 
 
-def _first_deliveries(feed: DataFrame, output: str) -> DayFolder:
-    folder = delivery.first_delivery_folder(feed, f"{output}/changes")
-    run_to_end(delivery.drop_redeliveries(feed, folder, _draining("first_deliveries", output)))
+def _first_deliveries(feed: DataFrame, fields: Sequence[str], output: str) -> DayFolder:
+    deliveries = topic_fields(feed, fields)
+    folder = delivery.first_delivery_folder(deliveries, f"{output}/changes")
+    run_to_end(delivery.drop_redeliveries(deliveries, folder, _draining("first_deliveries", output)))
     return folder

@@ -15,7 +15,7 @@ from tidemark.batch import polling
 from tidemark.functions.predicates import contains, equals, holds, in_range, starts_with
 from tidemark.functions.timestamps import instant_literal
 from tidemark.operators import cursors
-from tidemark.operators.topics import MATCH_ALL, Topic, topic_fields, topic_filter
+from tidemark.operators.topics import MATCH_ALL, Topic, coverage, topic_fields, topic_filter
 from tidemark.operators.tracker import PAYLOAD_FIELDS
 from tidemark.sources.batch_table import BatchTable
 from tidemark.sources.stores import cursor_table
@@ -30,8 +30,8 @@ def topic_query_select(
     fields: Sequence[str] | str = "id,file_name,message,tags",
 ) -> DataFrame:
     """Apply a query and a field list to the whole feed; by default, a search for production trouble."""
-    matching = topic_filter(read_table(spark, data_dir, "doc_changes"), _production_trouble() if query is None else query)
-    return topic_fields(matching, fields)
+    query = _production_trouble() if query is None else query
+    return topic_fields(topic_filter(read_table(spark, data_dir, "doc_changes"), query), fields)
 
 
 def changes_since(
@@ -100,8 +100,7 @@ def advance_cursors(
 
 def topic_backlog(spark: SparkSession, data_dir: str, page_rows: int = cursors.PAGE_ROWS) -> DataFrame:
     """Measure how far each topic is behind in each shard, in changes and in polls."""
-    changes, topics, saved = (read_table(spark, data_dir, table) for table in ("doc_changes", "topics", "topic_cursors"))
-    return cursors.backlog(changes, topics, saved, page_rows)
+    return cursors.backlog(*_feed_topics_and_cursors(spark, data_dir), page_rows)
 
 
 def topic_rewind(
@@ -113,6 +112,25 @@ def topic_rewind(
     return polling.rewind_topics(read_table(spark, data_dir, "doc_changes"), positions, moment)
 
 
+def topic_cursor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the saved positions that are left over, missing or so far ahead that changes will be skipped."""
+    return cursors.audit_cursors(*_feed_topics_and_cursors(spark, data_dir))
+
+
+def topic_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the changes per combination of topics, to find redundant topics and changes that none gets."""
+    return coverage(read_table(spark, data_dir, "doc_changes"), read_table(spark, data_dir, "topics"))
+
+
+def feed_trim_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how much of each shard's feed no topic needs any more, and which topic holds up the rest."""
+    return cursors.trim_points(*_feed_topics_and_cursors(spark, data_dir))
+
+
+def _feed_topics_and_cursors(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, table) for table in ("doc_changes", "topics", "topic_cursors")]
+
+
 def _positions(spark: SparkSession, data_dir: str, output: str) -> BatchTable:
     positions = cursor_table(spark, f"{output}/cursors")
     positions.load(read_table(spark, data_dir, "topic_cursors"))

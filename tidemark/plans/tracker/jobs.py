@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.batch import maintenance
 from tidemark.functions.timestamps import instant_literal
 from tidemark.operators import tracker
+from tidemark.operators.collection import current_state
 from tidemark.sources.batch_table import BatchTable
 from tidemark.sources.stores import tracker_scan, tracker_table
 from tidemark.sources.tables import read_table, register_table
@@ -35,7 +36,8 @@ def tracker_lost_writes(
         read_table(spark, data_dir, "topic_cursors"),
         topic_id,
     )
-    return lost.select("row_key", "problem", "id", "shard", F.col("doc_version").alias("expected_version"), "stored_version")
+    expected_version = F.col("doc_version").alias("expected_version")
+    return lost.select("row_key", "problem", "id", "shard", expected_version, "stored_version")
 
 
 def tracker_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +78,21 @@ def tracker_retention(
     output = output or new_folder(spark, "retention")
     table, archive = _stored_copy(spark, data_dir, output), tracker_table(spark, f"{output}/archive")
     maintenance.archive_expired(table, archive, moment)
-    archived = archive.read().select(*tracker.TRACKER_COLUMNS, F.lit("archived").alias("fate"))
-    return archived.unionByName(table.read().select(*tracker.TRACKER_COLUMNS, tracker.retention_fate(moment).alias("fate")))
+    archived = archive.read().withColumn("fate", F.lit("archived"))
+    remaining = table.read().withColumn("fate", tracker.retention_fate(moment))
+    return archived.unionByName(remaining).select(*tracker.TRACKER_COLUMNS, "fate")
+
+
+def tracker_stale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the tracker rows whose document has since moved to another key, changed or vanished."""
+    columns = ["id", "doc_version", "shard", "time_stamp"]
+    snapshot, changes = (read_table(spark, data_dir, table).select(*columns) for table in ("log_docs", "doc_changes"))
+    return tracker.stale_rows(read_table(spark, data_dir, "tracker_rows"), current_state(snapshot, changes))
+
+
+def raw_tracker_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the keys at which a late record of the schemaless feed overwrites a higher version."""
+    return tracker.arrival_regressions(read_table(spark, data_dir, "raw_feed"))
 
 
 def _stored_copy(spark: SparkSession, data_dir: str, output: str) -> BatchTable:

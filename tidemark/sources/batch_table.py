@@ -81,7 +81,7 @@ class BatchTable:
         """Replace the table's rows by ``change(rows)``.
 
         Readers see the old rows until the new ones are complete, and batches that arrive meanwhile
-        are kept. Only one rewrite may run at a time.
+        are kept. Of two rewrites that run at the same time, only one takes effect.
         """
         committed = self._committed()
         newest = self._newest_whole(committed)
@@ -90,9 +90,10 @@ class BatchTable:
         rows = change(self._read(self._live(committed)))
         self._write(rows, f"{_WHOLE}{generation:09d}", replaces=replaced)
 
-    def compact(self) -> None:
-        """Merge all folders into one, without changing what readers see."""
-        self.rewrite(lambda rows: rows)
+    def compact(self, above: int = 0) -> None:
+        """Merge all folders into one, if there are more than ``above``. Readers see no difference."""
+        if len(self._live(self._committed())) > above:
+            self.rewrite(lambda rows: rows)
 
     def superseded(self) -> list[str]:
         """The committed folders that new readers no longer open, and that may be deleted."""

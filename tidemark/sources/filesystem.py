@@ -7,12 +7,6 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    fs, location = _resolve(spark, path)
-    return fs.exists(location)
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
     fs, location = _resolve(spark, path)
@@ -56,4 +50,4 @@ def _glob(spark: SparkSession, pattern: str) -> list:
 
 def _resolve(spark: SparkSession, path: str) -> tuple:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -53,7 +53,8 @@ def alert_on_bursts(
     errors: DataFrame, table: BatchTable, subscription: Subscription, threshold: int = BURST_ERRORS
 ) -> StreamingQuery:
     """Put an alert into ``burst_table`` as soon as a file has ``threshold`` ``file_errors`` in a window."""
-    windows = errors.groupBy("file_name", F.window("indexed_at", BURST_WINDOW, BURST_SLIDE)).agg(F.count("*").alias("errors"))
+    window = F.window("indexed_at", BURST_WINDOW, BURST_SLIDE)
+    windows = errors.groupBy("file_name", window).agg(F.count("*").alias("errors"))
     alerts = windows.where(F.col("errors") >= threshold).select(
         "file_name", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "errors"
     )

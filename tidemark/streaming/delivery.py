@@ -75,7 +75,9 @@ def read_fan_out(feed: DataFrame, path: str, fields: Sequence[str] = FAN_OUT_FIE
     return feed.sparkSession.read.schema(schema).parquet(path).drop("topic")
 
 
-def snapshot_then_follow(snapshot: DataFrame, feed: DataFrame, sink: BatchTable, subscription: Subscription) -> StreamingQuery:
+def snapshot_then_follow(
+    snapshot: DataFrame, feed: DataFrame, sink: BatchTable, subscription: Subscription
+) -> StreamingQuery:
     """Deliver the snapshot once, then the changes that it does not cover, each with its ``origin``.
 
     Changes are judged against the snapshot as it was delivered, so a restart is not misled by a

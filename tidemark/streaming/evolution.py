@@ -17,6 +17,7 @@ from tidemark.operators.columns import with_computed
 from tidemark.operators.documents import with_members
 from tidemark.sources.batch_table import BatchTable
 from tidemark.streaming.subscription import Subscription
+from tidemark.workspace import cached
 
 MAX_SLOTS = 1_000
 
@@ -63,12 +64,10 @@ class EvolvingTable:
 
     def append(self, records: DataFrame, batch: str) -> None:
         """Extend the schema by what is new in ``records``, then store them. Safe to repeat."""
-        parsed = with_computed(with_members(records), "leaves", _leaves(F.col("members"))).drop("members").persist()
-        try:
+        parsed = with_computed(with_members(records), "leaves", _leaves(F.col("members"))).drop("members")
+        with cached(parsed):
             slots = self._extend(parsed, batch)
             self._data(slots).append(self._typed(parsed, slots), batch)
-        finally:
-            parsed.unpersist()
 
     def read(self) -> DataFrame:
         """All records under the current schema, with columns in the order of their arrival."""
@@ -122,7 +121,8 @@ def _leaves(members: Column) -> Column:
         return F.struct(F.concat(json_values.value_type(value), F.lit(":"), path).alias("key"), value.alias("value"))
 
     def step(member: Column) -> Column:
-        return F.concat(F.lit("/"), F.replace(F.replace(member["key"], F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1")))
+        escaped = F.replace(F.replace(member["key"], F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+        return F.concat(F.lit("/"), escaped)
 
     def opened(member: Column) -> Column:
         nested = F.map_entries(json_values.as_members(member["value"]))

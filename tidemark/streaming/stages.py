@@ -22,13 +22,17 @@ ACKNOWLEDGE_WITHIN = timedelta(hours=6)
 # Grows with every write to a file, even a late one, so it tells which stored row is current.
 _REVISION = "writes_seen"
 
+_QUEUE_SCHEMA = "id string, replay string, indexing string, persistence string, last_update_seq bigint"
+_ACKNOWLEDGEMENT_SCHEMA = (
+    "shard string, doc_version bigint, file_name string, indexed_at timestamp_ntz, acknowledged_at timestamp_ntz"
+)
+
 
 class ReplayQueue:
     """The files that need replaying, as a stored table that follows the stage results."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"id string, replay string, indexing string, persistence string, last_update_seq bigint, {_REVISION} bigint"
-        self._table = latest_table(spark, path, schema, ["id"], [_REVISION])
+        self._table = latest_table(spark, path, f"{_QUEUE_SCHEMA}, {_REVISION} bigint", ["id"], [_REVISION])
 
     def follow(self, tracker: DataFrame, writes: DataFrame, subscription: Subscription) -> StreamingQuery:
         """Store the new state of every file that a batch touches; a finished state removes the file.
@@ -90,14 +94,13 @@ class Acknowledgements:
         if within > timedelta(days=1):
             raise ValueError("a confirmation can be awaited for a day at most")
         self._within = F.lit(within)
-        schema = "shard string, doc_version bigint, file_name string, indexed_at timestamp_ntz, acknowledged_at timestamp_ntz"
-        self._results = BatchTable(spark, f"{path}/results", schema, self._earliest)
+        self._results = BatchTable(spark, f"{path}/results", _ACKNOWLEDGEMENT_SCHEMA, self._earliest)
         self._events_path = f"{path}/events"
 
     def follow(self, feed: DataFrame, writes: DataFrame, subscription: Subscription) -> StreamingQuery:
         """Match the two streams, whichever runs ahead."""
         changes = feed.select("file_name", F.col("indexed_at").alias("at"), *CHANGE_KEY)
-        confirmations = writes.where(is_done("persistence")).select(F.col("id").alias("file_name"), F.col("written_at").alias("at"))
+        confirmations = writes.where(is_done("persistence")).select("id", "written_at").toDF("file_name", "at")
         events = changes.unionByName(confirmations, allowMissingColumns=True)
         history = DayFolder(feed.sparkSession, self._events_path, events.schema, "at")
 
@@ -124,9 +127,13 @@ class Acknowledgements:
         confirmed_at = F.col("confirmation.at")
         in_time = confirmed_at <= F.col("at") + self._within
         return matched.where(F.col("is_new") | (in_time & F.col("confirmation.is_new"))).select(
-            *CHANGE_KEY, "file_name", F.col("at").alias("indexed_at"), F.when(in_time, confirmed_at).alias("acknowledged_at")
+            *CHANGE_KEY,
+            "file_name",
+            F.col("at").alias("indexed_at"),
+            F.when(in_time, confirmed_at).alias("acknowledged_at"),
         )
 
     @staticmethod
     def _earliest(results: DataFrame) -> DataFrame:
-        return results.groupBy(*CHANGE_KEY, "file_name", "indexed_at").agg(F.min("acknowledged_at").alias("acknowledged_at"))
+        earliest = F.min("acknowledged_at").alias("acknowledged_at")
+        return results.groupBy(*CHANGE_KEY, "file_name", "indexed_at").agg(earliest)
