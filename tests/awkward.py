@@ -139,7 +139,7 @@ def _time_text(random: Random, document: int) -> str | None:
     draw = random.random()
     if document < 150:
         return "1970-01-01T00:00:00Z" if draw < 0.6 else random.choice(TIME_TEXTS)
-    logged = datetime(2024, 1, 14, 23) + timedelta(seconds=document + round(draw))
+    logged = datetime(2024, 1, 14, 23) + timedelta(seconds=document + (draw > 0.5))
     return f"{logged.isoformat()}Z"
 
 

@@ -31,6 +31,20 @@ def test_a_hot_key_is_joined_in_many_tasks(spark):
     assert max(sizes) < 150_000
 
 
+@pytest.mark.parametrize("limit", ["MAX_BROADCAST_ROWS", "MAX_BROADCAST_BYTES"])
+def test_a_side_is_broadcast_only_within_its_limits(spark, monkeypatch, limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def joined():
+        return session.range(1_000).join(joins.broadcast_if_small(session.range(100)), "id")
+
+    assert "BroadcastHashJoin" in physical_plan(joined())
+    monkeypatch.setattr(joins, limit, 99)
+    assert "BroadcastHashJoin" not in physical_plan(joined())
+    assert joined().count() == 100
+
+
 def test_a_table_is_narrowed_only_to_a_small_batch(spark, monkeypatch):
     table, batch = spark.range(1_000), spark.range(990, 1_010)
     assert bag(joins.narrow_to_batch(table, batch, ["id"])) == bag((number,) for number in range(990, 1_000))

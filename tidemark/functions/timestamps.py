@@ -1,4 +1,4 @@
-"""Reading, rounding and printing times.
+"""Reading, truncating and printing times.
 
 Times are ``timestamp_ntz`` values that hold UTC. Spark's ``date_trunc``, ``date_format`` and
 ``to_timestamp`` go through the session's time zone, so they are avoided here.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.log_lines import is_error
 from tidemark.functions.timestamps import hour_start
 from tidemark.operators.feed import first_delays
+from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.latest import CHANGE_KEY
 from tidemark.workspace import materialize
 
@@ -102,7 +103,7 @@ def _with_expected_volume(observed: DataFrame) -> DataFrame:
         F.row_number().over(Window.orderBy("hour_start")).alias("hour_no"),
         F.median("total").over(same_time_of_week).alias("usual_total"),
     )
-    feed_hours = materialize(feed_hours, "feed-hours")
+    feed_hours = broadcast_if_small(feed_hours)
 
     lifetimes = observed.join(feed_hours, "hour_start").groupBy("host").agg(
         F.sequence(F.min("hour_no"), F.max("hour_no")).alias("hour_nos")

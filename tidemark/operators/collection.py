@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.log_lines import SNAPSHOT_FIELDS, event_time, first_line, is_error, mask_identifiers
-from tidemark.operators.columns import exact_column, with_computed
-from tidemark.operators.joins import join_lookup, narrow_to_batch
+from tidemark.operators.columns import exact_column
+from tidemark.operators.joins import broadcast_if_small, join_lookup, narrow_to_batch
 from tidemark.operators.latest import latest_per_key
 from tidemark.operators.sequences import Sequences
-from tidemark.workspace import materialize
 
 PREVIEW_ROWS = 20
 
@@ -89,7 +88,7 @@ def deleted_documents(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     The feed never shows a delete. But the snapshot has seen each shard up to the highest version
     that it holds there, so a document missing from it whose last change is no later was deleted.
     """
-    marks = materialize(snapshot.groupBy("shard").agg(F.max("doc_version").alias("_mark")), "shard-marks")
+    marks = broadcast_if_small(snapshot.groupBy("shard").agg(F.max("doc_version").alias("_mark")))
     missing = latest_per_key(changes, ["id"]).join(snapshot, "id", "left_anti")
     return missing.join(marks, "shard").where(F.col("doc_version") <= F.col("_mark")).select(*changes.columns)
 
@@ -135,15 +134,21 @@ def fatal_context(documents: DataFrame, lines: int = 3) -> DataFrame:
     """For each fatal line, the ``lines`` lines logged before it in its file.
 
     Each line looks ahead for fatal ones rather than the reverse, so only ids travel between rows.
+    Lines without a readable time sort first, where no other line sees them, and are dropped last.
     """
-    timed = with_computed(documents.where(F.col("file_name").isNotNull()), "logged_at", event_time())
-    log = timed.where(F.col("logged_at").isNotNull()).select(
-        "id", *SNAPSHOT_FIELDS, "logged_at", F.when(F.col("severity") == "FATAL", F.col("id")).alias("fatal_id")
+    fatal_id = F.when(F.col("severity") == "FATAL", F.col("id")).alias("fatal_id")
+    log = documents.where(F.col("file_name").isNotNull()).select(
+        "id", *SNAPSHOT_FIELDS, event_time().alias("logged_at"), fatal_id
     )
     ahead = Sequences(log, "file_name", ["logged_at", "id"]).with_following("fatal_id", lines, "ahead").rows
-    pairs = ahead.select("id", *SNAPSHOT_FIELDS, F.posexplode("ahead").alias("distance", "fatal_id"))
-    return pairs.where(F.col("fatal_id").isNotNull()).select(
-        "fatal_id", (F.col("distance") + 1).alias("lines_back"), "file_name", "id", "message", "time_stamp"
+    pairs = ahead.select("*", F.posexplode("ahead").alias("distance", "followed_by"))
+    return pairs.where(F.col("logged_at").isNotNull() & F.col("followed_by").isNotNull()).select(
+        F.col("followed_by").alias("fatal_id"),
+        (F.col("distance") + 1).alias("lines_back"),
+        "file_name",
+        "id",
+        "message",
+        "time_stamp",
     )
 
 

@@ -1,8 +1,7 @@
 """Reading the feed in batches from saved positions.
 
 A cursor (``topic_id``, ``shard``, ``cursor_version``) is the highest version that a topic has
-passed in a shard. Cursor tables are joined without a hint: they are tiny, so Spark broadcasts them
-by their measured size.
+passed in a shard.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import divide_up
+from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.latest import CHANGE_KEY
 from tidemark.operators.sequences import Sequences
 from tidemark.operators.topics import START_VERSION, match_topics
@@ -24,21 +24,15 @@ _MAX_PUSHED_SHARDS = 1_000
 _BUCKETS_PER_PAGE_ROW = 4
 
 
-def past_cursors(matches: DataFrame, cursors: DataFrame) -> DataFrame:
-    """The rows whose version lies above the position of their ``topic_id`` in their shard."""
-    positioned = matches.join(cursors, list(CURSOR_KEY), "left")
-    return positioned.where(F.col("doc_version") > _position()).select(*matches.columns)
-
-
 def changes_since(changes: DataFrame, cursors: DataFrame, topic_id: str) -> DataFrame:
     """The deliveries past one topic's position, marked with its ``topic_id``. Repeats stay."""
-    own = cursors.where(F.col("topic_id") == topic_id)
-    return past_cursors(changes.where(_scan_filter(own)).select(F.lit(topic_id).alias("topic_id"), "*"), own)
+    own = broadcast_if_small(cursors.where(F.col("topic_id") == topic_id))
+    return _past(own, changes.where(_scan_filter(own)).select(F.lit(topic_id).alias("topic_id"), "*"))
 
 
 def waiting_changes(changes: DataFrame, topics: DataFrame, cursors: DataFrame) -> DataFrame:
     """For all topics at once, the matching deliveries past their positions. Repeats stay."""
-    return past_cursors(match_topics(changes, topics), cursors)
+    return _past(broadcast_if_small(cursors), match_topics(changes, topics))
 
 
 def topic_page(waiting: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
@@ -52,7 +46,7 @@ def topic_page(waiting: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
     bucket = F.pmod(F.xxhash64("doc_version"), F.lit(page_rows * _BUCKETS_PER_PAGE_ROW))
     minima = waiting.groupBy(*CURSOR_KEY, bucket).agg(F.min("doc_version").alias("doc_version"))
     ends = minima.withColumn("_place", place).where(F.col("_place") == page_rows)
-    ends = materialize(ends.select(*CURSOR_KEY, F.col("doc_version").alias("_end")), "page-ends")
+    ends = broadcast_if_small(ends.select(*CURSOR_KEY, F.col("doc_version").alias("_end")))
 
     in_reach = F.col("_end").isNull() | (F.col("doc_version") <= F.col("_end"))
     candidates = waiting.join(ends, list(CURSOR_KEY), "left").where(in_reach).select(*waiting.columns).distinct()
@@ -123,7 +117,7 @@ def with_reopened(moves: DataFrame, changes: DataFrame) -> DataFrame:
     within = (F.col("doc_version") > F.col("after")) & (F.col("doc_version") <= F.col("old_cursor"))
     counts = (
         changes.select(*CHANGE_KEY)
-        .join(stretches, "shard")
+        .join(broadcast_if_small(stretches), "shard")
         .where(within)
         .groupBy("shard", "old_cursor")
         .agg(F.count_distinct("doc_version").alias("changes"))
@@ -165,7 +159,7 @@ def trim_points(changes: DataFrame, topics: DataFrame, cursors: DataFrame) -> Da
     """
     oldest = F.min(F.struct(F.col("doc_version").alias("keep_from"), F.col("topic_id").alias("held_by")))
     needed = waiting_changes(changes, topics, cursors).groupBy("shard").agg(oldest.alias("oldest"))
-    needed = materialize(needed.select("shard", "oldest.*"), "trim-points")
+    needed = broadcast_if_small(needed.select("shard", "oldest.*"))
     is_spent = F.col("keep_from").isNull() | (F.col("doc_version") < F.col("keep_from"))
     return (
         changes.select(*CHANGE_KEY)
@@ -182,6 +176,12 @@ def _per_shard(topics: DataFrame, shards: DataFrame) -> DataFrame:
     return topics.select("topic_id", names.alias("names")).select("topic_id", F.explode("names").alias("shard"))
 
 
+def _past(cursors: DataFrame, matches: DataFrame) -> DataFrame:
+    """The rows whose version lies above the position of their ``topic_id`` in their shard."""
+    positioned = matches.join(cursors, list(CURSOR_KEY), "left")
+    return positioned.where(F.col("doc_version") > _position()).select(*matches.columns)
+
+
 def _position() -> Column:
     return F.coalesce("cursor_version", F.lit(START_VERSION))
 

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import divide
 from tidemark.functions.timestamps import MICROSECOND, epoch_micros
+from tidemark.workspace import materialize
 
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
+MAX_BROADCAST_ROWS = 50_000
+MAX_BROADCAST_BYTES = 16 * 2**20
 MAX_BROADCAST_HASHES = 2_000_000
 
 _SALTS = 1_024
@@ -29,6 +32,18 @@ def is_among(column: str, values: Collection[object]) -> Column:
     return found | F.col(column).isNull() if None in values else found
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The side of a join that should be small, such as topics or one row per shard, marked for broadcast.
+
+    It is computed once and measured. Beyond ``MAX_BROADCAST_ROWS`` or ``MAX_BROADCAST_BYTES`` it is
+    stored instead, to be joined by a shuffle whose skewed partitions adaptive execution can split.
+    """
+    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+        return materialize(rows, "join-side")
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+
+
 def hot_keys(rows: DataFrame, key: str) -> list[object]:
     """The most frequent keys, at most ``MAX_HOT_KEYS``, that a sample puts above ``HOT_KEY_ROWS`` rows."""
     sampled = min(HOT_KEY_ROWS, _SAMPLED_PER_HOT_KEY)
@@ -85,7 +100,7 @@ def join_intervals(points: DataFrame, time: str, intervals: DataFrame, start: st
         .withColumn("_width", F.explode(F.array(*[F.lit(width).cast("long") for width in _BUCKET_MICROS])))
         .withColumn("_bucket", _bucket(F.col("_micros")))
     )
-    pairs = probes.join(by_bucket, ["_width", "_bucket"])
+    pairs = probes.join(broadcast_if_small(by_bucket), ["_width", "_bucket"])
     return pairs.where((F.col(time) > F.col(start)) & (F.col(time) < F.col(end))).drop("_width", "_bucket", "_micros")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.columns import exact_column
+from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.latest import CHANGE_KEY
 
 # A topic that has no saved position starts after this version.
@@ -82,7 +83,7 @@ def match_topics(changes: DataFrame, topics: DataFrame) -> DataFrame:
         & (F.col("_needle").isNull() | F.col("message").contains(F.col("_needle")))
     )
     offers = changes.withColumn("_offered", F.explode(F.array(named, any_severity)))
-    return offers.join(conditions, matches).select(*others, *changes.columns)
+    return offers.join(broadcast_if_small(conditions), matches).select(*others, *changes.columns)
 
 
 def coverage(changes: DataFrame, topics: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tidemark.functions.timestamps import parse_instant
 from tidemark.operators.columns import with_computed
 from tidemark.operators.components import connected_components
 from tidemark.operators.documents import MEMBER_NAMES, document_json, json_to_table, member_key, with_members
-from tidemark.operators.joins import hot_keys, join_lookup
+from tidemark.operators.joins import broadcast_if_small, hot_keys, join_lookup
 from tidemark.operators.latest import CHANGE_KEY, CHANGE_ORDER, latest_per_key
 from tidemark.operators.topics import past_start
 from tidemark.workspace import materialize
@@ -94,7 +94,7 @@ def lost_writes(changes: DataFrame, cursors: DataFrame, topic_id: str, tracker:
     Each comes with its ``row_key``, the ``stored_version`` and the ``problem``: missing,
     unversioned or stale.
     """
-    passed = past_start(changes).join(cursors.where(F.col("topic_id") == topic_id), "shard")
+    passed = past_start(changes).join(broadcast_if_small(cursors.where(F.col("topic_id") == topic_id)), "shard")
     due = passed.where(F.col("doc_version") <= F.col("cursor_version")).select(row_key(), *changes.columns)
     stored = tracker.select("row_key", F.lit(True).alias("is_stored"), F.col("doc_version").alias("stored_version"))
     problem = (

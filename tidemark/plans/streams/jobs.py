@@ -76,10 +76,11 @@ def raw_topic_to_tracker(spark: SparkSession, data_dir: str, output: str | None
 def topic_to_database_tracker(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert ``tracker_rows`` and then the whole feed into a database table, and read the table back.
 
-    The session's settings name the database. A local session that names none gets an embedded one.
+    The session's settings give the address and the table. A local session that gives neither gets an
+    embedded database.
     """
     output = output or new_folder(spark, "follow-database")
-    if database.configured(spark, database.URL_SETTING):
+    if database.configured(spark, database.URL_SETTING) or database.configured(spark, database.TABLE_SETTING):
         settings = database.DatabaseSettings.from_session(spark)
     else:
         settings = database.DatabaseSettings(database.embedded_database(spark, output), "tracker")

@@ -13,7 +13,9 @@ import re
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from hashlib import sha256
 from itertools import pairwise
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -86,18 +88,22 @@ def configured(spark: SparkSession, setting: str) -> str | None:
 
 
 def embedded_database(spark: SparkSession, folder: str) -> str:
-    """The address of a Derby database in ``folder`` that runs inside the application's process.
+    """The address of a Derby database that runs inside the application's process.
 
-    It opens no port, so other machines can't reach it and it only serves a local session.
+    It opens no port, so other machines can't reach it and it only serves a local session. Its files
+    go into ``folder`` if that is on a local disk; otherwise it lives in memory.
     """
     if not is_local(spark):
-        raise ValueError(f"executors can't reach an embedded database: set {URL_SETTING}")
-    folder = folder.removeprefix("file:")
+        raise ValueError(f"executors can't reach an embedded database: set {URL_SETTING} and {TABLE_SETTING}")
+    location = urlsplit(folder)
+    if location.scheme not in ("", "file"):
+        return f"jdbc:derby:memory:{sha256(folder.encode()).hexdigest()};create=true"
+    # Derby would put its log into the working directory.
     system = spark._jvm.java.lang.System
     if system.getProperty("derby.stream.error.file") is None:
-        os.makedirs(folder, exist_ok=True)
-        system.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-    return f"jdbc:derby:{folder}/database;create=true"
+        os.makedirs(location.path, exist_ok=True)
+        system.setProperty("derby.stream.error.file", f"{location.path}/derby.log")
+    return f"jdbc:derby:{location.path}/database;create=true"
 
 
 class DatabaseTracker:
