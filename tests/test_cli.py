@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import signal
+import time
+from threading import Thread
+
 import pytest
 
 from tests.support import bag, sql
@@ -45,6 +50,21 @@ def test_monitor_shows_the_snapshot_and_the_inferred_table(subscription, tmp_pat
     assert "indexed_at: timestamp_ntz" in shown and "timeStamp|" in shown
 
 
+def test_a_signal_stops_a_polling_command(spark, subscription, tmp_path):
+    def interrupt_once_started():
+        deadline = time.monotonic() + 60
+        while signal.getsignal(signal.SIGTERM) is handler and time.monotonic() < deadline:
+            time.sleep(0.1)
+        os.kill(os.getpid(), signal.SIGINT)
+
+    handler = signal.getsignal(signal.SIGTERM)
+    Thread(target=interrupt_once_started, daemon=True).start()
+    polling = [argument for argument in subscription if argument != "--drain"]
+    main(["follow", *polling, "--query", FATAL, "--fields", "id", "--tracker", str(tmp_path / "tracker")])
+    assert not spark.streams.active
+    assert signal.getsignal(signal.SIGTERM) is handler
+
+
 def test_search_saves_its_result(spark, small_data, tmp_path):
     table = f"parquet.`{small_data}/replay_tracker.parquet`"
     main(["search", "--table", table, "--save", str(tmp_path / "found"), "2024-01-05 10:00:00", "2024-01-20 10:00:00"])
@@ -74,6 +94,7 @@ def test_all_jobs_are_listed(capsys):
         (["follow", "--query", "*"], "required"),
         (["run", "collection_preview", "--data", "x", "--set", "colour=red"], "takes no colour"),
         (["run", "topic_rewind", "--data", "x", "--set", "since=yesterday"], "no timestamp"),
+        (["lookup", "--table", "no_such_table", "a.log"], "no_such_table"),
     ],
 )
 def test_bad_settings_end_with_a_usage_message(spark, arguments, complaint, capsys):

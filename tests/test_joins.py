@@ -45,6 +45,11 @@ def test_a_side_is_broadcast_only_within_its_limits(spark, monkeypatch, limit):
     assert joined().count() == 100
 
 
+def test_a_broadcast_side_keeps_its_values(spark):
+    rows = spark.range(3).selectExpr("if(id > 0, struct(id, array(id)), NULL) AS `a.b`", "timestamp_ntz'1500-01-01'")
+    assert joins.broadcast_if_small(rows).exceptAll(rows).isEmpty()
+
+
 def test_a_table_is_narrowed_only_to_a_small_batch(spark, monkeypatch):
     table, batch = spark.range(1_000), spark.range(990, 1_010)
     assert bag(joins.narrow_to_batch(table, batch, ["id"])) == bag((number,) for number in range(990, 1_000))

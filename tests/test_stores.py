@@ -109,6 +109,14 @@ def test_a_day_folder_adds_only_new_rows_and_reads_only_their_days(spark, tmp_pa
     assert bag(folder.read()) == bag([("a", first), (None, first), ("b", second), ("c", first)])
 
 
+def test_a_day_folder_does_not_publish_what_a_killed_write_left_behind(spark, tmp_path):
+    batch = frame(spark, "key string, time timestamp_ntz", [("a", at("2024-01-01"))])
+    batch.write.parquet(f"{tmp_path}/_temporary/0/task_202401010000000_0001_m_000000/day=2024-01-01")
+    folder = DayFolder(spark, str(tmp_path), batch.schema, "time")
+    folder.append_new(batch, ["key"])
+    assert bag(folder.read()) == bag(batch)
+
+
 def test_the_shared_folder_is_only_optional_in_local_mode():
     cluster = {"spark.master": "yarn"}
     assert shared_folder(Settings({**cluster, SHARED_FOLDER_SETTING: "hdfs:///shared/"})) == "hdfs:///shared"

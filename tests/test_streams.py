@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import os
 import time
 from dataclasses import replace
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -15,8 +17,9 @@ from tests.support import assert_matches_sql, at, bag, frame, records, run_ahead
 from tidemark.operators.topics import Topic
 from tidemark.plans.catalog import expected_sql, jobs_in
 from tidemark.sources.collection import Source, topic_subscribe
-from tidemark.sources.stores import tracker_table
-from tidemark.streaming import delivery, tracking
+from tidemark.sources.stores import REPLAY_SCHEMA, tracker_table
+from tidemark.sources.tables import stream_table
+from tidemark.streaming import activity, delivery, stages, tracking
 from tidemark.streaming.evolution import EvolvingTable
 from tidemark.streaming.subscription import Subscription, run_to_end
 
@@ -124,6 +127,64 @@ def test_a_failed_batch_is_reported_and_repeated(spark, landing, tmp_path, caplo
     assert versions(spark.read.option("recursiveFileLookup", "true").parquet(table.path)) == [2, 3, 4]
 
 
+def test_an_aggregation_goes_on_after_failing_just_behind_its_write(spark, tmp_path, monkeypatch):
+    source, subscription = Source(str(tmp_path / "feed")), Subscription("counts", str(tmp_path / "checkpoints"))
+    table = activity.hourly_counts_table(spark, str(tmp_path / "counts"))
+    append = table.append
+
+    def append_and_fail(*arguments):
+        append(*arguments)
+        raise OSError("made-up crash")
+
+    def land_and_run():
+        rows = [("2024-01-01 10:30:00", "WARN")]
+        frame(spark, "time_stamp string, severity string", rows).write.parquet(source.path, "append")
+        run_to_end(activity.count_by_event_time(topic_subscribe(spark, source), table, subscription))
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(table, "append", append_and_fail)
+        land_and_run()
+    land_and_run()
+    assert bag(table.read()) == bag([(at("2024-01-01 10:00"), "WARN", 2)])
+
+
+def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, landing, tmp_path):
+    root = str(tmp_path / "topics")
+    landing.add(2)
+    run_to_end(delivery.deliver_topic(landing.stream(), Topic("t"), root, str(tmp_path / "checkpoints")))
+    earlier = set(Path(landing.source.path).glob("*.parquet"))
+    landing.add(3)
+    for file in set(Path(landing.source.path).glob("*.parquet")) - earlier:
+        os.utime(file, (1e9, 1e9))
+    run_to_end(delivery.deliver_topic(landing.stream(), Topic("t"), root, str(tmp_path / "checkpoints")))
+    assert versions(delivery.read_topic(spark, root, "t", FEED_SCHEMA)) == [2, 3]
+
+
+def test_a_file_leaves_the_queue_and_returns_across_compactions(spark, tmp_path):
+    tracker, writes = Source(str(tmp_path / "tracker")), Source(str(tmp_path / "writes"))
+    frame(spark, REPLAY_SCHEMA, [("f", "how", None, "0", "1")]).write.parquet(tracker.path)
+    queue = stages.ReplayQueue(spark, str(tmp_path / "queue"))
+    subscription = Subscription("queue", str(tmp_path / "checkpoints"))
+
+    def queue_after(update_seq, indexing):
+        write = [(update_seq, "f", None, None, indexing, None)]
+        frame(spark, f"update_seq bigint, {REPLAY_SCHEMA}", write).write.parquet(writes.path, "append")
+        run_to_end(queue.follow(topic_subscribe(spark, tracker), topic_subscribe(spark, writes), subscription))
+        queue.compact()
+        return bag(queue.read())
+
+    assert not queue_after(5, "1")
+    assert not queue_after(4, "0")
+    assert queue_after(6, "") == bag([("f", "how", "", "1", 6)])
+
+
+def test_json_lines_go_to_the_console_without_a_path(spark, small_data, tmp_path):
+    feed = stream_table(spark, small_data, "doc_changes").where("severity = 'FATAL'")
+    query = delivery.json_lines_sink(feed, None, Subscription("console", str(tmp_path)))
+    run_to_end(query)
+    assert query.lastProgress.sink.numOutputRows > 0
+
+
 def test_a_new_checkpoint_does_not_mistake_its_batches_for_stored_ones(spark, landing, follow_settings, tmp_path):
     landing.add(2)
     run_to_end(tracking.follow_topic(spark, follow_settings))

@@ -5,9 +5,13 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import signal
 from collections.abc import Callable, Sequence
+from threading import Event
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import replay
 from tidemark.operators.collection import PREVIEW_ROWS
@@ -29,8 +33,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.command(args)
-    except ValueError as error:
-        parser.error(str(error))
+    except (ValueError, AnalysisException) as error:
+        parser.error(str(error).strip().splitlines()[0])
 
 
 def _follow(args: argparse.Namespace) -> None:
@@ -48,7 +52,7 @@ def _follow(args: argparse.Namespace) -> None:
         database_url=url,
         poll_seconds=None if args.drain else args.poll_seconds,
     )
-    run_to_end(tracking.follow_topic(spark, settings))
+    _run_until_signalled(tracking.follow_topic(spark, settings))
 
 
 def _monitor(args: argparse.Namespace) -> None:
@@ -57,7 +61,7 @@ def _monitor(args: argparse.Namespace) -> None:
     spark = _session(args)
     feed = topic_subscribe(spark, _source(args, args.feed))
     snapshot = scan_collection(spark, _source(args, args.collection))
-    run_to_end(monitor.monitor_topic(feed, snapshot, args.lines, subscription))
+    _run_until_signalled(monitor.monitor_topic(feed, snapshot, args.lines, subscription))
 
 
 def _lookup(args: argparse.Namespace) -> None:
@@ -166,6 +170,17 @@ def _source(args: argparse.Namespace, path: str) -> Source:
     return Source(path, args.format, dict(args.option), args.schema)
 
 
+def _run_until_signalled(query: StreamingQuery) -> None:
+    """Let Ctrl-C and ``kill`` stop the query cleanly. A batch that they cut short is repeated next time."""
+    stop = Event()
+    before = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        run_to_end(query, stop)
+    finally:
+        for number, handler in before.items():
+            signal.signal(number, handler)
+
+
 def _report(args: argparse.Namespace, result: DataFrame) -> None:
     if args.save:
         result.write.parquet(args.save)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import divide
 from tidemark.functions.timestamps import MICROSECOND, epoch_micros
+from tidemark.operators.columns import exact_column
 from tidemark.workspace import materialize
 
 HOT_KEY_ROWS = 100_000
@@ -38,10 +39,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     It is computed once and measured. Beyond ``MAX_BROADCAST_ROWS`` or ``MAX_BROADCAST_BYTES`` it is
     stored instead, to be joined by a shuffle whose skewed partitions adaptive execution can split.
     """
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    # Arrow refuses a null struct whose fields are declared never to be null.
+    schema = rows.schema.toNullable()
+    relaxed = rows.select(*[exact_column(column.name).cast(column.dataType) for column in schema])
+    head = relaxed.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
         return materialize(rows, "join-side")
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    return F.broadcast(rows.sparkSession.createDataFrame(head, schema))
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[object]:

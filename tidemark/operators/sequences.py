@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tidemark.operators.joins import is_among
+from tidemark.operators.joins import broadcast_if_small, is_among
 from tidemark.operators.latest import latest_value
 
 SLICE_ROWS = 100_000
@@ -119,10 +119,10 @@ class Sequences:
         """Add ``value``, which may use ``_carried``: what ``carried`` derives from the summaries."""
         rows = self._rows
         if summaries is not None:
-            # A cut makes at most two slices, so this side has at most 2 * MAX_CUTS rows.
+            # A cut makes at most two slices, so there are at most 2 * MAX_CUTS summaries.
             slice_key = F.struct(*self._parts)
             carries = summaries.select(slice_key.alias("_carried_to"), carried.alias("_carried"))
-            rows = rows.join(F.broadcast(carries), slice_key == F.col("_carried_to"), "left")
+            rows = rows.join(broadcast_if_small(carries), slice_key == F.col("_carried_to"), "left")
         extended = copy(self)
         extended._rows = rows.withColumn(name, value).drop("_carried_to", "_carried")
         return extended

@@ -81,14 +81,13 @@ class BatchTable:
         """Replace the table's rows by ``change(rows)``.
 
         Readers see the old rows until the new ones are complete, and batches that arrive meanwhile
-        are kept. Of two rewrites that run at the same time, only one takes effect.
+        are kept. Of rewrites that run at the same time, only one takes effect.
         """
         committed = self._committed()
-        newest = self._newest_whole(committed)
-        generation = int(_label(newest).removeprefix(_WHOLE)) + 1 if newest else 0
-        replaced = {_label(folder) for folder in committed} | self._replaced_by(newest)
+        replaced = {_label(folder) for folder in committed} | self._replaced_by(self._newest_whole(committed))
         rows = change(self._read(self._live(committed)))
-        self._write(rows, f"{_WHOLE}{generation:09d}", replaces=replaced)
+        # A copy is numbered by how much it replaces, so the one that started last is the newest.
+        self._write(rows, f"{_WHOLE}{len(replaced):012d}", replaces=replaced)
 
     def compact(self, above: int = 0) -> None:
         """Merge all folders into one, if there are more than ``above``. Readers see no difference."""

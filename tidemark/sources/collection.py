@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from tidemark.functions.log_lines import SNAPSHOT_FIELDS
 from tidemark.sources import filesystem
 
+# By default a stream silently skips a file that is dated a week before the newest, as a copy may be.
+_FILE_STREAM_OPTIONS = {"maxFileAge": "36500d"}
 _JSON_LINES_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -43,14 +45,15 @@ def scan_collection_fields(spark: SparkSession, source: Source, fields: Sequence
 
 def topic_subscribe(spark: SparkSession, source: Source) -> DataFrame:
     """The source as a stream. A file source without a declared schema uses that of its files."""
-    path, schema = source.path, source.schema
+    path, schema, options = source.path, source.schema, source.options
     if path is not None:
+        options = {**_FILE_STREAM_OPTIONS, **options}
         schema = schema or scan_collection(spark, source).schema
         if filesystem.is_file(spark, path):
             # A file stream takes a folder or a pattern, so a single file is given as a pattern.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.load(path, source.format, schema, **source.options)
+    return spark.readStream.load(path, source.format, schema, **options)
 
 
 def export_json_lines(documents: DataFrame, path: str) -> Source:

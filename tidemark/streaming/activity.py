@@ -35,7 +35,7 @@ def count_by_event_time(changes: DataFrame, table: BatchTable, subscription: Sub
     """Keep ``hourly_counts_table`` current, by the hour in which the lines were logged."""
     timed = with_computed(changes, "logged_at", event_time()).where(F.col("logged_at").isNotNull())
     counts = timed.groupBy(hour_start(F.col("logged_at")).alias("hour_start"), severity_class().alias("severity_class"))
-    return subscription.updates_to_handler(counts.agg(F.count("*").alias("changes")), table.append)
+    return subscription.updates_to_table(counts.agg(F.count("*").alias("changes")), table)
 
 
 def burst_table(spark: SparkSession, path: str) -> BatchTable:
@@ -58,7 +58,7 @@ def alert_on_bursts(
     alerts = windows.where(F.col("errors") >= threshold).select(
         "file_name", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "errors"
     )
-    return subscription.updates_to_handler(alerts, table.append)
+    return subscription.updates_to_table(alerts, table)
 
 
 def session_table(spark: SparkSession, path: str, gap: timedelta = SESSION_GAP) -> BatchTable:

@@ -49,7 +49,7 @@ class ReplayQueue:
                 F.count("*").alias(_REVISION),
             )
         )
-        return subscription.updates_to_handler(files, self._table.append)
+        return subscription.updates_to_table(files, self._table)
 
     def read(self) -> DataFrame:
         """The queue as it stands."""
@@ -71,7 +71,7 @@ class StageWatch:
     def follow(self, writes: DataFrame, subscription: Subscription) -> StreamingQuery:
         """Store the new progress of every file that a batch touches."""
         progress = replay_writes.stage_progress(writes, F.count("*").alias(_REVISION))
-        return subscription.updates_to_handler(progress, self._table.append)
+        return subscription.updates_to_table(progress, self._table)
 
     def overdue(self, timeout: timedelta = replay_writes.STAGE_TIMEOUT) -> DataFrame:
         """The stages that missed their deadline. A late write that proves otherwise withdraws one."""

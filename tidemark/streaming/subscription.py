@@ -6,11 +6,13 @@ import logging
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemark.session import fallback_settings
+from tidemark.sources.batch_table import BatchTable
 
 log = logging.getLogger(__name__)
 
@@ -68,10 +70,15 @@ class Subscription:
         """
         return self._start(stream.writeStream.foreachBatch(self._named(handle)))
 
-    def updates_to_handler(self, aggregates: DataFrame, handle: BatchHandler) -> StreamingQuery:
-        """Like ``to_handler`` for a streaming aggregation, whose changed groups make up a batch."""
+    def updates_to_table(self, aggregates: DataFrame, table: BatchTable) -> StreamingQuery:
+        """Write the groups that each batch changes to a table whose merge keeps a group's current row.
+
+        A repeated batch is written again rather than skipped: Spark only saves the aggregation's
+        state while its rows are being read.
+        """
+        writer = aggregates.writeStream.outputMode("update")
         with fallback_settings(aggregates.sparkSession, _STATE_SETTINGS):
-            return self._start(aggregates.writeStream.outputMode("update").foreachBatch(self._named(handle)))
+            return self._start(writer.foreachBatch(self._named(lambda rows, _: table.append(rows))))
 
     def _named(self, handle: BatchHandler) -> Callable[[DataFrame, int], None]:
         def run(rows: DataFrame, batch_no: int) -> None:
@@ -93,9 +100,10 @@ class Subscription:
         return writer.option("checkpointLocation", f"{self.checkpoint_root.rstrip('/')}/{self.topic_id}").start()
 
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait until the feed ends, the query fails or the process is interrupted, and stop cleanly."""
+def run_to_end(query: StreamingQuery, stop: Event | None = None) -> None:
+    """Wait until the feed ends or ``stop`` is set. The query's failure is raised; it never outlives the call."""
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(1) and not (stop and stop.is_set()):
+            continue
     finally:
         query.stop()
