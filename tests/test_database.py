@@ -84,3 +84,7 @@ def test_settings_come_from_arguments_then_the_session_then_the_environment(spar
     session.conf.set(database.TABLE_SETTING, "from_session")
     assert DatabaseSettings.from_session(session) == DatabaseSettings("jdbc:from-environment", "from_session")
     assert DatabaseSettings.from_session(session, table="given").table == "given"
+    session.conf.set(f"{database.PROPERTY_PREFIX}user", "someone")
+    session.conf.set(database.TEXT_TYPE_SETTING, "TEXT")
+    settings = DatabaseSettings.from_session(session)
+    assert (settings.properties, settings.text_type) == ({"user": "someone"}, "TEXT")

@@ -41,6 +41,13 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir, changes):
             assert abs(row[name] - exact) <= max(2, 0.05 * exact)
 
 
+def test_distinct_counts_do_not_depend_on_repeats_or_order(spark, data_dir):
+    deliveries = read_table(spark, data_dir, "doc_changes")
+    shuffled = deliveries.union(deliveries.sample(0.3, seed=1)).repartition(5)
+    as_stored, as_shuffled = (sketches.distinct_by_day(rows).drop("deliveries") for rows in (deliveries, shuffled))
+    assert bag(as_stored) == bag(as_shuffled)
+
+
 def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir, changes):
     report = records(jobs.approx_delay_percentiles(spark, data_dir))
     timed = [change for change in changes if change["delay"] is not None]

@@ -14,11 +14,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests import awkward
 from tests.support import assert_matches_sql, at, bag, frame, records, run_ahead
+from tidemark.operators.inferred_table import infer_table
 from tidemark.operators.topics import Topic
 from tidemark.plans.catalog import expected_sql, jobs_in
 from tidemark.sources.collection import Source, topic_subscribe
 from tidemark.sources.stores import REPLAY_SCHEMA, tracker_table
-from tidemark.sources.tables import stream_table
+from tidemark.sources.tables import read_table, stream_table
 from tidemark.streaming import activity, delivery, stages, tracking
 from tidemark.streaming.evolution import EvolvingTable
 from tidemark.streaming.subscription import Subscription, run_to_end
@@ -280,6 +281,22 @@ class TestEvolvingTable:
         assert table.columns == ["timeStamp", "timestamp_2", "a_b", "a_b_2", "a_b_3", "feed_seq_2", "field"]
         assert [row[name] for row, name in zip(records(table), table.columns, strict=True)] == [1, 2, 3, 4, 5, 6, 7]
 
+    def test_the_sample_feed_lands_whole_and_as_one_batch_would(self, spark, small_data):
+        feed = read_table(spark, small_data, "raw_feed")
+        landed = jobs_in("streams")["stream_schema_evolution"](spark, small_data)
+        assert landed.dtypes == infer_table(feed).dtypes
+        assert bag(landed) == bag(infer_table(feed))
+        assert set(landed.dtypes) >= {("version", "bigint"), ("elapsed_ms", "double"), ("retried", "boolean")}
+
+        rows = {row["feed_seq"]: row for row in records(landed)}
+        for record in records(feed):
+            row = rows.pop(record["feed_seq"])
+            document = {} if row["id"] is None else json.loads(record["payload"])
+            assert row["rescued_payload"] == (None if document else record["payload"])
+            assert (row["version"], row["message"]) == (document.get("_version_"), document.get("message"))
+            assert row["http_status"] == document.get("http", {}).get("status")
+        assert not rows
+
     def test_what_finds_no_column_is_rescued(self, land):
         table = land('{"a": 1}', '{"a": 2, "b": 3}', '{"a": ', "{}", max_slots=1)
         assert bag(table) == bag([(None, 1), ('{"a": 2, "b": 3}', 2), ('{"a": ', None), (None, None)])

@@ -52,8 +52,8 @@ def distinct_by_day(changes: DataFrame, trailing_days: int = 7) -> DataFrame:
     spread = daily.withColumn("age", F.explode(F.lit(list(range(trailing_days)))))
     report = spread.groupBy(F.date_add("day", "age").alias("indexed_day")).agg(
         same_day(F.col("deliveries")).alias("deliveries"),
-        *[same_day(F.hll_sketch_estimate(name)).alias(name) for name in counted],
-        F.hll_sketch_estimate(F.hll_union_agg("documents")).alias(f"documents_{trailing_days}d"),
+        *[same_day(_estimate(F.col(name))).alias(name) for name in counted],
+        _estimate(F.hll_union_agg("documents")).alias(f"documents_{trailing_days}d"),
     )
     return report.where(F.col("deliveries").isNotNull())
 
@@ -121,6 +121,11 @@ def probe_key_filter(rows: DataFrame, key: str, key_filter: DataFrame) -> DataFr
     return probed.select(*rows.columns, all_set.alias("maybe_stored"))
 
 
+def _estimate(sketch: Column) -> Column:
+    """A sketch that was never merged would estimate from the order of its input, not just its values."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _word_no(key: str, words: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(words))
 

@@ -7,13 +7,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Recording where each column was built slows down jobs that plan every micro-batch anew.
+_STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
 # Let Spark split a skewed join even where that costs a further shuffle.
 _DEFAULT_SQL_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Spark's web page is off unless ``settings`` say otherwise."""
-    builder = SparkSession.builder.appName("tidemark").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("tidemark").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key in _unset(spark, _DEFAULT_SQL_SETTINGS):
         spark.conf.set(key, _DEFAULT_SQL_SETTINGS[key])

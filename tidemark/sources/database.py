@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.tidemark.database.url"
 TABLE_SETTING = "spark.tidemark.database.table"
+TEXT_TYPE_SETTING = "spark.tidemark.database.textType"
+PROPERTY_PREFIX = "spark.tidemark.database.property."
 _ENVIRONMENT = {URL_SETTING: "TIDEMARK_DATABASE_URL", TABLE_SETTING: "TIDEMARK_DATABASE_TABLE"}
 
 _TABLE_NAME = r"[A-Za-z][A-Za-z0-9_]*(\.[A-Za-z][A-Za-z0-9_]*)?"
@@ -78,8 +80,15 @@ class DatabaseSettings:
 
     @classmethod
     def from_session(cls, spark: SparkSession, url: str | None = None, table: str | None = None) -> DatabaseSettings:
-        """Take address and table from the arguments, else the session, else the environment."""
-        return cls(url or configured(spark, URL_SETTING), table or configured(spark, TABLE_SETTING))
+        """The session's settings. Address and table come from the arguments first, and the environment last."""
+        settings = spark.conf.getAll
+        prefixed = [key for key in settings if key.startswith(PROPERTY_PREFIX)]
+        return cls(
+            url or configured(spark, URL_SETTING),
+            table or configured(spark, TABLE_SETTING),
+            {key.removeprefix(PROPERTY_PREFIX): settings[key] for key in prefixed},
+            settings.get(TEXT_TYPE_SETTING, cls.text_type),
+        )
 
 
 def configured(spark: SparkSession, setting: str) -> str | None:

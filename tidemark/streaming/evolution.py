@@ -2,55 +2,21 @@
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
-from itertools import count
-from typing import NamedTuple
-
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions import json_values
-from tidemark.operators.columns import with_computed
-from tidemark.operators.documents import with_members
+from tidemark.operators import inferred_table
+from tidemark.operators.inferred_table import MAX_SLOTS, RECORD_COLUMNS, Slot
 from tidemark.sources.batch_table import BatchTable
 from tidemark.streaming.subscription import Subscription
 from tidemark.workspace import cached
 
-MAX_SLOTS = 1_000
-
-_RECORD_COLUMNS = {"feed_seq": "bigint", "received_at": "timestamp_ntz", "rescued_payload": "string"}
 _SLOT_SCHEMA = "slot_no bigint, path string, value_type string, column string"
 
 
-class Slot(NamedTuple):
-    """Where the values of one type of one field are stored."""
-
-    slot_no: int
-    path: str
-    value_type: str
-    column: str
-
-    @property
-    def stored_name(self) -> str:
-        return f"{self.column}__{self.value_type}"
-
-    @property
-    def stored_type(self) -> str:
-        """Lists and objects are stored as JSON text."""
-        return "string" if self.value_type in ("array", "struct") else self.value_type
-
-
 class EvolvingTable:
-    """A table with a column per JSON field, and per member of a nested object.
-
-    Every value is stored under its own type, so widening a column never rewrites a file. Readers
-    see whole and fractional numbers as ``double``, and any other mix as ``string``. A record that is
-    no JSON object, or that has a field for which there is no room among ``max_slots``, also keeps
-    its text in ``rescued_payload``, so nothing is lost.
-    """
+    """A stored ``inferred_table``. Adding or widening a column never rewrites a file."""
 
     def __init__(self, spark: SparkSession, path: str, max_slots: int = MAX_SLOTS):
         self._spark = spark
@@ -63,94 +29,25 @@ class EvolvingTable:
         return subscription.to_handler(feed.select("feed_seq", "received_at", "payload"), self.append)
 
     def append(self, records: DataFrame, batch: str) -> None:
-        """Extend the schema by what is new in ``records``, then store them. Safe to repeat."""
-        parsed = with_computed(with_members(records), "leaves", _leaves(F.col("members"))).drop("members")
-        with cached(parsed):
-            slots = self._extend(parsed, batch)
-            self._data(slots).append(self._typed(parsed, slots), batch)
+        """Store what ``records`` add to the schema, then the records. Safe to repeat."""
+        with cached(inferred_table.with_leaves(records)) as parsed:
+            slots = self.slots()
+            added = inferred_table.new_slots(parsed, slots, self._max_slots)
+            if added:
+                rows = self._spark.createDataFrame(pa.Table.from_pylist([slot._asdict() for slot in added]))
+                self._slot_table.append(rows.coalesce(1), batch)
+            self._data(slots + added).append(inferred_table.fill_slots(parsed, slots + added), batch)
 
     def read(self) -> DataFrame:
-        """All records under the current schema, with columns in the order of their arrival."""
+        """All records under the current schema."""
         slots = self.slots()
-        by_column = defaultdict(list)
-        for slot in slots:
-            by_column[slot.column].append(slot)
-        widened = [_widen(parts).alias(column) for column, parts in by_column.items()]
-        return self._data(slots).read().select(*_RECORD_COLUMNS, *widened)
+        return inferred_table.widen(self._data(slots).read(), slots)
 
     def slots(self) -> list[Slot]:
         """The stored schema, which has at most ``max_slots`` entries."""
         return sorted(Slot(*row) for row in self._slot_table.read().collect())
 
-    def _extend(self, parsed: DataFrame, batch: str) -> list[Slot]:
-        slots = self.slots()
-        seen = parsed.select("feed_seq", F.explode(F.map_keys("leaves")).alias("key"))
-        unknown = seen.where(~F.col("key").isin([_leaf_key(slot) for slot in slots]))
-        arrivals = unknown.groupBy("key").agg(F.min("feed_seq").alias("since")).orderBy("since", "key")
-
-        columns = {slot.path: slot.column for slot in slots}
-        added = []
-        for row in arrivals.limit(max(0, self._max_slots - len(slots))).collect():
-            value_type, path = row.key.split(":", 1)
-            if path not in columns:
-                columns[path] = _column_name(path, [*_RECORD_COLUMNS, *columns.values()])
-            added.append(Slot(len(slots) + len(added), path, value_type, columns[path]))
-        if added:
-            rows = self._spark.createDataFrame(pa.Table.from_pylist([slot._asdict() for slot in added]))
-            self._slot_table.append(rows.coalesce(1), batch)
-        return slots + added
-
-    @staticmethod
-    def _typed(parsed: DataFrame, slots: list[Slot]) -> DataFrame:
-        leaves = F.col("leaves")
-        all_placed = F.forall(F.map_keys(leaves), lambda key: key.isin([_leaf_key(slot) for slot in slots]))
-        rescued = F.when(leaves.isNull() | ~all_placed, F.col("payload")).alias("rescued_payload")
-        values = [leaves[_leaf_key(slot)].cast(slot.stored_type).alias(slot.stored_name) for slot in slots]
-        return parsed.select("feed_seq", "received_at", rescued, *values)
-
     def _data(self, slots: list[Slot]) -> BatchTable:
-        columns = {**_RECORD_COLUMNS, **{slot.stored_name: slot.stored_type for slot in slots}}
+        columns = {**RECORD_COLUMNS, **{slot.stored_name: slot.stored_type for slot in slots}}
         schema = ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
         return BatchTable(self._spark, f"{self._path}/data", schema)
-
-
-def _leaves(members: Column) -> Column:
-    """A record's non-null values by ``<type>:<JSON pointer>``, with nested objects opened one level."""
-
-    def leaf(path: Column, value: Column) -> Column:
-        return F.struct(F.concat(json_values.value_type(value), F.lit(":"), path).alias("key"), value.alias("value"))
-
-    def step(member: Column) -> Column:
-        escaped = F.replace(F.replace(member["key"], F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
-        return F.concat(F.lit("/"), escaped)
-
-    def opened(member: Column) -> Column:
-        nested = F.map_entries(json_values.as_members(member["value"]))
-        inner = F.transform(nested, lambda child: leaf(F.concat(step(member), step(child)), child["value"]))
-        return F.coalesce(inner, F.array(leaf(step(member), member["value"])))
-
-    entries = F.flatten(F.transform(F.map_entries(members), opened))
-    return F.map_from_entries(F.filter(entries, lambda entry: entry["key"].isNotNull()))
-
-
-def _leaf_key(slot: Slot) -> str:
-    return f"{slot.value_type}:{slot.path}"
-
-
-def _column_name(path: str, taken: list[str]) -> str:
-    """A plain name for a field that differs from those taken even when case is ignored."""
-    stem = "_".join(re.findall(r"[^\W_]+", re.sub(r"~[01]", "_", path))) or "field"
-    folded = {name.lower() for name in taken}
-    candidates = (stem if number == 1 else f"{stem}_{number}" for number in count(1))
-    return next(name for name in candidates if name.lower() not in folded)
-
-
-def _widen(slots: list[Slot]) -> Column:
-    types = {slot.value_type for slot in slots}
-    stored = [F.col(f"`{slot.stored_name}`") for slot in slots]
-    if types == {"array"}:
-        return F.from_json(stored[0], "array<string>")
-    if len(types) == 1:
-        return stored[0]
-    wide_type = "double" if types == {"bigint", "double"} else "string"
-    return F.coalesce(*[value.cast(wide_type) for value in stored])

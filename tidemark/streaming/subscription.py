@@ -11,7 +11,7 @@ from threading import Event
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidemark.session import fallback_settings
+from tidemark.session import fallback_settings, is_local
 from tidemark.sources.batch_table import BatchTable
 
 log = logging.getLogger(__name__)
@@ -76,8 +76,12 @@ class Subscription:
         A repeated batch is written again rather than skipped: Spark only saves the aggregation's
         state while its rows are being read.
         """
+        spark, settings = aggregates.sparkSession, dict(_STATE_SETTINGS)
+        if is_local(spark):
+            # Every partition is a store of its own, and Spark's default of 200 would swamp one machine.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         writer = aggregates.writeStream.outputMode("update")
-        with fallback_settings(aggregates.sparkSession, _STATE_SETTINGS):
+        with fallback_settings(spark, settings):
             return self._start(writer.foreachBatch(self._named(lambda rows, _: table.append(rows))))
 
     def _named(self, handle: BatchHandler) -> Callable[[DataFrame, int], None]:
