@@ -5,9 +5,13 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import physical_plan
+from tests.support import frame, physical_plan
+from tidemark.operators import cursors
 from tidemark.plans.catalog import all_jobs
+from tidemark.sources.stores import CURSOR_SCHEMA
+from tidemark.workspace import write_table
 
 JOBS = all_jobs()
 
@@ -27,13 +31,21 @@ def shuffles(plan):
         ("replay_search", "GreaterThan(created_date,2024-01-05T10:00), LessThan(created_date,2024-01-20T10:00)"),
         ("replay_search", "In(indexing, [,0])"),
         ("collection_as_of", "LessThanOrEqual(indexed_at,2024-01-15T00:00)"),
-        ("changes_since", "Or(GreaterThan(doc_version,"),
     ],
 )
 def test_filters_reach_the_scan(spark, small_data, job, pushed):
     assert any(pushed in filters for filters in re.findall("PushedFilters: .*", plan_of(spark, small_data, job)))
 
 
+def test_a_poll_only_scans_the_versions_that_it_needs(spark, tmp_path):
+    feed = spark.range(2, 10_000).selectExpr("string(id % 2) AS shard", "id AS doc_version")
+    saved = frame(spark, CURSOR_SCHEMA, [("t", "0", 5_000), ("t", "1", 8_000), ("t", "retired", 3)])
+    waiting = cursors.changes_since(write_table(feed, str(tmp_path / "feed")), saved, "t")
+    assert "GreaterThan(doc_version,5000)" in physical_plan(waiting)
+    page_plan = physical_plan(cursors.topic_page(waiting.withColumn("topic_id", F.lit("t")), page_rows=1))
+    assert "Or(And(GreaterThanOrEqual(doc_version,5002),LessThanOrEqual(doc_version,5002))," in page_plan
+
+
 def test_the_snapshot_reads_three_columns(spark, small_data):
     plan = plan_of(spark, small_data, "collection_snapshot")
     assert "ReadSchema: struct<file_name:string,message:string,time_stamp:string>" in plan

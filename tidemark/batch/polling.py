@@ -63,7 +63,8 @@ def rewind_topics(changes: DataFrame, positions: BatchTable, since: Column) -> D
 
 
 def _waiting(changes: DataFrame, topic: Topic, positions: BatchTable) -> DataFrame:
-    return cursors.changes_since(topic.select(changes), positions.read(), topic.topic_id)
+    waiting = topic.select(cursors.changes_since(changes, positions.read(), topic.topic_id))
+    return waiting.select(F.lit(topic.topic_id).alias("topic_id"), "*")
 
 
 def _deliver(changes: DataFrame, positions: BatchTable, output: str) -> DataFrame:

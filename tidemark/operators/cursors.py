@@ -6,6 +6,10 @@ passed in a shard.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,36 +24,49 @@ from tidemark.workspace import materialize
 PAGE_ROWS = 500
 CURSOR_KEY = ("topic_id", "shard")
 
-_MAX_PUSHED_SHARDS = 1_000
 _BUCKETS_PER_PAGE_ROW = 4
+_MAX_PUSHED_SPANS = 200
 
 
 def changes_since(changes: DataFrame, cursors: DataFrame, topic_id: str) -> DataFrame:
-    """The deliveries past one topic's position, marked with its ``topic_id``. Repeats stay."""
-    own = broadcast_if_small(cursors.where(F.col("topic_id") == topic_id))
-    return _past(own, changes.where(_scan_filter(own)).select(F.lit(topic_id).alias("topic_id"), "*"))
+    """The deliveries past one topic's position. Repeats stay.
+
+    A look at the shard column alone first finds the lowest position that matters. As a constant it
+    reaches the scan, which then skips the files that the topic has left behind.
+    """
+    own = broadcast_if_small(cursors.where(F.col("topic_id") == topic_id).drop("topic_id"))
+    (lowest,) = changes.select("shard").distinct().join(own, "shard", "left").agg(F.min(_position())).first()
+    return _past(own, changes.where(F.col("doc_version") > lowest), ["shard"])
 
 
 def waiting_changes(changes: DataFrame, topics: DataFrame, cursors: DataFrame) -> DataFrame:
     """For all topics at once, the matching deliveries past their positions. Repeats stay."""
-    return _past(broadcast_if_small(cursors), match_topics(changes, topics))
+    return _past(broadcast_if_small(cursors), match_topics(changes, topics), CURSOR_KEY)
 
 
 def topic_page(waiting: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
     """The ``page_rows`` changes with the lowest versions per topic and shard, each once.
 
     The backlog is never sorted or shuffled. Versions are hashed into a few buckets per page row,
-    and only each bucket's minimum is kept. Those minima are distinct versions, so the page ends no
-    later than the ``page_rows``-th of them, and barely more than a page lies below it.
+    and only each bucket's extremes are kept. The minima are distinct versions, so the page ends no
+    later than the ``page_rows``-th of them, and barely more than a page lies below it. Whole rows
+    are only read from that span of versions.
     """
-    place = F.row_number().over(Window.partitionBy(*CURSOR_KEY).orderBy("doc_version"))
-    bucket = F.pmod(F.xxhash64("doc_version"), F.lit(page_rows * _BUCKETS_PER_PAGE_ROW))
-    minima = waiting.groupBy(*CURSOR_KEY, bucket).agg(F.min("doc_version").alias("doc_version"))
-    ends = minima.withColumn("_place", place).where(F.col("_place") == page_rows)
-    ends = broadcast_if_small(ends.select(*CURSOR_KEY, F.col("doc_version").alias("_end")))
-
-    in_reach = F.col("_end").isNull() | (F.col("doc_version") <= F.col("_end"))
-    candidates = waiting.join(ends, list(CURSOR_KEY), "left").where(in_reach).select(*waiting.columns).distinct()
+    version = F.col("doc_version")
+    place = F.row_number().over(Window.partitionBy(*CURSOR_KEY).orderBy(version))
+    bucket = F.pmod(F.xxhash64(version), F.lit(page_rows * _BUCKETS_PER_PAGE_ROW))
+    extremes = waiting.groupBy(*CURSOR_KEY, bucket).agg(
+        F.min(version).alias("doc_version"), F.max(version).alias("highest")
+    )
+    last = F.coalesce(F.max(F.when(F.col("_place") == page_rows, version)), F.max("highest"))
+    spans = broadcast_if_small(
+        extremes.withColumn("_place", place)
+        .groupBy(*CURSOR_KEY)
+        .agg(F.min(version).alias("_first"), last.alias("_last"))
+    )
+
+    in_reach = waiting.where(_in_any(spans)).join(spans, list(CURSOR_KEY)).where(version <= F.col("_last"))
+    candidates = in_reach.select(*waiting.columns).distinct()
     return candidates.withColumn("_place", place).where(F.col("_place") <= page_rows).drop("_place")
 
 
@@ -176,20 +193,24 @@ def _per_shard(topics: DataFrame, shards: DataFrame) -> DataFrame:
     return topics.select("topic_id", names.alias("names")).select("topic_id", F.explode("names").alias("shard"))
 
 
-def _past(cursors: DataFrame, matches: DataFrame) -> DataFrame:
-    """The rows whose version lies above the position of their ``topic_id`` in their shard."""
-    positioned = matches.join(cursors, list(CURSOR_KEY), "left")
-    return positioned.where(F.col("doc_version") > _position()).select(*matches.columns)
+def _past(cursors: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose version lies above the position that ``cursors`` holds for their ``key``."""
+    return rows.join(cursors, list(key), "left").where(F.col("doc_version") > _position()).select(*rows.columns)
 
 
 def _position() -> Column:
     return F.coalesce("cursor_version", F.lit(START_VERSION))
 
 
-def _scan_filter(cursors: DataFrame) -> Column:
-    """A constant condition that all waiting changes meet, so that the scan can skip older files."""
-    saved = cursors.select("shard", "cursor_version").limit(_MAX_PUSHED_SHARDS + 1).collect()
-    if not saved or len(saved) > _MAX_PUSHED_SHARDS:
+def _in_any(spans: DataFrame) -> Column:
+    """A condition, in constants that a scan can skip files by, that every version within the spans meets."""
+    ends = spans.select("_first", "_last").limit(_MAX_PUSHED_SPANS + 1).collect()
+    if len(ends) > _MAX_PUSHED_SPANS:
         return F.lit(True)
-    shards, versions = zip(*saved, strict=True)
-    return (F.col("doc_version") > min(versions)) | ~F.col("shard").isin(*shards)
+    merged = []
+    for first, last in sorted(ends):
+        if merged and first <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], last)
+        else:
+            merged.append([first, last])
+    return reduce(operator.or_, (F.col("doc_version").between(*span) for span in merged), F.lit(False))

@@ -39,8 +39,7 @@ def changes_since(
 ) -> DataFrame:
     """Fetch every change past a topic's position, once each, without moving the position."""
     changes = topic_fields(read_table(spark, data_dir, "doc_changes"), fields)
-    waiting = cursors.changes_since(changes, read_table(spark, data_dir, "topic_cursors"), topic_id)
-    return waiting.drop("topic_id").distinct()
+    return cursors.changes_since(changes, read_table(spark, data_dir, "topic_cursors"), topic_id).distinct()
 
 
 def topic_poll_cycle(
