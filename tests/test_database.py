@@ -19,7 +19,7 @@ def url(spark, tmp_path_factory):
 
 @pytest.fixture
 def tracker(spark, url):
-    return DatabaseTracker(spark, DatabaseSettings(url, f"tracker_{uuid4().hex[:8]}", connections=3))
+    return DatabaseTracker(spark, DatabaseSettings(url, f"app.tracker_{uuid4().hex[:8]}", connections=3))
 
 
 def offers(spark, *rows):
@@ -52,20 +52,21 @@ def test_the_highest_version_wins_in_whatever_batch_it_comes(spark, tracker):
 
 
 @pytest.mark.parametrize("stored_before", [False, True])
-def test_rows_that_a_repeated_task_staged_twice_are_staged_again(spark, tracker, monkeypatch, stored_before):
+def test_rows_that_repeated_tasks_staged_are_applied_once(spark, tracker, monkeypatch, stored_before):
     if stored_before:
         tracker.upsert(offers(spark, ("a", "old", 1, "s")))
-    stage, copies = tracker._stage, iter([2, 1])
-    monkeypatch.setattr(tracker, "_stage", lambda rows, table: [stage(rows, table) for _ in range(next(copies))])
-    tracker.upsert(offers(spark, ("a", "new", 2, "s")))
-    assert payloads(tracker) == {"a": "new"}
+    stage, keys = tracker._stage, ["a", *map(str, range(3_000))]
+    monkeypatch.setattr(tracker, "_stage", lambda rows, table: [stage(rows, table) for _ in range(3)])
+    tracker.upsert(offers(spark, *[(key, "new", 2, "s") for key in keys]))
+    assert payloads(tracker) == dict.fromkeys(keys, "new")
 
 
 def test_a_failed_batch_leaves_no_rows_tables_or_connections(spark, url, tracker):
     with pytest.raises(Exception, match="NULL"):
         tracker.upsert(offers(spark, *[(str(number), "fine", 1, "s") for number in range(20)], ("bad", None, 1, "s")))
     assert payloads(tracker) == {}
-    assert count(spark, url, "sys.systables", f"tablename LIKE '{tracker.settings.table.upper()}%'") == 1
+    name = tracker.settings.table.removeprefix("app.").upper()
+    assert count(spark, url, "sys.systables", f"tablename LIKE '{name}%'") == 1
     assert count(spark, url, "syscs_diag.transaction_table", "type = 'UserTransaction'") == 1
 
 

@@ -56,7 +56,7 @@ def test_json_decodes_to_the_document(spark, request, data):
         assert json.loads(payloads[document["id"]]) == expected
 
 
-@settings(max_examples=6, deadline=None)
+@settings(max_examples=6)
 @given(st.lists(st.tuples(JSON_LIKE, JSON_LIKE), min_size=50, max_size=100))
 def test_only_exactly_one_object_is_readable(spark, fragments):
     payloads = [*awkward.NOT_OBJECTS, '{"a": NaN}', '{"a": 1,}', '{"a": "\x01"}', '{"a": 1}, 1]', "{}", ' {"a": [] }\n']

@@ -23,10 +23,12 @@ def test_salting_does_not_change_a_join(spark, low_limits, how):
 
 
 def test_a_hot_key_is_joined_in_many_tasks(spark):
-    rows = spark.range(900_000, numPartitions=32).selectExpr("if(id % 3 = 0, -1, id) AS key")
-    lookup = spark.range(-1, 900_000).withColumnRenamed("id", "key").hint("merge")
-    tasks = joins.join_lookup(rows, lookup, "key").where("key + rand() < 0").selectExpr("spark_partition_id() AS task")
-    sizes = [row["count"] for row in records(tasks.groupBy("task").count())]
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(900_000, numPartitions=32).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    lookup = session.range(-1, 900_000).withColumnRenamed("id", "key").hint("merge")
+    joined = joins.join_lookup(rows, lookup, "key").selectExpr("key", "spark_partition_id() AS task")
+    sizes = [row["count"] for row in records(joined.where("key = -1").groupBy("task").count())]
     assert sum(sizes) == 300_000
     assert max(sizes) < 150_000
 

@@ -33,7 +33,7 @@ class Settings:
         self.conf = conf
 
 
-@settings(max_examples=4, deadline=None)
+@settings(max_examples=4)
 @given(st.lists(st.tuples(st.lists(OFFERS, max_size=6), st.booleans()), min_size=2, max_size=4))
 def test_batches_and_compactions_do_not_matter(spark, steps):
     table = tracker_table(spark, new_folder(spark, "test"))

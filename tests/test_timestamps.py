@@ -35,7 +35,7 @@ def values(rows, column):
     return [row["value"] for row in records(rows.select(column.alias("value")))]
 
 
-@settings(max_examples=8, deadline=None)
+@settings(max_examples=8)
 @given(st.lists(st.tuples(TIMES, st.integers(-1439, 1439), st.sampled_from("T ")), min_size=20, max_size=40))
 def test_any_spelling_gives_the_utc_instant(spark, spellings):
     zoned = [(time.replace(tzinfo=timezone(timedelta(minutes=offset))), mark) for time, offset, mark in spellings]
@@ -65,7 +65,7 @@ def test_a_constant_has_its_offset_applied(spark):
     assert values(spark.range(1), constant) == [at("2024-01-04 23:00:00.5")]
 
 
-@settings(max_examples=8, deadline=None)
+@settings(max_examples=8)
 @given(st.lists(TIMES, min_size=20, max_size=40))
 def test_arithmetic_and_printing_agree_with_python(spark, times):
     times = [*times, at("2024-03-10 02:59:59.999999"), at("1969-12-31 23:59:59.5")]

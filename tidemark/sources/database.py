@@ -34,7 +34,6 @@ PROPERTY_PREFIX = "spark.tidemark.database.property."
 _ENVIRONMENT = {URL_SETTING: "TIDEMARK_DATABASE_URL", TABLE_SETTING: "TIDEMARK_DATABASE_TABLE"}
 
 _TABLE_NAME = r"[A-Za-z][A-Za-z0-9_]*(\.[A-Za-z][A-Za-z0-9_]*)?"
-_STAGING_ATTEMPTS = 3
 # The SQLSTATE classes of cardinality and constraint violations.
 _REPEATED_ROW_STATES = ("21", "23")
 
@@ -52,6 +51,11 @@ _MERGE = """
     WHEN NOT MATCHED THEN INSERT (key_digest, row_key, kind, payload, doc_version, tie_break)
         VALUES (s.key_digest, s.row_key, s.kind, s.payload, s.doc_version, s.tie_break)"""
 
+_DELETE_COPIES = """
+    DELETE FROM {staging} WHERE EXISTS (
+        SELECT 1 FROM {staging} other
+        WHERE other.key_digest = {staging}.key_digest AND other.copy_id < {staging}.copy_id)"""
+
 
 @dataclass(frozen=True)
 class DatabaseSettings:
@@ -142,28 +146,33 @@ class DatabaseTracker:
             *TRACKER_COLUMNS,
             F.coalesce(F.hex("tie_break"), F.lit("")).alias("tie_break"),
         )
-        for attempt in range(1, _STAGING_ATTEMPTS + 1):
-            try:
-                return self._stage_and_merge(offers)
-            except Py4JJavaError as error:
-                # An executor that is lost just after its commit leaves its rows staged twice.
-                if attempt == _STAGING_ATTEMPTS or not self._sql_state(error).startswith(_REPEATED_ROW_STATES):
-                    raise
-                log.warning("batch %s was staged with repeated rows; staging it again", batch)
-
-    def _stage_and_merge(self, offers: DataFrame) -> None:
         staging = f"{self.settings.table}_{uuid4().hex[:12]}"
-        self._execute(f"CREATE TABLE {staging} ({self._columns})")
+        self._execute(f"CREATE TABLE {staging} ({self._columns}, copy_id VARCHAR(36) NOT NULL)")
         try:
             self._stage(offers, staging)
-            self._execute(_MERGE.format(table=self.settings.table, staging=staging))
+            self._merge(staging, batch)
         finally:
             self._execute(f"DROP TABLE {staging}")
 
     def _stage(self, offers: DataFrame, staging: str) -> None:
         # In key order, the merge walks the table's index instead of jumping about in it.
         ordered = offers.repartition(self.settings.connections, "key_digest").sortWithinPartitions("key_digest")
-        ordered.write.jdbc(self.settings.url, staging, "append", dict(self.settings.properties))
+        # Unlike Spark's uuid(), this gives other values when a task is repeated.
+        numbered = ordered.withColumn("copy_id", F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID")))
+        numbered.write.jdbc(self.settings.url, staging, "append", dict(self.settings.properties))
+
+    def _merge(self, staging: str, batch: str | None) -> None:
+        merge = _MERGE.format(table=self.settings.table, staging=staging)
+        try:
+            self._execute(merge)
+        except Py4JJavaError as error:
+            if not self._sql_state(error).startswith(_REPEATED_ROW_STATES):
+                raise
+            # A task whose executor is lost just after its commit runs again, and stages its rows twice.
+            log.warning("batch %s has rows that were staged twice; removing the copies", batch)
+            self._execute(f"CREATE INDEX {staging.rpartition('.')[2]}_key ON {staging} (key_digest, copy_id)")
+            self._execute(_DELETE_COPIES.format(staging=staging))
+            self._execute(merge)
 
     def _exists(self) -> bool:
         with self._transaction() as statement:
