@@ -105,16 +105,17 @@ def _with_expected_volume(observed: DataFrame) -> DataFrame:
     )
     feed_hours = broadcast_if_small(feed_hours)
 
-    lifetimes = observed.join(feed_hours, "hour_start").groupBy("host").agg(
-        F.sequence(F.min("hour_no"), F.max("hour_no")).alias("hour_nos")
-    )
+    # Each observed hour brings along the silent ones up to its host's next.
+    host = Window.partitionBy("host")
+    silent_until = F.coalesce(F.lead("hour_no").over(host.orderBy("hour_no")) - 1, "hour_no")
+    runs = observed.join(feed_hours, "hour_start").withColumn("run", F.sequence("hour_no", silent_until))
+    measures = [column for column in observed.columns if column not in ("host", "hour_start")]
     filled = (
-        lifetimes.select("host", F.explode("hour_nos").alias("hour_no"))
-        .join(feed_hours, "hour_no")
-        .join(observed, ["host", "hour_start"], "left")
+        runs.select("host", *measures, F.posexplode("run").alias("hours_later", "hour_no"))
+        .withColumns({measure: F.when(F.col("hours_later") == 0, F.col(measure)) for measure in measures})
         .fillna(0, ["changes", "errors", "timed"])
+        .join(feed_hours, "hour_no")
     )
-    host = Window.partitionBy("host")
     host_share = F.sum("changes").over(host) / F.sum("usual_total").over(host)
     return filled.withColumn("expected_changes", F.col("usual_total") * host_share)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -68,5 +69,6 @@ def _traits() -> Column:
 
 def _coarse(setting: Column) -> Column:
     """A ``name=value`` setting, with a number such as a size reduced to its order of magnitude."""
-    magnitude = F.floor(F.log2(F.substring_index(setting, "=", -1).try_cast("bigint").cast("double") + 1))
-    return F.coalesce(F.concat(F.substring_index(setting, "=", 1), F.lit("~"), magnitude.cast("string")), setting)
+    name, value = F.substring_index(setting, "=", 1), F.substring_index(setting, "=", -1)
+    magnitude = F.floor(F.log1p(value.cast("double")) / math.log(2))
+    return F.when(value.rlike(r"\A[0-9]+\z"), F.concat_ws("~", name, magnitude)).otherwise(setting)
