@@ -38,6 +38,12 @@ def test_follow_and_compact(spark, subscription, fatal_keys, tmp_path, capsys):
     assert f"{tracker}/batch-fatal-" in capsys.readouterr().out
 
 
+def test_follow_starts_from_existing_rows(spark, subscription, small_data, tmp_path):
+    existing, tracker = f"{small_data}/tracker_rows.parquet", str(tmp_path / "tracker")
+    main(["follow", *subscription, "--query", "false", "--fields", "*", "--tracker", tracker, "--start-from", existing])
+    assert bag(tracker_table(spark, tracker).read().drop("tie_break")) == bag(spark.read.parquet(existing))
+
+
 def test_follow_into_a_database(spark, subscription, fatal_keys, tmp_path):
     url = database.embedded_database(spark, str(tmp_path))
     main(["follow", *subscription, "--query", FATAL, "--fields", "id", "--tracker", "t", "--database-url", url])

@@ -61,6 +61,12 @@ def test_rows_that_repeated_tasks_staged_are_applied_once(spark, tracker, monkey
     assert payloads(tracker) == dict.fromkeys(keys, "new")
 
 
+def test_only_an_empty_table_is_loaded(spark, tracker):
+    tracker.load(offers(spark, ("a", "first", 1, None)))
+    tracker.load(offers(spark, ("a", "second", 2, None), ("b", "second", 2, None)))
+    assert payloads(tracker) == {"a": "first"}
+
+
 def test_a_failed_batch_leaves_no_rows_tables_or_connections(spark, url, tracker):
     with pytest.raises(Exception, match="NULL"):
         tracker.upsert(offers(spark, *[(str(number), "fine", 1, "s") for number in range(20)], ("bad", None, 1, "s")))

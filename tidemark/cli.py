@@ -49,6 +49,7 @@ def _follow(args: argparse.Namespace) -> None:
         checkpoint_root=args.checkpoints,
         topic_id=args.topic_id,
         tracker=args.tracker or (database.configured(spark, database.TABLE_SETTING) if url else None),
+        start_from=Source(args.start_from) if args.start_from else None,
         database_url=url,
         poll_seconds=None if args.drain else args.poll_seconds,
     )
@@ -116,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--query", required=True, help="a Spark SQL condition on the feed, or * for every change")
     follow.add_argument("--fields", required=True, help="the payload's fields, joined by commas, or * for all")
     follow.add_argument("--tracker", help=f"the tracker's folder or database table (default: {database.TABLE_SETTING})")
+    follow.add_argument("--start-from", help="a Parquet table of existing rows for a tracker that is still empty")
     follow.add_argument("--database-url", help=f"a JDBC address (default: {database.URL_SETTING})")
 
     watch = add(_monitor)
@@ -189,7 +191,7 @@ def _report(args: argparse.Namespace, result: DataFrame) -> None:
 
 
 def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
 
 def _arguments_of(job: catalog.Job) -> dict[str, object]:

@@ -65,8 +65,8 @@ def detect_anomalies(changes: DataFrame, threshold: float = THRESHOLD) -> DataFr
         "slow_indexing": F.col("delay_score") >= threshold,
     }
     findings = F.array_compact(F.array(*[F.when(test, name) for name, test in tests.items()]))
-    judged = scores.withColumn("findings", findings).withColumn("is_anomaly", F.size("findings") > 0)
-    return judged.where((F.col("changes") > 0) | F.col("is_anomaly")).select(
+    assessed = scores.withColumn("findings", findings).withColumn("is_anomaly", F.size("findings") > 0)
+    return assessed.where((F.col("changes") > 0) | F.col("is_anomaly")).select(
         "host",
         "hour_start",
         "changes",

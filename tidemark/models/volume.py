@@ -17,7 +17,7 @@ from tidemark.workspace import materialize
 HORIZON_HOURS = 168
 HALF_LIFE_DAYS = 10
 
-# Far older days would weigh nothing at all, and the level's denominator with them.
+# Keeps a history of only very old days from weighing zero.
 _MIN_WEIGHT = 1e-100
 
 
@@ -26,42 +26,47 @@ def forecast_volume(changes: DataFrame, start: Column, hours: int = HORIZON_HOUR
 
     Only changes before ``start`` are learnt from, and only shards that have some are forecast.
     """
-    hourly = changes.groupBy("shard", hour_start(F.col("indexed_at")).alias("hour_start")).agg(
-        F.count_distinct("doc_version").alias("changes")
-    )
-    hourly = materialize(hourly, "hourly-volume")
+    by_hour = changes.groupBy("shard", hour_start(F.col("indexed_at")).alias("hour_start"))
+    hourly = materialize(by_hour.agg(F.count_distinct("doc_version").alias("changes")), "hourly-volume")
     history = hourly.where(F.col("hour_start") < start).select(
         "shard", "changes", F.to_date("hour_start").alias("day"), *_calendar()
     )
+    days = _days_with_weekday_factor(history)
 
-    # These windows see one row per hour of the day, and one per day.
-    everything = Window.partitionBy()
-    volume = F.sum("changes")
-    hour_shares = history.groupBy("hour").agg(volume.alias("changes")).select(
-        "hour", (F.col("changes") / volume.over(everything)).alias("hour_share")
-    )
-    weekday_factor = F.avg("changes").over(Window.partitionBy("weekday")) / F.avg("changes").over(everything)
-    days = history.groupBy("day", "weekday").agg(volume.alias("changes")).withColumn("weekday_factor", weekday_factor)
-
-    weight = F.greatest(F.pow(0.5, F.date_diff(F.to_date(start), "day") / HALF_LIFE_DAYS), F.lit(_MIN_WEIGHT))
-    weighted_days = days.agg(F.sum(weight * F.col("weekday_factor"))).scalar()
-    levels = history.groupBy("shard").agg(F.sum(weight * F.col("changes")).alias("weighted_changes"))
-
-    ahead = levels.select(
-        "shard",
-        (F.col("weighted_changes") / weighted_days).alias("daily_level"),
-        F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("hours_ahead"),
-    ).withColumn("hour_start", start + F.col("hours_ahead") * F.lit(timedelta(hours=1)))
+    hours_ahead = F.explode(F.sequence(F.lit(0), F.lit(hours - 1)))
+    ahead = _daily_levels(history, days, start).withColumn("hours_ahead", hours_ahead)
     forecast = F.col("daily_level") * F.coalesce("weekday_factor", F.lit(1.0)) * F.coalesce("hour_share", F.lit(0.0))
     return (
-        ahead.select("*", *_calendar())
+        ahead.withColumn("hour_start", start + F.col("hours_ahead") * F.lit(timedelta(hours=1)))
+        .select("*", *_calendar())
         .join(days.select("weekday", "weekday_factor").distinct(), "weekday", "left")
-        .join(hour_shares, "hour", "left")
+        .join(_hour_shares(history), "hour", "left")
         .join(hourly, ["shard", "hour_start"], "left")
         .select("shard", "hour_start", F.col("changes").alias("actual_changes"), forecast.alias("forecast"))
         .fillna(0, "actual_changes")
     )
 
 
+def _hour_shares(history: DataFrame) -> DataFrame:
+    """Each hour of the day with its share of the changes. The window sees 24 rows."""
+    totals = history.groupBy("hour").agg(F.sum("changes").alias("changes"))
+    return totals.select("hour", (F.col("changes") / F.sum("changes").over(Window.partitionBy())).alias("hour_share"))
+
+
+def _days_with_weekday_factor(history: DataFrame) -> DataFrame:
+    """Each day on which the feed ran, with how busy its weekday is. The windows see one row per day."""
+    totals = history.groupBy("day", "weekday").agg(F.sum("changes").alias("changes"))
+    factor = F.avg("changes").over(Window.partitionBy("weekday")) / F.avg("changes").over(Window.partitionBy())
+    return totals.withColumn("weekday_factor", factor)
+
+
+def _daily_levels(history: DataFrame, days: DataFrame, start: Column) -> DataFrame:
+    """Each shard's changes on an average day, where recent days count more."""
+    weight = F.greatest(F.pow(0.5, F.date_diff(F.to_date(start), "day") / HALF_LIFE_DAYS), F.lit(_MIN_WEIGHT))
+    weighted_days = days.agg(F.sum(weight * F.col("weekday_factor"))).scalar()
+    weighted = history.groupBy("shard").agg(F.sum(weight * F.col("changes")).alias("changes"))
+    return weighted.select("shard", (F.col("changes") / weighted_days).alias("daily_level"))
+
+
 def _calendar() -> list[Column]:
     return [F.weekday(F.to_date("hour_start")).alias("weekday"), F.hour("hour_start").alias("hour")]

@@ -75,9 +75,9 @@ def upsert_outcomes(stored: DataFrame, offers: DataFrame) -> DataFrame:
         .when(F.col("offer").isNotNull() & (rank("offer") >= rank("stored")), "replaced")
         .otherwise("kept")
     )
-    judged = side(stored, "stored").join(side(offers, "offer"), "row_key", "full").withColumn("outcome", outcome)
+    assessed = side(stored, "stored").join(side(offers, "offer"), "row_key", "full").withColumn("outcome", outcome)
     winner = F.when(F.col("outcome") == "kept", F.col("stored")).otherwise(F.col("offer"))
-    return judged.select("row_key", *[winner[column].alias(column) for column in TRACKER_COLUMNS[1:]], "outcome")
+    return assessed.select("row_key", *[winner[column].alias(column) for column in TRACKER_COLUMNS[1:]], "outcome")
 
 
 def tracked_documents(
@@ -182,8 +182,8 @@ def stale_rows(tracker: DataFrame, documents: DataFrame) -> DataFrame:
         .when(F.col("current_key") != F.col("row_key"), "moved")
         .when(F.col("stored_version") < F.col("current_version"), "outdated")
     )
-    judged = join_lookup(stored, current, "id", "left").withColumn("problem", problem)
-    return judged.where(F.col("problem").isNotNull()).select(
+    assessed = join_lookup(stored, current, "id", "left").withColumn("problem", problem)
+    return assessed.where(F.col("problem").isNotNull()).select(
         "row_key", "id", "problem", "stored_version", "current_key", "current_version"
     )
 

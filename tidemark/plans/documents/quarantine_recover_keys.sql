@@ -2,7 +2,7 @@
 WITH parsed AS (
     SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS doc
     FROM raw_feed
-), judged AS (
+), assessed AS (
     SELECT *,
            CASE WHEN json_type(doc, '$.timeStamp[*]') = ['VARCHAR'] THEN 'single_value'
                 WHEN json_type(doc, '$.timeStamp') IN ('BIGINT', 'UBIGINT')
@@ -21,4 +21,4 @@ SELECT feed_seq,
            WHEN 'other_case' THEN doc ->> '$.timestamp'
        END AS row_key,
        recovery, payload
-FROM judged
+FROM assessed

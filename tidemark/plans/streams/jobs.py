@@ -55,12 +55,11 @@ def topic_to_tracker(
         checkpoint_root=f"{output}/checkpoints",
         topic_id=topic_id,
         tracker=f"{output}/tracker",
+        start_from=table_source(data_dir, "tracker_rows"),
         poll_seconds=None,
     )
-    tracker = tracker_table(spark, settings.tracker)
-    tracker.load(existing_rows(read_table(spark, data_dir, "tracker_rows")))
     run_to_end(tracking.follow_topic(spark, settings))
-    return tracker.read().select(*TRACKER_COLUMNS)
+    return tracker_table(spark, settings.tracker).read().select(*TRACKER_COLUMNS)
 
 
 def raw_topic_to_tracker(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -74,7 +73,7 @@ def raw_topic_to_tracker(spark: SparkSession, data_dir: str, output: str | None
 
 
 def topic_to_database_tracker(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Upsert ``tracker_rows`` and then the whole feed into a database table, and read the table back.
+    """Upsert the whole feed into a database table that starts as ``tracker_rows``, and read it back.
 
     The session's settings give the address and the table. A local session that gives neither gets an
     embedded database.
@@ -85,7 +84,7 @@ def topic_to_database_tracker(spark: SparkSession, data_dir: str, output: str |
     else:
         settings = database.DatabaseSettings(database.embedded_database(spark, output), "tracker")
     tracker = database.DatabaseTracker(spark, settings)
-    tracker.upsert(existing_rows(read_table(spark, data_dir, "tracker_rows")))
+    tracker.load(existing_rows(read_table(spark, data_dir, "tracker_rows")))
     topic = Topic("database_tracker", fields=PAYLOAD_FIELDS)
     run_to_end(tracking.track_changes(_feed(spark, data_dir), topic, tracker, _draining(topic.topic_id, output)))
     return tracker.read()

@@ -139,6 +139,14 @@ class DatabaseTracker:
         )
         return rows.select(*[F.col(column).alias(column) for column in TRACKER_COLUMNS])
 
+    def load(self, rows: DataFrame) -> None:
+        """Give a table that has no rows its first ones."""
+        with self._transaction() as statement:
+            statement.setMaxRows(1)
+            has_rows = statement.executeQuery(f"SELECT 1 FROM {self.settings.table}").next()
+        if not has_rows:
+            self.upsert(rows)
+
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Apply the offers in ``rows``, all or none. Repeating a batch changes nothing."""
         offers = merge_rows(rows).select(

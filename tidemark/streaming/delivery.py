@@ -80,7 +80,7 @@ def snapshot_then_follow(
 ) -> StreamingQuery:
     """Deliver the snapshot once, then the changes that it does not cover, each with its ``origin``.
 
-    Changes are judged against the snapshot as it was delivered, so a restart is not misled by a
+    Changes are compared with the snapshot as it was delivered, so a restart is not misled by a
     collection that has moved on.
     """
     delivered = sink.append(snapshot.withColumn("origin", F.lit("snapshot")), "snapshot")
