@@ -17,8 +17,7 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session, or join the running one. Spark's web page is off unless ``settings`` say otherwise."""
     builder = SparkSession.builder.appName("tidemark").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key in _unset(spark, _DEFAULT_SQL_SETTINGS):
-        spark.conf.set(key, _DEFAULT_SQL_SETTINGS[key])
+    apply_defaults(spark, _DEFAULT_SQL_SETTINGS)
     return spark
 
 
@@ -28,18 +27,20 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those SQL settings that the session leaves unset, and name them."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
 @contextmanager
 def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those SQL settings that the session leaves unset."""
-    unset = _unset(spark, settings)
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    applied = apply_defaults(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
-
-
-def _unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    return [key for key in settings if spark.conf.get(key, None) is None]

@@ -13,6 +13,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of ``path``, with its scheme, as other libraries need it."""
+    fs, location = _resolve(spark, path)
+    return fs.makeQualified(location).toUri().toASCIIString()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names of what ``folder`` holds; none if it is missing."""
     return [status.getPath().getName() for status in _glob(spark, f"{folder}/*")]
@@ -31,9 +37,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file. Fails if it exists."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Fails if it exists."""
     fs, location = _resolve(spark, path)
     with closing(fs.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
