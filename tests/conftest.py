@@ -11,7 +11,7 @@ from hypothesis import settings
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from tidemark.operators import components, joins, sequences
+from tidemark.operators import joins, sequences
 from tidemark.session import create_session
 
 settings.register_profile("repeatable", derandomize=True, deadline=None)
@@ -36,6 +36,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -65,9 +67,18 @@ def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="module")
 def low_limits() -> Iterator[None]:
-    """Make small groups count as huge, so that slicing, salting and contraction all come into play."""
+    """Make small groups count as huge, so that slicing and salting come into play."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(sequences, "SLICE_ROWS", 20)
         patch.setattr(joins, "HOT_KEY_ROWS", 20)
-        patch.setattr(components, "REMAINDER_EDGES", 3)
         yield
+
+
+@pytest.fixture
+def unbroadcast(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> SparkSession:
+    """A session in which every join side counts as large, and Spark does nothing about skew by itself."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session

@@ -65,6 +65,12 @@ def physical_plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The largest share of the rows that one task of their last stage produces."""
+    sizes = [row["count"] for row in records(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    return max(sizes) / sum(sizes)
+
+
 @contextmanager
 def run_ahead(request: pytest.FixtureRequest, compute: Callable[[str], object]) -> Iterator[dict[str, Future]]:
     """Start ``compute(job)`` for each selected test that uses the requesting fixture.

@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections import defaultdict
 from datetime import timedelta
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
-from tests.support import at, bag, frame, physical_plan, records
+from tests.support import at, bag, frame, physical_plan, records, largest_task_share
 from tidemark.operators import components, joins
 
 
+@pytest.mark.parametrize("listed", [1_000, 2])
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salting_does_not_change_a_join(spark, low_limits, how):
+def test_salting_does_not_change_a_join(spark, low_limits, monkeypatch, how, listed):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", listed)
     keys = ["hot"] * 100 + [None] * 60 + ["unknown"] * 40 + [str(number) for number in range(30)]
     lookup = {"hot": 1, "3": 2, "unused": 3}
     rows = frame(spark, "key string", [(key,) for key in keys]).repartition(5)
@@ -33,6 +36,15 @@ def test_a_hot_key_is_joined_in_many_tasks(spark):
     assert max(sizes) < 150_000
 
 
+def test_no_hot_key_is_left_out_when_there_are_too_many_to_list(unbroadcast, low_limits, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
+    rows = unbroadcast.range(6_000, numPartitions=32).selectExpr("id % 6 AS key")
+    joined = joins.join_lookup(rows, unbroadcast.range(10).toDF("key"), "key")
+    tasks = records(joined.selectExpr("key", "spark_partition_id() AS task").distinct().groupBy("key").count())
+    assert joined.count() == 6_000
+    assert len(tasks) == 6 and all(row["count"] > 1 for row in tasks)
+
+
 @pytest.mark.parametrize("limit", ["MAX_BROADCAST_ROWS", "MAX_BROADCAST_BYTES"])
 def test_a_side_is_broadcast_only_within_its_limits(spark, monkeypatch, limit):
     session = spark.newSession()
@@ -52,11 +64,23 @@ def test_a_broadcast_side_keeps_its_values(spark):
     assert joins.broadcast_if_small(rows).exceptAll(rows).isEmpty()
 
 
-def test_a_table_is_narrowed_only_to_a_small_batch(spark, monkeypatch):
-    table, batch = spark.range(1_000), spark.range(990, 1_010)
-    assert bag(joins.narrow_to_batch(table, batch, ["id"])) == bag((number,) for number in range(990, 1_000))
-    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 19)
-    assert joins.narrow_to_batch(table, batch, ["id"]) is table
+def test_a_table_is_narrowed_to_a_batch_of_any_size(spark, monkeypatch):
+    table, batch = spark.range(10_000), spark.range(9_990, 10_010)
+    assert bag(joins.narrow_to_batch(table, batch, ["id"])) == bag((number,) for number in range(9_990, 10_000))
+    monkeypatch.setattr(joins, "FILTER_WORDS", 100)
+    narrowed = {row["id"] for row in records(joins.narrow_to_batch(table, spark.range(1_000), ["id"]))}
+    assert narrowed >= set(range(1_000))
+    assert len(narrowed) < 2_500
+
+
+def test_wide_intervals_that_are_not_broadcast_share_their_points_evenly(unbroadcast, low_limits):
+    hourly = "timestamp_ntz'2024-01-01' + make_dt_interval(0, id) AS t"
+    points = unbroadcast.range(4_000, numPartitions=32).selectExpr(hourly)
+    intervals = frame(unbroadcast, "start timestamp_ntz, end timestamp_ntz", [(at("1900-01-01"), at("2100-01-01"))] * 3)
+    joined = joins.join_intervals(points, "t", intervals, "start", "end")
+    assert "Broadcast" not in physical_plan(joined)
+    assert largest_task_share(joined) < 0.35
+    assert joined.count() == 12_000
 
 
 def test_intervals_of_any_length_meet_their_points_once(spark):
@@ -78,9 +102,7 @@ def test_intervals_of_any_length_meet_their_points_once(spark):
     )
 
 
-@pytest.mark.parametrize("remainder", [0, 10_000])
-def test_components_of_chains_stars_and_rings(spark, monkeypatch, remainder):
-    monkeypatch.setattr(components, "REMAINDER_EDGES", remainder)
+def test_components_of_chains_stars_and_rings(spark):
     chain, star, ring, pair = range(300), range(300, 500), range(500, 520), range(520, 522)
     edges = [(node, node + 1) for node in chain[:-1]] + [(star[-1], node) for node in star]
     edges += [(node, ring[(place + 1) % len(ring)]) for place, node in enumerate(ring)]
@@ -90,3 +112,10 @@ def test_components_of_chains_stars_and_rings(spark, monkeypatch, remainder):
         members[row["root"]].append(row["node"])
     assert sorted(map(sorted, members.values())) == [list(chain), list(star), list(ring), list(pair)]
     assert all(root in nodes for root, nodes in members.items())
+
+
+def test_components_leave_only_their_result_behind(spark, tmp_path):
+    with patch("tidemark.workspace.shared_folder", return_value=str(tmp_path)):
+        labels = components.connected_components(spark.range(60).selectExpr("id AS a", "id + 1 AS b"))
+    assert labels.select("root").distinct().count() == 1
+    assert [folder.name.partition("-")[0] for folder in (tmp_path / "tidemark").iterdir()] == ["components"]

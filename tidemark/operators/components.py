@@ -1,82 +1,63 @@
 """Connected components by randomised contraction.
 
-Every pass moves each node towards the neighbour with the lowest hash and redraws the edges between
-the nodes that remain. Even a long chain shrinks by a constant factor per pass, so the number of
-passes is logarithmic in its length (Bögeholz, Brand and Todor, "In-database connected component
-analysis", ICDE 2020).
+Every pass moves each node two steps along the neighbours with the lowest hash and redraws the edges
+between the nodes that remain, until there are none. A star is gone in one pass, and even a long chain
+shrinks by a constant factor, so the number of passes is logarithmic in its length (compare Bögeholz,
+Brand and Todor, "In-database connected component analysis", ICDE 2020).
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import joins
-from tidemark.workspace import materialize
-
-# Once contraction has left no more edges than this, further passes would be all overhead.
-REMAINDER_EDGES = 20_000
+from tidemark.workspace import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of the undirected ``edges`` (columns ``a`` and ``b``).
+    """Label the nodes of the undirected ``edges`` (columns ``a`` and ``b``), as a stored table.
 
     Returns ``node`` and ``root``, which is the same for all nodes of a component and is one of
     them. A node that is only linked to itself is left out.
     """
-    passes: list[tuple[DataFrame, bool]] = []
-    remaining = _store_edges(edges)
-    size = remaining.count()
-    while not passes or size > REMAINDER_EDGES:
-        may_be_skewed = size >= joins.HOT_KEY_ROWS
-        parents = materialize(_lowest_neighbours(remaining, seed=len(passes)), "parents")
-        grandparents = _move(parents, ["root"], parents, may_be_skewed)
-        passes.append((grandparents, may_be_skewed))
-        remaining = _store_edges(_move(remaining, ["a", "b"], grandparents, may_be_skewed))
-        size = remaining.count()
-
-    labels = _label_remainder(remaining)
-    for moves, may_be_skewed in reversed(passes):
-        labels = _move(moves, ["root"], labels, may_be_skewed)
-    return labels
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Union-find over the at most ``REMAINDER_EDGES`` edges that contraction has left."""
-    parents = {}
-
-    def root_of(node: object) -> object:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[node]
-        return node
-
-    ends = edges.toArrow()
-    for a, b in zip(ends["a"].to_pylist(), ends["b"].to_pylist(), strict=True):
-        parents[root_of(a)] = root_of(b)
-    schema = pa.schema({"node": ends["a"].type, "root": ends["a"].type})
-    return edges.sparkSession.createDataFrame(pa.table([list(parents), list(map(root_of, parents))], schema=schema))
-
-
-def _store_edges(edges: DataFrame) -> DataFrame:
+    with Scratch() as scratch:
+        passes: list[tuple[DataFrame, bool]] = []
+        remaining = scratch.store(_simple(edges), "edges")
+        while size := remaining.count():
+            may_be_skewed = size >= joins.HOT_KEY_ROWS
+            ends = remaining.select(F.explode(F.array("a", "b")).alias("node"))
+            hubs = joins.hot_keys(ends, "node") if may_be_skewed else []
+            moves = scratch.store(_moves(remaining, hubs, seed=len(passes)), "moves")
+            passes.append((moves, may_be_skewed))
+            contracted = scratch.store(_simple(_move(_move(remaining, "a", moves, hubs), "b", moves, hubs)), "edges")
+            scratch.release(remaining)
+            remaining = contracted
+
+        labels = passes.pop()[0] if passes else remaining.toDF("node", "root")
+        for moves, may_be_skewed in reversed(passes):
+            labels = _move(moves, "root", labels, None if may_be_skewed else [])
+        return materialize(labels, "components")
+
+
+def _simple(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _moves(edges: DataFrame, hubs: list[object], seed: int) -> DataFrame:
+    """Each node with the lower of its lowest neighbour and that neighbour's lowest neighbour."""
 
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("node"))
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with whichever of itself and its neighbours has the lowest hash."""
-    lowest = F.least(*[F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("root")) for end in "ab"])
-    offers = edges.select(lowest.alias("lowest"), F.explode(F.array("a", "b")).alias("node"))
-    return offers.groupBy("node").agg(F.min("lowest")["root"].alias("root"))
+    both_ways = edges.union(edges.select("b", "a"))
+    lowest = both_ways.groupBy("a").agg(F.min(ranked("b"))["node"].alias("b"))
+    two_steps = joins.join_lookup(lowest, lowest.toDF("b", "c"), "b", hot=hubs)
+    return two_steps.select(F.col("a").alias("node"), F.least(ranked("b"), ranked("c"))["node"].alias("root"))
 
 
-def _move(rows: DataFrame, columns: list[str], moves: DataFrame, may_be_skewed: bool) -> DataFrame:
-    """Replace the nodes in ``columns`` by their roots in ``moves``; nodes without one stay."""
-    moved = rows
-    for column in columns:
-        hot = joins.hot_keys(rows, column) if may_be_skewed else []
-        lookup = moves.select(F.col("node").alias(column), F.col("root").alias("_root"))
-        moved = joins.join_lookup(moved, lookup, column, "left", hot)
-        moved = moved.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
-    return moved
+def _move(rows: DataFrame, column: str, moves: DataFrame, hot: list[object] | None) -> DataFrame:
+    """Replace the nodes in ``column`` by their roots in ``moves``; nodes without one stay."""
+    moved = joins.join_lookup(rows, moves.toDF(column, "_root"), column, "left", hot)
+    return moved.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)

@@ -17,7 +17,7 @@ HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 16 * 2**20
-MAX_BROADCAST_HASHES = 2_000_000
+FILTER_WORDS = 2**21
 
 _SALTS = 1_024
 _SAMPLED_PER_HOT_KEY = 100
@@ -34,79 +34,104 @@ def is_among(column: str, values: Collection[object]) -> Column:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """The side of a join that should be small, such as topics or one row per shard, marked for broadcast.
+    """The side of a join that should be small, such as one row per shard, marked for broadcast.
 
     It is computed once and measured. Beyond ``MAX_BROADCAST_ROWS`` or ``MAX_BROADCAST_BYTES`` it is
-    stored instead, to be joined by a shuffle whose skewed partitions adaptive execution can split.
+    stored instead, to be joined by a shuffle. Where the other side has hot keys, use ``join_small``.
     """
-    # Arrow refuses a null struct whose fields are declared never to be null.
-    schema = rows.schema.toNullable()
-    relaxed = rows.select(*[exact_column(column.name).cast(column.dataType) for column in schema])
-    head = relaxed.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return materialize(rows, "join-side")
-    return F.broadcast(rows.sparkSession.createDataFrame(head, schema))
+    small = _measured_broadcast(rows)
+    return materialize(rows, "join-side") if small is None else small
+
+
+def join_small(rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join to a side that should be small: by broadcast if it measures so, and else with the hot keys salted."""
+    small = _measured_broadcast(side)
+    return join_lookup(rows, materialize(side, "join-side"), key, how) if small is None else rows.join(small, key, how)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[object]:
-    """The most frequent keys, at most ``MAX_HOT_KEYS``, that a sample puts above ``HOT_KEY_ROWS`` rows."""
+    """The keys that a sample puts above ``HOT_KEY_ROWS`` rows. More than ``MAX_HOT_KEYS`` means too many to list."""
     sampled = min(HOT_KEY_ROWS, _SAMPLED_PER_HOT_KEY)
     counts = rows.select(key).sample(sampled / HOT_KEY_ROWS, seed=0).groupBy(key).count()
-    hottest = counts.where(F.col("count") >= sampled).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row[0] for row in hottest.collect()]
+    return [row[0] for row in counts.where(F.col("count") >= sampled).limit(MAX_HOT_KEYS + 1).collect()]
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: Collection[object] | None = None
 ) -> DataFrame:
-    """Join ``rows`` (``inner`` or ``left``) to a table with one row per key, spreading the hot keys.
+    """Join ``rows`` (``inner`` or ``left``) to a table with few rows per key, spreading the hot keys.
 
-    A hot key's rows are salted and its lookup row is copied to every salt. Spark still broadcasts a
-    lookup that it knows to be small. ``hot`` defaults to ``hot_keys(rows, key)``; give it when
-    ``rows`` is costly to read twice.
+    A hot key's rows are salted and its lookup rows are copied to every salt. If the hot keys are too
+    many to list, all rows are salted, and lookup rows are copied to just the salts that their key has.
+    Spark still broadcasts a lookup that it knows to be small. ``hot`` defaults to ``hot_keys(rows, key)``;
+    give it when ``rows`` is costly to read twice.
     """
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, key, how)
-    is_hot = is_among(key, hot)
     # The partition number also parts rows that are equal, and is the same when a task is retried.
-    salt = F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
-    joined = rows.withColumn("_salt", salt).join(lookup.withColumn("_salt", every_salt), [key, "_salt"], how)
-    return joined.drop("_salt")
+    salt = F.spark_partition_id() % _SALTS
+    if len(hot) > MAX_HOT_KEYS:
+        salted = materialize(rows.withColumn("_salt", salt), "salted")
+        copies = lookup.join(salted.select(key, "_salt").distinct(), key)
+    else:
+        is_hot = is_among(key, hot)
+        salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+        copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def narrow_to_batch(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop rows of a large table that can't share a key with ``batch``, before a join shuffles them.
 
-    The hashes of a batch of at most ``MAX_BROADCAST_HASHES`` rows are broadcast, eight bytes each.
-    For a larger batch the table is returned whole.
+    The batch's keys are broadcast as a Bloom filter of at most ``FILTER_WORDS`` 64-bit words, whatever
+    its size. Of the unrelated rows it lets about 0.2% pass for two million keys, and 30% for fifty million.
     """
-    if batch.count() > MAX_BROADCAST_HASHES:
-        return table
-    hashes = batch.select(F.xxhash64(*key).alias("_hash"))
-    return table.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_hash"), "left_semi")
+    hashed = F.xxhash64(*map(exact_column, key))
+    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    bits = _bit(F.shiftright(hashed, 40)).bitwiseOR(_bit(F.shiftright(hashed, 50)))
+    words = batch.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits"))
+    is_covered = (word == F.col("_filter_word")) & (bits.bitwiseAND(F.col("_filter_bits")) == bits)
+    return table.join(F.broadcast(words), is_covered, "left_semi")
 
 
 def join_intervals(points: DataFrame, time: str, intervals: DataFrame, start: str, end: str) -> DataFrame:
     """Pair each point with every interval that holds it, both ends excluded, by an equi-join.
 
     An interval lists the buckets that it touches at the finest width that keeps them few, be it a
-    minute or a century long. A point lists its bucket at every width. A pair meets exactly once.
+    minute or a century long. A point lists its bucket at every width in use. A pair meets exactly once.
     """
     first, last = epoch_micros(F.col(start)), epoch_micros(F.col(end))
-    fitting = [F.when(last - first <= width * _FAN_OUT, width) for width in _BUCKET_MICROS]
-    by_width = intervals.where(first < last).withColumn("_width", F.coalesce(*fitting, F.lit(_BUCKET_MICROS[-1])))
-    by_bucket = by_width.withColumn("_bucket", F.explode(F.sequence(_bucket(first), _bucket(last))))
+    fitting = [F.when(last - first <= width * _FAN_OUT, level) for level, width in enumerate(_BUCKET_MICROS)]
+    by_level = intervals.where(first < last).withColumn("_level", F.coalesce(*fitting, F.lit(len(fitting) - 1)))
+    levels = [row[0] for row in by_level.select("_level").distinct().collect()]
+    cells = F.sequence(_cell(first), _cell(last), F.lit(len(_BUCKET_MICROS)).cast("long"))
+    by_cell = by_level.withColumn("_cell", F.explode(cells)).drop("_level")
     probes = (
         points.where(F.col(time).isNotNull())
         .withColumn("_micros", epoch_micros(F.col(time)))
-        .withColumn("_width", F.explode(F.array(*[F.lit(width).cast("long") for width in _BUCKET_MICROS])))
-        .withColumn("_bucket", _bucket(F.col("_micros")))
+        .withColumn("_level", F.explode(F.lit(levels).cast("array<int>")))
+        .withColumn("_cell", _cell(F.col("_micros")))
     )
-    pairs = probes.join(broadcast_if_small(by_bucket), ["_width", "_bucket"])
-    return pairs.where((F.col(time) > F.col(start)) & (F.col(time) < F.col(end))).drop("_width", "_bucket", "_micros")
+    pairs = join_small(probes, by_cell, "_cell")
+    return pairs.where((F.col(time) > F.col(start)) & (F.col(time) < F.col(end))).drop("_level", "_cell", "_micros")
+
 
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
 
-def _bucket(micros: Column) -> Column:
-    return divide(micros, F.col("_width"))
+
+def _cell(micros: Column) -> Column:
+    """One number for the level and for the bucket that a time falls into at that level."""
+    width = F.array(*[F.lit(width).cast("long") for width in _BUCKET_MICROS])[F.col("_level")]
+    return divide(micros, width) * len(_BUCKET_MICROS) + F.col("_level")
+
+
+def _measured_broadcast(rows: DataFrame) -> DataFrame | None:
+    # Arrow refuses a null struct whose fields are declared never to be null.
+    schema = rows.schema.toNullable()
+    relaxed = rows.select(*[exact_column(column.name).cast(column.dataType) for column in schema])
+    head = relaxed.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+        return None
+    return F.broadcast(rows.sparkSession.createDataFrame(head, schema))

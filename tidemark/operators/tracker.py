@@ -130,7 +130,7 @@ def collision_groups(changes: DataFrame) -> DataFrame:
     timed = changes.where(F.col("time_stamp").isNotNull()).select("time_stamp", "id")
     anchors = timed.groupBy("time_stamp").agg(F.min("id").alias("a"), F.max("id").alias("last"))
     links = join_lookup(timed, anchors.where(F.col("a") != F.col("last")).drop("last"), "time_stamp")
-    members = materialize(connected_components(links.select("a", F.col("id").alias("b"))), "group-members")
+    members = connected_components(links.select("a", F.col("id").alias("b")))
 
     groups = members.groupBy("root").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     grouped = join_lookup(members, groups, "root").withColumnRenamed("node", "id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module
-from importlib.resources import files
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -31,5 +31,5 @@ def all_jobs() -> dict[str, Job]:
 
 def expected_sql(job: Job) -> str | None:
     """The SQL that lies beside the job, or None if its result can't be stated exactly."""
-    statement = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

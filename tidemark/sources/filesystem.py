@@ -35,6 +35,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(location)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller named and created in this run."""
+    fs, location = _resolve(spark, path)
+    fs.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file. Fails if it exists."""
     write_bytes(spark, path, text.encode())

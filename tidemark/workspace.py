@@ -11,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import is_local
+from tidemark.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -44,6 +45,31 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, purpose))
 
 
+class Scratch:
+    """Working tables that are deleted when the ``with`` block ends, or sooner. It deletes only what it stored."""
+
+    def __init__(self):
+        self._tables: dict[int, tuple[DataFrame, str]] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*[table for table, _ in self._tables.values()])
+
+    def store(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Like ``materialize``."""
+        folder = new_folder(rows.sparkSession, purpose)
+        table = write_table(rows, folder)
+        self._tables[id(table)] = table, folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Delete tables that ``store`` returned and that nothing will read again."""
+        for table in tables:
+            filesystem.remove_own_folder(table.sparkSession, self._tables.pop(id(table))[1])
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep costly rows while the block writes them to several places. A lost part is computed again."""
