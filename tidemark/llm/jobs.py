@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import zlib
+from collections.abc import Iterator
+from itertools import chain, groupby, islice, starmap
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -11,19 +15,50 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import arrays
 from tidemark.llm.bpe import bpe_decode, bpe_encode
+from tidemark.llm.chat import format_conversations, read_back
+from tidemark.llm.jaccard_join import JaccardJoin
 from tidemark.llm.labels import is_held_out
 from tidemark.llm.packing import pack_documents
+from tidemark.llm.pivot_search import build_index, search
 from tidemark.llm.quality_classifier import fit_quality_model, score_quality
 from tidemark.llm.quality_rules import BASE_COUNTS, apply_rules, calibrate_rules
-from tidemark.llm.runtime import batch_function
+from tidemark.llm.runtime import batch_function, by_key, map_batches
+from tidemark.llm.shingles import Similarity
 from tidemark.llm.token_files import read_token_files, write_token_files
 from tidemark.llm.tokenizer import tokenizer_path
+from tidemark.llm.toxicity import fit_toxicity_model, score_toxicity
+from tidemark.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, match_rules
 from tidemark.sources.tables import read_table
 from tidemark.workspace import new_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 QUALITY_THRESHOLD = 0.5
+TOXICITY_THRESHOLD = 0.7
+
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+# Words that mark a host as an example of gambling, adult, pharmacy or advertising spam.
+SPAM_HOST_WORDS = ("ads", "adult", "bet", "bets", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
+
+_DIGEST = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_DIGESTS_PER_BATCH = 1_000
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, every: int = 20, scale: int = 64) -> DataFrame:
+    """For every twentieth embedding, find the others with the highest inner product, on whole-number components."""
+
+    def quantized(component: Column) -> Column:
+        scaled = scale * component.cast("double")
+        return F.when(F.abs(scaled) < float("inf"), F.floor(scaled))
+
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", F.transform("embedding", quantized))
+    found = search(build_index(vectors), vectors.where(F.col("vec_id") % every == 0), k, skip_own_id=True)
+    return found.withColumn("score", F.col("score").try_cast("long"))
 
 
 def token_file_index(spark: SparkSession, data_dir: str, output: str | None = None, end_id: int = 2) -> DataFrame:
@@ -37,6 +72,11 @@ def token_file_index(spark: SparkSession, data_dir: str, output: str | None = No
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str, words: int = 3, percent: int = 90) -> DataFrame:
+    """Group the documents that are linked, directly or through others, by nearly equal sets of shingles."""
+    return JaccardJoin(read_table(spark, data_dir, "documents"), Similarity(words, percent)).groups()
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality from two thirds of the labels, and score every document."""
     docs = read_table(spark, data_dir, "documents")
@@ -44,6 +84,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(score_quality(docs, model), QUALITY_THRESHOLD)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from two thirds of the labels, and score every document."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity_model(docs, training_labels(spark, data_dir))
+    return _predictions(score_toxicity(docs, model), TOXICITY_THRESHOLD)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again, reporting digests of the ids and the text."""
     tokenizer = tokenizer_path(BYTE_TOKENIZER)
@@ -63,6 +110,38 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *BASE_COUNTS, "base_failed", "kept", "broken_rules")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL: by the longest rule that fits, and otherwise by the language models.
+
+    The pages have no labels. The models' rejected examples are the URLs that a rule blocks or whose host
+    holds a spam word, and all others are accepted.
+    """
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    has_spam_word = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(SPAM_HOST_WORDS)))
+    is_rejected = F.col("rule_verdict").eqNullSafe(BLOCK) | has_spam_word
+    model = fit_url_model(match_rules(pages, URL_RULES).withColumn("rejected", is_rejected))
+    judged = judge_urls(pages, URL_RULES, model)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "log_ratio", "block_probability")
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and report on each as it reads back from its ids and its mask.
+
+    A digest can only be taken in order, so a conversation's parts stream through one task, a part at a time.
+    """
+    tokenizer = tokenizer_path(BYTE_TOKENIZER)
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    parts = read_back(format_conversations(turns, tokenizer), tokenizer).select(
+        "conv_id",
+        "part",
+        F.size("turns").alias("n_turns"),
+        F.array_join(lines, "").alias("transcript"),
+        "loss_text",
+        F.length("text").alias("formatted_chars"),
+    )
+    return map_batches(by_key(parts, "conv_id", "part"), _digest_conversations, _DIGEST)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and report each piece's place and checksum."""
     return pack_into_pieces(read_table(spark, data_dir, "documents")).drop("token_ids")
@@ -106,3 +185,28 @@ def _checksums(spark: SparkSession, token_ids: Column, lengths: Column) -> Colum
         return arrays.to_lists(np.array(values, np.int64), offsets)
 
     return batch_function(spark, checksums, "array<long>")(token_ids, lengths)
+
+
+def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest(conv_id: int | None, parts: Iterator[dict]) -> dict:
+        transcript, loss_text, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+        for part in parts:
+            transcript.update(part["transcript"].encode())
+            loss_text.update(part["loss_text"].encode())
+            n_turns += part["n_turns"]
+            loss_chars += len(part["loss_text"])
+            formatted_chars += part["formatted_chars"]
+        return {
+            "conv_id": conv_id,
+            "n_turns": n_turns,
+            "turns_sha256": transcript.hexdigest(),
+            "loss_chars": loss_chars,
+            "loss_sha256": loss_text.hexdigest(),
+            "formatted_chars": formatted_chars,
+        }
+
+    parts = chain.from_iterable(batch.to_pylist() for batch in batches)
+    digests = starmap(digest, groupby(parts, itemgetter("conv_id")))
+    while rows := list(islice(digests, _DIGESTS_PER_BATCH)):
+        batch = pa.RecordBatch.from_pylist(rows)
+        yield batch.set_column(0, "conv_id", batch["conv_id"].cast(pa.int64()))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +14,8 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(exact_column(doc_id).cast("string").cast("binary")) % 3 == 1
 
 
-def labelled(
-    docs: DataFrame, labels: DataFrame, doc_id: str, label: str, measure: Callable[[DataFrame], list[Column]]
-) -> DataFrame:
-    """The ``doc_id`` and ``label`` of the labelled documents, and the columns that ``measure`` computes from them.
+def labelled(docs: DataFrame, labels: DataFrame, doc_id: str, label: str, *measures: Column) -> DataFrame:
+    """The ``doc_id``, ``measures`` and ``label`` of the labelled documents.
 
     A label is 0 or 1. Other values, nulls and ids with both labels count as unlabelled, and a repeated label
     once. Most unlabelled documents are dropped before they are measured, and no text is shuffled.
@@ -30,4 +26,4 @@ def labelled(
     key = exact_column(doc_id).cast(docs.schema[doc_id].dataType)
     clear = agreed.where("label = highest").select(key.alias("doc_id"), "label")
     candidates = narrow_to_batch(docs, given.select(key.alias(doc_id)), [doc_id])
-    return candidates.select(exact_column(doc_id).alias("doc_id"), *measure(candidates)).join(clear, "doc_id")
+    return candidates.select(exact_column(doc_id).alias("doc_id"), *measures).join(clear, "doc_id")

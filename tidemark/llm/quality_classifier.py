@@ -86,7 +86,7 @@ def fit_quality_model(
     every text gets the smoothed share of good labels: 0.5 if there are none.
     """
     as_lists = batch_function(docs.sparkSession, _feature_lists, "array<double>")
-    examples = labelled(docs, labels, doc_id, label, lambda _: [as_lists(text_of(text)).alias("features")])
+    examples = labelled(docs, labels, doc_id, label, as_lists(text_of(text)).alias("features"))
     # A constant first feature makes the products include the count and the plain sums.
     extended = examples.select("label", F.concat(F.array(F.lit(1.0)), "features").alias("x"))
     rows = extended.select("label", "x", F.posexplode("x").alias("row", "factor")).groupBy("label", "row")

@@ -77,7 +77,7 @@ def calibrate_rules(
     """
     spark = docs.sparkSession
     columns = [exact_column(stratum).cast("string").alias("stratum"), text_counts(spark, text).alias("counts")]
-    examples = labelled(docs, labels, doc_id, label, lambda _: columns).where(~_fails_base(F.col("counts")))
+    examples = labelled(docs, labels, doc_id, label, *columns).where(~_fails_base(F.col("counts")))
     examples = materialize(examples.distinct(), "rule-examples")
     proposes = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
     cutoffs = _propose_cutoffs(examples.where(proposes))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from pathlib import Path
 
@@ -78,6 +78,15 @@ def runs_of(batches: Iterable[pa.RecordBatch], key: str, max_rows: int = sys.max
         yield _joined(pending)
 
 
+def keep_where(
+    rows: DataFrame, inputs: Sequence[str], judge: Callable[[DataFrame], DataFrame], verdict: Column
+) -> DataFrame:
+    """The rows, unchanged, for which ``verdict`` holds once ``judge`` has added its columns to the ``inputs``."""
+    whole = unused_name(rows, "whole_row")
+    judged = judge(rows.select(*map(exact_column, inputs), F.struct("*").alias(whole)))
+    return judged.where(verdict).select(f"{whole}.*")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}
