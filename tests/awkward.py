@@ -32,6 +32,7 @@ _FILE_STATE = {"id": _TEXT, "replay": _TEXT, "created_date": _TIME, "indexing":
 SCHEMAS = {
     "doc_changes": _DOCUMENT,
     "log_docs": _DOCUMENT,
+    "commit_feed": {"id": _TEXT, "doc_version": _LONG, "shard": _TEXT, "indexed_at": _TIME, "payload": _TEXT},
     "raw_feed": {"feed_seq": _LONG, "received_at": _TIME, "payload": _TEXT},
     "tracker_rows": {"row_key": _TEXT, "kind": _TEXT, "payload": _TEXT, "doc_version": _LONG},
     "replay_tracker": _FILE_STATE,
@@ -108,6 +109,7 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
         "replay_windows": _windows(random),
         "topics": _topics(),
         "topic_cursors": _cursors(random),
+        "commit_feed": _with_copies(random, [{**change, "payload": _payload(random)} for change in changes]),
     }
 
 

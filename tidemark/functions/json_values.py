@@ -2,7 +2,7 @@
 
 Names are matched with case and values are never converted: ``"7"`` is no number and ``7`` is no
 string. An object is parsed once, by ``json_members``, into a map of variants that the other
-functions read.
+functions read. Of members that repeat a name the last counts, in a session with ``PARSER_SETTINGS``.
 """
 
 from __future__ import annotations
@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# JSON's grammar allows an object to repeat a name, which Spark by default refuses.
+PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _MEMBERS = "map<string,variant>"
 # Our type names, by the first three letters of the schema that Spark reports for a variant.
 _VALUE_TYPES = {
@@ -26,20 +29,22 @@ _WRITE_OPTIONS = {"ignoreNullFields": "true", "timestampNTZFormat": "yyyy-MM-dd'
 
 def json_text(*fields: Column) -> Column:
     """One line of JSON with a member per non-null field. Times keep their microseconds."""
-    return F.to_json(F.struct(*fields), _WRITE_OPTIONS)
+    return json_object(F.struct(*fields))
+
+
+def json_object(struct: Column) -> Column:
+    """``json_text`` of a struct's fields."""
+    return F.to_json(struct, _WRITE_OPTIONS)
 
 
 def json_members(text: Column) -> Column:
-    """The top-level members of ``text`` by name, or null unless it is exactly one JSON object.
+    """The top-level members of ``text`` by name, or null unless it is exactly one JSON object."""
+    return _parse_whole(text, _MEMBERS)
 
-    Spark's parser stops at the end of the first value and would accept ``{} junk``. So what is
-    parsed is the list ``[<text>, <its hash>]``. The hash only comes out second if the text is one
-    whole value, and no text can forge its own hash.
-    """
-    seal = F.xxhash64(text)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.filter(F.array(parsed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
-    return F.try_variant_get(F.get(intact, 0), "$[0]", _MEMBERS)
+
+def json_document(text: Column) -> Column:
+    """``text`` as a variant, or null unless it is exactly one JSON object."""
+    return F.when(text.rlike(r"^\s*\{"), _parse_whole(text, "variant"))
 
 
 def value_type(value: Column) -> Column:
@@ -88,5 +93,18 @@ def as_members(value: Column) -> Column:
     return value.try_cast(_MEMBERS)
 
 
+def _parse_whole(text: Column, data_type: str) -> Column:
+    """The one JSON value that ``text`` is, else null.
+
+    Spark's parser stops at the end of the first value and would accept ``{} junk``. So what is
+    parsed is the list ``[<text>, <its hash>]``. The hash only comes out second if the text is one
+    whole value, and no text can forge its own hash.
+    """
+    seal = F.xxhash64(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    intact = F.filter(F.array(parsed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
+    return F.try_variant_get(F.get(intact, 0), "$[0]", data_type)
+
+
 def _when_type(value: Column, data_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == data_type.upper(), value.try_cast(data_type))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import json_values
 from tidemark.functions.timestamps import format_epoch_millis, format_seconds, now, parse_instant
 from tidemark.operators.columns import exact_column, with_computed
+from tidemark.session import apply_defaults
 
 # The JSON member names of the columns that are not named alike.
 MEMBER_NAMES = {"doc_version": "_version_", "file_name": "file", "time_stamp": "timeStamp"}
@@ -39,9 +40,16 @@ def doc_to_json(documents: DataFrame, fields: Sequence[str] | None = None) -> Da
 
 def with_members(records: DataFrame, column: str = "payload") -> DataFrame:
     """Add ``members``: the parsed JSON object in ``column``, or null if it holds anything else."""
+    apply_defaults(records.sparkSession, json_values.PARSER_SETTINGS)
     return with_computed(records, "members", json_values.json_members(F.col(column)))
 
 
+def with_document(records: DataFrame) -> DataFrame:
+    """Add ``document``: the JSON object in ``payload`` as a variant, or null if it holds anything else."""
+    apply_defaults(records.sparkSession, json_values.PARSER_SETTINGS)
+    return with_computed(records, "document", json_values.json_document(F.col("payload")))
+
+
 def json_to_table(
     records: DataFrame, schema: Mapping[str, tuple[str | Sequence[str], str]], column: str = "payload"
 ) -> DataFrame:

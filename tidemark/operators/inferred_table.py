@@ -1,128 +1,190 @@
-"""JSON records as a typed table, with no schema declared.
+"""JSON documents of unknown shape as a table with nested structs and typed arrays.
 
-There is a column per field, and per member of a nested object. Each type that a field takes has a
-slot of its own, and a column is read by widening its slots: whole and fractional numbers give
-``double``, and any other mix ``string``. So a schema only ever grows, and rows that were put into
-slots under an earlier one stay valid.
+Inference lists every type that each field takes, at any depth, in one pass. A field is a JSON pointer
+in which all positions of an array are the step ``ELEMENT``. A field with several types is stored as a
+variant, so no value loses its type. It is shown as ``double`` if it mixes whole and fractional numbers,
+and otherwise as ``string``.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions import json_values
-from tidemark.operators.columns import exact_column, with_computed
-from tidemark.operators.documents import with_members
+from tidemark.operators.columns import with_computed
+from tidemark.operators.documents import with_document
 
-MAX_SLOTS = 1_000
-
-# A record that is no JSON object, or has a value for which no slot is left, also keeps its text.
+# No escaped name can look like this step.
+ELEMENT = "/~*"
+# A record that is no JSON object keeps its text.
 RECORD_COLUMNS = {"feed_seq": "bigint", "received_at": "timestamp_ntz", "rescued_payload": "string"}
 
+_SCALARS = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType(), "string": T.StringType()}
+# Parquet can't hold a struct without members, so such a struct gets this one, which is always null.
+_NO_MEMBERS = T.StructField("_no_members", T.BooleanType())
+_NODES = "array<struct<path string, field string, value variant>>"
+
 
-class Slot(NamedTuple):
-    """The values of one type at one JSON pointer, and the column that they belong to."""
+class FieldType(NamedTuple):
+    """One type that a field takes."""
 
-    slot_no: int
-    path: str
+    field: str
     value_type: str
-    column: str
 
-    @property
-    def key(self) -> str:
-        return f"{self.value_type}:{self.path}"
 
-    @property
-    def stored_name(self) -> str:
-        return f"{self.column}__{self.value_type}"
+class Layout:
+    """The schema that a list of field types makes. Members keep the order of the list, and so their names.
 
-    @property
-    def stored_type(self) -> str:
-        """Lists and objects are kept as JSON text."""
-        return "string" if self.value_type in ("array", "struct") else self.value_type
+    A member's column has a plain name that differs from its siblings', and at the top from ``reserved``,
+    even when case is ignored.
+    """
 
+    def __init__(self, field_types: Sequence[FieldType], reserved: Collection[str] = ()):
+        self._types: dict[str, set[str]] = defaultdict(set, {"": {"struct"}})
+        self._members: dict[str, dict[str, str]] = defaultdict(dict)
+        taken = defaultdict(set, {"": {name.lower() for name in reserved}})
+        for field, value_type in field_types:
+            self._types[field].add(value_type)
+            parent, _, step = field.rpartition("/")
+            if not field.endswith(ELEMENT) and step not in self._members[parent]:
+                self._members[parent][step] = _column_name(step, taken[parent])
 
-def infer_table(records: DataFrame, max_slots: int = MAX_SLOTS) -> DataFrame:
+    @property
+    def stored_type(self) -> T.StructType:
+        """The type in which documents are stored."""
+        return self._type("", as_stored=True, as_columns=True)
+
+    def store(self, document: Column) -> Column:
+        """A variant document in the ``stored_type``."""
+        return document.cast(self._type("", as_stored=True, as_columns=False)).cast(self.stored_type)
+
+    def restore(self, stored: Column) -> Column:
+        """A stored document as a variant again, without its null members."""
+        return F.parse_json(json_values.json_object(stored.cast(self._type("", as_stored=True, as_columns=False))))
+
+    def show(self, stored: Column) -> Column:
+        """A stored document with its mixed fields widened."""
+        return stored.cast(self._type("", as_stored=False, as_columns=True))
+
+    def values(self, rows: DataFrame, stored: str) -> DataFrame:
+        """Replace a stored document by a row per non-null value: its ``path``, ``data_type`` and a typed column.
+
+        Values of a mixed ``string`` field are not opened. Those that are no strings come as ``json_value``.
+        """
+        mixed = [field for field, types in self._types.items() if len(types) > 1]
+        named = F.col(stored).cast(self._type("", as_stored=True, as_columns=False))
+        depth = F.lit(max(field.count("/") for field in self._types))
+        others = [column for column in rows.columns if column != stored]
+        nodes = rows.select(*others, F.inline(_walk(F.to_variant_object(named), depth, closed=mixed)))
+
+        value, own_type = F.col("value"), F.col("own_type")
+        widened = [F.when(F.col("field").isin([f for f in mixed if self._wide(f) == wide]), wide) for wide in _SCALARS]
+        typed = with_computed(nodes, "own_type", json_values.value_type(value))
+        typed = typed.withColumn("data_type", F.coalesce(*widened, own_type))
+        is_json = (F.col("data_type") == "string") & (own_type != "string")
+        scalars = [
+            F.when((F.col("data_type") == name) & ~is_json, value.cast(name)).alias(f"{name}_value")
+            for name in ("string", "bigint", "double", "boolean")
+        ]
+        json_value = F.when(is_json, F.to_json(value)).alias("json_value")
+        return typed.select(*others, "path", "data_type", *scalars, json_value)
+
+    def _wide(self, field: str) -> str:
+        return "double" if self._types[field] == {"bigint", "double"} else "string"
+
+    def _type(self, field: str, as_stored: bool, as_columns: bool) -> T.DataType:
+        types = self._types.get(field, {"string"})
+        if len(types) > 1:
+            return T.VariantType() if as_stored else _SCALARS[self._wide(field)]
+        if types == {"array"}:
+            return T.ArrayType(self._type(field + ELEMENT, as_stored, as_columns))
+        if types != {"struct"}:
+            return _SCALARS[min(types)]
+        names = {step: column if as_columns else _unescaped(step) for step, column in self._members[field].items()}
+        members = [T.StructField(names[step], self._type(f"{field}/{step}", as_stored, as_columns)) for step in names]
+        return T.StructType(members or [_NO_MEMBERS])
+
+
+def field_types(parsed: DataFrame, arrival: str) -> list[FieldType]:
+    """The types of all fields of records ``with_document``, by their first ``arrival`` and then by name.
+
+    The result grows with the schema, not with the records.
+    """
+    # A text can't nest deeper than it has opening brackets.
+    depth = F.regexp_count("payload", F.lit(r"[\[{]"))
+    nodes = parsed.select(arrival, F.inline(_walk(F.col("document"), depth)))
+    found = nodes.groupBy("field", json_values.value_type(F.col("value"))).agg(F.min(arrival)).collect()
+    return [FieldType(*row[:2]) for row in sorted(found, key=lambda row: (row[2], row))]
+
+
+def infer_table(records: DataFrame) -> DataFrame:
     """The records under the schema that they themselves show. They are read twice."""
-    parsed = with_leaves(records)
-    slots = new_slots(parsed, [], max_slots)
-    return widen(fill_slots(parsed, slots), slots)
+    parsed = with_document(records)
+    layout = Layout(field_types(parsed, "feed_seq"), RECORD_COLUMNS)
+    return as_columns(stored_records(parsed, layout), layout)
+
+
+def stored_records(parsed: DataFrame, layout: Layout) -> DataFrame:
+    """Records ``with_document`` as the ``RECORD_COLUMNS`` and the ``document`` in its stored type."""
+    rescued = F.when(F.col("document").isNull(), F.col("payload")).alias("rescued_payload")
+    return parsed.select("feed_seq", "received_at", rescued, layout.store(F.col("document")).alias("document"))
+
 
+def as_columns(stored: DataFrame, layout: Layout) -> DataFrame:
+    """Stored records with a column per top-level member."""
+    shown = with_computed(stored, "shown", layout.show(F.col("document")))
+    return shown.select(*RECORD_COLUMNS, "shown.*").drop(_NO_MEMBERS.name)
 
-def with_leaves(records: DataFrame) -> DataFrame:
-    """Add ``leaves``: a payload's non-null values by their slot's key, or null if it is no object."""
 
-    def leaf(path: Column, value: Column) -> Column:
-        return F.struct(F.concat(json_values.value_type(value), F.lit(":"), path).alias("key"), value.alias("value"))
+def _walk(document: Column, depth: Column, closed: Sequence[str] = ()) -> Column:
+    """All non-null values inside a variant, level by level, without looking into the ``closed`` fields."""
 
-    def step(member: Column) -> Column:
-        escaped = F.replace(F.replace(member["key"], F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
-        return F.concat(F.lit("/"), escaped)
+    def node(parent: Column, step: Column, field_step: Column, value: Column) -> Column:
+        path, field = F.concat(parent["path"], step), F.concat(parent["field"], field_step)
+        return F.struct(path.alias("path"), field.alias("field"), value.alias("value"))
 
-    def opened(member: Column) -> Column:
-        nested = F.map_entries(json_values.as_members(member["value"]))
-        inner = F.transform(nested, lambda child: leaf(F.concat(step(member), step(child)), child["value"]))
-        return F.coalesce(inner, F.array(leaf(step(member), member["value"])))
+    def children(parent: Column) -> Column:
+        def member(entry: Column) -> Column:
+            step = F.concat(F.lit("/"), _escaped(entry["key"]))
+            return node(parent, step, step, entry["value"])
 
-    entries = F.flatten(F.transform(F.map_entries("members"), opened))
-    leaves = F.map_from_entries(F.filter(entries, lambda entry: entry["key"].isNotNull()))
-    return with_computed(with_members(records), "leaves", leaves).drop("members")
+        def element(value: Column, place: Column) -> Column:
+            return node(parent, F.concat(F.lit("/"), place.cast("string")), F.lit(ELEMENT), value)
 
+        members = F.transform(F.map_entries(json_values.as_members(parent["value"])), member)
+        elements = F.transform(parent["value"].try_cast("array<variant>"), element)
+        return F.coalesce(F.when(~parent["field"].isin(list(closed)), F.coalesce(members, elements)), F.array())
 
-def new_slots(parsed: DataFrame, slots: Sequence[Slot], max_slots: int) -> list[Slot]:
-    """The slots that records ``with_leaves`` need beyond ``slots``, earliest first, up to ``max_slots`` in all."""
-    seen = parsed.select("feed_seq", F.explode(F.map_keys("leaves")).alias("key"))
-    unknown = seen.where(~F.col("key").isin([slot.key for slot in slots]))
-    arrivals = unknown.groupBy("key").agg(F.min("feed_seq").alias("since")).orderBy("since", "key")
+    def descend(levels: Column, _: Column) -> Column:
+        last = F.element_at(levels, -1)
+        below = F.filter(F.flatten(F.transform(last, children)), lambda child: ~json_values.is_absent(child["value"]))
+        return F.when(F.size(last) == 0, levels).otherwise(F.array_append(levels, below))
 
-    columns = {slot.path: slot.column for slot in slots}
-    added = []
-    for row in arrivals.limit(max(0, max_slots - len(slots))).collect():
-        value_type, path = row.key.split(":", 1)
-        if path not in columns:
-            columns[path] = _column_name(path, [*RECORD_COLUMNS, *columns.values()])
-        added.append(Slot(len(slots) + len(added), path, value_type, columns[path]))
-    return added
+    root = F.array(F.array(F.struct(F.lit(""), F.lit(""), document))).cast(f"array<{_NODES}>")
+    levels = F.aggregate(F.array_repeat(F.lit(0), depth), root, descend)
+    return F.filter(F.flatten(levels), lambda found: found["path"] != "")
 
 
-def fill_slots(parsed: DataFrame, slots: Sequence[Slot]) -> DataFrame:
-    """Records ``with_leaves`` as the ``RECORD_COLUMNS`` and one column per slot."""
-    leaves = F.col("leaves")
-    all_placed = F.forall(F.map_keys(leaves), lambda key: key.isin([slot.key for slot in slots]))
-    rescued = F.when(leaves.isNull() | ~all_placed, F.col("payload")).alias("rescued_payload")
-    values = [leaves[slot.key].cast(slot.stored_type).alias(slot.stored_name) for slot in slots]
-    return parsed.select("feed_seq", "received_at", rescued, *values)
+def _escaped(name: Column) -> Column:
+    return F.replace(F.replace(name, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
 
 
-def widen(filled: DataFrame, slots: Sequence[Slot]) -> DataFrame:
-    """Join each field's slots into one column, in the order in which the fields first came."""
-    by_column = defaultdict(list)
-    for slot in slots:
-        by_column[slot.column].append(slot)
-    return filled.select(*RECORD_COLUMNS, *[_widened(parts).alias(column) for column, parts in by_column.items()])
+def _unescaped(step: str) -> str:
+    return step.replace("~1", "/").replace("~0", "~")
 
 
-def _column_name(path: str, taken: list[str]) -> str:
-    """A plain name for a field that differs from those taken even when case is ignored."""
-    stem = "_".join(re.findall(r"[^\W_]+", re.sub(r"~[01]", "_", path))) or "field"
-    folded = {name.lower() for name in taken}
+def _column_name(step: str, taken: set[str]) -> str:
+    """A plain name for a member, which is then among the lower-cased names that are ``taken``."""
+    stem = "_".join(re.findall(r"[^\W_]+", _unescaped(step))) or "field"
     candidates = (stem if number == 1 else f"{stem}_{number}" for number in count(1))
-    return next(name for name in candidates if name.lower() not in folded)
-
-
-def _widened(slots: list[Slot]) -> Column:
-    types = {slot.value_type for slot in slots}
-    stored = [exact_column(slot.stored_name) for slot in slots]
-    if types == {"array"}:
-        return F.from_json(stored[0], "array<string>")
-    if len(types) == 1:
-        return stored[0]
-    wide_type = "double" if types == {"bigint", "double"} else "string"
-    return F.coalesce(*[value.cast(wide_type) for value in stored])
+    name = next(name for name in candidates if name.lower() not in taken)
+    taken.add(name.lower())
+    return name

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.batch.maintenance import split_by_key
+from tidemark.batch.nesting import write_nested_table
 from tidemark.operators import documents, schemas
 from tidemark.sources.tables import read_table
 from tidemark.workspace import new_folder
@@ -38,6 +39,14 @@ def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return schemas.infer_schema(_records(spark, data_dir))
 
 
+def json_nested_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store ``commit_feed`` as a table of nested structs and typed arrays, and list every value as read back."""
+    output = output or new_folder(spark, "nested")
+    changes = read_table(spark, data_dir, "commit_feed")
+    table, layout = write_nested_table(changes, f"{output}/documents", f"{output}/unreadable")
+    return layout.values(table, "document")
+
+
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's fields and types in the schemaless feed, and mark those that are new."""
     return schemas.schema_drift(read_table(spark, data_dir, "raw_feed"))

@@ -2,27 +2,36 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidemark.operators import inferred_table
-from tidemark.operators.inferred_table import MAX_SLOTS, RECORD_COLUMNS, Slot
+from tidemark.operators.documents import with_document
+from tidemark.operators.inferred_table import RECORD_COLUMNS, FieldType, Layout
+from tidemark.sources import filesystem
 from tidemark.sources.batch_table import BatchTable
 from tidemark.streaming.subscription import Subscription
 from tidemark.workspace import cached
 
-_SLOT_SCHEMA = "slot_no bigint, path string, value_type string, column string"
+_TYPES_SCHEMA = "number bigint, field string, value_type string"
 
 
 class EvolvingTable:
-    """A stored ``inferred_table``. Adding or widening a column never rewrites a file."""
+    """A stored ``inferred_table``. Adding or widening a field, at any depth, never rewrites a file.
+
+    The schema is a list of field types that only grows, and its length is its version. Each batch is
+    stored under the version of its time, and converted to the newest one when it is read.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, max_slots: int = MAX_SLOTS):
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = path
-        self._max_slots = max_slots
-        self._slot_table = BatchTable(spark, f"{path}/schema", _SLOT_SCHEMA)
+        self._data_path = f"{path}/data"
+        self._types = BatchTable(spark, f"{path}/schema", _TYPES_SCHEMA)
 
     def follow(self, feed: DataFrame, subscription: Subscription) -> StreamingQuery:
         """Land the feed. Only one subscription may write to the table."""
@@ -30,24 +39,32 @@ class EvolvingTable:
 
     def append(self, records: DataFrame, batch: str) -> None:
         """Store what ``records`` add to the schema, then the records. Safe to repeat."""
-        with cached(inferred_table.with_leaves(records)) as parsed:
-            slots = self.slots()
-            added = inferred_table.new_slots(parsed, slots, self._max_slots)
-            if added:
-                rows = self._spark.createDataFrame(pa.Table.from_pylist([slot._asdict() for slot in added]))
-                self._slot_table.append(rows.coalesce(1), batch)
-            self._data(slots + added).append(inferred_table.fill_slots(parsed, slots + added), batch)
+        with cached(with_document(records)) as parsed:
+            known = self.field_types()
+            types = list(dict.fromkeys([*known, *inferred_table.field_types(parsed, "feed_seq")]))
+            if added := [{"number": at, **types[at]._asdict()} for at in range(len(known), len(types))]:
+                self._types.append(self._spark.createDataFrame(pa.Table.from_pylist(added)).coalesce(1), batch)
+            layout = Layout(types, RECORD_COLUMNS)
+            self._data(len(types), layout).append(inferred_table.stored_records(parsed, layout), batch)
 
     def read(self) -> DataFrame:
         """All records under the current schema."""
-        slots = self.slots()
-        return inferred_table.widen(self._data(slots).read(), slots)
+        versions, types = map(int, filesystem.children(self._spark, self._data_path)), self.field_types()
+        newest = Layout(types, RECORD_COLUMNS)
+
+        def upgraded(version: int) -> DataFrame:
+            layout = Layout(types[:version], RECORD_COLUMNS)
+            document = newest.store(layout.restore(F.col("document")))
+            return self._data(version, layout).read().withColumn("document", document)
+
+        earlier = [upgraded(version) for version in versions if version < len(types)]
+        current = self._data(len(types), newest).read()
+        return inferred_table.as_columns(reduce(lambda rows, more: rows.union(more), earlier, current), newest)
 
-    def slots(self) -> list[Slot]:
-        """The stored schema, which has at most ``max_slots`` entries."""
-        return sorted(Slot(*row) for row in self._slot_table.read().collect())
+    def field_types(self) -> list[FieldType]:
+        """The stored schema."""
+        return [FieldType(*row[1:]) for row in sorted(self._types.read().collect())]
 
-    def _data(self, slots: list[Slot]) -> BatchTable:
-        columns = {**RECORD_COLUMNS, **{slot.stored_name: slot.stored_type for slot in slots}}
-        schema = ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
-        return BatchTable(self._spark, f"{self._path}/data", schema)
+    def _data(self, version: int, layout: Layout) -> BatchTable:
+        record = StructType.fromDDL(", ".join(f"{name} {data_type}" for name, data_type in RECORD_COLUMNS.items()))
+        return BatchTable(self._spark, f"{self._data_path}/{version}", record.add("document", layout.stored_type))
