@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from uuid import uuid4
 
 import pytest
@@ -67,6 +68,36 @@ def test_only_an_empty_table_is_loaded(spark, tracker):
     assert payloads(tracker) == {"a": "first"}
 
 
+def test_a_repeated_batch_clears_the_staging_table_of_a_killed_run(spark, url, tracker, monkeypatch):
+    execute, name = tracker._execute, tracker.settings.table.removeprefix("app.").upper()
+
+    def die_after_staging(*statements):
+        if not statements[0].startswith("CREATE TABLE"):
+            raise OSError("made-up kill")
+        execute(*statements)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up kill"):
+        patch.setattr(tracker, "_execute", die_after_staging)
+        tracker.upsert(offers(spark, ("a", "new", 1, "s")), "topic-7")
+    assert count(spark, url, "sys.systables", f"tablename LIKE '{name}%'") == 2
+    tracker.upsert(offers(spark, ("a", "new", 1, "s")), "topic-7")
+    assert count(spark, url, "sys.systables", f"tablename LIKE '{name}%'") == 1
+    assert payloads(tracker) == {"a": "new"}
+
+
+def test_a_batch_can_be_applied_range_by_range(spark, tracker):
+    ranged = DatabaseTracker(spark, replace(tracker.settings, connections=1, transactions=5))
+    ranged.load(offers(spark, *[(str(number), "old", number % 3, "s") for number in range(60)]))
+    ranged.upsert(offers(spark, *[(str(number), "new", 1, "t") for number in range(90)]))
+    assert payloads(tracker) == {str(n): "old" if n < 60 and n % 3 == 2 else "new" for n in range(90)}
+
+
+def test_only_a_missing_table_counts_as_missing(tracker):
+    assert not tracker._exists("app.absent")
+    with pytest.raises(Exception, match="Syntax error"):
+        tracker._exists("select")
+
+
 def test_a_failed_batch_leaves_no_rows_tables_or_connections(spark, url, tracker):
     with pytest.raises(Exception, match="NULL"):
         tracker.upsert(offers(spark, *[(str(number), "fine", 1, "s") for number in range(20)], ("bad", None, 1, "s")))

@@ -1,8 +1,8 @@
 """The payload tracker as a table in an SQL database.
 
 Spark's JDBC writer only inserts. So the executors insert each batch into a staging table, in
-parallel and through bound parameters, and one ``MERGE`` then applies it in a single transaction.
-Document text never becomes part of a statement.
+parallel and through bound parameters. Two set-based statements then delete the rows that it beats and
+insert those that are missing, in one transaction. Document text never becomes part of a statement.
 """
 
 from __future__ import annotations
@@ -11,12 +11,12 @@ import logging
 import os
 import re
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from hashlib import sha256
 from itertools import pairwise
 from urllib.parse import urlsplit
-from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +30,15 @@ log = logging.getLogger(__name__)
 URL_SETTING = "spark.tidemark.database.url"
 TABLE_SETTING = "spark.tidemark.database.table"
 TEXT_TYPE_SETTING = "spark.tidemark.database.textType"
+TRANSACTIONS_SETTING = "spark.tidemark.database.transactions"
 PROPERTY_PREFIX = "spark.tidemark.database.property."
 _ENVIRONMENT = {URL_SETTING: "TIDEMARK_DATABASE_URL", TABLE_SETTING: "TIDEMARK_DATABASE_TABLE"}
 
 _TABLE_NAME = r"[A-Za-z][A-Za-z0-9_]*(\.[A-Za-z][A-Za-z0-9_]*)?"
 # The SQLSTATE classes of cardinality and constraint violations.
 _REPEATED_ROW_STATES = ("21", "23")
+# The SQLSTATEs of a missing table or schema in Derby, PostgreSQL, MySQL and SQL Server, DB2 and H2.
+_MISSING_TABLE_STATES = ("42X05", "42Y07", "42P01", "42S02", "S0002", "42704", "42S04")
 
 # Databases may ignore case or trailing blanks when they compare text, and limit the length of a
 # key. So rows are identified by a digest of the key, and ties are broken on hexadecimal text.
@@ -43,13 +46,17 @@ _COLUMNS = """
     key_digest VARCHAR(64) NOT NULL, row_key {text} NOT NULL, kind {text} NOT NULL, payload {text} NOT NULL,
     doc_version BIGINT, tie_break VARCHAR(4000) NOT NULL"""
 
-_MERGE = """
-    MERGE INTO {table} t USING {staging} s ON t.key_digest = s.key_digest
-    WHEN MATCHED AND (t.doc_version IS NULL OR s.doc_version > t.doc_version
-                      OR (s.doc_version = t.doc_version AND s.tie_break >= t.tie_break))
-        THEN UPDATE SET kind = s.kind, payload = s.payload, doc_version = s.doc_version, tie_break = s.tie_break
-    WHEN NOT MATCHED THEN INSERT (key_digest, row_key, kind, payload, doc_version, tie_break)
-        VALUES (s.key_digest, s.row_key, s.kind, s.payload, s.doc_version, s.tie_break)"""
+_DELETE_BEATEN = """
+    DELETE FROM {table} WHERE key_digest IN (
+        SELECT s.key_digest FROM {staging} s JOIN {table} t ON t.key_digest = s.key_digest
+        WHERE {keys} AND (t.doc_version IS NULL OR s.doc_version > t.doc_version
+                          OR (s.doc_version = t.doc_version AND s.tie_break >= t.tie_break)))"""
+
+_INSERT_ALL = """
+    INSERT INTO {table} (key_digest, row_key, kind, payload, doc_version, tie_break)
+    SELECT key_digest, row_key, kind, payload, doc_version, tie_break FROM {staging} s WHERE {keys}"""
+
+_INSERT_MISSING = _INSERT_ALL + " AND NOT EXISTS (SELECT 1 FROM {table} t WHERE t.key_digest = s.key_digest)"
 
 _DELETE_COPIES = """
     DELETE FROM {staging} WHERE EXISTS (
@@ -67,6 +74,8 @@ class DatabaseSettings:
         properties: Further options of Spark's JDBC source, such as ``user`` or ``keytab``.
         text_type: The database's type for text of any length, such as ``CLOB`` or ``TEXT``.
         connections: The most connections that a read or write opens at once.
+        transactions: Into how many ranges of keys a batch is split, to be applied at the same time. With
+            more than one, a failed batch may be applied in part until it is repeated.
     """
 
     url: str
@@ -74,6 +83,7 @@ class DatabaseSettings:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     text_type: str = "CLOB"
     connections: int = 8
+    transactions: int = 1
 
     def __post_init__(self) -> None:
         for setting, value in {URL_SETTING: self.url, TABLE_SETTING: self.table}.items():
@@ -92,6 +102,7 @@ class DatabaseSettings:
             table or configured(spark, TABLE_SETTING),
             {key.removeprefix(PROPERTY_PREFIX): settings[key] for key in prefixed},
             settings.get(TEXT_TYPE_SETTING, cls.text_type),
+            transactions=int(settings.get(TRANSACTIONS_SETTING, cls.transactions)),
         )
 
 
@@ -126,39 +137,46 @@ class DatabaseTracker:
         self.spark = spark
         self.settings = settings
         self._columns = _COLUMNS.format(text=settings.text_type)
-        if not self._exists():
+        if not self._exists(settings.table):
             self._execute(f"CREATE TABLE {settings.table} ({self._columns}, PRIMARY KEY (key_digest))")
 
     def read(self) -> DataFrame:
         """The whole table, read in parallel by ranges of the primary key."""
-        count = self.settings.connections
-        bounds = ["0", *(f"{step * 0x10000 // count:04x}" for step in range(1, count)), "g"]
-        ranges = [f"key_digest >= '{low}' AND key_digest < '{high}'" for low, high in pairwise(bounds)]
+        ranges = _key_ranges("key_digest", self.settings.connections)
         rows = self.spark.read.jdbc(
             self.settings.url, self.settings.table, predicates=ranges, properties=dict(self.settings.properties)
         )
         return rows.select(*[F.col(column).alias(column) for column in TRACKER_COLUMNS])
 
     def load(self, rows: DataFrame) -> None:
-        """Give a table that has no rows its first ones."""
+        """Give a table that has no rows its first ones, all or none, by a plain insert."""
         with self._transaction() as statement:
             statement.setMaxRows(1)
             has_rows = statement.executeQuery(f"SELECT 1 FROM {self.settings.table}").next()
         if not has_rows:
-            self.upsert(rows)
+            self._apply(rows, "first rows", [_INSERT_ALL], transactions=1)
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Apply the offers in ``rows``, all or none. Repeating a batch changes nothing."""
+        """Apply the offers in ``rows``. Repeating a batch changes nothing.
+
+        A batch's staging table is named after it, so one that a killed run left is cleared
+        by the repeat. Batches without a name share one, and must not run at the same time.
+        """
+        self._apply(rows, batch or "", [_DELETE_BEATEN, _INSERT_MISSING], self.settings.transactions)
+
+    def _apply(self, rows: DataFrame, batch: str, statements: list[str], transactions: int) -> None:
         offers = merge_rows(rows).select(
             F.sha2("row_key", 256).alias("key_digest"),
             *TRACKER_COLUMNS,
             F.coalesce(F.hex("tie_break"), F.lit("")).alias("tie_break"),
         )
-        staging = f"{self.settings.table}_{uuid4().hex[:12]}"
+        staging = f"{self.settings.table}_{sha256(batch.encode()).hexdigest()[:12]}"
+        if self._exists(staging):
+            self._execute(f"DROP TABLE {staging}")
         self._execute(f"CREATE TABLE {staging} ({self._columns}, copy_id VARCHAR(36) NOT NULL)")
         try:
             self._stage(offers, staging)
-            self._merge(staging, batch)
+            self._merge(staging, batch, statements, transactions)
         finally:
             self._execute(f"DROP TABLE {staging}")
 
@@ -169,30 +187,41 @@ class DatabaseTracker:
         numbered = ordered.withColumn("copy_id", F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID")))
         numbered.write.jdbc(self.settings.url, staging, "append", dict(self.settings.properties))
 
-    def _merge(self, staging: str, batch: str | None) -> None:
-        merge = _MERGE.format(table=self.settings.table, staging=staging)
+    def _merge(self, staging: str, batch: str, statements: list[str], transactions: int) -> None:
+        def merge_range(keys: str) -> None:
+            self._execute(*[sql.format(table=self.settings.table, staging=staging, keys=keys) for sql in statements])
+
+        def merge_all() -> None:
+            with ThreadPoolExecutor(self.settings.connections) as pool:
+                list(pool.map(merge_range, _key_ranges("s.key_digest", transactions)))
+
         try:
-            self._execute(merge)
+            merge_all()
         except Py4JJavaError as error:
             if not self._sql_state(error).startswith(_REPEATED_ROW_STATES):
                 raise
             # A task whose executor is lost just after its commit runs again, and stages its rows twice.
             log.warning("batch %s has rows that were staged twice; removing the copies", batch)
-            self._execute(f"CREATE INDEX {staging.rpartition('.')[2]}_key ON {staging} (key_digest, copy_id)")
-            self._execute(_DELETE_COPIES.format(staging=staging))
-            self._execute(merge)
+            self._execute(
+                f"CREATE INDEX {staging.rpartition('.')[2]}_key ON {staging} (key_digest, copy_id)",
+                _DELETE_COPIES.format(staging=staging),
+            )
+            merge_all()
 
-    def _exists(self) -> bool:
+    def _exists(self, table: str) -> bool:
         with self._transaction() as statement:
             try:
-                statement.execute(f"SELECT 1 FROM {self.settings.table} WHERE 1 = 0")
-            except Py4JJavaError:
+                statement.execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
+            except Py4JJavaError as error:
+                if self._sql_state(error) not in _MISSING_TABLE_STATES:
+                    raise
                 return False
         return True
 
-    def _execute(self, sql: str) -> None:
+    def _execute(self, *statements: str) -> None:
         with self._transaction() as statement:
-            statement.execute(sql)
+            for sql in statements:
+                statement.execute(sql)
             statement.getConnection().commit()
 
     @contextmanager
@@ -215,3 +244,9 @@ class DatabaseTracker:
     def _sql_state(self, error: Py4JJavaError) -> str:
         is_sql = getattr(self.spark._jvm, "java.sql.SQLException")._java_lang_class.isInstance(error.java_exception)
         return (error.java_exception.getSQLState() or "") if is_sql else ""
+
+
+def _key_ranges(column: str, count: int) -> list[str]:
+    """Conditions that split hexadecimal digests evenly."""
+    bounds = ["0", *(f"{step * 0x10000 // count:04x}" for step in range(1, count)), "g"]
+    return [f"{column} >= '{low}' AND {column} < '{high}'" for low, high in pairwise(bounds)]
