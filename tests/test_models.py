@@ -128,6 +128,18 @@ def test_planted_anomalies_are_found_and_little_else(spark):
     assert found == {key: [finding] for key, finding in planted.items()}
 
 
+def test_a_dead_host_and_an_outage_of_the_whole_feed_are_found(spark):
+    random, start, hours, rows = Random(4), at("2024-01-01"), 21 * 24, []
+    silent = {("a", hour) for hour in range(hours - 40, hours)} | {(host, h) for host in "abc" for h in range(200, 206)}
+    for host, hour in sorted({(host, hour) for host in "abc" for hour in range(hours)} - silent):
+        for _ in range(20 + random.randint(-2, 2)):
+            rows.append((str(len(rows)), len(rows), "s", start + timedelta(hours=hour), None, None, host))
+    rows.append(("stray", -1, "s", at("9999-01-01"), None, None, "other"))
+    flagged = records(detect_anomalies(frame(spark, CHANGE_SCHEMA, rows)).where("is_anomaly AND host <> 'other'"))
+    found = {(row["host"], (row["hour_start"] - start) // timedelta(hours=1)): row["findings"] for row in flagged}
+    assert found == dict.fromkeys(silent, ["volume_drop"])
+
+
 class TestTemplates:
     def test_planted_templates_are_recovered(self, spark):
         frames = "".join(f"\n\tat {module}.{method}.run(line 7)" for module in WORDS for method in WORDS)

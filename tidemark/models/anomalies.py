@@ -7,17 +7,21 @@ teach the model to expect them.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.log_lines import is_error
-from tidemark.functions.timestamps import hour_start
+from tidemark.functions.numbers import divide
+from tidemark.functions.timestamps import MICROSECOND, epoch_micros, hour_start
 from tidemark.operators.feed import first_delays
 from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.latest import CHANGE_KEY
 from tidemark.workspace import materialize
 
 THRESHOLD = 4.0
+LONGEST_OUTAGE = timedelta(days=14)
 
 # An hour with fewer documents says too little about shares and delays.
 _MIN_DOCUMENTS = 5
@@ -51,9 +55,10 @@ def detect_anomalies(changes: DataFrame, threshold: float = THRESHOLD) -> DataFr
         }
     )
     least_spread = {"volume_score": 1.0, "error_score": 1.0, "delay_score": _MIN_LOG_DELAY_SPREAD}
+    spread = {score: F.median(F.when(F.col("is_active"), F.abs(score))).over(host) for score in least_spread}
     scores = residuals.withColumns(
         {
-            score: F.col(score) / F.greatest(F.median(F.abs(score)).over(host) / _MAD_PER_SIGMA, F.lit(least))
+            score: F.col(score) / F.greatest(spread[score] / _MAD_PER_SIGMA, F.lit(least))
             for score, least in least_spread.items()
         }
     )
@@ -94,20 +99,15 @@ def _host_hours(changes: DataFrame) -> DataFrame:
 
 
 def _with_expected_volume(observed: DataFrame) -> DataFrame:
-    """Fill in each host's silent hours, and spread its changes over its hours by the feed's rhythm."""
-    # These windows see one row per hour in which the feed was running.
-    same_time_of_week = Window.partitionBy(F.weekday(F.to_date("hour_start")), F.hour("hour_start"))
-    totals = observed.groupBy("hour_start").agg(F.sum("changes").alias("total"))
-    feed_hours = totals.select(
-        "hour_start",
-        F.row_number().over(Window.orderBy("hour_start")).alias("hour_no"),
-        F.median("total").over(same_time_of_week).alias("usual_total"),
-    )
-    feed_hours = broadcast_if_small(feed_hours)
+    """Fill in each host's silent hours up to the feed's last, and spread its changes by the feed's rhythm.
+
+    ``is_active`` marks a host's hours up to its last change. Only those teach what is usual for it.
+    """
+    feed_hours = broadcast_if_small(_feed_hours(observed))
 
-    # Each observed hour brings along the silent ones up to its host's next.
+    # Each observed hour brings along the silent ones up to its host's next, or to the end of its period.
     host = Window.partitionBy("host")
-    silent_until = F.coalesce(F.lead("hour_no").over(host.orderBy("hour_no")) - 1, "hour_no")
+    silent_until = F.least(F.lead("hour_no").over(host.orderBy("hour_no")) - 1, "period_end")
     runs = observed.join(feed_hours, "hour_start").withColumn("run", F.sequence("hour_no", silent_until))
     measures = [column for column in observed.columns if column not in ("host", "hour_start")]
     filled = (
@@ -115,11 +115,36 @@ def _with_expected_volume(observed: DataFrame) -> DataFrame:
         .withColumns({measure: F.when(F.col("hours_later") == 0, F.col(measure)) for measure in measures})
         .fillna(0, ["changes", "errors", "timed"])
         .join(feed_hours, "hour_no")
+        .withColumn("is_active", F.col("hour_no") <= F.max(F.when(F.col("changes") > 0, F.col("hour_no"))).over(host))
     )
-    host_share = F.sum("changes").over(host) / F.sum("usual_total").over(host)
+    usual_total = F.sum(F.when(F.col("is_active"), F.col("usual_total"))).over(host)
+    host_share = F.coalesce(F.try_divide(F.sum("changes").over(host), usual_total), F.lit(0.0))
     return filled.withColumn("expected_changes", F.col("usual_total") * host_share)
 
 
+def _feed_hours(observed: DataFrame) -> DataFrame:
+    """Every calendar hour of the periods in which the feed ran, with its ``usual_total`` for that time of the week.
+
+    A silence beyond ``LONGEST_OUTAGE`` ends a period, so a stray date far from the rest adds one hour only.
+    The windows here see one row per hour.
+    """
+    hour = timedelta(hours=1)
+    hour_no = divide(epoch_micros(F.col("hour_start")), F.lit(hour // MICROSECOND))
+    totals = observed.groupBy("hour_start").agg(F.sum("changes").alias("total")).withColumn("hour_no", hour_no)
+    gap = F.lead("hour_no").over(Window.orderBy("hour_no")) - F.col("hour_no")
+    bridged = totals.withColumn("bridged", F.when(gap <= LONGEST_OUTAGE // hour, gap))
+    period_end = F.min(F.when(F.col("bridged").isNull(), F.col("hour_no"))).over(Window.orderBy(F.desc("hour_no")))
+    later = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("bridged") - 1, F.lit(0))))
+    hours = bridged.withColumn("period_end", period_end).withColumn("later", later).select(
+        (F.col("hour_start") + F.col("later") * F.lit(hour)).alias("hour_start"),
+        (F.col("hour_no") + F.col("later")).alias("hour_no"),
+        F.when(F.col("later") == 0, F.col("total")).otherwise(0).alias("total"),
+        "period_end",
+    )
+    same_time_of_week = Window.partitionBy(F.weekday(F.to_date("hour_start")), F.hour("hour_start"))
+    return hours.withColumn("usual_total", F.median("total").over(same_time_of_week)).drop("total")
+
+
 def _share_score(hits: str, trials: str, usual_share: str) -> Column:
     """How far a binomial share lies above the usual one, after the arcsine transform that evens its variance."""
     share = (F.col(hits) + 3 / 8) / (F.col(trials) + 3 / 4)

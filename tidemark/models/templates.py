@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.log_lines import mask_identifiers
 from tidemark.operators.joins import join_lookup
-from tidemark.workspace import materialize
+from tidemark.workspace import Scratch, materialize
 
 WILDCARD = "<*>"
 MIN_VARIANTS = 4
@@ -35,16 +35,15 @@ def mine_templates(documents: DataFrame, min_variants: int = MIN_VARIANTS) -> Da
     shaped = materialize(shaped.withColumn("shape_id", F.md5("shape")), "message-shapes")
     shapes = shaped.groupBy("shape_id", "shape").agg(F.count("*").alias("documents"))
     each_line = F.posexplode(F.split("shape", r"\r\n|\r|\n")).alias("line_no", "line")
-    lines = materialize(shapes.select("shape_id", "documents", each_line), "message-lines")
-
-    line_templates = _merge_lines(lines.select("line").distinct(), min_variants)
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_template")))["line_template"]
-    templates = (
-        join_lookup(lines, line_templates, "line")
-        .groupBy("shape_id", "documents")
-        .agg(F.array_join(F.array_distinct(in_order), "\n").alias("template"))
-    )
-    templates = materialize(templates.withColumn("template_id", F.md5("template")), "templates")
+    with Scratch() as scratch:
+        lines = scratch.store(shapes.select("shape_id", "documents", each_line), "message-lines")
+        templates = (
+            join_lookup(lines, _merge_lines(lines.select("line").distinct(), min_variants, scratch), "line")
+            .groupBy("shape_id", "documents")
+            .agg(F.array_join(F.array_distinct(in_order), "\n").alias("template"))
+        )
+        templates = materialize(templates.withColumn("template_id", F.md5("template")), "templates")
 
     sizes = templates.groupBy("template_id").agg(F.sum("documents").alias("template_documents"))
     described = join_lookup(templates, sizes, "template_id").withColumn("needle", _longest_fixed_text("template"))
@@ -52,19 +51,21 @@ def mine_templates(documents: DataFrame, min_variants: int = MIN_VARIANTS) -> Da
     return assigned.select("id", "template_id", "template", "template_documents", "needle")
 
 
-def _merge_lines(lines: DataFrame, min_variants: int) -> DataFrame:
+def _merge_lines(lines: DataFrame, min_variants: int, scratch: Scratch) -> DataFrame:
     """Each distinct ``line`` with its ``line_template``. Every pass adds wildcards, so the loop ends."""
     tokens = F.regexp_extract_all("line", F.lit(f"{_WORD}+|{_OTHER}+"), 0)
-    current = materialize(lines.select("line", tokens.alias("tokens")), "line-tokens")
+    current = scratch.store(lines.select("line", tokens.alias("tokens")), "line-tokens")
     while True:
-        openings = materialize(_variable_places(current, min_variants), "variable-places")
+        openings = scratch.store(_variable_places(current, min_variants), "variable-places")
         if openings.isEmpty():
             return current.select("line", F.array_join("tokens", "").alias("line_template"))
         widened = F.transform(
             "tokens", lambda token, place: F.when(F.array_contains("places", place), WILDCARD).otherwise(token)
         )
         opened = current.join(openings, F.md5("line") == F.col("line_id"), "left")
-        current = materialize(opened.select("line", widened.alias("tokens")), "line-tokens")
+        following = scratch.store(opened.select("line", widened.alias("tokens")), "line-tokens")
+        scratch.release(current, openings)
+        current = following
 
 
 def _variable_places(lines: DataFrame, min_variants: int) -> DataFrame:
