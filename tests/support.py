@@ -65,6 +65,23 @@ def physical_plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def scanned_rows(rows: DataFrame) -> int:
+    """How many rows the file scans of a query hand on, which leaves out those in skipped row groups."""
+    rows.collect()
+    pending, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        name, children = node.getClass().getSimpleName(), node.children()
+        pending += [children.apply(place) for place in range(children.size())]
+        if name == "AdaptiveSparkPlanExec":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            pending.append(node.plan())
+        elif name == "FileSourceScanExec":
+            total += node.metrics().apply("numOutputRows").value()
+    return total
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The largest share of the rows that one task of their last stage produces."""
     sizes = [row["count"] for row in records(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count())]

@@ -7,13 +7,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, physical_plan
+from tests.support import bag, frame, largest_task_share, physical_plan, scanned_rows
 from tidemark.operators import cursors
+from tidemark.operators.collection import beyond_snapshot
+from tidemark.operators.topics import match_topics
 from tidemark.plans.catalog import all_jobs
 from tidemark.sources.stores import CURSOR_SCHEMA
 from tidemark.workspace import write_table
 
 JOBS = all_jobs()
+TOPIC_SCHEMA = "topic_id string, file_prefix string, severity string, needle string"
 
 
 def plan_of(spark, data_dir, job):
@@ -46,6 +49,57 @@ def test_a_poll_only_scans_the_versions_that_it_needs(spark, tmp_path):
     assert "Or(And(GreaterThanOrEqual(doc_version,5002),LessThanOrEqual(doc_version,5002))," in page_plan
 
 
+def log_lines(spark, count):
+    return spark.range(2, count, numPartitions=32).selectExpr(
+        "string(id % 2) AS shard",
+        "id AS doc_version",
+        "timestamp_ntz'2024-01-01' AS indexed_at",
+        "concat('/logs/', id % 7) AS file_name",
+        "'INFO' AS severity",
+        "string(id) AS message",
+    )
+
+
+def test_all_topics_only_scan_from_the_lowest_position(spark, tmp_path, monkeypatch):
+    feed = write_table(log_lines(spark, 10_000), str(tmp_path / "feed"))
+    topics = frame(spark, TOPIC_SCHEMA, [(name, None, None, None) for name in "ab"])
+    positions = [("a", "0", 5_000), ("a", "1", 8_000), ("b", "0", 7_000), ("b", "1", 9_000), ("gone", "0", 3)]
+    saved = frame(spark, CURSOR_SCHEMA, positions)
+    waiting = cursors.waiting_changes(feed, topics, saved)
+    for rows in (waiting, cursors.backlog(feed, topics, saved)):
+        assert "GreaterThan(doc_version,5000)" in physical_plan(rows)
+    monkeypatch.setattr(cursors, "_MAX_PUSHED_SPANS", 3)
+    page = cursors.topic_page(waiting, page_rows=1)
+    assert "GreaterThanOrEqual(doc_version,5002)" in physical_plan(page)
+    assert "LessThanOrEqual(doc_version,9001)" in physical_plan(page)
+    assert bag(page.select("doc_version")) == bag([(5_002,), (8_001,), (7_002,), (9_001,)])
+
+
+def test_a_poll_of_named_shards_skips_what_it_has_passed(spark, tmp_path):
+    feed = write_table(log_lines(spark, 10_000), str(tmp_path / "feed"))
+    waiting = cursors.changes_since(feed, frame(spark, CURSOR_SCHEMA, [("t", "0", 9_900)]), "t", shards=["0"])
+    assert waiting.count() == 49
+    assert scanned_rows(waiting) < 400
+
+
+def test_topics_that_are_not_broadcast_share_the_feed_evenly(spark, unbroadcast, low_limits):
+    topics = [("all", None, None, None), ("same", None, None, None), ("threes", "/logs/3", "INFO", "3")]
+    matches = match_topics(log_lines(unbroadcast, 4_000), frame(unbroadcast, TOPIC_SCHEMA, topics))
+    assert "Broadcast" not in physical_plan(matches)
+    assert largest_task_share(matches) < 0.35
+    expected = [(name, number) for name in ("all", "same") for number in range(2, 4_000)]
+    expected += [("threes", number) for number in range(3, 4_000, 7) if "3" in str(number)]
+    assert bag(matches.select("topic_id", "doc_version")) == bag(expected)
+
+
+def test_a_small_batch_reads_little_of_a_clustered_snapshot(spark, tmp_path):
+    documents = spark.range(32_000, numPartitions=32).selectExpr("format_string('%05d', id) AS id", "5L AS doc_version")
+    changes = frame(spark, "id string, doc_version bigint", [("00007", 6), ("31000", 5), ("new", 1)])
+    fresh = beyond_snapshot(changes, write_table(documents, str(tmp_path / "snapshot")))
+    assert scanned_rows(fresh) == 2_000
+    assert bag(fresh.select("id", "origin")) == bag([("00007", "update"), ("new", "new_document")])
+
+
 def test_the_snapshot_reads_three_columns(spark, small_data):
     plan = plan_of(spark, small_data, "collection_snapshot")
     assert "ReadSchema: struct<file_name:string,message:string,time_stamp:string>" in plan

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -9,8 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import at, bag, frame
-from tidemark.sources.batch_table import BatchTable
+from tests.support import at, bag, frame, scanned_rows
+from tidemark.sources.batch_table import BatchTable, Upkeep
 from tidemark.sources.day_folder import DayFolder
 from tidemark.sources.stores import REPLAY_SCHEMA, TRACKER_SCHEMA, StoredReplayTracker, tracker_table
 from tidemark.workspace import SHARED_FOLDER_SETTING, new_folder, shared_folder
@@ -82,6 +83,38 @@ def test_a_rewrite_keeps_old_readers_and_batches_that_arrive_meanwhile(spark, tm
     assert [Path(folder).stem for folder in table.superseded()] == ["batch-first"]
 
 
+def test_upkeep_bounds_folders_and_manifests_and_still_knows_old_batches(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint", upkeep=Upkeep(max_folders=3, grace_seconds=0))
+    table.load(spark.range(1_000, 50_000))
+    first_copy = {folder.name for folder in tmp_path.iterdir()}
+    for number in range(25):
+        table.append(spark.range(number, number + 1, numPartitions=1), f"topic-{number:09d}")
+        assert len(list(tmp_path.iterdir())) <= 7
+    assert first_copy < {folder.name for folder in tmp_path.iterdir()}
+    assert all(manifest.stat().st_size < 600 for manifest in tmp_path.glob("*/_REPLACES"))
+
+    restarted = BatchTable(spark, str(tmp_path), "id bigint", upkeep=Upkeep(max_folders=3, grace_seconds=0))
+    for number in (0, 12, 24):
+        restarted.append(spark.range(number, number + 1), f"topic-{number:09d}")
+    assert bag(restarted.read().where("id < 1000")) == bag((number,) for number in range(25))
+
+
+def test_upkeep_spares_open_readers_and_the_folders_of_other_runs(spark, tmp_path):
+    def write(table, numbers):
+        for number in numbers:
+            table.upsert(offers(spark, (str(number), number, "s")), f"topic-{number}")
+
+    patient = tracker_table(spark, str(tmp_path), Upkeep(max_folders=2))
+    write(patient, range(3))
+    open_reader = patient.read()
+    write(patient, range(3, 6))
+    earlier = set(tmp_path.iterdir())
+    write(tracker_table(spark, str(tmp_path), Upkeep(max_folders=2, grace_seconds=0)), range(6, 11))
+    assert earlier <= set(tmp_path.iterdir())
+    assert len(versions(open_reader)) == 3
+    assert versions(patient.read()) == {str(number): number for number in range(11)}
+
+
 def test_only_a_new_table_is_loaded(spark, tmp_path):
     table = tracker_table(spark, str(tmp_path))
     table.load(offers(spark, ("a", 1, "s")))
@@ -104,11 +137,24 @@ def test_a_day_folder_adds_only_new_rows_and_reads_only_their_days(spark, tmp_pa
     folder = DayFolder(spark, str(tmp_path), batch.schema, "time")
     folder.append_new(batch, ["key"])
     later = frame(spark, schema, [(None, first), ("c", first)])
-    assert all("day=2024-01-01" in file for file in folder.read_related(later, ["key"], F.col("time")).inputFiles())
+    assert all("day=2024-01-01" in file for file in folder.read_related(later, ["key"]).inputFiles())
     folder.append_new(later, ["key"])
     assert bag(folder.read()) == bag([("a", first), (None, first), ("b", second), ("c", first)])
 
 
+def test_a_small_batch_skips_the_files_of_other_times_and_still_drops_a_late_repeat(spark, tmp_path):
+    schema, start = "key string, time timestamp_ntz", at("2024-01-01")
+    hours = [[(f"{hour}:{n}", start + timedelta(hours=hour, minutes=n)) for n in range(50)] for hour in range(6)]
+    folder = DayFolder(spark, str(tmp_path), frame(spark, schema, []).schema, "time")
+    for rows in hours:
+        folder.append_new(frame(spark, schema, rows), ["key"])
+    late = [hours[1][7], ("new", start + timedelta(hours=9))]
+    assert scanned_rows(folder.read_related(frame(spark, schema, late), ["key"])) == 50
+    assert scanned_rows(folder.read_related(frame(spark, schema, late), ["key"], timedelta(hours=1))) == 150
+    folder.append_new(frame(spark, schema, late), ["key"])
+    assert folder.read().count() == 301
+
+
 def test_a_day_folder_does_not_publish_what_a_killed_write_left_behind(spark, tmp_path):
     batch = frame(spark, "key string, time timestamp_ntz", [("a", at("2024-01-01"))])
     batch.write.parquet(f"{tmp_path}/_temporary/0/task_202401010000000_0001_m_000000/day=2024-01-01")

@@ -6,6 +6,7 @@ import json
 import os
 import time
 from dataclasses import replace
+from itertools import count
 from pathlib import Path
 from random import Random
 
@@ -17,11 +18,13 @@ from tests.support import assert_matches_sql, at, bag, frame, records, run_ahead
 from tidemark.operators.inferred_table import infer_table
 from tidemark.operators.topics import Topic
 from tidemark.plans.catalog import expected_sql, jobs_in
+from tidemark.sources.batch_table import BatchTable, Upkeep
 from tidemark.sources.collection import Source, topic_subscribe
 from tidemark.sources.stores import REPLAY_SCHEMA, tracker_table
 from tidemark.sources.tables import read_table, stream_table
 from tidemark.streaming import activity, delivery, stages, tracking
 from tidemark.streaming.evolution import EvolvingTable
+from tidemark.streaming.monitor import monitor_topic
 from tidemark.streaming.subscription import Subscription, run_to_end
 
 JOBS = {name: job for name, job in jobs_in("streams").items() if expected_sql(job)}
@@ -247,6 +250,48 @@ def test_each_topic_and_day_gets_its_own_folder(spark, small_data, tmp_path):
     assert lines == archive.count()
 
 
+def test_the_monitor_works_in_a_folder_with_a_blank_and_a_percent_sign(spark, landing, tmp_path):
+    landing.add(2, 3)
+    seen, subscription = [], Subscription("monitor", str(tmp_path / "checkpoints"))
+    snapshot, lines = spark.range(1), str(tmp_path / "a b%20c" / "100%")
+    run_to_end(monitor_topic(landing.stream(), snapshot, lines, subscription, lambda rows, _: seen.append(rows)))
+    assert [sorted(row["_version_"] for row in records(rows)) for rows in seen] == [[2, 3]]
+
+
+@pytest.mark.parametrize("preview", [False, True])
+def test_fresh_documents_are_shown_if_asked(spark, landing, follow_settings, capsys, preview):
+    landing.add(*range(2, 40))
+    run_to_end(tracking.follow_topic(spark, replace(follow_settings, preview=preview)))
+    assert capsys.readouterr().out.count('{"id":') == 20 * preview
+
+
+def test_a_long_run_keeps_its_tracker_small_and_reports_each_batch_once(spark, tmp_path, monkeypatch):
+    schema = f"{FEED_SCHEMA}, indexed_at timestamp_ntz"
+    source = Source(str(tmp_path / "feed"), options={"maxFilesPerTrigger": "1"}, schema=schema)
+    for day in range(1, 13):
+        rows = [("d", 2 * day, "s", None, "m", key, at(f"2024-01-{day:02d}")) for key in ("hot", str(day))]
+        frame(spark, schema, rows).coalesce(1).write.parquet(source.path, mode="append")
+    tracker = tracker_table(spark, str(tmp_path / "tracker"), Upkeep(max_folders=3, grace_seconds=0))
+    report = BatchTable(spark, str(tmp_path / "report"), tracking.GROWTH_SCHEMA)
+    subscription, append, calls = Subscription("topic", str(tmp_path / "checkpoints")), report.append, count()
+
+    def fail_once(rows, batch):
+        if next(calls) == 4:
+            raise OSError("made-up crash")
+        append(rows, batch)
+
+    def run():
+        run_to_end(tracking.track_and_report(topic_subscribe(spark, source), Topic("t"), tracker, report, subscription))
+
+    monkeypatch.setattr(report, "append", fail_once)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        run()
+    run()
+    expected = [(at(f"2024-01-{day:02d}").date(), day + 1, 1 + (day == 1), int(day > 1)) for day in range(1, 13)]
+    assert bag(report.read()) == bag(expected)
+    assert len(list((tmp_path / "tracker").iterdir())) <= 6
+
+
 class TestEvolvingTable:
     @pytest.fixture
     def land(self, spark, tmp_path):
@@ -254,10 +299,10 @@ class TestEvolvingTable:
         source, numbers = Source(str(tmp_path / "feed")), iter(range(1_000))
         subscription = Subscription("landing", str(tmp_path / "checkpoints"))
 
-        def run(*payloads, max_slots=100):
+        def run(*payloads):
             rows = [(next(numbers), at("2024-01-01"), payload) for payload in payloads]
             frame(spark, RAW_FEED_SCHEMA, rows).write.parquet(source.path, "append")
-            table = EvolvingTable(spark, str(tmp_path / "table"), max_slots)
+            table = EvolvingTable(spark, str(tmp_path / "table"))
             run_to_end(table.follow(topic_subscribe(spark, source), subscription))
             return table.read().orderBy("feed_seq").drop("feed_seq", "received_at")
 
@@ -265,17 +310,37 @@ class TestEvolvingTable:
 
     def test_columns_are_added_and_widened_across_restarts(self, land):
         first = land('{"n": 9007199254740993, "v": 1, "gone": null, "http": {"status": 200}}')
-        assert first.dtypes[1:] == [("http_status", "bigint"), ("n", "bigint"), ("v", "bigint")]
+        assert first.dtypes[1:] == [("http", "struct<status:bigint>"), ("n", "bigint"), ("v", "bigint")]
         assert dict(land('{"v": 2.5, "tags": ["a", "b"], "ok": true}').dtypes)["v"] == "double"
-        table = land('{"n": "many", "ok": ["x"]}').select("n", "v", "tags", "ok", "http_status")
+        table = land('{"n": "many", "ok": ["x"]}').select("n", "v", "tags", "ok", "http.status")
         assert [tuple(row.values()) for row in records(table)] == [
             ("9007199254740993", 1.0, None, None, 200),
             (None, 2.5, ["a", "b"], "true", None),
             ("many", None, None, '["x"]', None),
         ]
 
+    def test_nested_values_keep_their_types_and_widen_at_any_depth(self, land):
+        first = land('{"e": {}, "n": [1, 2], "a": {"b": {"c": 1}}, "m": [[{"k": 1}], []]}', '{"a": ', "{}")
+        assert dict(first.dtypes)["n"] == "array<bigint>" and dict(first.dtypes)["a"] == "struct<b:struct<c:bigint>>"
+        assert [row["e"] is not None for row in records(first)] == [True, False, False]
+        rows = records(land('{"e": {"x": true}, "n": [0.5, null], "a": {"b": {"c": "one"}}, "m": [[{"K": 2}]]}'))
+        assert [tuple(row.values()) for row in rows] == [
+            (None, {"b": {"c": "1"}}, {"x": None}, [[{"k": 1, "K_2": None}], []], [1.0, 2.0]),
+            ('{"a": ', None, None, None, None),
+            (None, None, None, None, None),
+            (None, {"b": {"c": "one"}}, {"x": True}, [[{"k": None, "K_2": 2}]], [0.5, None]),
+        ]
+
+    def test_a_flood_of_fields_does_not_freeze_the_schema(self, land):
+        land(json.dumps({f"junk{number}": number for number in range(1_200)}), '{"known": 1}')
+        table = land('{"known": "now text", "late": 7}')
+        assert len(table.columns) == 1_203
+        assert bag(table.select("junk1199", "known", "late")) == bag(
+            [(1_199, None, None), (None, "1", None), (None, "now text", 7)]
+        )
+
     def test_names_that_would_clash_get_columns_of_their_own(self, land):
-        payloads = ['{"timeStamp": 1}', '{"timestamp": 2}', '{"a.b": 3}', '{"a": {"b": 4}}']
+        payloads = ['{"timeStamp": 1}', '{"timestamp": 2}', '{"a.b": 3}', '{"a`b": 4}']
         payloads += ['{"a/b": 5}', '{"feed_seq": 6}', '{"": 7}']
         table = land(*payloads).drop("rescued_payload")
         assert table.columns == ["timeStamp", "timestamp_2", "a_b", "a_b_2", "a_b_3", "feed_seq_2", "field"]
@@ -283,9 +348,9 @@ class TestEvolvingTable:
 
     def test_the_sample_feed_lands_whole_and_as_one_batch_would(self, spark, small_data):
         feed = read_table(spark, small_data, "raw_feed")
-        landed = jobs_in("streams")["stream_schema_evolution"](spark, small_data)
-        assert landed.dtypes == infer_table(feed).dtypes
-        assert bag(landed) == bag(infer_table(feed))
+        landed, inferred = jobs_in("streams")["stream_schema_evolution"](spark, small_data), infer_table(feed)
+        assert landed.dtypes == inferred.dtypes
+        assert bag(landed) == bag(inferred)
         assert set(landed.dtypes) >= {("version", "bigint"), ("elapsed_ms", "double"), ("retried", "boolean")}
 
         rows = {row["feed_seq"]: row for row in records(landed)}
@@ -294,9 +359,5 @@ class TestEvolvingTable:
             document = {} if row["id"] is None else json.loads(record["payload"])
             assert row["rescued_payload"] == (None if document else record["payload"])
             assert (row["version"], row["message"]) == (document.get("_version_"), document.get("message"))
-            assert row["http_status"] == document.get("http", {}).get("status")
+            assert (row["http"] or {}).get("status") == document.get("http", {}).get("status")
         assert not rows
-
-    def test_what_finds_no_column_is_rescued(self, land):
-        table = land('{"a": 1}', '{"a": 2, "b": 3}', '{"a": ', "{}", max_slots=1)
-        assert bag(table) == bag([(None, 1), ('{"a": 2, "b": 3}', 2), ('{"a": ', None), (None, None)])

@@ -6,6 +6,8 @@ the two steps delivers those changes again; nothing is ever skipped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +16,25 @@ from tidemark.operators.topics import Topic
 from tidemark.sources.batch_table import BatchTable
 from tidemark.workspace import materialize
 
-# Positions are few, so merging their batches now and then costs little and keeps a poll's start quick.
-_MAX_POSITION_BATCHES = 32
-
 
 def poll_topic(
-    changes: DataFrame, topic: Topic, positions: BatchTable, output: str, page_rows: int = cursors.PAGE_ROWS
+    changes: DataFrame,
+    topic: Topic,
+    positions: BatchTable,
+    output: str,
+    page_rows: int = cursors.PAGE_ROWS,
+    *,
+    shards: Sequence[str] = (),
+    until_version: int | None = None,
 ) -> DataFrame:
-    """Deliver the topic's next page from every shard to the table at ``output``, and return it."""
-    return _deliver(cursors.topic_page(_waiting(changes, topic, positions), page_rows), positions, output)
+    """Deliver the topic's next page from every shard to the table at ``output``, and return it.
+
+    Naming the ``shards`` to poll saves a look at the whole feed. ``until_version`` leaves higher versions to
+    later polls. With both, a poll reads only the files between its positions and that version.
+    """
+    if until_version is not None:
+        changes = changes.where(F.col("doc_version") <= until_version)
+    return _deliver(cursors.topic_page(_waiting(changes, topic, positions, shards), page_rows), positions, output)
 
 
 def drain_topic(
@@ -51,7 +63,7 @@ def poll_all_topics(
     before = positions.read()
     waiting = cursors.waiting_changes(changes, topics, before).select(*cursors.CURSOR_KEY, "doc_version")
     after = materialize(cursors.advance_cursor(cursors.topic_page(waiting, page_rows), before), "positions")
-    _save(positions, after.where(F.col("delivered") > 0))
+    positions.append(after.where(F.col("delivered") > 0))
     return after
 
 
@@ -62,17 +74,12 @@ def rewind_topics(changes: DataFrame, positions: BatchTable, since: Column) -> D
     return cursors.with_reopened(moves, changes)
 
 
-def _waiting(changes: DataFrame, topic: Topic, positions: BatchTable) -> DataFrame:
-    waiting = topic.select(cursors.changes_since(changes, positions.read(), topic.topic_id))
+def _waiting(changes: DataFrame, topic: Topic, positions: BatchTable, shards: Sequence[str] = ()) -> DataFrame:
+    waiting = topic.select(cursors.changes_since(changes, positions.read(), topic.topic_id, shards))
     return waiting.select(F.lit(topic.topic_id).alias("topic_id"), "*")
 
 
 def _deliver(changes: DataFrame, positions: BatchTable, output: str) -> DataFrame:
     delivered = BatchTable(changes.sparkSession, output, changes.schema).append(changes)
-    _save(positions, cursors.positions_after(delivered))
+    positions.append(cursors.positions_after(delivered))
     return delivered
-
-
-def _save(positions: BatchTable, moved: DataFrame) -> None:
-    positions.append(moved)
-    positions.compact(above=_MAX_POSITION_BATCHES)

@@ -52,6 +52,7 @@ def _follow(args: argparse.Namespace) -> None:
         start_from=Source(args.start_from) if args.start_from else None,
         database_url=url,
         poll_seconds=None if args.drain else args.poll_seconds,
+        preview=args.preview,
     )
     _run_until_signalled(tracking.follow_topic(spark, settings))
 
@@ -118,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--fields", required=True, help="the payload's fields, joined by commas, or * for all")
     follow.add_argument("--tracker", help=f"the tracker's folder or database table (default: {database.TABLE_SETTING})")
     follow.add_argument("--start-from", help="a Parquet table of existing rows for a tracker that is still empty")
+    follow.add_argument("--preview", action="store_true", help=f"print up to {PREVIEW_ROWS} documents of each batch")
     follow.add_argument("--database-url", help=f"a JDBC address (default: {database.URL_SETTING})")
 
     watch = add(_monitor)

@@ -15,6 +15,8 @@ from tidemark.operators.sequences import Sequences
 
 PREVIEW_ROWS = 20
 
+_MAX_PUSHED_IDS = 1_000
+
 
 def show_table(rows: DataFrame) -> None:
     """Print the schema and the first ``PREVIEW_ROWS`` rows, in no set order."""
@@ -94,7 +96,13 @@ def deleted_documents(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def beyond_snapshot(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """The changes that the snapshot does not cover, with ``origin`` new_document or update."""
+    """The changes that the snapshot does not cover, with ``origin`` new_document or update.
+
+    The ids of a small batch reach the scan, which then reads little of a snapshot that is clustered by id.
+    """
+    ids = [row[0] for row in changes.select("id").distinct().limit(_MAX_PUSHED_IDS + 1).collect()]
+    if len(ids) <= _MAX_PUSHED_IDS:
+        snapshot = snapshot.where(F.col("id").isin(ids))
     covered = F.col("_covered_version")
     versions = narrow_to_batch(snapshot, changes, ["id"]).select("id", F.col("doc_version").alias("_covered_version"))
     fresh = join_lookup(changes, versions, "id", "left").where(covered.isNull() | (F.col("doc_version") > covered))

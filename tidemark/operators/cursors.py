@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import divide_up
-from tidemark.operators.joins import broadcast_if_small
+from tidemark.operators.joins import broadcast_if_small, join_small
 from tidemark.operators.latest import CHANGE_KEY
 from tidemark.operators.sequences import Sequences
 from tidemark.operators.topics import START_VERSION, match_topics
@@ -28,20 +28,28 @@ _BUCKETS_PER_PAGE_ROW = 4
 _MAX_PUSHED_SPANS = 200
 
 
-def changes_since(changes: DataFrame, cursors: DataFrame, topic_id: str) -> DataFrame:
-    """The deliveries past one topic's position. Repeats stay.
+def changes_since(changes: DataFrame, cursors: DataFrame, topic_id: str, shards: Sequence[str] = ()) -> DataFrame:
+    """The deliveries past one topic's position, in the given ``shards`` or else in all. Repeats stay.
 
-    A look at the shard column alone first finds the lowest position that matters. As a constant it
-    reaches the scan, which then skips the files that the topic has left behind.
+    The lowest position that matters reaches the scan as a constant, so files that the topic has left
+    behind are skipped. Without ``shards`` it takes a look at the shard column to find it.
     """
-    own = broadcast_if_small(cursors.where(F.col("topic_id") == topic_id).drop("topic_id"))
-    (lowest,) = changes.select("shard").distinct().join(own, "shard", "left").agg(F.min(_position())).first()
-    return _past(own, changes.where(F.col("doc_version") > lowest), ["shard"])
+    own = cursors.where(F.col("topic_id") == topic_id).drop("topic_id")
+    polled = changes.select("shard").distinct()
+    if shards:
+        changes = changes.where(F.col("shard").isin(list(shards)))
+        polled = changes.sparkSession.range(1).select(F.explode(F.lit(list(shards))).alias("shard"))
+    return _past(own, _beyond_lowest(changes, polled.join(own, "shard", "left")), ["shard"])
 
 
 def waiting_changes(changes: DataFrame, topics: DataFrame, cursors: DataFrame) -> DataFrame:
-    """For all topics at once, the matching deliveries past their positions. Repeats stay."""
-    return _past(broadcast_if_small(cursors), match_topics(changes, topics), CURSOR_KEY)
+    """For all topics at once, the matching deliveries past their positions. Repeats stay.
+
+    A table is only read from the lowest position of any topic on.
+    """
+    if not changes.isStreaming:
+        changes = _beyond_lowest(changes, _all_positions(changes, topics, cursors))
+    return _past(cursors, match_topics(changes, topics), CURSOR_KEY)
 
 
 def topic_page(waiting: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
@@ -93,23 +101,19 @@ def advance_cursor(delivered: DataFrame, cursors: DataFrame) -> DataFrame:
 
 def backlog(changes: DataFrame, topics: DataFrame, cursors: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
     """Per topic and shard of the feed: the position, what waits beyond it and the polls needed."""
+    positions = materialize(_all_positions(changes, topics, cursors), "positions")
     waiting = (
-        waiting_changes(changes, topics, cursors)
+        _past(cursors, match_topics(_beyond_lowest(changes, positions), topics), CURSOR_KEY)
         .groupBy(*CURSOR_KEY)
         .agg(F.count_distinct("doc_version").alias("waiting"), F.min("indexed_at").alias("oldest_waiting_at"))
     )
     count = F.coalesce("waiting", F.lit(0))
-    return (
-        _per_shard(topics, changes.select("shard").distinct())
-        .join(cursors, list(CURSOR_KEY), "left")
-        .join(waiting, list(CURSOR_KEY), "left")
-        .select(
-            *CURSOR_KEY,
-            _position().alias("cursor_version"),
-            count.alias("waiting"),
-            "oldest_waiting_at",
-            divide_up(count, page_rows).alias("polls_needed"),
-        )
+    return positions.join(waiting, list(CURSOR_KEY), "left").select(
+        *CURSOR_KEY,
+        _position().alias("cursor_version"),
+        count.alias("waiting"),
+        "oldest_waiting_at",
+        divide_up(count, page_rows).alias("polls_needed"),
     )
 
 
@@ -193,9 +197,18 @@ def _per_shard(topics: DataFrame, shards: DataFrame) -> DataFrame:
     return topics.select("topic_id", names.alias("names")).select("topic_id", F.explode("names").alias("shard"))
 
 
+def _all_positions(changes: DataFrame, topics: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Each topic's cursor in each shard of the feed; null where it has none."""
+    return _per_shard(topics, changes.select("shard").distinct()).join(cursors, list(CURSOR_KEY), "left")
+
+
+def _beyond_lowest(changes: DataFrame, positions: DataFrame) -> DataFrame:
+    return changes.where(F.col("doc_version") > positions.agg(F.min(_position())).first()[0])
+
+
 def _past(cursors: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose version lies above the position that ``cursors`` holds for their ``key``."""
-    return rows.join(cursors, list(key), "left").where(F.col("doc_version") > _position()).select(*rows.columns)
+    return join_small(rows, cursors, key, "left").where(F.col("doc_version") > _position()).select(*rows.columns)
 
 
 def _position() -> Column:
@@ -206,7 +219,7 @@ def _in_any(spans: DataFrame) -> Column:
     """A condition, in constants that a scan can skip files by, that every version within the spans meets."""
     ends = spans.select("_first", "_last").limit(_MAX_PUSHED_SPANS + 1).collect()
     if len(ends) > _MAX_PUSHED_SPANS:
-        return F.lit(True)
+        ends = spans.agg(F.min("_first"), F.max("_last")).collect()
     merged = []
     for first, last in sorted(ends):
         if merged and first <= merged[-1][1]:

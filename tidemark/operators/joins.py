@@ -13,6 +13,8 @@ from tidemark.functions.timestamps import MICROSECOND, epoch_micros
 from tidemark.operators.columns import exact_column
 from tidemark.workspace import materialize
 
+Key = str | Sequence[str]
+
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 MAX_BROADCAST_ROWS = 50_000
@@ -20,6 +22,7 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 FILTER_WORDS = 2**21
 
 _SALTS = 1_024
+_STREAM_SALTS = 32
 _SAMPLED_PER_HOT_KEY = 100
 
 # Bucket widths for interval joins, from an hour to millennia, each _FAN_OUT times the one before.
@@ -27,10 +30,11 @@ _FAN_OUT = 32
 _BUCKET_MICROS = [timedelta(hours=1) // MICROSECOND * _FAN_OUT**level for level in range(6)]
 
 
-def is_among(column: str, values: Collection[object]) -> Column:
+def is_among(column: Column | str, values: Collection[object]) -> Column:
     """``isin`` that also finds null."""
-    found = F.col(column).isin([value for value in values if value is not None])
-    return found | F.col(column).isNull() if None in values else found
+    column = F.col(column) if isinstance(column, str) else column
+    found = column.isin([value for value in values if value is not None])
+    return found | column.isNull() if None in values else found
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -43,21 +47,30 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return materialize(rows, "join-side") if small is None else small
 
 
-def join_small(rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join to a side that should be small: by broadcast if it measures so, and else with the hot keys salted."""
-    small = _measured_broadcast(side)
-    return join_lookup(rows, materialize(side, "join-side"), key, how) if small is None else rows.join(small, key, how)
+def join_small(rows: DataFrame, side: DataFrame, key: Key, how: str = "inner") -> DataFrame:
+    """Join to a side that should be small: by broadcast if it measures so, and else with the hot keys salted.
+
+    A stream can't be sampled for hot keys, so there the whole side is copied to a few salts.
+    """
+    if (small := _measured_broadcast(side)) is not None:
+        return rows.join(small, _columns(key), how)
+    stored = materialize(side, "join-side")
+    if not rows.isStreaming:
+        return join_lookup(rows, stored, key, how)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _STREAM_SALTS)
+    copies = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
+    return salted.join(copies, [*_columns(key), "_salt"], how).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[object]:
+def hot_keys(rows: DataFrame, key: Key) -> list[object]:
     """The keys that a sample puts above ``HOT_KEY_ROWS`` rows. More than ``MAX_HOT_KEYS`` means too many to list."""
     sampled = min(HOT_KEY_ROWS, _SAMPLED_PER_HOT_KEY)
-    counts = rows.select(key).sample(sampled / HOT_KEY_ROWS, seed=0).groupBy(key).count()
+    counts = rows.select(_as_one(key).alias("key")).sample(sampled / HOT_KEY_ROWS, seed=0).groupBy("key").count()
     return [row[0] for row in counts.where(F.col("count") >= sampled).limit(MAX_HOT_KEYS + 1).collect()]
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: Collection[object] | None = None
+    rows: DataFrame, lookup: DataFrame, key: Key, how: str = "inner", hot: Collection[object] | None = None
 ) -> DataFrame:
     """Join ``rows`` (``inner`` or ``left``) to a table with few rows per key, spreading the hot keys.
 
@@ -66,19 +79,19 @@ def join_lookup(
     Spark still broadcasts a lookup that it knows to be small. ``hot`` defaults to ``hot_keys(rows, key)``;
     give it when ``rows`` is costly to read twice.
     """
-    hot = hot_keys(rows, key) if hot is None else hot
+    columns, hot = _columns(key), hot_keys(rows, key) if hot is None else hot
     if not hot:
-        return rows.join(lookup, key, how)
+        return rows.join(lookup, columns, how)
     # The partition number also parts rows that are equal, and is the same when a task is retried.
     salt = F.spark_partition_id() % _SALTS
     if len(hot) > MAX_HOT_KEYS:
         salted = materialize(rows.withColumn("_salt", salt), "salted")
-        copies = lookup.join(salted.select(key, "_salt").distinct(), key)
+        copies = lookup.join(salted.select(*columns, "_salt").distinct(), columns)
     else:
-        is_hot = is_among(key, hot)
+        is_hot = is_among(_as_one(key), hot)
         salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
         copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*columns, "_salt"], how).drop("_salt")
 
 
 def narrow_to_batch(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -117,6 +130,14 @@ def join_intervals(points: DataFrame, time: str, intervals: DataFrame, start: st
     return pairs.where((F.col(time) > F.col(start)) & (F.col(time) < F.col(end))).drop("_level", "_cell", "_micros")
 
 
+def _columns(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _as_one(key: Key) -> Column:
+    return F.col(key) if isinstance(key, str) else F.xxhash64(*key)
+
+
 def _bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
 

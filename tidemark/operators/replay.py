@@ -21,14 +21,19 @@ def lookup_by_id(tracker: DataFrame, file_name: str) -> DataFrame:
     return tracker.where(F.col("id") == file_name).select("id", "replay")
 
 
-def created_between(tracker: DataFrame, start: str, end: str) -> DataFrame:
-    """The files created strictly between two times, given as text in UTC.
+def is_created_between(start: str, end: str) -> Column:
+    """Whether a file was created strictly between two times, given as text in UTC.
 
     Raises:
         ValueError: if a bound is no timestamp.
     """
     created = F.col("created_date")
-    return tracker.where((created > instant_literal(start)) & (created < instant_literal(end)))
+    return (created > instant_literal(start)) & (created < instant_literal(end))
+
+
+def created_between(tracker: DataFrame, start: str, end: str) -> DataFrame:
+    """The files for which ``is_created_between`` holds."""
+    return tracker.where(is_created_between(start, end))
 
 
 def stage_pending(tracker: DataFrame, stages: Sequence[str] = STAGES, null_pending: bool = False) -> DataFrame:

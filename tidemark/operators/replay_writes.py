@@ -37,8 +37,11 @@ def merge_stamped(rows: DataFrame) -> DataFrame:
 
 
 def settled_value(column: str, number: str = "update_seq") -> Column:
-    """Aggregate: the column's non-null value with the highest number. No number ranks lowest."""
-    return latest_value(column, F.struct(number)).alias(column)
+    """Aggregate: the column's non-null value with the highest number. No number ranks lowest.
+
+    Of values with one number the greatest wins, so a flag is done rather than unfinished.
+    """
+    return latest_value(column, F.struct(number, column)).alias(column)
 
 
 def stage_progress(writes: DataFrame, *measures: Column) -> DataFrame:

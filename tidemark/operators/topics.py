@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.columns import exact_column
-from tidemark.operators.joins import broadcast_if_small
+from tidemark.operators.joins import join_small
 from tidemark.operators.latest import CHANGE_KEY
 
 # A topic that has no saved position starts after this version.
@@ -17,6 +17,8 @@ START_VERSION = 1
 ALL_FIELDS = "*"
 MATCH_ALL = "*"
 
+_CONDITIONS = ("file_prefix", "severity", "needle")
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -65,25 +67,23 @@ def match_topics(changes: DataFrame, topics: DataFrame) -> DataFrame:
     """One row per change and row of ``topics`` that it matches, with the topic's other columns.
 
     A topic's ``file_prefix``, ``severity`` and ``needle`` are literal, and null where it sets no
-    condition. The join is on the severity: a change only meets the topics that ask for its own
-    severity or for none.
+    condition. Each distinct condition is tested once, and only on the changes that have its severity
+    and the head of its prefix. Heads are a power of two long, so a change offers just a few of them.
     """
-    others = [column for column in topics.columns if column not in ("file_prefix", "severity", "needle")]
-    # The sign keeps a topic that asks for an empty severity apart from one that asks for none.
-    named, any_severity = F.concat(F.lit("="), "severity"), F.lit("")
-    conditions = topics.select(
-        *others,
-        F.col("file_prefix").alias("_prefix"),
-        F.col("needle").alias("_needle"),
-        F.coalesce(named, any_severity).alias("_wanted"),
-    )
-    matches = (
-        (F.col("_offered") == F.col("_wanted"))
-        & (F.col("_prefix").isNull() | F.col("file_name").startswith(F.col("_prefix")))
-        & (F.col("_needle").isNull() | F.col("message").contains(F.col("_needle")))
-    )
-    offers = changes.withColumn("_offered", F.explode(F.array(named, any_severity)))
-    return offers.join(broadcast_if_small(conditions), matches).select(*others, *changes.columns)
+    others = [column for column in topics.columns if column not in _CONDITIONS]
+    head = F.coalesce(F.pow(2, F.floor(F.log2(F.length("file_prefix")))).cast("int"), F.lit(0))
+    shape = F.struct(head.alias("head"), F.col("severity").isNotNull().alias("by_severity"))
+    conditions = topics.groupBy(*_CONDITIONS).agg(F.collect_list(F.struct(*others)).alias("_topics"))
+    conditions = conditions.withColumn("_shape", shape).withColumn("_offer", _offer("file_prefix", F.col("_shape")))
+    shapes = [F.struct(*map(F.lit, row)) for row in topics.select(shape.alias("s")).select("s.*").distinct().collect()]
+
+    offered = F.explode(F.array(*shapes).cast("array<struct<head int, by_severity boolean>>"))
+    offers = changes.withColumn("_shape", offered).withColumn("_offer", _offer("file_name", F.col("_shape")))
+    side = conditions.selectExpr("_offer", "file_prefix AS _prefix", "needle AS _needle", "_topics")
+    has_prefix = F.col("_prefix").isNull() | F.col("file_name").startswith(F.col("_prefix"))
+    has_needle = F.col("_needle").isNull() | F.col("message").contains(F.col("_needle"))
+    matches = join_small(offers, side, "_offer").where(has_prefix & has_needle)
+    return matches.select(F.inline("_topics"), *changes.columns)
 
 
 def coverage(changes: DataFrame, topics: DataFrame) -> DataFrame:
@@ -106,3 +106,10 @@ def blank_unlisted_fields(matches: DataFrame, fields: Sequence[str]) -> DataFram
     """Reduce the matches of topics ``with_field_flags`` to ``fields``, each null unless it is listed."""
     shown = [F.when(F.col(f"shows_{field}"), F.col(field)).alias(field) for field in fields]
     return matches.select("topic_id", *CHANGE_KEY, *shown)
+
+
+def _offer(name: str, shape: Column) -> Column:
+    """The join key of a file name or prefix and of the severity, as far as conditions of that shape look at them."""
+    head = F.left(F.coalesce(name, F.lit("")), shape["head"])
+    severity = F.when(shape["by_severity"], F.concat(F.lit("="), "severity")).otherwise("")
+    return F.concat(shape["head"].cast("string"), F.lit(":"), F.length(head).cast("string"), F.lit(":"), head, severity)

@@ -36,9 +36,13 @@ def row_key(field: str = "time_stamp") -> Column:
 
 
 def tracker_row(
-    documents: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS, key: str = "time_stamp", tie_break: str = "shard"
+    documents: DataFrame,
+    fields: Sequence[str] = PAYLOAD_FIELDS,
+    key: str = "time_stamp",
+    tie_break: str = "shard",
+    kept: Sequence[str] = (),
 ) -> DataFrame:
-    """The row that each document offers to the tracker.
+    """The row that each document offers to the tracker, followed by its ``kept`` columns.
 
     Of two offers with the same key and version, the one with the greater ``tie_break`` wins.
     """
@@ -48,6 +52,7 @@ def tracker_row(
         document_json(fields).alias("payload"),
         "doc_version",
         F.col(tie_break).alias("tie_break"),
+        *kept,
     )
 
 
@@ -61,6 +66,20 @@ def merge_rows(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["row_key"], ["doc_version", "tie_break"])
 
 
+def tracker_growth(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: the ``tracker_keys`` that there are after a batch, the ``new_keys`` and the ``updated_keys``.
+
+    A key is updated if its version has risen or is no longer null.
+    """
+    old = before.select("row_key", F.struct("doc_version").alias("old"))
+    new = after.select("row_key", F.struct("doc_version").alias("new"))
+    return new.join(old, "row_key", "left").agg(
+        F.count("*").alias("tracker_keys"),
+        F.count_if(F.col("old").isNull()).alias("new_keys"),
+        F.count_if(F.col("new") > F.col("old")).alias("updated_keys"),
+    )
+
+
 def upsert_outcomes(stored: DataFrame, offers: DataFrame) -> DataFrame:
     """The tracker after an upsert of one offer per key, with each key's ``outcome``."""
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.batch.replaying import run_replay
 from tidemark.operators import replay, replay_writes
 from tidemark.operators.tracker import PAYLOAD_FIELDS
 from tidemark.sources.stores import StoredReplayTracker, tracker_scan
@@ -29,6 +30,21 @@ def replay_search(
     return replay.replay_candidates(_by_name(spark, data_dir, table), start, end)
 
 
+def replay_run(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2024-01-05 10:00:00",
+    end: str = "2024-01-20 10:00:00",
+    table: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Resend the documents of a date range's unfinished files to their stages, and mark those done in a copy."""
+    output = output or new_folder(spark, "replay")
+    tracker = StoredReplayTracker(spark, f"{output}/tracker")
+    tracker.load(_by_name(spark, data_dir, table))
+    return run_replay(tracker, read_table(spark, data_dir, "log_docs"), start, end, output)
+
+
 def file_lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all requests in ``file_lookups`` at once."""
     lookups = read_table(spark, data_dir, "file_lookups").select("lookup_id", "file_name")

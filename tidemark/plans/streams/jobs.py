@@ -15,7 +15,7 @@ from tidemark.operators.latest import CHANGE_KEY
 from tidemark.operators.topics import Topic, topic_fields
 from tidemark.operators.tracker import PAYLOAD_FIELDS, TRACKER_COLUMNS, existing_rows
 from tidemark.sources import database
-from tidemark.sources.batch_table import BatchTable
+from tidemark.sources.batch_table import BatchTable, Upkeep
 from tidemark.sources.day_folder import DayFolder
 from tidemark.sources.stores import raw_tracker_table, tracker_table
 from tidemark.sources.tables import read_table, stream_table, table_source
@@ -66,7 +66,7 @@ def raw_topic_to_tracker(spark: SparkSession, data_dir: str, output: str | None
     """Upsert the schemaless feed into a tracker. Records that fail go to ``rejects`` with their reason."""
     output = output or new_folder(spark, "follow-raw")
     tracker = raw_tracker_table(spark, f"{output}/tracker")
-    rejects = BatchTable(spark, f"{output}/rejects", tracking.REJECT_SCHEMA)
+    rejects = BatchTable(spark, f"{output}/rejects", tracking.REJECT_SCHEMA, upkeep=Upkeep())
     feed = stream_table(spark, data_dir, "raw_feed")
     run_to_end(tracking.track_raw_feed(feed, tracker, rejects, _draining("raw_tracker", output)))
     return tracker.read()

@@ -7,6 +7,7 @@ again with the same ``output``, they go on from there.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tidemark.batch import polling
 from tidemark.functions.predicates import contains, equals, holds, in_range, starts_with
 from tidemark.functions.timestamps import instant_literal
 from tidemark.operators import cursors
+from tidemark.operators.overtaken import overtaken_changes
 from tidemark.operators.topics import MATCH_ALL, Topic, coverage, topic_fields, topic_filter
 from tidemark.operators.tracker import PAYLOAD_FIELDS
 from tidemark.sources.batch_table import BatchTable
@@ -49,6 +51,7 @@ def topic_poll_cycle(
     query: Column | str = "severity = 'INFO'",
     fields: Sequence[str] | str = PAYLOAD_FIELDS,
     page_rows: int = cursors.PAGE_ROWS,
+    shards: Sequence[str] = (),
     output: str | None = None,
 ) -> DataFrame:
     """Poll a topic once: write the next page of each shard, then save the new positions."""
@@ -59,6 +62,7 @@ def topic_poll_cycle(
         _positions(spark, data_dir, output),
         f"{output}/pages",
         page_rows,
+        shards=shards,
     )
     # The window sees one page at a time.
     return page.drop("topic_id").withColumn("new_cursor", F.max("doc_version").over(Window.partitionBy("shard")))
@@ -111,6 +115,12 @@ def topic_rewind(
     return polling.rewind_topics(read_table(spark, data_dir, "doc_changes"), positions, moment)
 
 
+def topic_overtaken_changes(spark: SparkSession, data_dir: str, poll_seconds: int = 10) -> DataFrame:
+    """List the changes of ``commit_feed`` that a poller never takes, as a higher version was indexed first."""
+    changes = read_table(spark, data_dir, "commit_feed").select("shard", "doc_version", "id", "indexed_at", "payload")
+    return overtaken_changes(changes, timedelta(seconds=poll_seconds))
+
+
 def topic_cursor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the saved positions that are left over, missing or so far ahead that changes will be skipped."""
     return cursors.audit_cursors(*_feed_topics_and_cursors(spark, data_dir))

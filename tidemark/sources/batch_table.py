@@ -2,12 +2,17 @@
 
 Every write goes to a folder of its own and counts once Spark has put ``_SUCCESS`` there. Nothing is
 overwritten, so a failed write leaves the table as it was, and a write costs as much as its batch,
-not as much as the table. Readers merge the folders; ``compact`` does that once for all of them.
+not as much as the table. Readers merge the folders. A folder that merges others names them in a
+small manifest, and from then on is read in their place.
 """
 
 from __future__ import annotations
 
+import json
+import re
+import time
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +24,36 @@ from tidemark.sources import filesystem
 Merge = Callable[[DataFrame], DataFrame]
 
 _COMMITTED = "_SUCCESS"
-_REPLACED_LABELS = "_REPLACES"
-_WHOLE = "whole-"
-_BATCH = "batch-"
-_BATCHES = "batches-"
+_MANIFEST = "_REPLACES"
+_WHOLE, _MERGED = "whole-", "merged-"
+_BATCH, _UNNAMED, _BATCHES = "batch-", "unnamed-", "batches-"
+
+
+@dataclass(frozen=True)
+class Upkeep:
+    """How a table keeps itself cheap to read while it is written.
+
+    Before a write, if there are more than ``max_folders``, those are merged that are no larger than
+    all smaller ones together. A row is thus rewritten a logarithmic number of times. The table's merge
+    must not mind seeing a row twice, unless only one process writes or compacts at a time.
+
+    Attributes:
+        max_folders: How many folders readers may have to merge before upkeep sets in.
+        grace_seconds: How long replaced folders stay for readers that have them open. A table object
+            only ever deletes folders that it wrote itself.
+    """
+
+    max_folders: int = 8
+    grace_seconds: float = 600
+
+
+@dataclass(frozen=True)
+class _State:
+    """The committed folders, those that readers open, and the last batch of each stream that was merged away."""
+
+    committed: list[str]
+    live: list[str]
+    marks: dict[str, int]
 
 
 class BatchTable:
@@ -35,6 +66,7 @@ class BatchTable:
         merge: Reduces rows to one per key. Merging merged rows again, in any grouping, must give
             the same result. None makes the table append-only.
         file_format: The format of the data files.
+        upkeep: If given, writes merge small folders as they pile up.
     """
 
     def __init__(
@@ -44,16 +76,20 @@ class BatchTable:
         schema: StructType | str,
         merge: Merge | None = None,
         file_format: str = "parquet",
+        upkeep: Upkeep | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
         self._merge = merge or (lambda rows: rows)
         self._file_format = file_format
+        self._upkeep = upkeep
+        self._own_folders: set[str] = set()
+        self._retired_at: dict[str, float] = {}
 
-    def read(self) -> DataFrame:
-        """The table as it stands now. Later writes don't change the returned rows."""
-        return self._read(self._live(self._committed()))
+    def read(self, before: str | None = None) -> DataFrame:
+        """The table as it stands now, or ``before`` its latest batch. Later writes don't change the returned rows."""
+        return self._read([folder for folder in self._state().live if _label(folder) != f"{_BATCH}{before}"])
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Merge ``rows`` among themselves and store them like ``append``."""
@@ -63,18 +99,30 @@ class BatchTable:
         """Store rows that are already one per key, and return the batch as stored.
 
         A named batch is stored once: repeating it, as a restarted stream does, writes nothing.
+        Names that differ only in a final number are one stream's, and must come in that order.
         """
-        label = _BATCH + (batch or uuid4().hex)
-        stored = filesystem.children_holding(self.spark, self.path, _COMMITTED, f"{label}.*")
-        return self._scan([min(stored) if stored else self._write(rows, label)])
+        label, state = _BATCH + batch if batch else _UNNAMED + uuid4().hex, self._state()
+        if stored := [folder for folder in state.committed if _label(folder) == label]:
+            return self._scan([min(stored)])
+        stream, number = _position(label)
+        if number <= state.marks.get(stream, -1):
+            return rows
+        if self._upkeep:
+            self._keep_up(state, self._upkeep)
+        return self._scan([self._write(rows, label)])
 
     def append_batches(self, rows: DataFrame, batch_column: str) -> None:
         """Store one batch per value of ``batch_column``, all in one pass and one commit."""
         self._write(rows, _BATCHES + uuid4().hex, batch_column)
 
+    def folder_of(self, batch: str) -> str:
+        """Where a named batch is stored, in a table without upkeep."""
+        attempts = filesystem.children_holding(self.spark, self.path, _COMMITTED, f"{_BATCH}{batch}.*")
+        return f"{self.path}/{min(attempts)}"
+
     def load(self, rows: DataFrame) -> None:
         """Give a table that was never written its first rows, which are already one per key."""
-        if not self._committed():
+        if not self._state().committed:
             self.rewrite(lambda _: rows)
 
     def rewrite(self, change: Merge) -> None:
@@ -83,58 +131,71 @@ class BatchTable:
         Readers see the old rows until the new ones are complete, and batches that arrive meanwhile
         are kept. Of rewrites that run at the same time, only one takes effect.
         """
-        committed = self._committed()
-        replaced = {_label(folder) for folder in committed} | self._replaced_by(self._newest_whole(committed))
-        rows = change(self._read(self._live(committed)))
-        # A copy is numbered by how much it replaces, so the one that started last is the newest.
-        self._write(rows, f"{_WHOLE}{len(replaced):012d}", replaces=replaced)
-
-    def compact(self, above: int = 0) -> None:
-        """Merge all folders into one, if there are more than ``above``. Readers see no difference."""
-        if len(self._live(self._committed())) > above:
+        state = self._state()
+        self._replace(state, state.live, change(self._read(state.live)), _WHOLE)
+
+    def compact(self) -> None:
+        """Merge all folders into one. Readers see no difference."""
+        if self._state().live:
             self.rewrite(lambda rows: rows)
 
     def superseded(self) -> list[str]:
         """The committed folders that new readers no longer open, and that may be deleted."""
-        committed = self._committed()
-        return [f"{self.path}/{folder}" for folder in sorted(set(committed) - set(self._live(committed)))]
-
-    def _write(
-        self, rows: DataFrame, label: str, batch_column: str | None = None, replaces: Iterable[str] | None = None
-    ) -> str:
+        state = self._state()
+        return [f"{self.path}/{folder}" for folder in sorted(set(state.committed) - set(state.live))]
+
+    def _keep_up(self, state: _State, upkeep: Upkeep) -> None:
+        for folder, since in list(self._retired_at.items()):
+            if time.monotonic() - since >= upkeep.grace_seconds:
+                filesystem.remove_own_folder(self.spark, f"{self.path}/{folder}")
+                del self._retired_at[folder]
+        if len(state.live) <= upkeep.max_folders:
+            return
+        sizes = {folder: filesystem.size_of(self.spark, f"{self.path}/{folder}") for folder in state.live}
+        small = sorted(sizes, key=sizes.get)
+        while len(small) > 1 and sizes[small[-1]] > sum(map(sizes.get, small[:-1])):
+            small.pop()
+        if len(small) > 1:
+            self._replace(state, small, self._read(small), _MERGED)
+            self._retired_at |= dict.fromkeys(self._own_folders.intersection(small), time.monotonic())
+            self._own_folders.difference_update(small)
+
+    def _replace(self, state: _State, folders: list[str], rows: DataFrame, kind: str) -> None:
+        """Write ``rows`` in place of live folders, and of all that were replaced before and are still there."""
+        replaced = {*map(_label, state.committed)} - {*map(_label, state.live)} | {*map(_label, folders)}
+        named = sorted(_position(label) for label in replaced if label.startswith(_BATCH))
+        marks = dict(sorted([*state.marks.items(), *named]))
+        generation = 1 + max((_generation(folder)[0] for folder in _replacements(state.committed)), default=0)
+        # Of copies with one generation, the one that started last replaces the most and counts as the newest.
+        label = f"{kind}{generation:012d}-{len(replaced):09d}-{uuid4().hex}"
+        self._write(rows, label, manifest={"replaces": sorted(replaced), "marks": marks})
+
+    def _write(self, rows: DataFrame, label: str, batch_column: str | None = None, manifest: dict | None = None) -> str:
         folder = f"{label}.{uuid4().hex}"
-        if replaces is not None:
-            filesystem.write_text(self.spark, f"{self.path}/{folder}/{_REPLACED_LABELS}", "\n".join(sorted(replaces)))
+        if manifest is not None:
+            filesystem.write_text(self.spark, f"{self.path}/{folder}/{_MANIFEST}", json.dumps(manifest))
         rows = rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
         writer = rows.write
         if batch_column:
             writer = rows.withColumn("batch", F.col(batch_column)).hint("rebalance", "batch").write.partitionBy("batch")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(f"{self.path}/{folder}", self._file_format, mode="append")
+        if self._upkeep:
+            self._own_folders.add(folder)
         return folder
 
-    def _committed(self) -> list[str]:
-        return filesystem.children_holding(self.spark, self.path, _COMMITTED)
-
-    def _live(self, committed: list[str]) -> list[str]:
-        """The newest whole copy, and one attempt of each batch that it does not cover."""
-        newest = self._newest_whole(committed)
-        replaced = self._replaced_by(newest)
-        batches = {
-            _label(folder): folder
-            for folder in sorted(committed, reverse=True)
-            if not folder.startswith(_WHOLE) and _label(folder) not in replaced
-        }
-        return [*filter(None, [newest]), *batches.values()]
-
-    @staticmethod
-    def _newest_whole(committed: list[str]) -> str | None:
-        return max((folder for folder in committed if folder.startswith(_WHOLE)), default=None)
-
-    def _replaced_by(self, whole: str | None) -> set[str]:
-        if whole is None:
-            return set()
-        return set(filesystem.read_text(self.spark, f"{self.path}/{whole}/{_REPLACED_LABELS}").splitlines())
+    def _state(self) -> _State:
+        """Live is one attempt of everything that is not replaced, but of whole copies only the newest."""
+        committed = filesystem.children_holding(self.spark, self.path, _COMMITTED)
+        wholes = [folder for folder in _replacements(committed) if folder.startswith(_WHOLE)]
+        replaced, marks = {*map(_label, wholes[1:])}, []
+        for folder in _replacements(committed):
+            if _label(folder) not in replaced:
+                manifest = json.loads(filesystem.read_text(self.spark, f"{self.path}/{folder}/{_MANIFEST}"))
+                replaced.update(manifest["replaces"])
+                marks += manifest["marks"].items()
+        live = {_label(folder): folder for folder in sorted(committed, reverse=True) if _label(folder) not in replaced}
+        return _State(committed, list(live.values()), dict(sorted(marks)))
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -154,3 +215,19 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def _label(folder: str) -> str:
     return folder.rpartition(".")[0]
+
+
+def _position(label: str) -> tuple[str, int]:
+    """The stream of a batch and its number there. A name without a number is a stream of one batch."""
+    numbered = re.fullmatch(r"(.*-)(\d+)", label)
+    return (numbered[1], int(numbered[2])) if numbered else (label, 0)
+
+
+def _generation(folder: str) -> tuple[int, str]:
+    _, generation, rest = folder.split("-", 2)
+    return int(generation), rest
+
+
+def _replacements(folders: Iterable[str]) -> list[str]:
+    """The folders that have a manifest, newest first."""
+    return sorted((folder for folder in folders if folder.startswith((_WHOLE, _MERGED))), key=_generation, reverse=True)

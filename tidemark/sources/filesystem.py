@@ -29,6 +29,12 @@ def children_holding(spark: SparkSession, folder: str, marker: str, pattern: str
     return [status.getPath().getParent().getName() for status in _glob(spark, f"{folder}/{pattern}/{marker}")]
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in and below ``folder``."""
+    fs, location = _resolve(spark, folder)
+    return fs.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     fs, location = _resolve(spark, path)

@@ -13,7 +13,7 @@ from tidemark.operators.cursors import CURSOR_KEY
 from tidemark.operators.latest import latest_per_key
 from tidemark.operators.replay_writes import VALUE_COLUMNS, merge_stamped, stamp_columns
 from tidemark.operators.tracker import merge_rows
-from tidemark.sources.batch_table import BatchTable
+from tidemark.sources.batch_table import BatchTable, Upkeep
 
 TRACKER_SCHEMA = "row_key string, kind string, payload string, doc_version bigint, tie_break string"
 RAW_TRACKER_SCHEMA = "row_key string, kind string, payload string, feed_seq bigint"
@@ -26,7 +26,7 @@ class StoredReplayTracker:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = ", ".join([REPLAY_SCHEMA, *[f"{column}_seq bigint" for column in VALUE_COLUMNS]])
-        self._table = BatchTable(spark, path, schema, merge_stamped)
+        self._table = BatchTable(spark, path, schema, merge_stamped, upkeep=Upkeep())
 
     def load(self, files: DataFrame) -> None:
         """Give a new table its first rows, which yield to any write."""
@@ -38,16 +38,20 @@ class StoredReplayTracker:
 
     def read(self) -> DataFrame:
         """One row per file."""
-        return self._table.read().select("id", *VALUE_COLUMNS)
+        return self.read_stamped().select("id", *VALUE_COLUMNS)
+
+    def read_stamped(self) -> DataFrame:
+        """The same with a ``<column>_seq`` for each value: the write that set it, or null for a first row."""
+        return self._table.read()
 
     def compact(self) -> None:
         """Store the table as one folder."""
         self._table.compact()
 
 
-def tracker_table(spark: SparkSession, path: str) -> BatchTable:
+def tracker_table(spark: SparkSession, path: str, upkeep: Upkeep = Upkeep()) -> BatchTable:
     """The payload tracker, where the highest version of a key wins whenever it arrives."""
-    return BatchTable(spark, path, TRACKER_SCHEMA, merge_rows)
+    return BatchTable(spark, path, TRACKER_SCHEMA, merge_rows, upkeep=upkeep)
 
 
 def raw_tracker_table(spark: SparkSession, path: str) -> BatchTable:
@@ -57,14 +61,14 @@ def raw_tracker_table(spark: SparkSession, path: str) -> BatchTable:
 
 def cursor_table(spark: SparkSession, path: str) -> BatchTable:
     """The topics' positions. Upserts only move them forward, so topics can poll at the same time."""
-    return BatchTable(spark, path, CURSOR_SCHEMA, _furthest)
+    return BatchTable(spark, path, CURSOR_SCHEMA, _furthest, upkeep=Upkeep())
 
 
 def latest_table(
     spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], order: Sequence[str]
 ) -> BatchTable:
     """A table that keeps, per key, the row that is highest in ``order``."""
-    return BatchTable(spark, path, schema, partial(latest_per_key, key=key, order=order))
+    return BatchTable(spark, path, schema, partial(latest_per_key, key=key, order=order), upkeep=Upkeep())
 
 
 def tracker_scan(spark: SparkSession, name: str) -> DataFrame:

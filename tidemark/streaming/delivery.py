@@ -83,7 +83,8 @@ def snapshot_then_follow(
     Changes are compared with the snapshot as it was delivered, so a restart is not misled by a
     collection that has moved on.
     """
-    delivered = sink.append(snapshot.withColumn("origin", F.lit("snapshot")), "snapshot")
+    by_id = snapshot.repartitionByRange("id").sortWithinPartitions("id")
+    delivered = sink.append(by_id.withColumn("origin", F.lit("snapshot")), "snapshot")
     fields = [name for name in sink.schema.names if name != "origin"]
     return subscription.to_handler(
         feed.select(*fields), lambda changes, batch: sink.append(beyond_snapshot(changes, delivered), batch)

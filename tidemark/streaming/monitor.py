@@ -30,10 +30,9 @@ def monitor_topic(
     lines = BatchTable(feed.sparkSession, lines_path, "value string", file_format="text")
 
     def show_batch(documents: DataFrame, batch: str) -> None:
-        files = lines.append(documents, batch).inputFiles()
-        if not files:
+        if lines.append(documents, batch).isEmpty():
             return
-        fresh = documents.sparkSession.read.json(files)
+        fresh = documents.sparkSession.read.json(lines.folder_of(batch))
         snapshot.show(PREVIEW_ROWS)
         fresh.show(PREVIEW_ROWS)
         if sink:

@@ -12,10 +12,11 @@ from tidemark.functions.stages import STAGES, is_done
 from tidemark.operators import replay_writes
 from tidemark.operators.latest import CHANGE_KEY
 from tidemark.operators.replay import stage_pending
-from tidemark.sources.batch_table import BatchTable
+from tidemark.sources.batch_table import BatchTable, Upkeep
 from tidemark.sources.day_folder import DayFolder
 from tidemark.sources.stores import latest_table
 from tidemark.streaming.subscription import Subscription
+from tidemark.workspace import cached
 
 ACKNOWLEDGE_WITHIN = timedelta(hours=6)
 
@@ -87,14 +88,12 @@ class Acknowledgements:
 
     A stream-stream join would pair every change of a busy file with every confirmation, and its
     outer form needs a watermark that drops late rows. Instead both streams are filed by day, and
-    each batch is matched with its neighbouring days by an as-of join.
+    each batch is matched with its neighbouring hours by an as-of join.
     """
 
     def __init__(self, spark: SparkSession, path: str, within: timedelta = ACKNOWLEDGE_WITHIN):
-        if within > timedelta(days=1):
-            raise ValueError("a confirmation can be awaited for a day at most")
-        self._within = F.lit(within)
-        self._results = BatchTable(spark, f"{path}/results", _ACKNOWLEDGEMENT_SCHEMA, self._earliest)
+        self._within = within
+        self._results = BatchTable(spark, f"{path}/results", _ACKNOWLEDGEMENT_SCHEMA, self._earliest, upkeep=Upkeep())
         self._events_path = f"{path}/events"
 
     def follow(self, feed: DataFrame, writes: DataFrame, subscription: Subscription) -> StreamingQuery:
@@ -105,10 +104,10 @@ class Acknowledgements:
         history = DayFolder(feed.sparkSession, self._events_path, events.schema, "at")
 
         def match(new: DataFrame, batch: str) -> None:
-            at = F.col("at")
-            nearby = history.read_related(new, ["file_name"], at - self._within, at, at + self._within)
-            self._results.upsert(self._affected(new, nearby), batch)
-            history.append_new(new, events.columns)
+            with cached(new):
+                nearby = history.read_related(new, ["file_name"], self._within)
+                self._results.upsert(self._affected(new, nearby), batch)
+                history.append_new(new, events.columns)
 
         return subscription.to_handler(events, match)
 
@@ -125,7 +124,7 @@ class Acknowledgements:
         events = new.withColumn("is_new", F.lit(True)).unionByName(nearby.withColumn("is_new", F.lit(False)))
         matched = replay_writes.with_next_confirmation(events, carried=["is_new"])
         confirmed_at = F.col("confirmation.at")
-        in_time = confirmed_at <= F.col("at") + self._within
+        in_time = confirmed_at <= F.col("at") + F.lit(self._within)
         return matched.where(F.col("is_new") | (in_time & F.col("confirmation.is_new"))).select(
             *CHANGE_KEY,
             "file_name",
