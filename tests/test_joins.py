@@ -71,6 +71,7 @@ def test_a_table_is_narrowed_to_a_batch_of_any_size(spark, monkeypatch):
     narrowed = {row["id"] for row in records(joins.narrow_to_batch(table, spark.range(1_000), ["id"]))}
     assert narrowed >= set(range(1_000))
     assert len(narrowed) < 2_500
+    assert bag(joins.without_batch(table, spark.range(1_000), ["id"])) == bag(spark.range(1_000, 10_000))
 
 
 def test_wide_intervals_that_are_not_broadcast_share_their_points_evenly(unbroadcast, low_limits):

@@ -100,12 +100,15 @@ def narrow_to_batch(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> D
     The batch's keys are broadcast as a Bloom filter of at most ``FILTER_WORDS`` 64-bit words, whatever
     its size. Of the unrelated rows it lets about 0.2% pass for two million keys, and 30% for fifty million.
     """
-    hashed = F.xxhash64(*map(exact_column, key))
-    word = F.pmod(hashed, F.lit(FILTER_WORDS))
-    bits = _bit(F.shiftright(hashed, 40)).bitwiseOR(_bit(F.shiftright(hashed, 50)))
-    words = batch.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits"))
-    is_covered = (word == F.col("_filter_word")) & (bits.bitwiseAND(F.col("_filter_bits")) == bits)
-    return table.join(F.broadcast(words), is_covered, "left_semi")
+    return _filtered(table, batch, key, "left_semi")
+
+
+def without_batch(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An anti-join that shuffles only the rows which ``narrow_to_batch`` keeps. Both sides are read twice."""
+    doubtful = narrow_to_batch(table, batch, key)
+    keys = batch.select(*[exact_column(column).alias(f"_batch_key_{place}") for place, column in enumerate(key)])
+    is_same = [doubtful[column] == keys[place] for place, column in enumerate(key)]
+    return _filtered(table, batch, key, "left_anti").union(doubtful.join(keys, is_same, "left_anti"))
 
 
 def join_intervals(points: DataFrame, time: str, intervals: DataFrame, start: str, end: str) -> DataFrame:
@@ -138,6 +141,15 @@ def _as_one(key: Key) -> Column:
     return F.col(key) if isinstance(key, str) else F.xxhash64(*key)
 
 
+def _filtered(table: DataFrame, batch: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    hashed = F.xxhash64(*map(exact_column, key))
+    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    bits = _bit(F.shiftright(hashed, 40)).bitwiseOR(_bit(F.shiftright(hashed, 50)))
+    words = batch.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits"))
+    is_covered = (word == F.col("_filter_word")) & (bits.bitwiseAND(F.col("_filter_bits")) == bits)
+    return table.join(F.broadcast(words), is_covered, how)
+
+
 def _bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
 
