@@ -23,11 +23,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import arrays, shingles
-from tidemark.llm.runtime import batch_function, by_key, map_batches, runs_of, text_of, unused_name
+from tidemark.llm.runtime import batch_function, by_key, map_batches, runs_of, text_of
 from tidemark.llm.shingles import ShingleOrder, Similarity
 from tidemark.operators.columns import exact_column
 from tidemark.operators.components import connected_components
-from tidemark.operators.joins import broadcast_if_small, join_lookup, narrow_to_batch
+from tidemark.operators.joins import join_lookup, narrow_to_batch, without_batch
 from tidemark.workspace import materialize
 
 COUNTERS = 2**21
@@ -109,9 +109,9 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), *, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Keep the rows of the lowest id of each group, and all rows that link to nothing."""
-    groups, key = JaccardJoin(docs, similarity, doc_id=doc_id, text=text).groups(), unused_name(docs, "duplicate_id")
-    duplicates = materialize(groups.where("doc_id != component_id").select(F.col("doc_id").alias(key)), "duplicates")
-    return docs.join(broadcast_if_small(duplicates), exact_column(doc_id) == F.col(key), "anti")
+    groups = JaccardJoin(docs, similarity, doc_id=doc_id, text=text).groups()
+    duplicates = groups.where("doc_id != component_id").select(F.col("doc_id").cast(docs.schema[doc_id].dataType))
+    return without_batch(docs, materialize(duplicates, "duplicates").toDF(doc_id), [doc_id])
 
 
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
