@@ -53,8 +53,8 @@ def pack_examples(
 ) -> DataFrame:
     """Pack examples into sequences: ``sequence_id``, ``segments``, ``token_ids`` and ``loss_mask``.
 
-    An example stays whole if it fits a sequence, and is otherwise cut into the longest pieces that are
-    sure to. Each segment tells its ``example_id``, its ``start`` in the example, its ``length``, its
+    An example stays whole if it fits a sequence, and is otherwise cut into the longest pieces
+    that do. Each segment tells its ``example_id``, its ``start`` in the example, its ``length``, its
     ``offset`` in the sequence and the ``example_tokens``. Sequences come unpadded. The result does not
     depend on how the input is partitioned.
 
@@ -135,21 +135,34 @@ def _normalized(examples: DataFrame, example_id: str, token_ids: str, loss_mask:
 
 def _cut(examples: DataFrame, limits: Limits) -> DataFrame:
     size, lists = F.size("token_ids"), examples.columns[1:]
-    loss = F.size(F.array_remove("loss_mask", False)) if "loss_mask" in lists else size
-    step = F.when(loss <= limits.loss_tokens, limits.tokens).otherwise(min(limits.tokens, limits.loss_tokens))
-    starts: Column = F.when(size > 0, F.sequence(F.lit(0), size - 1, F.col("step")))
-    return (
-        examples.withColumn("step", step)
-        .withColumn("start", F.explode(starts))
-        .select(
-            "example_id",
-            F.col("start").cast("long"),
-            size.cast("long").alias("example_tokens"),
-            *[F.slice(name, F.col("start") + 1, F.col("step")).alias(name) for name in lists],
-        )
+    starts = F.sequence(F.lit(0), size - 1, F.lit(min(limits.tokens, limits.loss_tokens)))
+    bounds = F.array_append(_starts_under_mask(limits) if "loss_mask" in lists else starts, size)
+    spans = F.arrays_zip(F.col("bounds").alias("start"), F.slice("bounds", 2, F.size("bounds")).alias("end"))
+    pieces = examples.withColumn("bounds", F.when(size > 0, bounds)).select(*examples.columns, F.inline(spans))
+    return pieces.where(F.col("end").isNotNull()).select(
+        "example_id",
+        F.col("start").cast("long"),
+        size.cast("long").alias("example_tokens"),
+        *[F.slice(name, F.col("start") + 1, F.col("end") - F.col("start")).alias(name) for name in lists],
     )
 
 
+def _starts_under_mask(limits: Limits) -> Column:
+    """Start a new piece at each token that would take the current one over a limit."""
+
+    def take(state: Column, bears_loss: Column) -> Column:
+        loss, starts, place = bears_loss.cast("int"), state["starts"], state["place"]
+        is_full = (place - F.element_at(starts, -1) == limits.tokens) | (state["loss"] + loss > limits.loss_tokens)
+        return F.struct(
+            F.when(is_full, F.array_append(starts, place)).otherwise(starts).alias("starts"),
+            (place + 1).alias("place"),
+            F.when(is_full, loss).otherwise(state["loss"] + loss).alias("loss"),
+        )
+
+    first = F.struct(F.array(F.lit(0)), F.lit(0), F.lit(0)).cast("struct<starts array<int>, place int, loss int>")
+    return F.aggregate("loss_mask", first, take)["starts"]
+
+
 def _pack_pool(pool: pa.RecordBatch, limits: Limits, first_id: int) -> Iterator[pa.RecordBatch]:
     lists = [name for name in ("token_ids", "loss_mask") if name in pool.schema.names]
     lengths = pool["token_ids"].value_lengths().to_numpy().astype(np.int64)
