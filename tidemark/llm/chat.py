@@ -109,8 +109,8 @@ def format_conversations(
 
     codec = SharedCodec(turns.sparkSession, tokenizer_file)
     assemble = batch_function(turns.sparkSession, lambda lists: _assemble(lists, codec.get(), template), _FORMATTED)
-    formatted = parts.select("conv_id", F.struct("stretch", "piece").alias("part"), assemble("turns").alias("formatted"))
-    return formatted.select("conv_id", "part", "formatted.*")
+    formatted = parts.withColumn("formatted", assemble("turns"))
+    return formatted.select("conv_id", F.struct("stretch", "piece").alias("part"), "formatted.*")
 
 
 def read_back(formatted: DataFrame, tokenizer_file: str, template: Template = Template()) -> DataFrame:
