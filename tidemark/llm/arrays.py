@@ -66,6 +66,18 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of each list, without a copy; the inverse of ``utf8_bytes``."""
+    buffers = [None, pa.py_buffer((offsets * data.itemsize).astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def id_bytes(token_ids: pa.Array) -> pa.Array:
+    """Each list of ids as little-endian unsigned 32-bit integers."""
+    values, offsets = flatten(token_ids)
+    return as_binary(values.astype("<u4"), offsets)
+
+
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters and offsets of strings without nulls."""
     joined = utf8_bytes(texts)[0].tobytes().decode()

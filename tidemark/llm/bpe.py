@@ -251,9 +251,8 @@ def split_pieces(texts: pa.Array, classes: np.ndarray) -> tuple[pa.Array, np.nda
         starts[found + 1], starts[found + len(ending) + 1] = False, True
 
     data, bounds = arrays.utf8_bytes(texts)[0], np.flatnonzero(starts)
-    byte_bounds = np.flatnonzero(np.r_[(data & 0xC0) != 0x80, True])[bounds].astype(np.int32)
-    buffers = [None, pa.py_buffer(byte_bounds), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers), np.searchsorted(bounds, offsets)
+    byte_bounds = np.flatnonzero(np.r_[(data & 0xC0) != 0x80, True])[bounds]
+    return arrays.as_binary(data, byte_bounds), np.searchsorted(bounds, offsets)
 
 
 _parse = lru_cache(maxsize=1)(Vocabulary.parse)

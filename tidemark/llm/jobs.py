@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 from itertools import chain, groupby, islice, starmap
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import arrays
 from tidemark.llm.bpe import bpe_decode, bpe_encode
 from tidemark.llm.chat import format_conversations, read_back
 from tidemark.llm.jaccard_join import JaccardJoin
@@ -22,7 +19,7 @@ from tidemark.llm.packing import pack_documents
 from tidemark.llm.pivot_search import build_index, search
 from tidemark.llm.quality_classifier import fit_quality_model, score_quality
 from tidemark.llm.quality_rules import BASE_COUNTS, apply_rules, calibrate_rules
-from tidemark.llm.runtime import batch_function, by_key, map_batches
+from tidemark.llm.runtime import by_key, map_batches
 from tidemark.llm.shingles import Similarity
 from tidemark.llm.token_files import read_token_files, write_token_files
 from tidemark.llm.tokenizer import tokenizer_path
@@ -45,6 +42,7 @@ URL_RULES = (
 # Words that mark a host as an example of gambling, adult, pharmacy or advertising spam.
 SPAM_HOST_WORDS = ("ads", "adult", "bet", "bets", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
+_ID_BYTES = 4
 _DIGEST = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 _DIGESTS_PER_BATCH = 1_000
 
@@ -65,11 +63,9 @@ def token_file_index(spark: SparkSession, data_dir: str, output: str | None = No
     """Write all documents as bit-packed token files, and report each one's place and checksum as read back."""
     output = output or new_folder(spark, "tokens")
     write_token_files(read_table(spark, data_dir, "documents"), output, tokenizer_path(WORD_TOKENIZER), end_id)
-    n_tokens = F.size("token_ids").cast("long")
-    checksum = _checksums(spark, F.col("token_ids"), F.array(n_tokens))[0]
-    return read_token_files(spark, output).select(
-        "doc_id", "start", n_tokens.alias("n_tokens"), checksum.alias("ids_crc32")
-    )
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    read = read_token_files(spark, output, with_bytes=True)
+    return read.select("doc_id", "start", n_tokens, F.crc32("token_bytes").alias("ids_crc32"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str, words: int = 3, percent: int = 90) -> DataFrame:
@@ -149,19 +145,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_into_pieces(docs: DataFrame, end_id: int = 1) -> DataFrame:
     """Pack documents and list the sequences piece by piece, each with its checksum and ``token_ids``."""
-    sequences = pack_documents(docs, tokenizer_path(WORD_TOKENIZER), end_id)
-    checksums = _checksums(docs.sparkSession, F.col("token_ids"), F.col("segments.length"))
-    pieces = sequences.withColumn("checksums", checksums).select("*", F.posexplode("segments").alias("place", "piece"))
-    own_ids = F.slice("token_ids", (F.col("piece.offset") + 1).cast("int"), F.col("piece.length").cast("int"))
-    return pieces.select(
-        F.col("piece.example_id").alias("doc_id"),
-        "piece.start",
-        "piece.length",
-        F.col("checksums")[F.col("place")].alias("ids_crc32"),
-        F.col("piece.example_tokens").alias("doc_tokens"),
+    sequences = pack_documents(docs, tokenizer_path(WORD_TOKENIZER), end_id, with_bytes=True)
+    offset, length = F.col("offset").cast("int"), F.col("length").cast("int")
+    return sequences.select("*", F.inline("segments")).select(
+        F.col("example_id").alias("doc_id"),
+        "start",
+        "length",
+        F.crc32(F.substring("token_bytes", _ID_BYTES * offset + 1, _ID_BYTES * length)).alias("ids_crc32"),
+        F.col("example_tokens").alias("doc_tokens"),
         "sequence_id",
-        "piece.offset",
-        own_ids.alias("token_ids"),
+        "offset",
+        F.slice("token_ids", offset + 1, length).alias("token_ids"),
     )
 
 
@@ -175,18 +169,6 @@ def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def _checksums(spark: SparkSession, token_ids: Column, lengths: Column) -> Column:
-    """The CRC-32, over little-endian 32-bit integers, of each of the consecutive runs that make up a list of ids."""
-
-    def checksums(lists: pa.Array, run_lengths: pa.Array) -> pa.Array:
-        ids, (sizes, offsets) = arrays.flatten(lists)[0].astype("<u4"), arrays.flatten(run_lengths)
-        bounds = arrays.offsets_of(sizes).tolist()
-        values = [zlib.crc32(ids[start:end]) for start, end in zip(bounds, bounds[1:], strict=False)]
-        return arrays.to_lists(np.array(values, np.int64), offsets)
-
-    return batch_function(spark, checksums, "array<long>")(token_ids, lengths)
-
-
 def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def digest(conv_id: int | None, parts: Iterator[dict]) -> dict:
         transcript, loss_text, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0

@@ -50,6 +50,7 @@ def pack_examples(
     token_ids: str = "token_ids",
     loss_mask: str | None = None,
     expected_pieces: int | None = None,
+    with_bytes: bool = False,
 ) -> DataFrame:
     """Pack examples into sequences: ``sequence_id``, ``segments``, ``token_ids`` and ``loss_mask``.
 
@@ -61,7 +62,8 @@ def pack_examples(
     Without ``loss_mask`` every token bears loss and none is returned; where a mask is null or too short,
     its tokens bear none. Null tokens are removed, examples without tokens give no segment, and repeated
     rows and rows without an id are packed like any other. ``expected_pieces`` only sizes the pools;
-    without it the pieces are stored and counted first.
+    without it the pieces are stored and counted first. ``with_bytes`` adds ``token_bytes``: the ids once
+    more, as little-endian unsigned 32-bit integers.
     """
     pieces = _cut(_normalized(examples, example_id, token_ids, loss_mask), limits)
     if expected_pieces is None:
@@ -78,9 +80,12 @@ def pack_examples(
             next_id, last_pool = next_id if number == last_pool else number << 32, number
             for sequences in _pack_pool(pool, limits, next_id):
                 next_id += len(sequences)
+                if with_bytes:
+                    sequences = sequences.append_column("token_bytes", arrays.id_bytes(sequences["token_ids"]))
                 yield sequences
 
-    schema = f"sequence_id long, {_SEGMENTS}, token_ids array<int>" + ", loss_mask array<boolean>" * bool(loss_mask)
+    optional = {"loss_mask array<boolean>": loss_mask, "token_bytes binary": with_bytes}
+    schema = ", ".join(["sequence_id long", _SEGMENTS, "token_ids array<int>", *filter(optional.get, optional)])
     return map_batches(by_key(pooled, "pool", *pieces.columns), pack_pools, schema)
 
 
@@ -92,12 +97,14 @@ def pack_documents(
     *,
     doc_id: str = "doc_id",
     text: str = "text",
+    with_bytes: bool = False,
 ) -> DataFrame:
     """Encode whole texts (null is empty), end each with ``end_id``, and pack them as ``pack_examples`` does."""
     texts = docs.select(exact_column(doc_id).alias("example_id"), text_of(text).alias("text"))
     piece_bytes = _BYTES_PER_TOKEN * min(limits.tokens, limits.loss_tokens)
     expected = texts.agg(F.sum(F.floor(F.octet_length("text") / piece_bytes) + 1)).first()[0] or 0
-    return pack_examples(with_token_ids(texts, tokenizer_file, end_id), limits, expected_pieces=expected)
+    examples = with_token_ids(texts, tokenizer_file, end_id)
+    return pack_examples(examples, limits, expected_pieces=expected, with_bytes=with_bytes)
 
 
 def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:

@@ -37,7 +37,9 @@ def batch_function(spark: SparkSession, kernel: Callable[..., pa.Array], result_
     """
 
     def compute(*columns: pa.Array) -> pa.Array:
-        return kernel(*columns)
+        result = kernel(*columns)
+        _release_memory()
+        return result
 
     _prepare(spark)
     return F.arrow_udf(compute, result_type).asNondeterministic()
@@ -47,8 +49,14 @@ def map_batches(
     rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow``, with this package available on the executors."""
+
+    def releasing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            _release_memory()
+
     _prepare(rows.sparkSession)
-    return rows.mapInArrow(kernel, schema)
+    return rows.mapInArrow(lambda batches: kernel(releasing(batches)), schema)
 
 
 def by_key(rows: DataFrame, key: str, *order: str) -> DataFrame:
@@ -99,6 +107,11 @@ def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return batches[0] if len(batches) == 1 else pa.concat_batches(batches)
 
 
+def _release_memory() -> None:
+    """Arrow keeps what it has freed, and Spark keeps its workers, so each would stay as large as it ever was."""
+    pa.default_memory_pool().release_unused()
+
+
 def _prepare(spark: SparkSession) -> None:
     apply_defaults(spark, _BATCH_SETTINGS)
     _ship_package(spark.sparkContext)

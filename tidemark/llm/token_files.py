@@ -89,19 +89,24 @@ def write_token_files(
     return write_table(files.withColumn("start", start), f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``doc_id``, ``start`` (ids before it in the dataset) and ``token_ids`` of every document."""
+def read_token_files(spark: SparkSession, folder: str, with_bytes: bool = False) -> DataFrame:
+    """The ``doc_id``, ``start`` (ids before it in the dataset) and ``token_ids`` of every document.
+
+    ``with_bytes`` adds ``token_bytes``: the ids once more, as little-endian unsigned 32-bit integers.
+    """
     location = filesystem.qualified(spark, folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(location)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with store.open_input_file(f"{root}/{entry['file']}") as source:
-                yield from TokenFile(source).documents(entry["start"])
+                for some in TokenFile(source).documents(entry["start"]):
+                    yield some.append_column("token_bytes", arrays.id_bytes(some["token_ids"])) if with_bytes else some
 
     manifest = spark.read.parquet(f"{folder}/manifest").select("file", "start")
     file_per_task = manifest.repartitionByRange(max(1, manifest.count()), "file")
-    return map_batches(file_per_task, read_files, "doc_id long, start long, token_ids array<int>")
+    schema = "doc_id long, start long, token_ids array<int>" + (", token_bytes binary" if with_bytes else "")
+    return map_batches(file_per_task, read_files, schema)
 
 
 def bits_for(vocabulary_size: int) -> int:
