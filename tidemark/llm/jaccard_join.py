@@ -28,12 +28,13 @@ from tidemark.llm.shingles import ShingleOrder, Similarity
 from tidemark.operators.columns import exact_column
 from tidemark.operators.components import connected_components
 from tidemark.operators.joins import join_lookup, narrow_to_batch, without_batch
-from tidemark.workspace import materialize
+from tidemark.workspace import Scratch, materialize
 
 COUNTERS = 2**21
 BLOCK_SHINGLES = 2**19
 
 _COUNTER_STRIPES = 64
+_COUNTING_TASKS_PER_CORE = 4
 # What a set weighs in a block beyond its shingles, which bounds the number of small sets in it.
 _SET_OVERHEAD = 256
 _MEMBER = "site long, doc_id long, component long, probes boolean, size long, parity binary"
@@ -83,7 +84,8 @@ class JaccardJoin:
         first_links = self._compare(_leaders_and_followers(self._postings), spanning_only=True)
         known = connected_components(first_links).withColumnRenamed("node", "doc_id")
         labelled = self._postings.join(known, "doc_id", "left").withColumn("component", F.coalesce("root", "doc_id"))
-        other_links = self._compare(_unsettled_members(materialize(labelled, "labelled")), spanning_only=True)
+        with Scratch() as scratch:
+            other_links = self._compare(_unsettled_members(scratch.store(labelled, "labelled")), spanning_only=True)
 
         roots = connected_components(first_links.union(other_links))
         lowest = join_lookup(roots, roots.groupBy("root").agg(F.min("node").alias("lowest")), "root")
@@ -93,16 +95,17 @@ class JaccardJoin:
 
     def _compare(self, members: DataFrame, spanning_only: bool) -> DataFrame:
         """The links within each site from a member that ``probes`` to a member of another component."""
-        similarity = self._similarity
-        described = materialize(members.join(self._sets.select("doc_id", "size", "parity"), "doc_id"), "members")
-        screened = map_batches(by_key(_tiles(described), "tile"), lambda rows: _screen(rows, similarity), _MEMBER)
-        likely = materialize(screened.dropDuplicates(["site", "doc_id"]), "likely")
+        similarity, sets = self._similarity, self._sets
+        with Scratch() as scratch:
+            described = scratch.store(members.join(sets.select("doc_id", "size", "parity"), "doc_id"), "members")
+            screened = map_batches(by_key(_tiles(described), "tile"), lambda rows: _screen(rows, similarity), _MEMBER)
+            likely = scratch.store(screened.dropDuplicates(["site", "doc_id"]), "likely")
 
-        wanted = narrow_to_batch(self._docs, likely, ["doc_id"]).withColumn("text_hash", F.xxhash64("text"))
-        tiles = _tiles(likely).join(self._sets.select("doc_id", "text_hash"), "doc_id")
-        with_texts = by_key(tiles.join(wanted, ["doc_id", "text_hash"]), "tile")
-        links = map_batches(with_texts, lambda rows: _verify(rows, similarity, spanning_only), _LINK)
-        return materialize(links, "links")
+            wanted = narrow_to_batch(self._docs, likely, ["doc_id"]).withColumn("text_hash", F.xxhash64("text"))
+            tiles, key = _tiles(likely).join(sets.select("doc_id", "text_hash"), "doc_id"), ["doc_id", "text_hash"]
+            with_texts = by_key(tiles.join(wanted.dropDuplicates(key), key), "tile")
+            links = map_batches(with_texts, lambda rows: _verify(rows, similarity, spanning_only), _LINK)
+            return materialize(links, "links")
 
 
 def drop_near_duplicates(
@@ -127,11 +130,12 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     profile = batch_function(docs.sparkSession, describe, "struct<size long, fingerprint binary, parity binary>")
     described = docs.select("doc_id", F.struct(F.xxhash64("text").alias("text_hash"), profile("text").alias("set")))
     per_id = described.toDF("doc_id", "text").groupBy("doc_id").agg(F.min("text").alias("text"))
-    profiles = materialize(per_id.select("doc_id", "text.text_hash", "text.set.*"), "profiles")
-    firsts = profiles.where("size > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    represented = join_lookup(profiles, firsts, "fingerprint", "left")
-    representative = F.coalesce("first", "doc_id").alias("representative")
-    return materialize(represented.select("doc_id", "text_hash", "size", "parity", representative), "profiles")
+    with Scratch() as scratch:
+        profiles = scratch.store(per_id.select("doc_id", "text.text_hash", "text.set.*"), "profiles")
+        firsts = profiles.where("size > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+        represented = join_lookup(profiles, firsts, "fingerprint", "left")
+        representative = F.coalesce("first", "doc_id").alias("representative")
+        return materialize(represented.select("doc_id", "text_hash", "size", "parity", representative), "profiles")
 
 
 def _shingle_order(docs: DataFrame, similarity: Similarity, n_counters: int) -> ShingleOrder:
@@ -146,7 +150,9 @@ def _shingle_order(docs: DataFrame, similarity: Similarity, n_counters: int) ->
             bounds = np.arange(0, n_counters + 1, n_counters // _COUNTER_STRIPES)
             yield pa.record_batch({"start": bounds[:-1], "counts": arrays.to_lists(counters, bounds)})
 
-    stripes = map_batches(docs.select("text"), count, "start long, counts array<float>").groupBy("start")
+    # Every task sends a whole table, so their number should follow the cluster's size and not the corpus's.
+    texts = docs.select("text").coalesce(_COUNTING_TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism)
+    stripes = map_batches(texts, count, "start long, counts array<float>").groupBy("start")
     totals = stripes.agg(vector_to_array(Summarizer.sum(array_to_vector("counts"))).alias("counts")).toArrow()
     counters = arrays.flatten(totals.sort_by("start")["counts"].combine_chunks())[0]
     return ShingleOrder.from_counters(counters if len(counters) else np.zeros(n_counters))
