@@ -22,7 +22,7 @@ from tidemark.llm.labels import labelled
 from tidemark.llm.runtime import batch_function, unused_name
 from tidemark.llm.text_statistics import text_counts
 from tidemark.operators.columns import exact_column
-from tidemark.operators.joins import broadcast_if_small
+from tidemark.operators.joins import join_small
 from tidemark.workspace import materialize
 
 MIN_WORDS = 50
@@ -106,10 +106,9 @@ def apply_rules(docs: DataFrame, calibration: Calibration, text: str = "text", s
     more than ``MAX_REPEAT_PERCENT`` is repeated. Every row is judged by itself, so repeats are judged alike.
     """
     key, relaxation, counts = (unused_name(docs, name) for name in ("rule_stratum", "relaxation", "counts"))
-    rungs = calibration.strata.select(F.col("stratum").alias(key), F.col("relaxation").alias(relaxation))
-    counted = docs.withColumn(counts, text_counts(docs.sparkSession, text))
-    is_own_stratum = exact_column(stratum).cast("string").eqNullSafe(F.col(key))
-    joined = counted.join(broadcast_if_small(rungs), is_own_stratum, "left")
+    rungs = calibration.strata.select(_stratum_key("stratum"), "relaxation").toDF(key, relaxation)
+    keyed = docs.withColumn(key, _stratum_key(stratum))
+    joined = join_small(keyed, rungs, key, "left").withColumn(counts, text_counts(docs.sparkSession, text))
 
     breaches = _breaches(F.col(counts), calibration.cutoffs, F.col(relaxation))
     names = F.array(*[F.when(is_broken, rule) for rule, is_broken in breaches.items()]).cast("array<string>")
@@ -127,6 +126,11 @@ def binomial_cdf(successes: int, trials: int, probability: float) -> float:
     return min(1.0, float(np.exp(np.logaddexp.reduce(log_terms))))
 
 
+def _stratum_key(column: str) -> Column:
+    """A join key under which null is a stratum like any other."""
+    return F.coalesce(F.concat(F.lit("="), exact_column(column).cast("string")), F.lit(""))
+
+
 def _fails_base(counts: Column) -> Column:
     return (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"])
 
