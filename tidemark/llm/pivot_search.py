@@ -28,7 +28,7 @@ BLOCK_VALUES = 2**19
 QUERIES_PER_BLOCK = 1_024
 LARGEST_COMPONENT = 1e18
 
-_FIRST_ROUND = 64
+_FIRST_BATCH = 64
 # Distances are stored in single precision; this share of the largest distance covers their rounding.
 _SLACK = 1e-6
 
@@ -147,7 +147,7 @@ def best_in_bound_order(
     slack = _SLACK * (np.sqrt(norm_squared) + 2 * np.sqrt(radius_squared))
     best, scores, done, end = order[:0], np.empty(0), 0, len(order)
     while done < end:
-        batch = order[done : min(end, 3 * done + max(k, _FIRST_ROUND))]
+        batch = order[done : min(end, 3 * done + max(k, _FIRST_BATCH))]
         batch_scores, done = rows[batch] @ query, done + len(batch)
         competes = batch_scores >= (scores[-1] if len(scores) == k else -np.inf)
         best, scores = np.concatenate([best, batch[competes]]), np.concatenate([scores, batch_scores[competes]])

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-import io
 import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tidemark
 from tidemark.operators.columns import exact_column
 from tidemark.session import apply_defaults
-from tidemark.sources import filesystem
-from tidemark.workspace import new_folder
 
 # The working arrays of a batch are some tens of times its size.
 _BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20)}
@@ -38,7 +36,7 @@ def batch_function(spark: SparkSession, kernel: Callable[..., pa.Array], result_
 
     def compute(*columns: pa.Array) -> pa.Array:
         result = kernel(*columns)
-        _release_memory()
+        release_memory()
         return result
 
     _prepare(spark)
@@ -53,7 +51,7 @@ def map_batches(
     def releasing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch
-            _release_memory()
+            release_memory()
 
     _prepare(rows.sparkSession)
     return rows.mapInArrow(lambda batches: kernel(releasing(batches)), schema)
@@ -103,15 +101,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    return batches[0] if len(batches) == 1 else pa.concat_batches(batches)
-
-
-def _release_memory() -> None:
+def release_memory() -> None:
     """Arrow keeps what it has freed, and Spark keeps its workers, so each would stay as large as it ever was."""
     pa.default_memory_pool().release_unused()
 
 
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    return batches[0] if len(batches) == 1 else pa.concat_batches(batches)
+
+
 def _prepare(spark: SparkSession) -> None:
     apply_defaults(spark, _BATCH_SETTINGS)
     _ship_package(spark.sparkContext)
@@ -119,11 +117,13 @@ def _prepare(spark: SparkSession) -> None:
 
 @cache
 def _ship_package(context: SparkContext) -> None:
-    """Send this package's source to the executors, through the shared folder, once per application."""
-    spark, root, archive = SparkSession(context), Path(tidemark.__file__).parent, io.BytesIO()
+    """Send this package's source to the executors, once per application.
+
+    Spark serves the archive itself, also to executors that join later, so it is kept among Spark's own files.
+    """
+    root = Path(tidemark.__file__).parent
+    archive = Path(SparkFiles.getRootDirectory()) / f"tidemark-{uuid4().hex}.zip"
     with zipfile.ZipFile(archive, "w") as package:
         for source in sorted(root.rglob("*.py")):
             package.write(source, source.relative_to(root.parent))
-    path = f"{new_folder(spark, 'source')}.zip"
-    filesystem.write_bytes(spark, path, archive.getvalue())
-    context.addPyFile(path)
+    context.addPyFile(str(archive))

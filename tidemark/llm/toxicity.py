@@ -35,7 +35,7 @@ _TRIGRAM_BITS = 15
 _WINDOWS_PER_PASS = 1_024
 # A word's share of toxic documents is smoothed as if it had been seen in this many average ones as well.
 _PRIOR_DOCUMENTS = 10
-_ROUNDS, _STEPS_PER_ROUND, _WINDOWS_PER_STEP = 6, 50, 96
+_EPOCHS, _STEPS_PER_EPOCH, _WINDOWS_PER_STEP = 6, 50, 96
 _NETWORK_RATE, _EMBEDDING_RATE, _WEIGHT_DECAY = 0.02, 1.0, 0.02
 # Toxic windows per clean one in a training step.
 _TRAINING_ODDS = 0.5
@@ -198,13 +198,13 @@ class _Trainer:
         worst = self._windows.highest(self._evidence[:, 0][self._codes][places].max(axis=0))[0]
         by_class = [np.flatnonzero(self._labels == value) for value in (0, 1)]
         n_toxic = round(_WINDOWS_PER_STEP * _TRAINING_ODDS / (1 + _TRAINING_ODDS))
-        for number in range(_ROUNDS):
+        for number in range(_EPOCHS):
             if number:
                 table = self._features(np.arange(len(self._evidence)))[0]
                 worst = self._windows.worst(self._model.weights, table, self._codes)[0]
-            for _ in range(_STEPS_PER_ROUND):
+            for _ in range(_STEPS_PER_EPOCH):
                 drawn = np.concatenate([*map(self._random.choice, by_class, (_WINDOWS_PER_STEP - n_toxic, n_toxic))])
-                self._step(worst[drawn], self._labels[drawn], 1 - number / _ROUNDS)
+                self._step(worst[drawn], self._labels[drawn], 1 - number / _EPOCHS)
 
     def _features(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, _Trigrams]:
         entries = np.where(self._is_known[rows], rows // 2 + 1, 0)
