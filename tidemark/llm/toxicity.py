@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import arrays, recurrent
 from tidemark.llm.labels import labelled
-from tidemark.llm.runtime import batch_function, text_of
+from tidemark.llm.runtime import batch_function, release_memory, text_of
 from tidemark.llm.shingles import shingle_sets
 from tidemark.operators.columns import exact_column
 from tidemark.workspace import materialize
@@ -40,6 +41,8 @@ _NETWORK_RATE, _EMBEDDING_RATE, _WEIGHT_DECAY = 0.02, 1.0, 0.02
 # Toxic windows per clean one in a training step.
 _TRAINING_ODDS = 0.5
 _SKETCH_SHINGLES = 8
+# Work on the whole sample is done in this many parts, to keep its temporary arrays small.
+_PARTS = 32
 
 
 @dataclass(frozen=True)
@@ -115,9 +118,10 @@ def train(texts: pa.Array, labels: np.ndarray, toxic_odds: float, seed: int = 0)
     """Fit a model to a sample from a corpus that has ``toxic_odds`` toxic documents per clean one."""
     random, is_original = np.random.default_rng(seed), _originals(texts)
     words, labels = _normalized_words(texts.filter(is_original)), labels[is_original]
-    occurrences = np.unique_counts(arrays.owners(words.offsets) << 32 | words.codes).values
     documents = np.zeros((len(words.distinct) + 1, 2), np.float32)
-    np.add.at(documents, ((occurrences & 0xFFFFFFFF) + 1, labels[occurrences >> 32]), np.float32(1))
+    for codes, label in zip(np.split(words.codes, words.offsets[1:-1]), labels, strict=False):
+        documents[codes + 1, label] += 1
+    release_memory()
     model = ToxicityModel(
         words.distinct,
         documents,
@@ -194,13 +198,15 @@ class _Trainer:
 
     def run(self) -> None:
         """Start from the windows with the most telling word, and then let the network choose."""
-        places = self._windows.words(np.arange(self._windows.offsets[-1]))[0]
-        worst = self._windows.highest(self._evidence[:, 0][self._codes][places].max(axis=0))[0]
+        parts = np.array_split(np.arange(self._windows.offsets[-1]), _PARTS)
+        telling = [self._evidence[self._codes[self._windows.words(some)[0]], 0].max(axis=0) for some in parts]
+        worst = self._windows.highest(np.concatenate(telling))[0]
         by_class = [np.flatnonzero(self._labels == value) for value in (0, 1)]
         n_toxic = round(_WINDOWS_PER_STEP * _TRAINING_ODDS / (1 + _TRAINING_ODDS))
         for number in range(_EPOCHS):
             if number:
-                table = self._features(np.arange(len(self._evidence)))[0]
+                parts = np.array_split(np.arange(len(self._evidence)), _PARTS)
+                table = np.concatenate([self._features(rows)[0] for rows in parts])
                 worst = self._windows.worst(self._model.weights, table, self._codes)[0]
             for _ in range(_STEPS_PER_EPOCH):
                 drawn = np.concatenate([*map(self._random.choice, by_class, (_WINDOWS_PER_STEP - n_toxic, n_toxic))])
@@ -246,7 +252,9 @@ def _normalized_words(texts: pa.Array) -> arrays.Words:
 def _originals(texts: pa.Array) -> np.ndarray:
     """Which texts are no near copy of an earlier one. Copies would make all their words look telling."""
     seen, is_original = set(), np.empty(len(texts), bool)
-    for at, shingles in enumerate(shingle_sets(texts, 5)):
+    step = 1 + len(texts) // _PARTS
+    sets = chain.from_iterable(shingle_sets(texts[at : at + step], 5) for at in range(0, len(texts), step))
+    for at, shingles in enumerate(sets):
         sketch = set(shingles[:_SKETCH_SHINGLES].tolist())
         is_original[at] = 2 * len(sketch & seen) <= len(sketch)
         seen |= sketch
