@@ -1,7 +1,7 @@
 """The payload tracker as a table in an SQL database.
 
 Spark's JDBC writer only inserts. So the executors insert each batch into a staging table, in
-parallel and through bound parameters. Two set-based statements then delete the rows that it beats and
+parallel and through bound parameters. Two set-based statements then update the rows that it beats and
 insert those that are missing, in one transaction. Document text never becomes part of a statement.
 """
 
@@ -46,11 +46,11 @@ _COLUMNS = """
     key_digest VARCHAR(64) NOT NULL, row_key {text} NOT NULL, kind {text} NOT NULL, payload {text} NOT NULL,
     doc_version BIGINT, tie_break VARCHAR(4000) NOT NULL"""
 
-_DELETE_BEATEN = """
-    DELETE FROM {table} WHERE key_digest IN (
-        SELECT s.key_digest FROM {staging} s JOIN {table} t ON t.key_digest = s.key_digest
-        WHERE {keys} AND (t.doc_version IS NULL OR s.doc_version > t.doc_version
-                          OR (s.doc_version = t.doc_version AND s.tie_break >= t.tie_break)))"""
+_UPDATE_BEATEN = """
+    MERGE INTO {table} t USING {staging} s ON t.key_digest = s.key_digest AND {keys}
+    WHEN MATCHED AND (t.doc_version IS NULL OR s.doc_version > t.doc_version
+                      OR (s.doc_version = t.doc_version AND s.tie_break >= t.tie_break))
+        THEN UPDATE SET kind = s.kind, payload = s.payload, doc_version = s.doc_version, tie_break = s.tie_break"""
 
 _INSERT_ALL = """
     INSERT INTO {table} (key_digest, row_key, kind, payload, doc_version, tie_break)
@@ -162,7 +162,7 @@ class DatabaseTracker:
         A batch's staging table is named after it, so one that a killed run left is cleared
         by the repeat. Batches without a name share one, and must not run at the same time.
         """
-        self._apply(rows, batch or "", [_DELETE_BEATEN, _INSERT_MISSING], self.settings.transactions)
+        self._apply(rows, batch or "", [_UPDATE_BEATEN, _INSERT_MISSING], self.settings.transactions)
 
     def _apply(self, rows: DataFrame, batch: str, statements: list[str], transactions: int) -> None:
         offers = merge_rows(rows).select(

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.log_lines import event_time, is_error, severity_class
 from tidemark.functions.timestamps import floor_time, hour_start
 from tidemark.operators.columns import with_computed
-from tidemark.sources.batch_table import BatchTable
+from tidemark.sources.batch_table import BatchTable, Upkeep
 from tidemark.sources.stores import latest_table
 from tidemark.streaming.subscription import Subscription
 
@@ -62,9 +62,9 @@ def alert_on_bursts(
 
 
 def session_table(spark: SparkSession, path: str, gap: timedelta = SESSION_GAP) -> BatchTable:
-    """Each file's periods of activity. Merging joins the periods of different batches."""
+    """Each file's periods of activity. Merging adds up the periods of different batches, so it takes one writer."""
     schema = "file_name string, session_start timestamp_ntz, session_end timestamp_ntz, changes bigint, errors bigint"
-    return BatchTable(spark, path, schema, lambda spans: merge_sessions(spans, gap))
+    return BatchTable(spark, path, schema, lambda spans: merge_sessions(spans, gap), upkeep=Upkeep())
 
 
 def track_sessions(changes: DataFrame, table: BatchTable, subscription: Subscription) -> StreamingQuery:
