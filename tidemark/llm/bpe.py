@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Regex, normalizers
 
 from tidemark.llm import arrays
-from tidemark.llm.runtime import batch_function, text_of
+from tidemark.llm.runtime import batch_function, text_of, worker_state
 from tidemark.llm.tokenizer import Memo
 from tidemark.operators.columns import exact_column
 
@@ -218,12 +218,11 @@ class SharedCodec:
 
     def __init__(self, spark: SparkSession, tokenizer_file: str):
         vocabulary = _parse(Path(tokenizer_file).read_text(encoding="utf-8"))
-        self.vocabulary_size = len(vocabulary.token_bytes)
         self._vocabulary = spark.sparkContext.broadcast(vocabulary)
 
     def get(self) -> Codec:
         """This worker's codec, whose memo serves task after task."""
-        return _codec(self._vocabulary.value)
+        return worker_state(Codec, self._vocabulary.value)
 
 
 def split_pieces(texts: pa.Array, classes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -256,7 +255,6 @@ def split_pieces(texts: pa.Array, classes: np.ndarray) -> tuple[pa.Array, np.nda
 
 
 _parse = lru_cache(maxsize=1)(Vocabulary.parse)
-_codec = lru_cache(maxsize=1)(Codec)
 
 
 def _byte_alphabet() -> list[str]:

@@ -153,9 +153,12 @@ def _shingle_order(docs: DataFrame, similarity: Similarity, n_counters: int) ->
     # Every task sends a whole table, so their number should follow the cluster's size and not the corpus's.
     texts = docs.select("text").coalesce(_COUNTING_TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism)
     stripes = map_batches(texts, count, "start long, counts array<float>").groupBy("start")
-    totals = stripes.agg(vector_to_array(Summarizer.sum(array_to_vector("counts"))).alias("counts")).toArrow()
-    counters = arrays.flatten(totals.sort_by("start")["counts"].combine_chunks())[0]
-    return ShingleOrder.from_counters(counters if len(counters) else np.zeros(n_counters))
+    totals = stripes.agg(vector_to_array(Summarizer.sum(array_to_vector("counts")), "float32").alias("counts"))
+    counters = np.zeros(n_counters, np.float32)
+    for batch in totals.toArrow().to_batches():
+        for start, counts in zip(batch["start"].to_pylist(), batch["counts"], strict=True):
+            counters[start : start + len(counts)] = counts.values
+    return ShingleOrder.from_counters(counters)
 
 
 def _postings(docs: DataFrame, order: ShingleOrder, similarity: Similarity) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import sys
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from functools import cache, lru_cache
 from pathlib import Path
+from typing import TypeVar
 from uuid import uuid4
 
 import numpy as np
@@ -19,8 +20,10 @@ import tidemark
 from tidemark.operators.columns import exact_column
 from tidemark.session import apply_defaults
 
+State = TypeVar("State")
+
 # The working arrays of a batch are some tens of times its size.
-_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20)}
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 2**20)}
 
 
 def text_of(column: str) -> Column:
@@ -35,7 +38,10 @@ def batch_function(spark: SparkSession, kernel: Callable[..., pa.Array], result_
     """
 
     def compute(*columns: pa.Array) -> pa.Array:
+        uses = _state_uses()
         result = kernel(*columns)
+        if _state_uses() == uses:
+            worker_state.cache_clear()
         release_memory()
         return result
 
@@ -57,6 +63,12 @@ def map_batches(
     return rows.mapInArrow(lambda batches: kernel(releasing(batches)), schema)
 
 
+@lru_cache(maxsize=1)
+def worker_state(build: Callable[[Hashable], State], argument: Hashable) -> State:
+    """``build(argument)``, kept from task to task, until the worker runs a column function that doesn't need it."""
+    return build(argument)
+
+
 def by_key(rows: DataFrame, key: str, *order: str) -> DataFrame:
     """The rows with each key in one partition, sorted as ``runs_of`` needs them."""
     return rows.repartition(key).sortWithinPartitions(key, *order)
@@ -106,6 +118,10 @@ def release_memory() -> None:
     pa.default_memory_pool().release_unused()
 
 
+def _state_uses() -> int:
+    return worker_state.cache_info().hits + worker_state.cache_info().misses
+
+
 def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return batches[0] if len(batches) == 1 else pa.concat_batches(batches)
 

@@ -67,7 +67,7 @@ def write_token_files(
         raise FileExistsError(f"{folder} is not empty")
     filesystem.make_folder(spark, folder)
     location, tokenizer = filesystem.qualified(spark, folder), LibraryTokenizer(spark, tokenizer_file)
-    bits = bits_for(max(tokenizer.vocabulary_size, (end_id or 0) + 1))
+    bits = bits_for(max(tokenizer.vocabulary_size(), (end_id or 0) + 1))
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(location)

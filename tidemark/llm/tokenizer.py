@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from tidemark.llm import arrays
-from tidemark.llm.runtime import batch_function, text_of
+from tidemark.llm.runtime import batch_function, release_memory, text_of, worker_state
 
 MEMO_WORDS = 2_000_000
 
@@ -50,7 +49,9 @@ class Memo:
         missing = np.flatnonzero(places < 0)
         if len(missing):
             places[missing] = len(self._words) + np.arange(len(missing))
+            release_memory()
             self._ids = pa.concat_arrays([self._ids, self._encode(distinct.take(missing))])
+            release_memory()
             self._words = pa.concat_arrays([self._words, words.take(missing)])
         return self._ids.take(places)
 
@@ -63,13 +64,15 @@ class LibraryTokenizer:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        definition = Path(path).read_text(encoding="utf-8")
-        self.vocabulary_size = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
-        self._definition = spark.sparkContext.broadcast(definition)
+        self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+
+    def vocabulary_size(self) -> int:
+        """One more than the highest id."""
+        return max(Tokenizer.from_str(self._definition.value).get_vocab().values()) + 1
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.ListArray:
         """The ids of each text, followed by ``end_id`` if one is given."""
-        ids = _encoder(self._definition.value).encode(texts)
+        ids = worker_state(_Encoder, self._definition.value).encode(texts)
         if end_id is None:
             return ids
         values, offsets = arrays.flatten(ids)
@@ -124,9 +127,3 @@ class _Encoder:
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
         ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return arrays.to_lists(np.fromiter(chain.from_iterable(ids), np.int32), arrays.offsets_of([*map(len, ids)]))
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    """One encoder per Python worker, so that its memo serves task after task."""
-    return _Encoder(definition)
