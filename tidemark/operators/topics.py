@@ -79,10 +79,11 @@ def match_topics(changes: DataFrame, topics: DataFrame) -> DataFrame:
 
     offered = F.explode(F.array(*shapes).cast("array<struct<head int, by_severity boolean>>"))
     offers = changes.withColumn("_shape", offered).withColumn("_offer", _offer("file_name", F.col("_shape")))
-    side = conditions.selectExpr("_offer", "file_prefix AS _prefix", "needle AS _needle", "_topics")
+    side = conditions.withColumnsRenamed({"file_prefix": "_prefix", "severity": "_wanted", "needle": "_needle"})
+    has_severity = F.col("_wanted").isNull() | (F.col("severity") == F.col("_wanted"))
     has_prefix = F.col("_prefix").isNull() | F.col("file_name").startswith(F.col("_prefix"))
     has_needle = F.col("_needle").isNull() | F.col("message").contains(F.col("_needle"))
-    matches = join_small(offers, side, "_offer").where(has_prefix & has_needle)
+    matches = join_small(offers, side.drop("_shape"), "_offer").where(has_severity & has_prefix & has_needle)
     return matches.select(F.inline("_topics"), *changes.columns)
 
 
@@ -110,6 +111,5 @@ def blank_unlisted_fields(matches: DataFrame, fields: Sequence[str]) -> DataFram
 
 def _offer(name: str, shape: Column) -> Column:
     """The join key of a file name or prefix and of the severity, as far as conditions of that shape look at them."""
-    head = F.left(F.coalesce(name, F.lit("")), shape["head"])
-    severity = F.when(shape["by_severity"], F.concat(F.lit("="), "severity")).otherwise("")
-    return F.concat(shape["head"].cast("string"), F.lit(":"), F.length(head).cast("string"), F.lit(":"), head, severity)
+    head = F.substring(F.coalesce(name, F.lit("")), 1, shape["head"])
+    return F.xxhash64(shape["head"], shape["by_severity"], head, F.when(shape["by_severity"], F.col("severity")))
