@@ -23,7 +23,7 @@ from tidemark.session import apply_defaults
 State = TypeVar("State")
 
 # The working arrays of a batch are some tens of times its size.
-_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 2**20)}
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(3 * 2**20)}
 
 
 def text_of(column: str) -> Column:
