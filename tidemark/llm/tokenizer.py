@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from tidemark.llm import arrays
+from tidemark.llm.plain_words import StemEncoder, has_plain_words, split_stems
 from tidemark.llm.runtime import batch_function, release_memory, text_of, worker_state
 
 MEMO_WORDS = 2_000_000
@@ -94,6 +95,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._separator = next(iter(self._tokenizer.get_added_tokens_decoder().items()), None)
+        self._stems = StemEncoder(self._tokenizer) if has_plain_words(definition) else None
         self._memo = Memo(self._encode_words) if self._drops_white_space() else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -109,8 +111,18 @@ class _Encoder:
         )
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        calls = (words[at : at + _WORDS_PER_CALL].to_pylist() for at in range(0, len(words), _WORDS_PER_CALL))
-        return pa.concat_arrays([self._encode_joined(call) for call in calls])
+        calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+        return pa.concat_arrays([self._encode_by_stems(call) for call in calls])
+
+    def _encode_by_stems(self, words: pa.Array) -> pa.ListArray:
+        """Encode the stems with the model alone, where that gives the same ids, and all else in full."""
+        if self._stems is not None:
+            stems, rests = (part.dictionary_encode() for part in split_stems(words))
+            if (stem_ids := self._stems.encode(stems.dictionary)) is not None:
+                parts = pa.concat_arrays([stem_ids, self._encode_joined(rests.dictionary.to_pylist())])
+                in_turn = np.column_stack([stems.indices.to_numpy(), len(stem_ids) + rests.indices.to_numpy()]).ravel()
+                return arrays.regroup(parts.take(in_turn), np.arange(0, len(in_turn) + 1, 2))
+        return self._encode_joined(words.to_pylist())
 
     def _encode_joined(self, words: list[str]) -> pa.ListArray:
         """Encode many words as one text, parted by an added token, which halves the library's overhead."""
