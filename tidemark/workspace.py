@@ -14,6 +14,8 @@ from tidemark.session import is_local
 from tidemark.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# The most buckets that Spark allows a table by default.
+MAX_BUCKETS = 100_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,6 +47,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, purpose))
 
 
+def materialize_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like ``materialize``, for bulky rows that a join on ``key`` then finds in place, without shuffling them.
+
+    Only a catalog table can have buckets. Its entry is dropped at once, which leaves the files.
+    """
+    spark, name = rows.sparkSession, f"tidemark_{uuid4().hex}"
+    writer = rows.write.bucketBy(buckets, key).options(path=new_folder(spark, f"{key}-buckets"), compression="zstd")
+    writer.saveAsTable(name, "parquet")
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 class Scratch:
     """Working tables that are deleted when the ``with`` block ends, or sooner. It deletes only what it stored."""
 
