@@ -1,5 +1,6 @@
 """Operators that turn a raw corpus into training data for language models.
 
 Unlike the rest of the library these run numpy and Arrow code on the executors, which therefore need
-numpy, pyarrow, tokenizers and xxhash. An operator that adds a column replaces one of the same name.
+numpy, pyarrow, tokenizers, sentencepiece, pyahocorasick and xxhash. An operator that adds a column
+replaces one of the same name.
 """

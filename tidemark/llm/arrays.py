@@ -31,6 +31,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def cuts(offsets: np.ndarray, size: int) -> np.ndarray:
+    """The bounds of runs of whole lists, each of which has fewer than ``size`` values before its last list."""
+    return np.unique(np.r_[0, np.searchsorted(offsets, np.arange(0, offsets[-1], size)), len(offsets) - 1])
+
+
 def sums(values: np.ndarray, offsets: np.ndarray, dtype: type = np.int64) -> np.ndarray:
     """The sum of each list; zero for an empty one."""
     totals = np.zeros((len(offsets) - 1, *values.shape[1:]), dtype)

@@ -15,11 +15,14 @@ from tidemark.llm.bpe import bpe_decode, bpe_encode
 from tidemark.llm.chat import format_conversations, read_back
 from tidemark.llm.jaccard_join import JaccardJoin
 from tidemark.llm.labels import is_held_out
+from tidemark.llm.lexical_search import Bm25, rank_documents
+from tidemark.llm.merkle import MerkleManifest, hash_of, siblings_of
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.pivot_search import build_index, search
 from tidemark.llm.quality_classifier import fit_quality_model, score_quality
 from tidemark.llm.quality_rules import BASE_COUNTS, apply_rules, calibrate_rules
 from tidemark.llm.runtime import by_key, map_batches
+from tidemark.llm.sentence_pieces import decode_pieces, encode_pieces
 from tidemark.llm.shingles import Similarity
 from tidemark.llm.token_files import read_token_files, write_token_files
 from tidemark.llm.tokenizer import tokenizer_path
@@ -30,6 +33,7 @@ from tidemark.workspace import new_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 QUALITY_THRESHOLD = 0.5
 TOXICITY_THRESHOLD = 0.7
 
@@ -91,12 +95,25 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again, reporting digests of the ids and the text."""
     tokenizer = tokenizer_path(BYTE_TOKENIZER)
     encoded = bpe_encode(read_table(spark, data_dir, "documents"), tokenizer).select("doc_id", "token_ids")
-    return bpe_decode(encoded, tokenizer).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return _round_trip_digests(bpe_decode(encoded, tokenizer))
+
+
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with a SentencePiece model and decode it again, reporting digests of ids and text."""
+    model = tokenizer_path(PIECE_MODEL)
+    return _round_trip_digests(decode_pieces(encode_pieces(read_table(spark, data_dir, "documents"), model), model))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, k: int = 20, b_percent: int = 25) -> DataFrame:
+    """Rank all documents for each benchmark item by BM25, to find those that may have leaked it."""
+    docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return rank_documents(docs, items, k, Bm25(b_percent=b_percent))
+
+
+def manifest_audit(docs: DataFrame, copy: DataFrame, fanout: int = 3) -> DataFrame:
+    """Build the manifest of ``docs``, and check a ``copy`` of them against it row by row."""
+    checked = MerkleManifest(docs, fanout).verify(copy)
+    return checked.withColumn("proof", hash_of(siblings_of(F.col("proof")))).withColumnRenamed("proof", "proof_sha256")
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +181,15 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~is_held_out())
 
 
+def _round_trip_digests(decoded: DataFrame) -> DataFrame:
+    return decoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
