@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -38,6 +39,21 @@ class Topic:
         """The changes that match, with the topic's fields."""
         return topic_fields(topic_filter(changes, self.query), self.fields)
 
+    def payload_fields(self, changes: DataFrame) -> list[str]:
+        """The listed fields alone, of which a payload needs at least one."""
+        if not (names := listed_fields(changes, self.fields)):
+            raise ValueError(f"the field list {self.fields!r} names no field of the feed")
+        return names
+
+
+def topic_folder(root: str, topic_id: str) -> str:
+    """A topic's own folder under ``root``. Its id may hold letters, digits, ``_``, ``.`` and ``-``."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", topic_id or ""):
+        raise ValueError(f"{topic_id!r} can't serve as a topic id")
+    if not root:
+        raise ValueError("a topic needs a checkpoint location")
+    return f"{root.rstrip('/')}/{topic_id}"
+
 
 def topic_filter(changes: DataFrame, query: Column | str = MATCH_ALL) -> DataFrame:
     """The changes that match ``query``, which sees all their fields."""

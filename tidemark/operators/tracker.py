@@ -66,15 +66,14 @@ def merge_rows(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["row_key"], ["doc_version", "tie_break"])
 
 
-def tracker_growth(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row: the ``tracker_keys`` that there are after a batch, the ``new_keys`` and the ``updated_keys``.
+def tracker_growth(before: DataFrame, offers: DataFrame) -> DataFrame:
+    """One row: the ``new_keys`` and the ``updated_keys`` that one offer per key makes in the rows ``before``.
 
-    A key is updated if its version has risen or is no longer null.
+    A key is updated if its version rises or is no longer null.
     """
     old = before.select("row_key", F.struct("doc_version").alias("old"))
-    new = after.select("row_key", F.struct("doc_version").alias("new"))
+    new = offers.select("row_key", F.struct("doc_version").alias("new"))
     return new.join(old, "row_key", "left").agg(
-        F.count("*").alias("tracker_keys"),
         F.count_if(F.col("old").isNull()).alias("new_keys"),
         F.count_if(F.col("new") > F.col("old")).alias("updated_keys"),
     )

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import MISSING, fields
 
 from pyspark.sql import SparkSession
 
@@ -44,3 +45,11 @@ def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
     finally:
         for key in applied:
             spark.conf.unset(key)
+
+
+def require_settings(settings: object) -> None:
+    """Refuse a dataclass of settings in which one that has no default is None or empty."""
+    given = {field.name: getattr(settings, field.name) for field in fields(settings) if field.default is MISSING}
+    missing = [name for name, value in given.items() if value is None or (isinstance(value, Sequence) and not value)]
+    if missing:
+        raise ValueError(f"missing settings: {', '.join(missing)}")

@@ -4,15 +4,21 @@ Every write goes to a folder of its own and counts once Spark has put ``_SUCCESS
 overwritten, so a failed write leaves the table as it was, and a write costs as much as its batch,
 not as much as the table. Readers merge the folders. A folder that merges others names them in a
 small manifest, and from then on is read in their place.
+
+The manifests also tell when each folder was retired, so any run knows which ones no reader can still have open.
+A process deletes those of them that it wrote itself, through whichever table object. It never deletes what
+another process wrote: ``expired`` lists that for whoever operates the storage.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import re
 import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import count, filterfalse, takewhile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +31,13 @@ Merge = Callable[[DataFrame], DataFrame]
 
 _COMMITTED = "_SUCCESS"
 _MANIFEST = "_REPLACES"
+_OWNER = "_WRITER"
 _WHOLE, _MERGED = "whole-", "merged-"
 _BATCH, _UNNAMED, _BATCHES = "batch-", "unnamed-", "batches-"
 
+# The folders that this process has created in tables with upkeep. Nothing else is ever deleted.
+_written_here: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Upkeep:
@@ -39,8 +49,7 @@ class Upkeep:
 
     Attributes:
         max_folders: How many folders readers may have to merge before upkeep sets in.
-        grace_seconds: How long replaced folders stay for readers that have them open. A table object
-            only ever deletes folders that it wrote itself.
+        grace_seconds: How long replaced folders stay for readers that have them open.
     """
 
     max_folders: int = 8
@@ -49,12 +58,25 @@ class Upkeep:
 
 @dataclass(frozen=True)
 class _State:
-    """The committed folders, those that readers open, and the last batch of each stream that was merged away."""
+    """What a table's folder holds.
+
+    Attributes:
+        committed: The folders that are complete, with the time at which they became so.
+        live: Those of them that readers open.
+        retired: The labels that were replaced, with the time.
+        marks: Each stream's last batch that was merged away.
+    """
 
-    committed: list[str]
+    committed: dict[str, float]
     live: list[str]
+    retired: dict[str, float]
     marks: dict[str, int]
 
+    def expired(self, grace_seconds: float) -> list[str]:
+        """The committed folders that were replaced at least that long ago."""
+        deadline = time.time() - grace_seconds
+        return [folder for folder in self.committed if self.retired.get(_label(folder), math.inf) <= deadline]
+
 
 class BatchTable:
     """A table stored as one folder per batch, called ``<label>.<attempt>``.
@@ -84,12 +106,13 @@ class BatchTable:
         self._merge = merge or (lambda rows: rows)
         self._file_format = file_format
         self._upkeep = upkeep
-        self._own_folders: set[str] = set()
-        self._retired_at: dict[str, float] = {}
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The table as it stands now, or ``before`` its latest batch. Later writes don't change the returned rows."""
-        return self._read([folder for folder in self._state().live if _label(folder) != f"{_BATCH}{before}"])
+    def read(self, before: str | None = None, narrow: Merge | None = None) -> DataFrame:
+        """The table as it stands now, or ``before`` its latest batch. Later writes don't change the returned rows.
+
+        ``narrow`` may drop whole keys from the stored rows before they are merged.
+        """
+        return self._read([folder for folder in self._state().live if _label(folder) != f"{_BATCH}{before}"], narrow)
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Merge ``rows`` among themselves and store them like ``append``."""
@@ -100,14 +123,15 @@ class BatchTable:
 
         A named batch is stored once: repeating it, as a restarted stream does, writes nothing.
         Names that differ only in a final number are one stream's, and must come in that order.
+        A batch is looked up by its name, so a table without upkeep is never listed, however many it has.
         """
-        label, state = _BATCH + batch if batch else _UNNAMED + uuid4().hex, self._state()
-        if stored := [folder for folder in state.committed if _label(folder) == label]:
-            return self._scan([min(stored)])
-        stream, number = _position(label)
-        if number <= state.marks.get(stream, -1):
-            return rows
+        label = _BATCH + batch if batch else _UNNAMED + uuid4().hex
+        if batch and (stored := self._stored_attempt(label)):
+            return self._scan([stored])
         if self._upkeep:
+            state = self._state()
+            if _is_marked(label, state.marks):
+                return rows
             self._keep_up(state, self._upkeep)
         return self._scan([self._write(rows, label)])
 
@@ -115,10 +139,19 @@ class BatchTable:
         """Store one batch per value of ``batch_column``, all in one pass and one commit."""
         self._write(rows, _BATCHES + uuid4().hex, batch_column)
 
+    def holds(self, batch: str) -> bool:
+        """Whether a named batch has a folder, as it does until it is merged."""
+        return self._stored_attempt(_BATCH + batch) is not None
+
     def folder_of(self, batch: str) -> str:
-        """Where a named batch is stored, in a table without upkeep."""
-        attempts = filesystem.children_holding(self.spark, self.path, _COMMITTED, f"{_BATCH}{batch}.*")
-        return f"{self.path}/{min(attempts)}"
+        """Where a batch that the table ``holds`` is stored."""
+        return f"{self.path}/{self._stored_attempt(_BATCH + batch)}"
+
+    def last_number(self, stream: str) -> int:
+        """The highest ``n`` for which a batch ``<stream>-<n>`` was ever stored, or 0."""
+        state, name = self._state(), f"{_BATCH}{stream}-"
+        positions = [*state.marks.items(), *(_position(_label(folder)) for folder in state.committed)]
+        return max((number for owner, number in positions if owner == name), default=0)
 
     def load(self, rows: DataFrame) -> None:
         """Give a table that was never written its first rows, which are already one per key."""
@@ -144,11 +177,22 @@ class BatchTable:
         state = self._state()
         return [f"{self.path}/{folder}" for folder in sorted(set(state.committed) - set(state.live))]
 
+    def expired(self, grace_seconds: float = Upkeep.grace_seconds) -> list[str]:
+        """The folders that can be deleted now, also while the table is being read and written.
+
+        They were replaced at least ``grace_seconds`` ago, or are attempts of that age at a batch that another
+        attempt has stored. Only folders that a table wrote are listed, by whichever process.
+        """
+        owned, state = filesystem.children_holding(self.spark, self.path, _OWNER), self._state()
+        stored, deadline = {*map(_label, state.committed)}, time.time() - grace_seconds
+        unfinished = [folder for folder, begun in owned.items() if folder not in state.committed and begun <= deadline]
+        abandoned = [name for name in unfinished if _label(name) in stored or _is_marked(_label(name), state.marks)]
+        return [f"{self.path}/{name}" for name in sorted([*state.expired(grace_seconds), *abandoned]) if name in owned]
+
     def _keep_up(self, state: _State, upkeep: Upkeep) -> None:
-        for folder, since in list(self._retired_at.items()):
-            if time.monotonic() - since >= upkeep.grace_seconds:
-                filesystem.remove_own_folder(self.spark, f"{self.path}/{folder}")
-                del self._retired_at[folder]
+        for folder in _written_here & {f"{self.path}/{folder}" for folder in state.expired(upkeep.grace_seconds)}:
+            filesystem.remove_own_folder(self.spark, folder)
+            _written_here.discard(folder)
         if len(state.live) <= upkeep.max_folders:
             return
         sizes = {folder: filesystem.size_of(self.spark, f"{self.path}/{folder}") for folder in state.live}
@@ -157,8 +201,6 @@ class BatchTable:
             small.pop()
         if len(small) > 1:
             self._replace(state, small, self._read(small), _MERGED)
-            self._retired_at |= dict.fromkeys(self._own_folders.intersection(small), time.monotonic())
-            self._own_folders.difference_update(small)
 
     def _replace(self, state: _State, folders: list[str], rows: DataFrame, kind: str) -> None:
         """Write ``rows`` in place of live folders, and of all that were replaced before and are still there."""
@@ -168,10 +210,21 @@ class BatchTable:
         generation = 1 + max((_generation(folder)[0] for folder in _replacements(state.committed)), default=0)
         # Of copies with one generation, the one that started last replaces the most and counts as the newest.
         label = f"{kind}{generation:012d}-{len(replaced):09d}-{uuid4().hex}"
-        self._write(rows, label, manifest={"replaces": sorted(replaced), "marks": marks})
+        retired = {name: since for name, since in state.retired.items() if name in replaced}
+        manifest = {"replaces": sorted(replaced - {*retired}), "retired": retired, "marks": marks}
+        self._write(rows, label, manifest=manifest)
+
+    def _stored_attempt(self, label: str) -> str | None:
+        attempts = takewhile(self._exists, (f"{label}.{attempt}" for attempt in count()))
+        return next((folder for folder in attempts if self._exists(f"{folder}/{_COMMITTED}")), None)
+
+    def _exists(self, name: str) -> bool:
+        return filesystem.exists(self.spark, f"{self.path}/{name}")
 
     def _write(self, rows: DataFrame, label: str, batch_column: str | None = None, manifest: dict | None = None) -> str:
-        folder = f"{label}.{uuid4().hex}"
+        folder = next(filterfalse(self._exists, (f"{label}.{attempt}" for attempt in count())))
+        # Of two writers that pick the same attempt, only one can create this file.
+        filesystem.write_text(self.spark, f"{self.path}/{folder}/{_OWNER}", self.spark.sparkContext.applicationId)
         if manifest is not None:
             filesystem.write_text(self.spark, f"{self.path}/{folder}/{_MANIFEST}", json.dumps(manifest))
         rows = rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
@@ -181,27 +234,36 @@ class BatchTable:
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(f"{self.path}/{folder}", self._file_format, mode="append")
         if self._upkeep:
-            self._own_folders.add(folder)
+            _written_here.add(f"{self.path}/{folder}")
         return folder
 
     def _state(self) -> _State:
         """Live is one attempt of everything that is not replaced, but of whole copies only the newest."""
         committed = filesystem.children_holding(self.spark, self.path, _COMMITTED)
         wholes = [folder for folder in _replacements(committed) if folder.startswith(_WHOLE)]
-        replaced, marks = {*map(_label, wholes[1:])}, []
+        retired, marks = {}, []
         for folder in _replacements(committed):
-            if _label(folder) not in replaced:
-                manifest = json.loads(filesystem.read_text(self.spark, f"{self.path}/{folder}/{_MANIFEST}"))
-                replaced.update(manifest["replaces"])
-                marks += manifest["marks"].items()
-        live = {_label(folder): folder for folder in sorted(committed, reverse=True) if _label(folder) not in replaced}
-        return _State(committed, list(live.values()), dict(sorted(marks)))
-
-    def _read(self, folders: list[str]) -> DataFrame:
+            if _label(folder) in retired:
+                continue
+            if folder in wholes[1:]:
+                retired[_label(folder)] = max(committed[folder], committed[wholes[0]])
+                continue
+            manifest = json.loads(filesystem.read_text(self.spark, f"{self.path}/{folder}/{_MANIFEST}"))
+            replaces = manifest["replaces"]
+            if folder in wholes:
+                # A batch that a whole copy holds may have been written again since, as nothing was listed.
+                replaces += [label for label in map(_label, committed) if _is_marked(label, manifest["marks"])]
+            retired |= dict.fromkeys(replaces, committed[folder]) | manifest.get("retired", {})
+            marks += manifest["marks"].items()
+        live = {_label(folder): folder for folder in sorted(committed, reverse=True) if _label(folder) not in retired}
+        return _State(committed, list(live.values()), retired, dict(sorted(marks)))
+
+    def _read(self, folders: list[str], narrow: Merge | None = None) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
+        rows = narrow(self._scan(folders)) if narrow else self._scan(folders)
         merged_already = len(folders) == 1 and not folders[0].startswith(_BATCHES)
-        return self._scan(folders) if merged_already else self._merge(self._scan(folders))
+        return rows if merged_already else self._merge(rows)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
@@ -223,6 +285,11 @@ def _position(label: str) -> tuple[str, int]:
     return (numbered[1], int(numbered[2])) if numbered else (label, 0)
 
 
+def _is_marked(label: str, marks: dict[str, int]) -> bool:
+    stream, number = _position(label)
+    return number <= marks.get(stream, -1)
+
+
 def _generation(folder: str) -> tuple[int, str]:
     _, generation, rest = folder.split("-", 2)
     return int(generation), rest

@@ -7,6 +7,12 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``. Nothing is listed."""
+    fs, location = _resolve(spark, path)
+    return fs.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
     fs, location = _resolve(spark, path)
@@ -24,9 +30,10 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in _glob(spark, f"{folder}/*")]
 
 
-def children_holding(spark: SparkSession, folder: str, marker: str, pattern: str = "*") -> list[str]:
-    """The names of the subfolders that match ``pattern`` and hold a file called ``marker``."""
-    return [status.getPath().getParent().getName() for status in _glob(spark, f"{folder}/{pattern}/{marker}")]
+def children_holding(spark: SparkSession, folder: str, marker: str) -> dict[str, float]:
+    """The names of the subfolders that hold a file called ``marker``, with its time in seconds since the epoch."""
+    found = _glob(spark, f"{folder}/*/{marker}")
+    return {status.getPath().getParent().getName(): status.getModificationTime() / 1_000 for status in found}
 
 
 def size_of(spark: SparkSession, folder: str) -> int:

@@ -14,6 +14,7 @@ from tidemark.operators.latest import latest_per_key
 from tidemark.operators.replay_writes import VALUE_COLUMNS, merge_stamped, stamp_columns
 from tidemark.operators.tracker import merge_rows
 from tidemark.sources.batch_table import BatchTable, Upkeep
+from tidemark.sources.database import DatabaseSettings, DatabaseTracker
 
 TRACKER_SCHEMA = "row_key string, kind string, payload string, doc_version bigint, tie_break string"
 RAW_TRACKER_SCHEMA = "row_key string, kind string, payload string, feed_seq bigint"
@@ -54,14 +55,23 @@ def tracker_table(spark: SparkSession, path: str, upkeep: Upkeep = Upkeep()) ->
     return BatchTable(spark, path, TRACKER_SCHEMA, merge_rows, upkeep=upkeep)
 
 
+def open_tracker(
+    spark: SparkSession, name: str, database_url: str | None = None, upkeep: Upkeep = Upkeep()
+) -> BatchTable | DatabaseTracker:
+    """The payload tracker in the folder of that name, or with ``database_url`` in the table of that name."""
+    if database_url:
+        return DatabaseTracker(spark, DatabaseSettings.from_session(spark, database_url, name))
+    return tracker_table(spark, name, upkeep)
+
+
 def raw_tracker_table(spark: SparkSession, path: str) -> BatchTable:
     """The payload tracker of a feed without versions, where the last arrival wins."""
     return latest_table(spark, path, RAW_TRACKER_SCHEMA, ["row_key"], ["feed_seq"])
 
 
-def cursor_table(spark: SparkSession, path: str) -> BatchTable:
+def cursor_table(spark: SparkSession, path: str, upkeep: Upkeep = Upkeep()) -> BatchTable:
     """The topics' positions. Upserts only move them forward, so topics can poll at the same time."""
-    return BatchTable(spark, path, CURSOR_SCHEMA, _furthest, upkeep=Upkeep())
+    return BatchTable(spark, path, CURSOR_SCHEMA, _furthest, upkeep=upkeep)
 
 
 def latest_table(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Event
@@ -11,6 +10,7 @@ from threading import Event
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidemark.operators.topics import topic_folder
 from tidemark.session import fallback_settings, is_local
 from tidemark.sources.batch_table import BatchTable
 
@@ -18,8 +18,6 @@ log = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, str], object]
 
-_TOPIC_ID = r"[A-Za-z0-9][A-Za-z0-9_.-]*"
-
 # Nothing is ever too late, so state never expires. It belongs on disk rather than on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -47,10 +45,7 @@ class Subscription:
     poll_seconds: int | None = None
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(_TOPIC_ID, self.topic_id or ""):
-            raise ValueError(f"{self.topic_id!r} can't serve as a topic id")
-        if not self.checkpoint_root:
-            raise ValueError("a subscription needs a checkpoint location")
+        topic_folder(self.checkpoint_root, self.topic_id)
 
     def to_files(
         self, stream: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
@@ -101,7 +96,7 @@ class Subscription:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
-        return writer.option("checkpointLocation", f"{self.checkpoint_root.rstrip('/')}/{self.topic_id}").start()
+        return writer.option("checkpointLocation", topic_folder(self.checkpoint_root, self.topic_id)).start()
 
 
 def run_to_end(query: StreamingQuery, stop: Event | None = None) -> None:
