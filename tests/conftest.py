@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -82,3 +83,12 @@ def unbroadcast(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> SparkSe
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
+
+
+@pytest.fixture
+def deep_recursion() -> Iterator[None]:
+    """Let the tests' own plain walks follow documents of some thousand levels."""
+    limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(20_000)
+    yield
+    sys.setrecursionlimit(limit)

@@ -7,11 +7,14 @@ from collections import defaultdict
 
 import pytest
 
+from tests.plain_json import HOSTILE, SET_ASIDE, as_object, nested, type_of, walk
 from tests.support import bag, frame, records, sql
 from tidemark.batch.nesting import write_nested_table
-from tidemark.operators import documents
+from tidemark.operators import documents, inferred_table
 from tidemark.plans.documents.jobs import json_nested_table
 
+pytestmark = pytest.mark.usefixtures("deep_recursion")
+
 SCALARS = ("string", "bigint", "double", "boolean")
 PAYLOADS = [
     '{"a": 1, "a": {"x": 1, "x": [2]}, "A": true, "": {}, "~/": [], "a.b": null, "`": "\\u00e9"}',
@@ -23,33 +26,9 @@ PAYLOADS = [
 ]
 
 
-def type_of(value):
-    if isinstance(value, int) and not isinstance(value, bool):
-        return "bigint" if -(2**63) <= value < 2**63 else "double"
-    return {bool: "boolean", float: "double", str: "string", list: "array", dict: "struct"}[type(value)]
-
-
-def walk(value, path="", field=(), closed=()):
-    if field in closed or not isinstance(value, dict | list):
-        return
-    if isinstance(value, dict):
-        children = [(name.replace("~", "~0").replace("/", "~1"), name, child) for name, child in value.items()]
-    else:
-        children = [(place, 0, child) for place, child in enumerate(value)]
-    for step, name, child in children:
-        if child is not None:
-            yield f"{path}/{step}", (*field, name), child
-            yield from walk(child, f"{path}/{step}", (*field, name), closed)
-
-
 def expected_values(changes):
-    parsed, types = {}, defaultdict(set)
-    for shard, version, payload in changes:
-        try:
-            parsed[shard, version] = json.loads(payload or "")
-        except ValueError:
-            continue
-    parsed = {key: document for key, document in parsed.items() if isinstance(document, dict)}
+    parsed = {(shard, version): as_object(payload) for shard, version, payload in changes}
+    types = defaultdict(set)
     for _, field, value in (found for document in parsed.values() for found in walk(document)):
         types[field].add(type_of(value))
     mixed = {field for field in types if len(types[field]) > 1}
@@ -77,12 +56,40 @@ def test_every_value_is_read_back_with_its_type(spark, tmp_path, caplog):
     changes = [("s", version, payload) for version, payload in enumerate(PAYLOADS)]
     rows = frame(spark, "shard string, doc_version bigint, payload string", changes * 2)
     table, layout = write_nested_table(rows, str(tmp_path / "table"), str(tmp_path / "rejects"))
-    assert actual_values(layout.values(table, "document")) == bag(expected_values(changes))
+    assert actual_values(layout.values(table)) == bag(expected_values(changes))
     stored = dict(spark.read.parquet(str(tmp_path / "table")).select("document.*").dtypes)
     assert stored["m"] == "array<array<bigint>>"
     assert stored["list"] == "array<struct<K:struct<deep:array<array<array<string>>>>,k_2:bigint>>"
     assert spark.read.parquet(str(tmp_path / "rejects")).count() == 4
-    assert "4 payloads are no JSON objects" in caplog.text
+    assert "4 payloads were set aside as malformed_json" in caplog.text
+
+
+def stored_and_read_back(spark, folder, payloads, unreadable=()):
+    changes = [("s", version, payload) for version, payload in enumerate([*payloads, *unreadable])]
+    rows = frame(spark, "shard string, doc_version bigint, payload string", changes)
+    table, layout = write_nested_table(rows, str(folder / "table"), str(folder / "rejects"))
+    assert actual_values(layout.values(table)) == bag(expected_values(changes[: len(payloads)]))
+    return table
+
+
+def test_every_value_comes_back_from_any_depth_and_no_payload_stops_the_job(spark, tmp_path):
+    payloads = [nested(f"d{depth}", depth, "1") for depth in (31, 32, 33, 400, 900, 999, 1_000, 1_100)]
+    payloads += [nested("widened", 1_100, value) for value in ("1", "2.5")]
+    payloads += [nested("mixed", 50, '"text"'), nested("mixed", 1_300, '["]", "\\"{"]'), '{"top": 1}']
+    payloads += [nested("top", 1_200, "true"), '{"list": ' + "[0, " * 1_150 + "[]" + "]" * 1_150 + "}", *HOSTILE]
+    table = stored_and_read_back(spark, tmp_path, payloads, SET_ASIDE)
+    assert table.select("document" + ".d32" * 32).dtypes == [("d32", "bigint")]
+    assert table.select("document" + ".d400" * 32).dtypes == [("d400", "variant")]
+    assert dict(spark.read.parquet(str(tmp_path / "rejects")).select("payload", "reason").collect()) == SET_ASIDE
+
+
+def test_names_that_are_data_keep_the_schema_small_and_lose_no_value(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inferred_table, "MAX_FIELDS", 16)
+    values = [1, 2.5, "x", {"a": [1, {}]}, [True], {"a": "b"}, 7]
+    users = [{"id": n, "by": {f"user{n % 90}": values[n % 7]}, f"top{n}": [n], "e": {}} for n in range(200)]
+    table = stored_and_read_back(spark, tmp_path, [*map(json.dumps, users), '{"e": {"_no_members": true}}'])
+    assert {"id", "by"} <= set(table.select("document.*").columns)
+    assert table.schema["document"].dataType.simpleString().count(":") <= 10
 
 
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])

@@ -12,9 +12,12 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import awkward
+from tests.plain_json import HOSTILE, SET_ASIDE, nested
 from tests.support import assert_matches_sql, at, bag, frame, records, run_ahead
+from tidemark.operators import inferred_table
 from tidemark.operators.inferred_table import infer_table
 from tidemark.operators.topics import Topic
 from tidemark.plans.catalog import expected_sql, jobs_in
@@ -299,12 +302,13 @@ class TestEvolvingTable:
         source, numbers = Source(str(tmp_path / "feed")), iter(range(1_000))
         subscription = Subscription("landing", str(tmp_path / "checkpoints"))
 
-        def run(*payloads):
+        def run(*payloads, with_reason=False):
             rows = [(next(numbers), at("2024-01-01"), payload) for payload in payloads]
             frame(spark, RAW_FEED_SCHEMA, rows).write.parquet(source.path, "append")
             table = EvolvingTable(spark, str(tmp_path / "table"))
             run_to_end(table.follow(topic_subscribe(spark, source), subscription))
-            return table.read().orderBy("feed_seq").drop("feed_seq", "received_at")
+            landed = table.read().orderBy("feed_seq").drop("feed_seq", "received_at")
+            return landed if with_reason else landed.drop("rescue_reason")
 
         return run
 
@@ -331,6 +335,27 @@ class TestEvolvingTable:
             (None, {"b": {"c": "one"}}, {"x": True}, [[{"k": None, "K_2": 2}]], [0.5, None]),
         ]
 
+    def test_no_record_stops_the_stream_or_hides_earlier_rows(self, land):
+        depths = (400, 900, 1_100)
+        land('{"n": 1}', *HOSTILE)
+        land(*[nested(f"d{depth}", depth, "7") for depth in depths], *SET_ASIDE)
+        table = land('{"n": 2.5}', with_reason=True)
+        assert bag(table.select("n").dropna()) == bag([(1.0,), (2.5,)])
+        for depth in depths[:2]:
+            below = table.select(F.to_json(".".join([f"d{depth}"] * 32)).alias("below")).dropna()
+            assert bag(below) == bag([(nested(f"d{depth}", depth - 32, "7"),)])
+        rescued = dict(table.select("rescued_payload", "rescue_reason").dropna(subset="rescue_reason").collect())
+        assert rescued == {nested("d1100", 1_100, "7"): "too_deep_for_a_variant", **SET_ASIDE}
+
+    def test_a_batch_with_more_members_than_columns_is_rescued_and_stored_once(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(inferred_table, "MAX_FIELDS", 16)
+        flood = json.dumps({"usual": 0} | {f"junk{number}": number for number in range(40)})
+        batch = frame(spark, RAW_FEED_SCHEMA, [(0, at("2024-01-01"), flood), (1, at("2024-01-01"), '{"usual": 1}')])
+        for _ in range(2):
+            EvolvingTable(spark, str(tmp_path)).append(batch, "topic-0")
+        table = EvolvingTable(spark, str(tmp_path)).read().select("usual", "rescued_payload", "rescue_reason")
+        assert bag(table) == bag([(0, flood, "members_without_columns"), (1, None, None)])
+
     def test_a_flood_of_fields_does_not_freeze_the_schema(self, land):
         land(json.dumps({f"junk{number}": number for number in range(1_200)}), '{"known": 1}')
         table = land('{"known": "now text", "late": 7}')

@@ -2,29 +2,26 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.documents import with_document
-from tidemark.operators.inferred_table import Layout, field_types
+from tidemark.operators.documents import report_rejects, with_tree
+from tidemark.operators.inferred_table import STORED_COLUMNS, Layout, infer_layout
 from tidemark.operators.latest import CHANGE_KEY
 from tidemark.workspace import cached, write_table
 
-log = logging.getLogger(__name__)
-
 
 def write_nested_table(changes: DataFrame, path: str, rejects: str) -> tuple[DataFrame, Layout]:
     """Write each change's payload, once, as a ``document`` under the one schema that fits them all.
 
-    Payloads that are not exactly one JSON object go to ``rejects`` and are reported. Returns the table
+    Payloads that can't be read go to ``rejects`` with their reason, and are reported. Returns the table
     as read back, and its layout.
     """
-    with cached(with_document(changes.select(*CHANGE_KEY, "payload").distinct())) as parsed:
-        is_readable = F.col("document").isNotNull()
-        if unreadable := write_table(parsed.where(~is_readable).drop("document"), rejects).count():
-            log.warning("%d payloads are no JSON objects; they are in %s", unreadable, rejects)
-        layout = Layout(field_types(parsed, "doc_version"))
-        documents = parsed.where(is_readable).select(*CHANGE_KEY, layout.store(F.col("document")).alias("document"))
+    with cached(with_tree(changes.select(*CHANGE_KEY, "payload").distinct())) as parsed:
+        document, is_readable = F.col("document"), F.col("reason").isNull()
+        unreadable = parsed.where(~is_readable).select(*CHANGE_KEY, "reason", "payload")
+        report_rejects(write_table(unreadable, rejects), rejects)
+        layout = infer_layout(parsed, "doc_version")
+        stored = {"document": layout.store(document), "overflow": layout.overflow(document)}
+        documents = parsed.where(is_readable).withColumns(stored).select(*CHANGE_KEY, *STORED_COLUMNS)
         return write_table(documents, path), layout

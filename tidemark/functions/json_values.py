@@ -24,6 +24,8 @@ _VALUE_TYPES = {
     "ARR": "array",
     "OBJ": "struct",
 }
+# What precedes the next escape that is half a surrogate pair, and that escape.
+_LONE_SURROGATE = r"(?i)\G((?:[^\\]++|\\[^u]|\\u(?!d[89a-f])|\\ud[89ab]..\\ud[c-f]..)*+)\\(?-i:u)d[89a-f][0-9a-f]{2}"
 _WRITE_OPTIONS = {"ignoreNullFields": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
 
@@ -44,7 +46,12 @@ def json_members(text: Column) -> Column:
 
 def json_document(text: Column) -> Column:
     """``text`` as a variant, or null unless it is exactly one JSON object."""
-    return F.when(text.rlike(r"^\s*\{"), _parse_whole(text, "variant"))
+    return F.when(text.rlike(r"^\s*\{"), json_value(text))
+
+
+def json_value(text: Column) -> Column:
+    """``text`` as a variant, or null unless it is exactly one JSON value."""
+    return _parse_whole(text, "variant")
 
 
 def value_type(value: Column) -> Column:
@@ -99,9 +106,13 @@ def _parse_whole(text: Column, data_type: str) -> Column:
     Spark's parser stops at the end of the first value and would accept ``{} junk``. So what is
     parsed is the list ``[<text>, <its hash>]``. The hash only comes out second if the text is one
     whole value, and no text can forge its own hash.
+
+    Half a surrogate pair reads as ``?``. That is done beforehand, as two names that only become equal
+    afterwards would fail the whole job.
     """
-    seal = F.xxhash64(text)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    seal, has_surrogates = F.xxhash64(text), text.contains("\\ud") | text.contains("\\uD")
+    mended = F.when(has_surrogates, F.regexp_replace(text, _LONE_SURROGATE, "$1?")).otherwise(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), mended, F.lit(","), seal.cast("string"), F.lit("]")))
     intact = F.filter(F.array(parsed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
     return F.try_variant_get(F.get(intact, 0), "$[0]", data_type)
 

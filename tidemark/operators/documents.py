@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions import json_values
+from tidemark.functions import json_trees, json_values
 from tidemark.functions.timestamps import format_epoch_millis, format_seconds, now, parse_instant
 from tidemark.operators.columns import exact_column, with_computed
 from tidemark.session import apply_defaults
 
+log = logging.getLogger(__name__)
+
 # The JSON member names of the columns that are not named alike.
 MEMBER_NAMES = {"doc_version": "_version_", "file_name": "file", "time_stamp": "timeStamp"}
 KEY_MEMBER = MEMBER_NAMES["time_stamp"]
 
+# Enough for a chain of some thousand levels, whose paths grow with the square of its depth.
+MAX_PATH_BYTES = 2**25
+
 # The last millisecond of the year 9999.
 _MAX_EPOCH_MILLIS = 253_402_300_799_999
 
@@ -44,10 +50,41 @@ def with_members(records: DataFrame, column: str = "payload") -> DataFrame:
     return with_computed(records, "members", json_values.json_members(F.col(column)))
 
 
-def with_document(records: DataFrame) -> DataFrame:
-    """Add ``document``: the JSON object in ``payload`` as a variant, or null if it holds anything else."""
+def with_tree(records: DataFrame) -> DataFrame:
+    """Parse each ``payload`` to its full depth, and add its own schema or else the ``reason`` why it has none.
+
+    ``document`` and ``layers`` are those of ``json_trees``. ``entries`` holds each distinct ``field`` and
+    ``value_type`` of its non-null values. No payload fails the job. The reasons are
+
+    - ``malformed_json``: it is not exactly one JSON object;
+    - ``beyond_parser_limits``: one number, name or string is longer than Spark's parser allows;
+    - ``paths_too_long``: its paths would take ``MAX_PATH_BYTES`` more than 32 times its size, and exhaust a task.
+    """
     apply_defaults(records.sparkSession, json_values.PARSER_SETTINGS)
-    return with_computed(records, "document", json_values.json_document(F.col("payload")))
+    payload, document, layers = F.col("payload"), F.col("_tree.document"), F.col("_tree.layers")
+    # A text can't nest deeper than it has opening brackets.
+    depth = F.regexp_count(payload, F.lit(r"[\[{]"))
+    most_bytes = MAX_PATH_BYTES + 32 * F.octet_length(payload).cast("long")
+    nodes = json_trees.walk(json_trees.whole_tree(document), layers, depth, most_bytes=most_bytes)
+    entries = F.array_distinct(F.transform(nodes, lambda node: node.dropFields("path", "value")))
+    parsed = with_computed(records, "_tree", json_trees.parse_tree(payload))
+    listed = with_computed(parsed, "entries", F.when(document.isNotNull(), entries))
+
+    is_listed = F.col("entries").isNotNull()
+    reason = (
+        F.when(is_listed, None)
+        .when(document.isNotNull(), "paths_too_long")
+        .when(json_trees.exceeds_parser(payload), "beyond_parser_limits")
+        .otherwise("malformed_json")
+    )
+    added = {"document": F.when(is_listed, document), "layers": F.when(is_listed, layers), "reason": reason}
+    return listed.withColumns(added).drop("_tree")
+
+
+def report_rejects(rejects: DataFrame, place: str) -> None:
+    """Log how many records were set aside for each ``reason``, and where they are."""
+    for reason, count in sorted(rejects.groupBy("reason").count().collect()):
+        log.warning("%d payloads were set aside as %s; they are in %s", count, reason, place)
 
 
 def json_to_table(

@@ -1,36 +1,51 @@
 """JSON documents of unknown shape as a table with nested structs and typed arrays.
 
-Inference lists every type that each field takes, at any depth, in one pass. A field is a JSON pointer
-in which all positions of an array are the step ``ELEMENT``. A field with several types is stored as a
-variant, so no value loses its type. It is shown as ``double`` if it mixes whole and fractional numbers,
-and otherwise as ``string``.
+Inference lists every type that each field takes. A field with several types is stored as a variant, so no value
+loses its type. It is shown as ``double`` if it mixes whole and fractional numbers, and otherwise as ``string``.
+
+Documents may have any depth and any number of fields, but a table's schema can't. So what lies below
+``TYPED_DEPTH`` is stored as a variant, and members beyond ``MAX_FIELDS``, as when names are data, are stored beside
+the document. Both keep every value and its type, and read back by the same rules as the rest.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from itertools import count
 from typing import NamedTuple
+from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions import json_values
+from tidemark.functions import json_trees
+from tidemark.functions.json_trees import ELEMENT, SUBTREES
 from tidemark.operators.columns import with_computed
-from tidemark.operators.documents import with_document
+from tidemark.operators.documents import with_tree
+from tidemark.operators.joins import join_lookup
+from tidemark.workspace import Scratch, materialize
+
+TYPED_DEPTH = 32
+MAX_FIELDS = 4_096
+LONGEST_FIELD = 2_048
 
-# No escaped name can look like this step.
-ELEMENT = "/~*"
-# A record that is no JSON object keeps its text.
-RECORD_COLUMNS = {"feed_seq": "bigint", "received_at": "timestamp_ntz", "rescued_payload": "string"}
+STORED_COLUMNS = ("document", "overflow", "layers")
+# A record that the columns don't hold in full keeps its text, with the reason.
+RECORD_COLUMNS = {
+    "feed_seq": "bigint",
+    "received_at": "timestamp_ntz",
+    "rescued_payload": "string",
+    "rescue_reason": "string",
+}
 
-_SCALARS = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType(), "string": T.StringType()}
-# Parquet can't hold a struct without members, so such a struct gets this one, which is always null.
-_NO_MEMBERS = T.StructField("_no_members", T.BooleanType())
-_NODES = "array<struct<path string, field string, value variant>>"
+_SCALARS = {"string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
+_NUMBERS = ["bigint", "double"]
+# Parquet can't hold a struct without members, so such a struct gets this column, which no member's name fills.
+_NO_MEMBERS, _NO_NAME = "_no_members", uuid4().hex
 
 
 class FieldType(NamedTuple):
@@ -44,15 +59,16 @@ class Layout:
     """The schema that a list of field types makes. Members keep the order of the list, and so their names.
 
     A member's column has a plain name that differs from its siblings', and at the top from ``reserved``,
-    even when case is ignored.
+    even when case is ignored. ``is_complete`` tells that the documents have no fields beyond the list.
     """
 
-    def __init__(self, field_types: Sequence[FieldType], reserved: Collection[str] = ()):
-        self._types: dict[str, set[str]] = defaultdict(set, {"": {"struct"}})
+    def __init__(self, field_types: Sequence[FieldType], reserved: Collection[str] = (), is_complete: bool = False):
+        self.field_types, self._is_complete = list(field_types), is_complete
+        self._types: dict[str, set[str]] = {"": {"struct"}}
         self._members: dict[str, dict[str, str]] = defaultdict(dict)
         taken = defaultdict(set, {"": {name.lower() for name in reserved}})
         for field, value_type in field_types:
-            self._types[field].add(value_type)
+            self._types.setdefault(field, set()).add(value_type)
             parent, _, step = field.rpartition("/")
             if not field.endswith(ELEMENT) and step not in self._members[parent]:
                 self._members[parent][step] = _column_name(step, taken[parent])
@@ -66,115 +82,146 @@ class Layout:
         """A variant document in the ``stored_type``."""
         return document.cast(self._type("", as_stored=True, as_columns=False)).cast(self.stored_type)
 
+    def overflow(self, document: Column) -> Column:
+        """The members that ``store`` leaves out, each with its ``path``, ``field`` and ``value``."""
+        if self._is_complete:
+            return F.array().cast(SUBTREES)
+        opened = [field for field in self._types if not self._is_variant(field)]
+        no_layers, depth = F.lit(None).cast(json_trees.LAYERS), F.lit(TYPED_DEPTH)
+        nodes = json_trees.walk(json_trees.whole_tree(document), no_layers, depth, lambda field: ~field.isin(opened))
+        left_out = F.filter(nodes, lambda node: ~(node["field"].isin(*self._types) | node["field"].endswith(ELEMENT)))
+        return F.transform(left_out, lambda node: node.dropFields("value_type"))
+
     def restore(self, stored: Column) -> Column:
-        """A stored document as a variant again, without its null members."""
-        return F.parse_json(json_values.json_object(stored.cast(self._type("", as_stored=True, as_columns=False))))
+        """A stored document as a variant again."""
+        return F.to_variant_object(stored.cast(self._type("", as_stored=True, as_columns=False)))
 
     def show(self, stored: Column) -> Column:
         """A stored document with its mixed fields widened."""
         return stored.cast(self._type("", as_stored=False, as_columns=True))
 
-    def values(self, rows: DataFrame, stored: str) -> DataFrame:
-        """Replace a stored document by a row per non-null value: its ``path``, ``data_type`` and a typed column.
+    def values(self, rows: DataFrame) -> DataFrame:
+        """Replace the ``STORED_COLUMNS`` by a row per non-null value: its ``path``, ``data_type`` and a typed column.
 
-        Values of a mixed ``string`` field are not opened. Those that are no strings come as ``json_value``.
+        The other columns identify a document. Values of a mixed ``string`` field are not opened. Those that are
+        no strings come as ``json_value``.
         """
-        mixed = [field for field, types in self._types.items() if len(types) > 1]
-        named = F.col(stored).cast(self._type("", as_stored=True, as_columns=False))
-        depth = F.lit(max(field.count("/") for field in self._types))
-        others = [column for column in rows.columns if column != stored]
-        nodes = rows.select(*others, F.inline(_walk(F.to_variant_object(named), depth, closed=mixed)))
-
-        value, own_type = F.col("value"), F.col("own_type")
-        widened = [F.when(F.col("field").isin([f for f in mixed if self._wide(f) == wide]), wide) for wide in _SCALARS]
-        typed = with_computed(nodes, "own_type", json_values.value_type(value))
-        typed = typed.withColumn("data_type", F.coalesce(*widened, own_type))
-        is_json = (F.col("data_type") == "string") & (own_type != "string")
-        scalars = [
-            F.when((F.col("data_type") == name) & ~is_json, value.cast(name)).alias(f"{name}_value")
-            for name in ("string", "bigint", "double", "boolean")
-        ]
-        json_value = F.when(is_json, F.to_json(value)).alias("json_value")
-        return typed.select(*others, "path", "data_type", *scalars, json_value)
+        key = [column for column in rows.columns if column not in STORED_COLUMNS]
+        mixed = {field: self._wide(field) for field, types in self._types.items() if len(types) > 1}
+        if not self._is_complete:
+            rows = rows.join(self._mixed_without_columns(rows, key), key, "left")
+
+        def wide_type(field: Column) -> Column:
+            listed = [F.when(field.isin([f for f in mixed if mixed[f] == wide]), wide) for wide in ("string", "double")]
+            return F.coalesce(*listed, F.lit(None) if self._is_complete else F.col("wide_types")[field])
+
+        def typed(node: Column) -> Column:
+            data_type = F.coalesce(wide_type(node["field"]), node["value_type"])
+            is_json = (data_type == "string") & (node["value_type"] != "string")
+            json_value = F.when(is_json, json_trees.spelt_out(node["value"], F.col("layers")))
+            members = {"path": node["path"], "data_type": data_type, "value": node["value"], "json_value": json_value}
+            return F.struct(*[member.alias(name) for name, member in members.items()])
+
+        nodes = F.transform(self._walk_stored(lambda field: wide_type(field).isNotNull()), typed)
+        plain_type = F.when(F.col("json_value").isNull(), F.col("data_type"))
+        scalars = [F.when(plain_type == name, F.col("value").cast(name)).alias(f"{name}_value") for name in _SCALARS]
+        return rows.select(*key, F.inline(nodes)).select(*key, "path", "data_type", *scalars, "json_value")
+
+    def _walk_stored(self, is_closed: Callable[[Column], Column]) -> Column:
+        subtrees = F.concat(json_trees.whole_tree(self.restore(F.col("document"))), "overflow")
+        depth = json_trees.PARSER_DEPTH * (1 + F.greatest(F.size("layers"), F.lit(0)))
+        if self._is_complete:
+            depth = F.lit(max(field.count("/") for field in self._types))
+        return json_trees.walk(subtrees, F.col("layers"), depth, is_closed)
+
+    def _mixed_without_columns(self, rows: DataFrame, key: list[str]) -> DataFrame:
+        """Per document, the ``wide_types`` of its mixed fields that have no column. They may be too many to collect."""
+        nodes = F.filter(self._walk_stored(lambda _: F.lit(False)), lambda node: ~node["field"].isin(*self._types))
+        entries = F.array_distinct(F.transform(nodes, lambda node: node.dropFields("path", "value")))
+        with Scratch() as scratch:
+            fields = scratch.store(rows.select(*key, F.inline(entries)), "fields")
+            types = fields.groupBy("field").agg(F.sort_array(F.collect_set("value_type")).alias("types"))
+            wide = F.when(F.col("types") == F.lit(_NUMBERS), "double").otherwise("string")
+            held = join_lookup(fields, types.where(F.size("types") > 1), "field").groupBy(*key)
+            wide_types = F.map_from_entries(F.collect_set(F.struct("field", wide))).alias("wide_types")
+            return materialize(held.agg(wide_types), "mixed-fields")
 
     def _wide(self, field: str) -> str:
-        return "double" if self._types[field] == {"bigint", "double"} else "string"
+        return "double" if sorted(self._types.get(field, ())) == _NUMBERS else "string"
+
+    def _is_variant(self, field: str) -> bool:
+        types = self._types.get(field, ())
+        return len(types) != 1 or (min(types) not in _SCALARS and field.count("/") >= TYPED_DEPTH)
 
     def _type(self, field: str, as_stored: bool, as_columns: bool) -> T.DataType:
-        types = self._types.get(field, {"string"})
-        if len(types) > 1:
-            return T.VariantType() if as_stored else _SCALARS[self._wide(field)]
+        types = self._types.get(field, set())
+        if self._is_variant(field):
+            return T.VariantType() if as_stored or len(types) == 1 else _SCALARS[self._wide(field)]
         if types == {"array"}:
             return T.ArrayType(self._type(field + ELEMENT, as_stored, as_columns))
         if types != {"struct"}:
             return _SCALARS[min(types)]
         names = {step: column if as_columns else _unescaped(step) for step, column in self._members[field].items()}
         members = [T.StructField(names[step], self._type(f"{field}/{step}", as_stored, as_columns)) for step in names]
-        return T.StructType(members or [_NO_MEMBERS])
+        return T.StructType(members or [T.StructField(_NO_MEMBERS if as_columns else _NO_NAME, T.BooleanType())])
 
 
-def field_types(parsed: DataFrame, arrival: str) -> list[FieldType]:
-    """The types of all fields of records ``with_document``, by their first ``arrival`` and then by name.
+def infer_layout(
+    parsed: DataFrame, arrival: str, known: Sequence[FieldType] = (), reserved: Collection[str] = ()
+) -> Layout:
+    """The ``known`` field types, then those that records ``with_tree`` add, by first ``arrival`` and name.
 
-    The result grows with the schema, not with the records.
+    The most frequent new fields get up to half of the room that is left, so one flood of names leaves room for
+    later fields. No more than ``MAX_FIELDS`` fields are collected.
     """
-    # A text can't nest deeper than it has opening brackets.
-    depth = F.regexp_count("payload", F.lit(r"[\[{]"))
-    nodes = parsed.select(arrival, F.inline(_walk(F.col("document"), depth)))
-    found = nodes.groupBy("field", json_values.value_type(F.col("value"))).agg(F.min(arrival)).collect()
-    return [FieldType(*row[:2]) for row in sorted(found, key=lambda row: (row[2], row))]
+    field, admitted = F.col("field"), {"", *(field_type.field for field_type in known)}
+    fits = (F.length(field) <= LONGEST_FIELD) & (F.regexp_count(field, F.lit("/")) <= TYPED_DEPTH)
+    fields = parsed.select(arrival, F.inline("entries")).groupBy(F.when(fits, field).alias("field")).agg(
+        F.min(arrival).alias("arrival"), F.collect_set("value_type").alias("types"), F.count("*").alias("uses")
+    )
+    old = parsed.sparkSession.createDataFrame(pa.table({"field": list(admitted)})).withColumn("is_old", F.lit(True))
+    ranked = fields.join(F.broadcast(old), "field", "left").orderBy(
+        field.isNotNull(), F.col("is_old").isNull(), F.desc("uses"), field
+    )
+    most = (len(admitted) + MAX_FIELDS) // 2
+    found = ranked.limit(most + 1).collect()
+    candidates = [row for row in found if row["field"] is not None and not row["is_old"]][: most - len(admitted)]
+    for name in sorted(row["field"] for row in candidates):
+        if name.rpartition("/")[0] in admitted:
+            admitted.add(name)
+    kept = sorted((row["arrival"], row["field"], sorted(row["types"])) for row in found if row["field"] in admitted)
+    added = [FieldType(name, value_type) for _, name, types in kept for value_type in types]
+    return Layout(list(dict.fromkeys([*known, *added])), reserved, is_complete=len(kept) == len(found))
 
 
 def infer_table(records: DataFrame) -> DataFrame:
     """The records under the schema that they themselves show. They are read twice."""
-    parsed = with_document(records)
-    layout = Layout(field_types(parsed, "feed_seq"), RECORD_COLUMNS)
+    parsed = with_tree(records)
+    layout = infer_layout(parsed, "feed_seq", reserved=RECORD_COLUMNS)
     return as_columns(stored_records(parsed, layout), layout)
 
 
 def stored_records(parsed: DataFrame, layout: Layout) -> DataFrame:
-    """Records ``with_document`` as the ``RECORD_COLUMNS`` and the ``document`` in its stored type."""
-    rescued = F.when(F.col("document").isNull(), F.col("payload")).alias("rescued_payload")
-    return parsed.select("feed_seq", "received_at", rescued, layout.store(F.col("document")).alias("document"))
+    """Records ``with_tree`` as the ``RECORD_COLUMNS`` and the ``document`` in its stored type.
+
+    Besides the reasons of ``with_tree``, a text is rescued as ``too_deep_for_a_variant`` or for its
+    ``members_without_columns``. The columns then hold as much of it as they can.
+    """
+    document = F.col("document")
+    reason = F.coalesce(
+        "reason",
+        F.when(F.col("layers").isNotNull(), "too_deep_for_a_variant"),
+        F.when(F.size(layout.overflow(document)) > 0, "members_without_columns"),
+    )
+    rescued = F.when(F.col("rescue_reason").isNotNull(), F.col("payload"))
+    records = with_computed(parsed, "rescue_reason", reason).withColumn("rescued_payload", rescued)
+    return records.select(*RECORD_COLUMNS, layout.store(document).alias("document"))
 
 
 def as_columns(stored: DataFrame, layout: Layout) -> DataFrame:
     """Stored records with a column per top-level member."""
     shown = with_computed(stored, "shown", layout.show(F.col("document")))
-    return shown.select(*RECORD_COLUMNS, "shown.*").drop(_NO_MEMBERS.name)
-
-
-def _walk(document: Column, depth: Column, closed: Sequence[str] = ()) -> Column:
-    """All non-null values inside a variant, level by level, without looking into the ``closed`` fields."""
-
-    def node(parent: Column, step: Column, field_step: Column, value: Column) -> Column:
-        path, field = F.concat(parent["path"], step), F.concat(parent["field"], field_step)
-        return F.struct(path.alias("path"), field.alias("field"), value.alias("value"))
-
-    def children(parent: Column) -> Column:
-        def member(entry: Column) -> Column:
-            step = F.concat(F.lit("/"), _escaped(entry["key"]))
-            return node(parent, step, step, entry["value"])
-
-        def element(value: Column, place: Column) -> Column:
-            return node(parent, F.concat(F.lit("/"), place.cast("string")), F.lit(ELEMENT), value)
-
-        members = F.transform(F.map_entries(json_values.as_members(parent["value"])), member)
-        elements = F.transform(parent["value"].try_cast("array<variant>"), element)
-        return F.coalesce(F.when(~parent["field"].isin(list(closed)), F.coalesce(members, elements)), F.array())
-
-    def descend(levels: Column, _: Column) -> Column:
-        last = F.element_at(levels, -1)
-        below = F.filter(F.flatten(F.transform(last, children)), lambda child: ~json_values.is_absent(child["value"]))
-        return F.when(F.size(last) == 0, levels).otherwise(F.array_append(levels, below))
-
-    root = F.array(F.array(F.struct(F.lit(""), F.lit(""), document))).cast(f"array<{_NODES}>")
-    levels = F.aggregate(F.array_repeat(F.lit(0), depth), root, descend)
-    return F.filter(F.flatten(levels), lambda found: found["path"] != "")
-
-
-def _escaped(name: Column) -> Column:
-    return F.replace(F.replace(name, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+    return shown.select(*RECORD_COLUMNS, "shown.*").drop(_NO_MEMBERS)
 
 
 def _unescaped(step: str) -> str:

@@ -44,7 +44,7 @@ def json_nested_table(spark: SparkSession, data_dir: str, output: str | None = N
     output = output or new_folder(spark, "nested")
     changes = read_table(spark, data_dir, "commit_feed")
     table, layout = write_nested_table(changes, f"{output}/documents", f"{output}/unreadable")
-    return layout.values(table, "document")
+    return layout.values(table)
 
 
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

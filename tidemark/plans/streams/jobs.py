@@ -21,6 +21,7 @@ from tidemark.sources.stores import raw_tracker_table, tracker_table
 from tidemark.sources.tables import read_table, stream_table, table_source
 from tidemark.streaming import activity, delivery, monitor, stages, tracking
 from tidemark.streaming.evolution import EvolvingTable
+from tidemark.streaming.registry import SchemaRegistry
 from tidemark.streaming.subscription import Subscription, run_to_end
 from tidemark.workspace import new_folder
 
@@ -148,6 +149,14 @@ def stream_schema_evolution(spark: SparkSession, data_dir: str, output: str | No
     return table.read()
 
 
+def stream_schema_registry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep a registry of the distinct schemas in ``commit_feed``, each with its earliest change and its count."""
+    output = output or new_folder(spark, "schema-registry")
+    registry = SchemaRegistry(spark, output)
+    run_to_end(registry.follow(stream_table(spark, data_dir, "commit_feed"), _draining("schema_registry", output)))
+    return registry.read().drop("schema_id")
+
+
 def stream_event_time_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep hourly counts of changes per severity, by the time at which the lines were logged."""
     output = output or new_folder(spark, "hourly-counts")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidemark.operators import inferred_table
-from tidemark.operators.documents import with_document
+from tidemark.operators.documents import with_tree
 from tidemark.operators.inferred_table import RECORD_COLUMNS, FieldType, Layout
 from tidemark.sources import filesystem
 from tidemark.sources.batch_table import BatchTable
@@ -38,18 +38,23 @@ class EvolvingTable:
         return subscription.to_handler(feed.select("feed_seq", "received_at", "payload"), self.append)
 
     def append(self, records: DataFrame, batch: str) -> None:
-        """Store what ``records`` add to the schema, then the records. Safe to repeat."""
-        with cached(with_document(records)) as parsed:
+        """Store what ``records`` add to the schema, then the records. Safe to repeat.
+
+        The schema is only stored once Spark has accepted a plan for it, so it never leaves the table unreadable.
+        """
+        with cached(with_tree(records)) as parsed:
             known = self.field_types()
-            types = list(dict.fromkeys([*known, *inferred_table.field_types(parsed, "feed_seq")]))
+            layout = inferred_table.infer_layout(parsed, "feed_seq", known, RECORD_COLUMNS)
+            types, stored = layout.field_types, inferred_table.stored_records(parsed, layout)
             if added := [{"number": at, **types[at]._asdict()} for at in range(len(known), len(types))]:
-                self._types.append(self._spark.createDataFrame(pa.Table.from_pylist(added)).coalesce(1), batch)
-            layout = Layout(types, RECORD_COLUMNS)
-            self._data(len(types), layout).append(inferred_table.stored_records(parsed, layout), batch)
+                rows = self._spark.createDataFrame(pa.Table.from_pylist(added)).coalesce(1)
+                self._types.append(rows, f"from-{len(known)}")
+            if not any(self._data(version, layout).holds(batch) for version in self._versions()[-1:]):
+                self._data(len(types), layout).append(stored, batch)
 
     def read(self) -> DataFrame:
         """All records under the current schema."""
-        versions, types = map(int, filesystem.children(self._spark, self._data_path)), self.field_types()
+        versions, types = self._versions(), self.field_types()
         newest = Layout(types, RECORD_COLUMNS)
 
         def upgraded(version: int) -> DataFrame:
@@ -65,6 +70,9 @@ class EvolvingTable:
         """The stored schema."""
         return [FieldType(*row[1:]) for row in sorted(self._types.read().collect())]
 
+    def _versions(self) -> list[int]:
+        return sorted(map(int, filesystem.children(self._spark, self._data_path)))
+
     def _data(self, version: int, layout: Layout) -> BatchTable:
         record = StructType.fromDDL(", ".join(f"{name} {data_type}" for name, data_type in RECORD_COLUMNS.items()))
         return BatchTable(self._spark, f"{self._data_path}/{version}", record.add("document", layout.stored_type))
