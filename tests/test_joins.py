@@ -120,3 +120,9 @@ def test_components_leave_only_their_result_behind(spark, tmp_path):
         labels = components.connected_components(spark.range(60).selectExpr("id AS a", "id + 1 AS b"))
     assert labels.select("root").distinct().count() == 1
     assert [folder.name.partition("-")[0] for folder in (tmp_path / "tidemark").iterdir()] == ["components"]
+
+
+def test_columns_named_like_the_working_ones_pass_through(spark):
+    rows = spark.range(6).selectExpr("id", "id + 1 AS _salt", "id + 2 AS _filter_word", "id + 3 AS _FILTER_BITS")
+    assert bag(joins.join_lookup(rows, spark.range(6), "id", hot=[1])) == bag(rows)
+    assert bag(joins.without_batch(rows, spark.range(2), ["id"])) == bag(rows.where("id > 1"))

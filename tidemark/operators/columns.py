@@ -18,3 +18,11 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def exact_column(name: str) -> Column:
     """The top-level column of that name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """``name``, lengthened until no column of the tables has it."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tidemark.functions.numbers import divide
 from tidemark.functions.timestamps import MICROSECOND, epoch_micros
-from tidemark.operators.columns import exact_column
+from tidemark.operators.columns import exact_column, unused_name
 from tidemark.workspace import materialize
 
 Key = str | Sequence[str]
@@ -37,6 +40,13 @@ def is_among(column: Column | str, values: Collection[object]) -> Column:
     return found | column.isNull() if None in values else found
 
 
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few tuples as a table that tasks read without starting Python."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """The side of a join that should be small, such as one row per shard, marked for broadcast.
 
@@ -57,9 +67,10 @@ def join_small(rows: DataFrame, side: DataFrame, key: Key, how: str = "inner") -
     stored = materialize(side, "join-side")
     if not rows.isStreaming:
         return join_lookup(rows, stored, key, how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _STREAM_SALTS)
-    copies = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
-    return salted.join(copies, [*_columns(key), "_salt"], how).drop("_salt")
+    salt = unused_name("_salt", rows, side)
+    salted = rows.withColumn(salt, F.spark_partition_id() % _STREAM_SALTS)
+    copies = stored.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
+    return salted.join(copies, [*_columns(key), salt], how).drop(salt)
 
 
 def hot_keys(rows: DataFrame, key: Key) -> list[object]:
@@ -83,15 +94,15 @@ def join_lookup(
     if not hot:
         return rows.join(lookup, columns, how)
     # The partition number also parts rows that are equal, and is the same when a task is retried.
-    salt = F.spark_partition_id() % _SALTS
+    salt, task = unused_name("_salt", rows, lookup), F.spark_partition_id() % _SALTS
     if len(hot) > MAX_HOT_KEYS:
-        salted = materialize(rows.withColumn("_salt", salt), "salted")
-        copies = lookup.join(salted.select(*columns, "_salt").distinct(), columns)
+        salted = materialize(rows.withColumn(salt, task), "salted")
+        copies = lookup.join(salted.select(*columns, salt).distinct(), columns)
     else:
         is_hot = is_among(_as_one(key), hot)
-        salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-        copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))))
-    return salted.join(copies, [*columns, "_salt"], how).drop("_salt")
+        salted = rows.withColumn(salt, F.when(is_hot, task).otherwise(0))
+        copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))))
+    return salted.join(copies, [*columns, salt], how).drop(salt)
 
 
 def narrow_to_batch(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -145,8 +156,9 @@ def _filtered(table: DataFrame, batch: DataFrame, key: Sequence[str], how: str)
     hashed = F.xxhash64(*map(exact_column, key))
     word = F.pmod(hashed, F.lit(FILTER_WORDS))
     bits = _bit(F.shiftright(hashed, 40)).bitwiseOR(_bit(F.shiftright(hashed, 50)))
-    words = batch.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits"))
-    is_covered = (word == F.col("_filter_word")) & (bits.bitwiseAND(F.col("_filter_bits")) == bits)
+    word_name, bits_name = unused_name("_filter_word", table), unused_name("_filter_bits", table)
+    words = batch.groupBy(word.alias(word_name)).agg(F.bit_or(bits).alias(bits_name))
+    is_covered = (word == F.col(word_name)) & (bits.bitwiseAND(F.col(bits_name)) == bits)
     return table.join(F.broadcast(words), is_covered, how)
 
 
