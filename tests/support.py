@@ -68,6 +68,11 @@ def physical_plan(rows: DataFrame) -> str:
 def scanned_rows(rows: DataFrame) -> int:
     """How many rows the file scans of a query hand on, which leaves out those in skipped row groups."""
     rows.collect()
+    return scanned_so_far(rows)
+
+
+def scanned_so_far(rows: DataFrame) -> int:
+    """The same for a query that has been collected."""
     pending, total = [rows._jdf.queryExecution().executedPlan()], 0
     while pending:
         node = pending.pop()

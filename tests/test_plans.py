@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, largest_task_share, physical_plan, scanned_rows
-from tidemark.operators import cursors
+from tests.support import bag, frame, largest_task_share, physical_plan, scanned_rows, scanned_so_far
+from tidemark.operators import cursors, pages, shards
 from tidemark.operators.collection import beyond_snapshot
-from tidemark.operators.topics import match_topics
+from tidemark.operators.topics import Topic, match_topics
 from tidemark.plans.catalog import all_jobs
+from tidemark.sources.shard_list import ShardList
 from tidemark.sources.stores import CURSOR_SCHEMA
 from tidemark.workspace import write_table
 
@@ -23,6 +26,20 @@ def plan_of(spark, data_dir, job):
     return physical_plan(JOBS[job](spark, data_dir))
 
 
+@pytest.fixture
+def rows_read(spark, monkeypatch):
+    """Gives the rows that file scans have handed on for all results collected since it was last asked."""
+    collect, counts = type(spark.range(0)).collect, []
+
+    def counting(rows):
+        result = collect(rows)
+        counts.append(scanned_so_far(rows))
+        return result
+
+    monkeypatch.setattr(type(spark.range(0)), "collect", counting)
+    return lambda: sum(counts.pop() for _ in counts[:])
+
+
 def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
@@ -42,15 +59,17 @@ def test_filters_reach_the_scan(spark, small_data, job, pushed):
 
 def test_a_poll_only_scans_the_versions_that_it_needs(spark, tmp_path):
     feed = spark.range(2, 10_000).selectExpr("string(id % 2) AS shard", "id AS doc_version")
+    feed = write_table(feed, str(tmp_path / "feed"))
     saved = frame(spark, CURSOR_SCHEMA, [("t", "0", 5_000), ("t", "1", 8_000), ("t", "retired", 3)])
-    waiting = cursors.changes_since(write_table(feed, str(tmp_path / "feed")), saved, "t")
-    assert "GreaterThan(doc_version,5000)" in physical_plan(waiting)
-    page_plan = physical_plan(cursors.topic_page(waiting.withColumn("topic_id", F.lit("t")), page_rows=1))
-    assert "Or(And(GreaterThanOrEqual(doc_version,5002),LessThanOrEqual(doc_version,5002))," in page_plan
+    plan = physical_plan(cursors.changes_since(feed, saved, "t"))
+    assert "And(EqualTo(shard,0),GreaterThan(doc_version,5000))" in plan
+    assert "And(EqualTo(shard,1),GreaterThan(doc_version,8000))" in plan
+    page_plan = physical_plan(pages.topic_page(feed, Topic("t"), saved, page_rows=1))
+    assert "GreaterThan(doc_version,5000)),LessThanOrEqual(doc_version,5002))" in page_plan
 
 
-def log_lines(spark, count):
-    return spark.range(2, count, numPartitions=32).selectExpr(
+def log_lines(spark, count, files=32):
+    return spark.range(2, count, numPartitions=files).selectExpr(
         "string(id % 2) AS shard",
         "id AS doc_version",
         "timestamp_ntz'2024-01-01' AS indexed_at",
@@ -68,11 +87,48 @@ def test_all_topics_only_scan_from_the_lowest_position(spark, tmp_path, monkeypa
     waiting = cursors.waiting_changes(feed, topics, saved)
     for rows in (waiting, cursors.backlog(feed, topics, saved)):
         assert "GreaterThan(doc_version,5000)" in physical_plan(rows)
-    monkeypatch.setattr(cursors, "_MAX_PUSHED_SPANS", 3)
-    page = cursors.topic_page(waiting, page_rows=1)
-    assert "GreaterThanOrEqual(doc_version,5002)" in physical_plan(page)
-    assert "LessThanOrEqual(doc_version,9001)" in physical_plan(page)
-    assert bag(page.select("doc_version")) == bag([(5_002,), (8_001,), (7_002,), (9_001,)])
+        assert "And(EqualTo(shard,1),GreaterThan(doc_version,8000))" in physical_plan(rows)
+    monkeypatch.setattr(shards, "MAX_PUSHED_SPANS", 1)
+    monkeypatch.setattr(pages, "POSITIONS_PER_SEARCH", 2)
+    moves = pages.next_positions(feed, topics, saved, page_rows=1)
+    assert bag(moves.select("cursor_version")) == bag([(5_002,), (8_001,), (7_002,), (9_001,)])
+
+
+def test_a_new_or_idle_shard_does_not_make_the_others_read_their_history(spark, tmp_path):
+    log_lines(spark, 32_000).write.parquet(str(tmp_path), "append")
+    for name in ("idle", "new"):
+        log_lines(spark, 12).withColumn("shard", F.lit(name)).coalesce(1).write.parquet(str(tmp_path), "append")
+    saved = frame(spark, CURSOR_SCHEMA, [("t", "0", 31_899), ("t", "1", 31_899), ("t", "idle", 11)])
+    waiting = cursors.changes_since(spark.read.parquet(str(tmp_path)), saved, "t")
+    assert waiting.count() == 110
+    assert scanned_rows(waiting) < 1_100
+
+
+def test_the_rows_that_a_poll_reads_do_not_grow_with_the_backlog(spark, tmp_path, rows_read):
+    saved = frame(spark, CURSOR_SCHEMA, [("t", "0", 1_000), ("t", "1", 9_000)])
+    topics = frame(spark, TOPIC_SCHEMA, [("t", "/logs/3", None, "1")])
+
+    def cost(backlog):
+        lines = log_lines(spark, backlog, files=1).write.option("maxRecordsPerFile", 5_000)
+        lines.parquet(str(tmp_path / str(backlog)))
+        feed = spark.read.parquet(str(tmp_path / str(backlog)))
+        assert len(pages.topic_page(feed, Topic("t", "file_name = '/logs/3'"), saved, 10, ["0", "1"]).collect()) == 20
+        assert bag(pages.next_positions(feed, topics, saved, 10, ["0", "1"]).select("delivered")) == bag([(10,)] * 2)
+        return rows_read()
+
+    assert 0 < cost(300_000) == cost(30_002) < 60_000
+
+
+def test_a_shard_list_reads_each_file_once(spark, tmp_path, rows_read):
+    def refreshed():
+        found = ShardList(spark, str(tmp_path / "list")).refresh(spark.read.parquet(str(tmp_path / "a b%20")))
+        return found, rows_read() < 1_000
+
+    log_lines(spark, 5_000, files=2).write.parquet(str(tmp_path / "a b%20"))
+    assert refreshed() == (["0", "1"], False)
+    assert refreshed() == (["0", "1"], True)
+    pq.write_table(pa.table({"shard": ["1", "new"]}), tmp_path / "a b%20" / "z late 100%.parquet")
+    assert refreshed() == (["0", "1", "new"], True)
 
 
 def test_a_poll_of_named_shards_skips_what_it_has_passed(spark, tmp_path):

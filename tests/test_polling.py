@@ -9,7 +9,7 @@ from tests.support import at, bag, frame, records
 from tidemark.batch import polling
 from tidemark.functions import predicates
 from tidemark.functions.timestamps import instant_literal
-from tidemark.operators.cursors import topic_page
+from tidemark.operators.pages import topic_page
 from tidemark.operators.topics import Topic, topic_fields
 from tidemark.plans.topics import jobs
 from tidemark.sources.stores import CURSOR_SCHEMA, cursor_table
@@ -67,8 +67,16 @@ def test_draining_cuts_the_same_pages_and_leaves_nothing(changes, positions, tmp
 @pytest.mark.parametrize("page_rows", [1, 7, 500, 5_000])
 def test_a_page_holds_exactly_the_lowest_versions(spark, page_rows):
     squares_thrice = "int(id / 3) * int(id / 3) AS doc_version"
-    waiting = spark.range(9_000).selectExpr("'t' AS topic_id", "'s' AS shard", squares_thrice)
-    assert keys_of(topic_page(waiting, page_rows)) == [("s", step * step) for step in range(min(page_rows, 3_000))]
+    feed = spark.range(9_000).selectExpr("'s' AS shard", squares_thrice)
+    page = topic_page(feed, Topic("t"), frame(spark, CURSOR_SCHEMA, [("t", "s", -1)]), page_rows)
+    assert keys_of(page) == [("s", step * step) for step in range(min(page_rows, 3_000))]
+
+
+def test_a_page_is_filled_across_gaps_and_ever_wider_windows(spark):
+    versions = "IF(id < 20000, 4000000000000000000, 9223372036854745808) + id AS doc_version"
+    feed = spark.range(30_000, numPartitions=2).selectExpr("'s' AS shard", versions, "id % 5000 = 4999 AS is_rare")
+    page = topic_page(feed, Topic("t", "is_rare"), frame(spark, CURSOR_SCHEMA, []), 7)
+    assert keys_of(page) == keys_of(feed.where("is_rare"))
 
 
 def test_the_next_poll_of_all_topics_starts_where_the_last_ended(spark, awkward_data, tmp_path):

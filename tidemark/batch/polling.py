@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators import cursors
+from tidemark.operators import cursors, pages
 from tidemark.operators.topics import Topic
 from tidemark.sources.batch_table import BatchTable
 from tidemark.workspace import materialize
@@ -29,12 +29,12 @@ def poll_topic(
 ) -> DataFrame:
     """Deliver the topic's next page from every shard to the table at ``output``, and return it.
 
-    Naming the ``shards`` to poll saves a look at the whole feed. ``until_version`` leaves higher versions to
-    later polls. With both, a poll reads only the files between its positions and that version.
+    With the ``shards`` named, as a ``ShardList`` gives them, a poll reads only the files around its page.
+    ``until_version`` leaves higher versions to later polls.
     """
     if until_version is not None:
         changes = changes.where(F.col("doc_version") <= until_version)
-    return _deliver(cursors.topic_page(_waiting(changes, topic, positions, shards), page_rows), positions, output)
+    return _deliver(pages.topic_page(changes, topic, positions.read(), page_rows, shards), positions, output)
 
 
 def drain_topic(
@@ -57,13 +57,18 @@ def poll_log(delivered: DataFrame) -> DataFrame:
 
 
 def poll_all_topics(
-    changes: DataFrame, topics: DataFrame, positions: BatchTable, page_rows: int = cursors.PAGE_ROWS
+    changes: DataFrame,
+    topics: DataFrame,
+    positions: BatchTable,
+    page_rows: int = cursors.PAGE_ROWS,
+    *,
+    shards: Sequence[str] = (),
 ) -> DataFrame:
     """Move every topic on by a page. Returns all positions, each with the number ``delivered``."""
     before = positions.read()
-    waiting = cursors.waiting_changes(changes, topics, before).select(*cursors.CURSOR_KEY, "doc_version")
-    after = materialize(cursors.advance_cursor(cursors.topic_page(waiting, page_rows), before), "positions")
-    positions.append(after.where(F.col("delivered") > 0))
+    moves = pages.next_positions(changes, topics, before, page_rows, shards)
+    after = materialize(cursors.advance_cursor(moves, before), "positions")
+    positions.append(moves)
     return after
 
 
@@ -74,8 +79,8 @@ def rewind_topics(changes: DataFrame, positions: BatchTable, since: Column) -> D
     return cursors.with_reopened(moves, changes)
 
 
-def _waiting(changes: DataFrame, topic: Topic, positions: BatchTable, shards: Sequence[str] = ()) -> DataFrame:
-    waiting = topic.select(cursors.changes_since(changes, positions.read(), topic.topic_id, shards))
+def _waiting(changes: DataFrame, topic: Topic, positions: BatchTable) -> DataFrame:
+    waiting = topic.select(cursors.changes_since(changes, positions.read(), topic.topic_id))
     return waiting.select(F.lit(topic.topic_id).alias("topic_id"), "*")
 
 

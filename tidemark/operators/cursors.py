@@ -6,9 +6,7 @@ passed in a shard.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +15,7 @@ from tidemark.functions.numbers import divide_up
 from tidemark.operators.joins import broadcast_if_small, join_small
 from tidemark.operators.latest import CHANGE_KEY
 from tidemark.operators.sequences import Sequences
+from tidemark.operators.shards import MAX_PUSHED_SPANS, Span, other_shards, within
 from tidemark.operators.topics import START_VERSION, match_topics
 from tidemark.workspace import materialize
 
@@ -24,60 +23,36 @@ from tidemark.workspace import materialize
 PAGE_ROWS = 500
 CURSOR_KEY = ("topic_id", "shard")
 
-_BUCKETS_PER_PAGE_ROW = 4
-_MAX_PUSHED_SPANS = 200
+
+def saved_positions(cursors: DataFrame, topic_id: str) -> dict[str, int]:
+    """One topic's position in each shard in which it has one."""
+    return dict(cursors.where(F.col("topic_id") == topic_id).select("shard", "cursor_version").collect())
 
 
 def changes_since(changes: DataFrame, cursors: DataFrame, topic_id: str, shards: Sequence[str] = ()) -> DataFrame:
     """The deliveries past one topic's position, in the given ``shards`` or else in all. Repeats stay.
 
-    The lowest position that matters reaches the scan as a constant, so files that the topic has left
-    behind are skipped. Without ``shards`` it takes a look at the shard column to find it.
+    Each shard's own position reaches the scan as a constant, so files that the topic has left behind are skipped
+    even if another shard is new or idle. Without ``shards``, new ones are looked for in the shard column.
     """
-    own = cursors.where(F.col("topic_id") == topic_id).drop("topic_id")
-    polled = changes.select("shard").distinct()
-    if shards:
-        changes = changes.where(F.col("shard").isin(list(shards)))
-        polled = changes.sparkSession.range(1).select(F.explode(F.lit(list(shards))).alias("shard"))
-    return _past(own, _beyond_lowest(changes, polled.join(own, "shard", "left")), ["shard"])
+    saved = saved_positions(cursors, topic_id)
+    polled = set(shards or [*saved, *other_shards(changes, saved)])
+    candidates = changes.where(within(Span(shard, saved.get(shard, START_VERSION)) for shard in polled))
+    if len(polled) <= MAX_PUSHED_SPANS:
+        return candidates
+    return _past(cursors.where(F.col("topic_id") == topic_id).drop("topic_id"), candidates, ["shard"])
 
 
 def waiting_changes(changes: DataFrame, topics: DataFrame, cursors: DataFrame) -> DataFrame:
     """For all topics at once, the matching deliveries past their positions. Repeats stay.
 
-    A table is only read from the lowest position of any topic on.
+    Each shard of a table is only read from the lowest position that a topic has there.
     """
     if not changes.isStreaming:
         changes = _beyond_lowest(changes, _all_positions(changes, topics, cursors))
     return _past(cursors, match_topics(changes, topics), CURSOR_KEY)
 
 
-def topic_page(waiting: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
-    """The ``page_rows`` changes with the lowest versions per topic and shard, each once.
-
-    The backlog is never sorted or shuffled. Versions are hashed into a few buckets per page row,
-    and only each bucket's extremes are kept. The minima are distinct versions, so the page ends no
-    later than the ``page_rows``-th of them, and barely more than a page lies below it. Whole rows
-    are only read from that span of versions.
-    """
-    version = F.col("doc_version")
-    place = F.row_number().over(Window.partitionBy(*CURSOR_KEY).orderBy(version))
-    bucket = F.pmod(F.xxhash64(version), F.lit(page_rows * _BUCKETS_PER_PAGE_ROW))
-    extremes = waiting.groupBy(*CURSOR_KEY, bucket).agg(
-        F.min(version).alias("doc_version"), F.max(version).alias("highest")
-    )
-    last = F.coalesce(F.max(F.when(F.col("_place") == page_rows, version)), F.max("highest"))
-    spans = broadcast_if_small(
-        extremes.withColumn("_place", place)
-        .groupBy(*CURSOR_KEY)
-        .agg(F.min(version).alias("_first"), last.alias("_last"))
-    )
-
-    in_reach = waiting.where(_in_any(spans)).join(spans, list(CURSOR_KEY)).where(version <= F.col("_last"))
-    candidates = in_reach.select(*waiting.columns).distinct()
-    return candidates.withColumn("_place", place).where(F.col("_place") <= page_rows).drop("_place")
-
-
 def number_pages(waiting: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
     """Each of one topic's waiting changes once, with the ``poll_no`` that would deliver it."""
     placed = Sequences(waiting, "shard", ["doc_version"], drop_copies=True).with_position("_place").rows
@@ -91,9 +66,9 @@ def positions_after(delivered: DataFrame) -> DataFrame:
     )
 
 
-def advance_cursor(delivered: DataFrame, cursors: DataFrame) -> DataFrame:
-    """The whole cursor table after a delivery. Idle shards keep their position."""
-    pooled = positions_after(delivered).unionByName(cursors.withColumn("delivered", F.lit(0)))
+def advance_cursor(moves: DataFrame, cursors: DataFrame) -> DataFrame:
+    """The whole cursor table with the ``positions_after`` a delivery. Idle shards keep their position."""
+    pooled = moves.unionByName(cursors.withColumn("delivered", F.lit(0)))
     return pooled.groupBy(*CURSOR_KEY).agg(
         F.max("cursor_version").alias("cursor_version"), F.sum("delivered").alias("delivered")
     )
@@ -203,7 +178,7 @@ def _all_positions(changes: DataFrame, topics: DataFrame, cursors: DataFrame) ->
 
 
 def _beyond_lowest(changes: DataFrame, positions: DataFrame) -> DataFrame:
-    return changes.where(F.col("doc_version") > positions.agg(F.min(_position())).first()[0])
+    return changes.where(within(Span(*row) for row in positions.groupBy("shard").agg(F.min(_position())).collect()))
 
 
 def _past(cursors: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -213,17 +188,3 @@ def _past(cursors: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _position() -> Column:
     return F.coalesce("cursor_version", F.lit(START_VERSION))
-
-
-def _in_any(spans: DataFrame) -> Column:
-    """A condition, in constants that a scan can skip files by, that every version within the spans meets."""
-    ends = spans.select("_first", "_last").limit(_MAX_PUSHED_SPANS + 1).collect()
-    if len(ends) > _MAX_PUSHED_SPANS:
-        ends = spans.agg(F.min("_first"), F.max("_last")).collect()
-    merged = []
-    for first, last in sorted(ends):
-        if merged and first <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], last)
-        else:
-            merged.append([first, last])
-    return reduce(operator.or_, (F.col("doc_version").between(*span) for span in merged), F.lit(False))

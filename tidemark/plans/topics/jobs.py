@@ -20,6 +20,7 @@ from tidemark.operators.overtaken import overtaken_changes
 from tidemark.operators.topics import MATCH_ALL, Topic, coverage, topic_fields, topic_filter
 from tidemark.operators.tracker import PAYLOAD_FIELDS
 from tidemark.sources.batch_table import BatchTable
+from tidemark.sources.shard_list import ShardList
 from tidemark.sources.stores import cursor_table
 from tidemark.sources.tables import read_table
 from tidemark.workspace import new_folder
@@ -55,14 +56,14 @@ def topic_poll_cycle(
     output: str | None = None,
 ) -> DataFrame:
     """Poll a topic once: write the next page of each shard, then save the new positions."""
-    output = output or new_folder(spark, "poll")
+    output, changes = output or new_folder(spark, "poll"), read_table(spark, data_dir, "doc_changes")
     page = polling.poll_topic(
-        read_table(spark, data_dir, "doc_changes"),
+        changes,
         Topic(topic_id, query, fields),
         _positions(spark, data_dir, output),
         f"{output}/pages",
         page_rows,
-        shards=shards,
+        shards=shards or _shards(changes, output),
     )
     # The window sees one page at a time.
     return page.drop("topic_id").withColumn("new_cursor", F.max("doc_version").over(Window.partitionBy("shard")))
@@ -93,12 +94,9 @@ def advance_cursors(
     spark: SparkSession, data_dir: str, page_rows: int = cursors.PAGE_ROWS, output: str | None = None
 ) -> DataFrame:
     """Poll all topics once and store where each then stands in every shard."""
-    return polling.poll_all_topics(
-        read_table(spark, data_dir, "doc_changes"),
-        read_table(spark, data_dir, "topics"),
-        _positions(spark, data_dir, output or new_folder(spark, "advance")),
-        page_rows,
-    )
+    output, changes = output or new_folder(spark, "advance"), read_table(spark, data_dir, "doc_changes")
+    topics, positions = read_table(spark, data_dir, "topics"), _positions(spark, data_dir, output)
+    return polling.poll_all_topics(changes, topics, positions, page_rows, shards=_shards(changes, output))
 
 
 def topic_backlog(spark: SparkSession, data_dir: str, page_rows: int = cursors.PAGE_ROWS) -> DataFrame:
@@ -146,6 +144,10 @@ def _positions(spark: SparkSession, data_dir: str, output: str) -> BatchTable:
     return positions
 
 
+def _shards(changes: DataFrame, output: str) -> list[str]:
+    return ShardList(changes.sparkSession, f"{output}/shards").refresh(changes)
+
+
 def _production_trouble() -> Column:
     """Uploads, timeouts and server errors, leaving out debug lines and the staging system."""
     trouble = (
