@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import pairwise
 from uuid import uuid4
 
 import pytest
@@ -92,6 +93,26 @@ def test_a_batch_can_be_applied_range_by_range(spark, tracker):
     assert payloads(tracker) == {str(n): "old" if n < 60 and n % 3 == 2 else "new" for n in range(90)}
 
 
+@pytest.mark.parametrize("write", ["load", "upsert"])
+def test_transactions_stay_small_and_a_failure_between_them_is_made_up_for(spark, url, tracker, monkeypatch, write):
+    small = DatabaseTracker(spark, replace(tracker.settings, transaction_rows=200))
+    batch, execute, sizes = offers(spark, *[(str(n), "new", 1, "s") for n in range(1_400)]), small._execute, [0]
+
+    def fail_after_four_ranges(*statements):
+        if "INSERT" in statements[-1] and len(sizes) > 4:
+            raise OSError("made-up outage")
+        execute(*statements)
+        if "INSERT" in statements[-1]:
+            sizes.append(count(spark, url, tracker.settings.table, "1 = 1"))
+
+    monkeypatch.setattr(small, "_execute", fail_after_four_ranges)
+    with pytest.raises(OSError, match="made-up outage"):
+        getattr(small, write)(batch)
+    assert all(150 < after - before < 250 for before, after in pairwise(sizes))
+    getattr(DatabaseTracker(spark, small.settings), write)(batch)
+    assert payloads(tracker) == dict.fromkeys(map(str, range(1_400)), "new")
+
+
 def test_only_a_missing_table_counts_as_missing(tracker):
     assert not tracker._exists("app.absent")
     with pytest.raises(Exception, match="Syntax error"):

@@ -2,7 +2,11 @@
 
 Spark's JDBC writer only inserts. So the executors insert each batch into a staging table, in
 parallel and through bound parameters. Two set-based statements then update the rows that it beats and
-insert those that are missing, in one transaction. Document text never becomes part of a statement.
+insert those that are missing. Document text never becomes part of a statement.
+
+A batch is counted and cut into ranges of keys, which are staged a few at a time and committed one by one. So
+neither a transaction nor the staging table grows with the batch. Applying a range again changes nothing, so
+after a failure between ranges the batch is simply repeated.
 """
 
 from __future__ import annotations
@@ -15,15 +19,16 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from hashlib import sha256
-from itertools import pairwise
 from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.numbers import divide
 from tidemark.operators.tracker import TRACKER_COLUMNS, merge_rows
 from tidemark.session import is_local
+from tidemark.workspace import Scratch, cached
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +36,7 @@ URL_SETTING = "spark.tidemark.database.url"
 TABLE_SETTING = "spark.tidemark.database.table"
 TEXT_TYPE_SETTING = "spark.tidemark.database.textType"
 TRANSACTIONS_SETTING = "spark.tidemark.database.transactions"
+TRANSACTION_ROWS_SETTING = "spark.tidemark.database.transactionRows"
 PROPERTY_PREFIX = "spark.tidemark.database.property."
 _ENVIRONMENT = {URL_SETTING: "TIDEMARK_DATABASE_URL", TABLE_SETTING: "TIDEMARK_DATABASE_TABLE"}
 
@@ -74,8 +80,8 @@ class DatabaseSettings:
         properties: Further options of Spark's JDBC source, such as ``user`` or ``keytab``.
         text_type: The database's type for text of any length, such as ``CLOB`` or ``TEXT``.
         connections: The most connections that a read or write opens at once.
-        transactions: Into how many ranges of keys a batch is split, to be applied at the same time. With
-            more than one, a failed batch may be applied in part until it is repeated.
+        transactions: How many ranges of keys are applied at the same time.
+        transaction_rows: How many rows a range has at most, give or take a few percent, as keys are hashed.
     """
 
     url: str
@@ -84,6 +90,7 @@ class DatabaseSettings:
     text_type: str = "CLOB"
     connections: int = 8
     transactions: int = 1
+    transaction_rows: int = 100_000
 
     def __post_init__(self) -> None:
         for setting, value in {URL_SETTING: self.url, TABLE_SETTING: self.table}.items():
@@ -91,6 +98,8 @@ class DatabaseSettings:
                 raise ValueError(f"the database tracker needs {setting} or {_ENVIRONMENT[setting]}")
         if not re.fullmatch(_TABLE_NAME, self.table):
             raise ValueError(f"{self.table!r} is not a plain table name")
+        if min(self.connections, self.transactions, self.transaction_rows) < 1:
+            raise ValueError("the database tracker needs a connection and a transaction with room for a row")
 
     @classmethod
     def from_session(cls, spark: SparkSession, url: str | None = None, table: str | None = None) -> DatabaseSettings:
@@ -103,6 +112,7 @@ class DatabaseSettings:
             {key.removeprefix(PROPERTY_PREFIX): settings[key] for key in prefixed},
             settings.get(TEXT_TYPE_SETTING, cls.text_type),
             transactions=int(settings.get(TRANSACTIONS_SETTING, cls.transactions)),
+            transaction_rows=int(settings.get(TRANSACTION_ROWS_SETTING, cls.transaction_rows)),
         )
 
 
@@ -142,19 +152,28 @@ class DatabaseTracker:
 
     def read(self) -> DataFrame:
         """The whole table, read in parallel by ranges of the primary key."""
-        ranges = _key_ranges("key_digest", self.settings.connections)
+        connections = self.settings.connections
+        ranges = [_key_range("key_digest", number, connections) for number in range(connections)]
         rows = self.spark.read.jdbc(
             self.settings.url, self.settings.table, predicates=ranges, properties=dict(self.settings.properties)
         )
         return rows.select(*[F.col(column).alias(column) for column in TRACKER_COLUMNS])
 
     def load(self, rows: DataFrame) -> None:
-        """Give a table that has no rows its first ones, all or none, by a plain insert."""
+        """Give a table that has no rows its first ones, by plain inserts.
+
+        An empty table ``<table>_loading`` exists until all are in, so a load that was interrupted is taken up again.
+        """
+        marker = f"{self.settings.table}_loading"
         with self._transaction() as statement:
             statement.setMaxRows(1)
             has_rows = statement.executeQuery(f"SELECT 1 FROM {self.settings.table}").next()
-        if not has_rows:
-            self._apply(rows, "first rows", [_INSERT_ALL], transactions=1)
+        if not self._exists(marker):
+            if has_rows:
+                return
+            self._execute(f"CREATE TABLE {marker} (unused INTEGER)")
+        self._apply(rows, "first rows", [_INSERT_MISSING if has_rows else _INSERT_ALL])
+        self._execute(f"DROP TABLE {marker}")
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Apply the offers in ``rows``. Repeating a batch changes nothing.
@@ -162,21 +181,34 @@ class DatabaseTracker:
         A batch's staging table is named after it, so one that a killed run left is cleared
         by the repeat. Batches without a name share one, and must not run at the same time.
         """
-        self._apply(rows, batch or "", [_UPDATE_BEATEN, _INSERT_MISSING], self.settings.transactions)
+        self._apply(rows, batch or "", [_UPDATE_BEATEN, _INSERT_MISSING])
 
-    def _apply(self, rows: DataFrame, batch: str, statements: list[str], transactions: int) -> None:
+    def _apply(self, rows: DataFrame, batch: str, statements: list[str]) -> None:
         offers = merge_rows(rows).select(
             F.sha2("row_key", 256).alias("key_digest"),
             *TRACKER_COLUMNS,
             F.coalesce(F.hex("tie_break"), F.lit("")).alias("tie_break"),
         )
+        per_turn = self.settings.connections
+        with cached(offers), Scratch() as scratch:
+            size = offers.count()
+            n_ranges = max(-(-size // self.settings.transaction_rows), min(size, self.settings.transactions))
+            by_turn = offers.withColumn("turn", divide(_range_of("key_digest", n_ranges), F.lit(per_turn)))
+            if n_ranges > per_turn:
+                by_turn = scratch.store(by_turn.hint("rebalance", "turn"), "offers", partition_by=["turn"])
+            for turn, first in enumerate(range(0, n_ranges, per_turn)):
+                numbers = range(first, min(first + per_turn, n_ranges))
+                ranges = [_key_range("s.key_digest", number, n_ranges) for number in numbers]
+                self._apply_ranges(by_turn.where(F.col("turn") == turn).drop("turn"), ranges, batch, statements)
+
+    def _apply_ranges(self, offers: DataFrame, ranges: list[str], batch: str, statements: list[str]) -> None:
         staging = f"{self.settings.table}_{sha256(batch.encode()).hexdigest()[:12]}"
         if self._exists(staging):
             self._execute(f"DROP TABLE {staging}")
         self._execute(f"CREATE TABLE {staging} ({self._columns}, copy_id VARCHAR(36) NOT NULL)")
         try:
             self._stage(offers, staging)
-            self._merge(staging, batch, statements, transactions)
+            self._merge(staging, ranges, batch, statements)
         finally:
             self._execute(f"DROP TABLE {staging}")
 
@@ -187,13 +219,13 @@ class DatabaseTracker:
         numbered = ordered.withColumn("copy_id", F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID")))
         numbered.write.jdbc(self.settings.url, staging, "append", dict(self.settings.properties))
 
-    def _merge(self, staging: str, batch: str, statements: list[str], transactions: int) -> None:
+    def _merge(self, staging: str, ranges: list[str], batch: str, statements: list[str]) -> None:
         def merge_range(keys: str) -> None:
             self._execute(*[sql.format(table=self.settings.table, staging=staging, keys=keys) for sql in statements])
 
         def merge_all() -> None:
-            with ThreadPoolExecutor(self.settings.connections) as pool:
-                list(pool.map(merge_range, _key_ranges("s.key_digest", transactions)))
+            with ThreadPoolExecutor(self.settings.transactions) as pool:
+                list(pool.map(merge_range, ranges))
 
         try:
             merge_all()
@@ -246,7 +278,11 @@ class DatabaseTracker:
         return (error.java_exception.getSQLState() or "") if is_sql else ""
 
 
-def _key_ranges(column: str, count: int) -> list[str]:
-    """Conditions that split hexadecimal digests evenly."""
-    bounds = ["0", *(f"{step * 0x10000 // count:04x}" for step in range(1, count)), "g"]
-    return [f"{column} >= '{low}' AND {column} < '{high}'" for low, high in pairwise(bounds)]
+def _key_range(column: str, number: int, count: int) -> str:
+    """The condition for one of ``count`` even ranges of hexadecimal digests."""
+    low, high = (f"{-(-(step << 32) // count):08x}" if step < count else "g" for step in (number, number + 1))
+    return f"{column} >= '{low}' AND {column} < '{high}'"
+
+
+def _range_of(column: str, count: int) -> Column:
+    return F.shiftright(F.conv(F.substring(column, 1, 8), 16, 10).cast("long") * count, 32)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
@@ -33,9 +33,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tidemark/{purpose}-{uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a new Parquet table and read them back. Fails if ``path`` exists."""
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -72,10 +72,10 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self.release(*[table for table, _ in self._tables.values()])
 
-    def store(self, rows: DataFrame, purpose: str) -> DataFrame:
-        """Like ``materialize``."""
+    def store(self, rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Like ``materialize``, with a folder for each value of the last columns if they are named."""
         folder = new_folder(rows.sparkSession, purpose)
-        table = write_table(rows, folder)
+        table = write_table(rows, folder, partition_by)
         self._tables[id(table)] = table, folder
         return table
 
