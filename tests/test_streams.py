@@ -21,6 +21,7 @@ from tidemark.operators import inferred_table
 from tidemark.operators.inferred_table import infer_table
 from tidemark.operators.topics import Topic
 from tidemark.plans.catalog import expected_sql, jobs_in
+from tidemark.sources import collection
 from tidemark.sources.batch_table import BatchTable, Upkeep
 from tidemark.sources.collection import Source, topic_subscribe
 from tidemark.sources.stores import REPLAY_SCHEMA, tracker_table
@@ -202,6 +203,17 @@ def test_a_new_checkpoint_does_not_mistake_its_batches_for_stored_ones(spark, la
     assert versions(tracker_table(spark, follow_settings.tracker).read()) == [2, 3]
 
 
+def test_a_large_backlog_lands_in_several_batches_by_default(spark, landing, follow_settings, monkeypatch):
+    for version in range(2, 7):
+        landing.add(version)
+    two_files = 2 * max(file.stat().st_size for file in Path(landing.source.path).glob("*.parquet"))
+    monkeypatch.setattr(collection, "BATCH_BYTES_PER_CORE", two_files // spark.sparkContext.defaultParallelism + 1)
+    query = tracking.follow_topic(spark, replace(follow_settings, feed=replace(landing.source, options={})))
+    run_to_end(query)
+    assert [progress.numInputRows for progress in query.recentProgress] == [2, 2, 1]
+    assert versions(tracker_table(spark, follow_settings.tracker).read()) == [2, 3, 4, 5, 6]
+
+
 def test_a_polling_topic_shows_the_snapshot_and_picks_up_new_files(spark, landing, follow_settings, capsys):
     landing.add(2)
     table = tracker_table(spark, follow_settings.tracker)
@@ -274,7 +286,6 @@ def test_a_long_run_keeps_its_tracker_small_and_reports_each_batch_once(spark, t
     for day in range(1, 13):
         rows = [("d", 2 * day, "s", None, "m", key, at(f"2024-01-{day:02d}")) for key in ("hot", str(day))]
         frame(spark, schema, rows).coalesce(1).write.parquet(source.path, mode="append")
-    tracker = tracker_table(spark, str(tmp_path / "tracker"), Upkeep(max_folders=3, grace_seconds=0))
     report = BatchTable(spark, str(tmp_path / "report"), tracking.GROWTH_SCHEMA)
     subscription, append, calls = Subscription("topic", str(tmp_path / "checkpoints")), report.append, count()
 
@@ -284,6 +295,7 @@ def test_a_long_run_keeps_its_tracker_small_and_reports_each_batch_once(spark, t
         append(rows, batch)
 
     def run():
+        tracker = tracker_table(spark, str(tmp_path / "tracker"), Upkeep(max_folders=3, grace_seconds=0))
         run_to_end(tracking.track_and_report(topic_subscribe(spark, source), Topic("t"), tracker, report, subscription))
 
     monkeypatch.setattr(report, "append", fail_once)

@@ -11,6 +11,10 @@ from pyspark.sql.types import StructType
 from tidemark.functions.log_lines import SNAPSHOT_FIELDS
 from tidemark.sources import filesystem
 
+BATCH_BYTES_SETTING = "spark.tidemark.batchBytes"
+BATCH_BYTES_PER_CORE = 2**29
+
+_BATCH_LIMITS = ("maxfilespertrigger", "maxbytespertrigger")
 # By default a stream silently skips a file that is dated a week before the newest, as a copy may be.
 _FILE_STREAM_OPTIONS = {"maxFileAge": "36500d"}
 _JSON_LINES_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -44,10 +48,18 @@ def scan_collection_fields(spark: SparkSession, source: Source, fields: Sequence
 
 
 def topic_subscribe(spark: SparkSession, source: Source) -> DataFrame:
-    """The source as a stream. A file source without a declared schema uses that of its files."""
+    """The source as a stream. A file source without a declared schema uses that of its files.
+
+    A backlog of files comes in batches, so that a failure repeats little and results appear early. Unless the
+    source's options set a limit, a batch has at most ``spark.tidemark.batchBytes``, by default
+    ``BATCH_BYTES_PER_CORE`` for each core, or else one larger file. A connector takes its limit from its options.
+    """
     path, schema, options = source.path, source.schema, source.options
     if path is not None:
         options = {**_FILE_STREAM_OPTIONS, **options}
+        if not any(name.lower() in _BATCH_LIMITS for name in options):
+            default = str(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+            options["maxBytesPerTrigger"] = spark.conf.get(BATCH_BYTES_SETTING, default)
         schema = schema or scan_collection(spark, source).schema
         if filesystem.is_file(spark, path):
             # A file stream takes a folder or a pattern, so a single file is given as a pattern.
