@@ -140,6 +140,14 @@ def test_a_dead_host_and_an_outage_of_the_whole_feed_are_found(spark):
     assert found == dict.fromkeys(silent, ["volume_drop"])
 
 
+def test_an_outage_of_twenty_days_is_one_finding(spark):
+    start, hours = at("2024-01-01"), [*range(48), *range(22 * 24, 24 * 24)]
+    rows = [(str(hour), hour, "s", start + timedelta(hours=hour), None, None, "a") for hour in hours]
+    flagged = detect_anomalies(frame(spark, CHANGE_SCHEMA, rows)).where("is_anomaly")
+    expected = [(None, at("2024-01-03"), 20 * 24, ["feed_outage"])]
+    assert bag(flagged.select("host", "hour_start", "hours", "findings")) == bag(expected)
+
+
 class TestTemplates:
     def test_planted_templates_are_recovered(self, spark):
         frames = "".join(f"\n\tat {module}.{method}.run(line 7)" for module in WORDS for method in WORDS)

@@ -21,7 +21,8 @@ from tidemark.operators.latest import CHANGE_KEY
 from tidemark.workspace import materialize
 
 THRESHOLD = 4.0
-LONGEST_OUTAGE = timedelta(days=14)
+# A longer silence of the whole feed is one finding, not one per host and hour.
+LONG_OUTAGE = timedelta(days=14)
 
 # An hour with fewer documents says too little about shares and delays.
 _MIN_DOCUMENTS = 5
@@ -34,9 +35,11 @@ _MEDIAN_ACCURACY = 200
 def detect_anomalies(changes: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Per host and hour that has changes or lacks them suspiciously: observed, usual and ``findings``.
 
-    The findings are ``volume_spike``, ``volume_drop``, ``error_surge`` and ``slow_indexing``.
+    The findings are ``volume_spike``, ``volume_drop``, ``error_surge`` and ``slow_indexing``. A silence of the
+    whole feed beyond ``LONG_OUTAGE`` is one row without a host, ``feed_outage``, that lasts for all its ``hours``.
     """
-    hours = _with_expected_volume(materialize(_host_hours(changes), "host-hours"))
+    observed = materialize(_host_hours(changes), "host-hours")
+    hours = _with_expected_volume(observed)
 
     # A host brings one row per hour to these windows, however busy it is.
     host = Window.partitionBy("host")
@@ -71,7 +74,7 @@ def detect_anomalies(changes: DataFrame, threshold: float = THRESHOLD) -> DataFr
     }
     findings = F.array_compact(F.array(*[F.when(test, name) for name, test in tests.items()]))
     assessed = scores.withColumn("findings", findings).withColumn("is_anomaly", F.size("findings") > 0)
-    return assessed.where((F.col("changes") > 0) | F.col("is_anomaly")).select(
+    hourly = assessed.where((F.col("changes") > 0) | F.col("is_anomaly")).select(
         "host",
         "hour_start",
         "changes",
@@ -83,6 +86,22 @@ def detect_anomalies(changes: DataFrame, threshold: float = THRESHOLD) -> DataFr
         *least_spread,
         "findings",
         "is_anomaly",
+        F.lit(1).alias("hours"),
+    )
+    return hourly.unionByName(_long_outages(observed), allowMissingColumns=True)
+
+
+def _long_outages(observed: DataFrame) -> DataFrame:
+    """The window sees one row per hour in which the feed ran."""
+    hour, micros = timedelta(hours=1), epoch_micros(F.col("hour_start"))
+    silent = divide(F.lead(micros).over(Window.orderBy("hour_start")) - micros, F.lit(hour // MICROSECOND)) - 1
+    gaps = observed.select("hour_start").distinct().withColumn("hours", silent)
+    return gaps.where(F.col("hours") >= LONG_OUTAGE // hour).select(
+        (F.col("hour_start") + F.lit(hour)).alias("hour_start"),
+        F.lit(0).alias("changes"),
+        F.array(F.lit("feed_outage")).alias("findings"),
+        F.lit(True).alias("is_anomaly"),
+        "hours",
     )
 
 
@@ -125,14 +144,14 @@ def _with_expected_volume(observed: DataFrame) -> DataFrame:
 def _feed_hours(observed: DataFrame) -> DataFrame:
     """Every calendar hour of the periods in which the feed ran, with its ``usual_total`` for that time of the week.
 
-    A silence beyond ``LONGEST_OUTAGE`` ends a period, so a stray date far from the rest adds one hour only.
+    A silence beyond ``LONG_OUTAGE`` ends a period, so a stray date far from the rest adds one hour only.
     The windows here see one row per hour.
     """
     hour = timedelta(hours=1)
     hour_no = divide(epoch_micros(F.col("hour_start")), F.lit(hour // MICROSECOND))
     totals = observed.groupBy("hour_start").agg(F.sum("changes").alias("total")).withColumn("hour_no", hour_no)
     gap = F.lead("hour_no").over(Window.orderBy("hour_no")) - F.col("hour_no")
-    bridged = totals.withColumn("bridged", F.when(gap <= LONGEST_OUTAGE // hour, gap))
+    bridged = totals.withColumn("bridged", F.when(gap <= LONG_OUTAGE // hour, gap))
     period_end = F.min(F.when(F.col("bridged").isNull(), F.col("hour_no"))).over(Window.orderBy(F.desc("hour_no")))
     later = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("bridged") - 1, F.lit(0))))
     hours = bridged.withColumn("period_end", period_end).withColumn("later", later).select(
