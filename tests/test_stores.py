@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import at, bag, frame, scanned_rows
+from tidemark.sources import batch_table, filesystem
 from tidemark.sources.batch_table import BatchTable, Upkeep
 from tidemark.sources.day_folder import DayFolder
 from tidemark.sources.stores import REPLAY_SCHEMA, TRACKER_SCHEMA, StoredReplayTracker, tracker_table
@@ -27,6 +29,11 @@ def versions(rows):
     return dict(rows.select("row_key", "doc_version").collect())
 
 
+def start_new_process(monkeypatch):
+    """Forget all that a process knows about tables."""
+    monkeypatch.setattr(batch_table, "_written_here", set())
+
+
 class Settings:
     """Stands in for a session, which can't be made to name a cluster in a test."""
 
@@ -99,7 +106,7 @@ def test_upkeep_bounds_folders_and_manifests_and_still_knows_old_batches(spark,
     assert bag(restarted.read().where("id < 1000")) == bag((number,) for number in range(25))
 
 
-def test_upkeep_spares_open_readers_and_the_folders_of_other_runs(spark, tmp_path):
+def test_upkeep_spares_open_readers_and_the_folders_of_other_processes(spark, tmp_path, monkeypatch):
     def write(table, numbers):
         for number in numbers:
             table.upsert(offers(spark, (str(number), number, "s")), f"topic-{number}")
@@ -109,12 +116,57 @@ def test_upkeep_spares_open_readers_and_the_folders_of_other_runs(spark, tmp_pat
     open_reader = patient.read()
     write(patient, range(3, 6))
     earlier = set(tmp_path.iterdir())
+    start_new_process(monkeypatch)
     write(tracker_table(spark, str(tmp_path), Upkeep(max_folders=2, grace_seconds=0)), range(6, 11))
     assert earlier <= set(tmp_path.iterdir())
     assert len(versions(open_reader)) == 3
     assert versions(patient.read()) == {str(number): number for number in range(11)}
 
 
+@pytest.mark.parametrize("new_processes", [False, True])
+def test_folders_stay_flat_over_ten_restarts(spark, tmp_path, monkeypatch, new_processes):
+    """A process clears up after itself. What earlier ones left is listed, and the test deletes it as a user would."""
+    (tmp_path / "notes").mkdir()
+    offers(spark, ("foreign", 0, "s")).write.parquet(str(tmp_path / "batch-by-hand.1"))
+    counts = []
+    for run in range(10):
+        table = tracker_table(spark, str(tmp_path), Upkeep(max_folders=2, grace_seconds=0))
+        table.append(offers(spark, ("hot", run, "s")), f"topic-{run}")
+        if new_processes:
+            start_new_process(monkeypatch)
+            assert not table.expired()
+            for folder in table.expired(grace_seconds=0):
+                shutil.rmtree(folder)
+        counts.append(len(list(tmp_path.iterdir())))
+    assert max(counts[5:]) <= max(counts[:5]) <= 7
+    assert (tmp_path / "notes").is_dir() and (tmp_path / "batch-by-hand.1").is_dir()
+    assert versions(table.read()) == {"hot": 9, "foreign": 0}
+
+
+def test_an_append_lists_nothing_however_many_batches_there_are(spark, tmp_path, monkeypatch):
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(1), "topic-0")
+    for number in range(1, 1_000):
+        shutil.copytree(tmp_path / "batch-topic-0.0", tmp_path / f"batch-topic-{number}.0")
+    monkeypatch.delattr(filesystem, "_glob")
+    assert table.append(spark.range(2), "topic-999").count() == 1
+    assert table.append(spark.range(2), "topic-1000").count() == 2
+    assert table.folder_of("topic-1000") == f"{tmp_path}/batch-topic-1000.0"
+
+
+def test_a_batch_is_stored_once_even_after_its_expired_folders_are_deleted(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    with pytest.raises(Exception, match="made-up failure"):
+        table.append(spark.range(1).select(F.raise_error("made-up failure").alias("id")), "topic-0")
+    table.append(spark.range(3), "topic-0")
+    table.compact()
+    assert [Path(folder).name for folder in table.expired(0)] == ["batch-topic-0.0", "batch-topic-0.1"]
+    for folder in table.expired(0):
+        shutil.rmtree(folder)
+    table.append(spark.range(3), "topic-0")
+    assert (table.read().count(), table.last_number("topic")) == (3, 0)
+
+
 def test_only_a_new_table_is_loaded(spark, tmp_path):
     table = tracker_table(spark, str(tmp_path))
     table.load(offers(spark, ("a", 1, "s")))
