@@ -38,6 +38,18 @@ def test_follow_and_compact(spark, subscription, fatal_keys, tmp_path, capsys):
     assert f"{tracker}/batch-fatal-" in capsys.readouterr().out
 
 
+def test_capture_and_list_what_has_expired(spark, small_data, tmp_path, capsys):
+    tracker, documents = str(tmp_path / "tracker"), f"{small_data}/log_docs.parquet"
+    topic = ["--checkpoints", str(tmp_path), "--topic-id", "t", "--query", FATAL, "--fields", "id"]
+    main(["capture", "--collection", documents, *topic, "--tracker", tracker])
+    keys = spark.read.parquet(documents).where(FATAL).selectExpr("coalesce(time_stamp, 'null')").distinct()
+    assert bag(tracker_table(spark, tracker).read().select("row_key")) == bag(keys)
+    tracker_table(spark, tracker).compact()
+    capsys.readouterr()
+    main(["expired", "--table", tracker, "--grace-seconds", "0"])
+    assert capsys.readouterr().out.splitlines() == tracker_table(spark, tracker).superseded() != []
+
+
 def test_follow_starts_from_existing_rows(spark, subscription, small_data, tmp_path):
     existing, tracker = f"{small_data}/tracker_rows.parquet", str(tmp_path / "tracker")
     main(["follow", *subscription, "--query", "false", "--fields", "*", "--tracker", tracker, "--start-from", existing])

@@ -12,12 +12,15 @@ from threading import Event
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tidemark.batch.capture import CaptureSettings, capture_changes
 from tidemark.operators import replay
 from tidemark.operators.collection import PREVIEW_ROWS
 from tidemark.plans import catalog
 from tidemark.session import create_session
 from tidemark.sources import database
+from tidemark.sources.batch_table import BatchTable, Upkeep
 from tidemark.sources.collection import Source, scan_collection, topic_subscribe
 from tidemark.sources.stores import tracker_scan, tracker_table
 from tidemark.streaming import monitor, tracking
@@ -40,23 +43,22 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _follow(args: argparse.Namespace) -> None:
     """Follow a topic and upsert its documents into the tracker."""
     spark = _session(args)
-    url = args.database_url or database.configured(spark, database.URL_SETTING)
     settings = tracking.FollowSettings(
-        collection=_source(args, args.collection),
+        **_topic_settings(spark, args),
         feed=_source(args, args.feed),
-        query=args.query,
-        doc_fields=args.fields,
-        checkpoint_root=args.checkpoints,
-        topic_id=args.topic_id,
-        tracker=args.tracker or (database.configured(spark, database.TABLE_SETTING) if url else None),
         start_from=Source(args.start_from) if args.start_from else None,
-        database_url=url,
         poll_seconds=None if args.drain else args.poll_seconds,
         preview=args.preview,
     )
     _run_until_signalled(tracking.follow_topic(spark, settings))
 
 
+def _capture(args: argparse.Namespace) -> None:
+    """Poll a collection that has no feed once, logging and tracking the documents that have changed."""
+    spark = _session(args)
+    _report(args, capture_changes(spark, CaptureSettings(**_topic_settings(spark, args))))
+
+
 def _monitor(args: argparse.Namespace) -> None:
     """Show each batch of the feed beside the snapshot, and keep it as JSON lines."""
     subscription = Subscription(args.topic_id, args.checkpoints, None if args.drain else args.poll_seconds)
@@ -83,6 +85,12 @@ def _compact(args: argparse.Namespace) -> None:
     print("\n".join(table.superseded()))
 
 
+def _expired(args: argparse.Namespace) -> None:
+    """Print the folders of a stored table that no reader needs any more, whichever run wrote them."""
+    for folder in BatchTable(_session(args), args.table, StructType()).expired(args.grace_seconds):
+        print(folder)
+
+
 def _jobs(_: argparse.Namespace) -> None:
     """List the ready-made jobs."""
     for area in catalog.AREAS:
@@ -113,14 +121,13 @@ def _parser() -> argparse.ArgumentParser:
         _add_pairs(options, "--conf", "a Spark setting")
         return options
 
-    follow = add(_follow)
+    follow, capture = add(_follow), add(_capture)
     _add_subscription(follow, tracking.POLL_SECONDS)
-    follow.add_argument("--query", required=True, help="a Spark SQL condition on the feed, or * for every change")
-    follow.add_argument("--fields", required=True, help="the payload's fields, joined by commas, or * for all")
-    follow.add_argument("--tracker", help=f"the tracker's folder or database table (default: {database.TABLE_SETTING})")
+    _add_collection(capture)
+    for options in (follow, capture):
+        _add_tracking(options)
     follow.add_argument("--start-from", help="a Parquet table of existing rows for a tracker that is still empty")
     follow.add_argument("--preview", action="store_true", help=f"print up to {PREVIEW_ROWS} documents of each batch")
-    follow.add_argument("--database-url", help=f"a JDBC address (default: {database.URL_SETTING})")
 
     watch = add(_monitor)
     _add_subscription(watch, monitor.POLL_SECONDS)
@@ -129,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     lookup, search, run = add(_lookup), add(_search), add(_run)
     for options in (lookup, search):
         options.add_argument("--table", required=True, help="the replay tracker's name in the catalog")
-    for options in (lookup, search, run):
+    for options in (lookup, search, run, capture):
         options.add_argument("--save", help="write the whole result to this new Parquet folder instead of showing some")
     lookup.add_argument("file_name")
     search.add_argument("start", help="yyyy-MM-dd HH:mm:ss in UTC, excluded")
@@ -139,18 +146,32 @@ def _parser() -> argparse.ArgumentParser:
     _add_pairs(run, "--set", "an argument of the job")
 
     add(_compact).add_argument("--tracker", required=True, help="the tracker's folder")
+    expired = add(_expired)
+    expired.add_argument("--table", required=True, help="the folder of a tracker, a log or a table of positions")
+    expired.add_argument("--grace-seconds", type=float, default=Upkeep.grace_seconds, help="default: %(default)s")
     add(_jobs)
     return parser
 
 
-def _add_subscription(options: argparse.ArgumentParser, poll_seconds: int) -> None:
+def _add_collection(options: argparse.ArgumentParser) -> None:
     options.add_argument("--collection", required=True, help="where the collection's snapshot is")
-    options.add_argument("--feed", required=True, help="where its changes arrive")
-    options.add_argument("--format", default="parquet", help="the Spark data source of both (default: parquet)")
-    options.add_argument("--schema", help="their columns, as in 'id string, ...', if the source can't tell them")
-    _add_pairs(options, "--option", "a reader option, such as maxBytesPerTrigger=64g")
+    options.add_argument("--format", default="parquet", help="the Spark data source (default: parquet)")
+    options.add_argument("--schema", help="the columns, as in 'id string, ...', if the source can't tell them")
+    _add_pairs(options, "--option", "a reader option, such as maxFilesPerTrigger=500")
     options.add_argument("--checkpoints", required=True, help="the shared folder in which topics keep their positions")
     options.add_argument("--topic-id", required=True, help="the topic's name")
+
+
+def _add_tracking(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--query", required=True, help="a Spark SQL condition on the changes, or * for all")
+    options.add_argument("--fields", required=True, help="the payload's fields, joined by commas, or * for all")
+    options.add_argument("--tracker", help=f"the tracker's folder or table (default: {database.TABLE_SETTING})")
+    options.add_argument("--database-url", help=f"a JDBC address (default: {database.URL_SETTING})")
+
+
+def _add_subscription(options: argparse.ArgumentParser, poll_seconds: int) -> None:
+    _add_collection(options)
+    options.add_argument("--feed", required=True, help="where its changes arrive, in the same format")
     options.add_argument("--poll-seconds", type=int, default=poll_seconds, help="default: %(default)s")
     options.add_argument("--drain", action="store_true", help="stop once all that has arrived is handled")
 
@@ -174,6 +195,19 @@ def _source(args: argparse.Namespace, path: str) -> Source:
     return Source(path, args.format, dict(args.option), args.schema)
 
 
+def _topic_settings(spark: SparkSession, args: argparse.Namespace) -> dict[str, object]:
+    url = args.database_url or database.configured(spark, database.URL_SETTING)
+    return {
+        "collection": _source(args, args.collection),
+        "query": args.query,
+        "doc_fields": args.fields,
+        "checkpoint_root": args.checkpoints,
+        "topic_id": args.topic_id,
+        "tracker": args.tracker or (database.configured(spark, database.TABLE_SETTING) if url else None),
+        "database_url": url,
+    }
+
+
 def _run_until_signalled(query: StreamingQuery) -> None:
     """Let Ctrl-C and ``kill`` stop the query cleanly. A batch that they cut short is repeated next time."""
     stop = Event()
