@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support import bag, frame
-from tidemark.llm import pivot_search
+from tidemark.llm import jobs, pivot_search
 from tidemark.llm.pivot_search import Space, best_in_bound_order, build_index, search
 
 SCHEMA = "vec_id bigint, embedding array<double>"
@@ -32,8 +32,8 @@ def test_many_tiles_with_ties_and_a_hot_vector_give_the_exact_result(spark, monk
 
 
 def test_unusable_rows_take_no_part_and_short_vectors_are_padded(spark):
-    usable = [(1, [1, 2]), (2, [5]), (3, []), (4, [-1, 1, 2**30]), (1, [1, 2])]
-    unusable = [(None, [9, 9]), (5, None), (6, [None, 9]), (7, [float("nan")]), (8, [float("-inf")]), (9, [1e300])]
+    usable = [(1, [1, 2]), (2, [5]), (3, []), (4, [-1, 1, 2**30]), (1, [1, 2]), (9, [1e300])]
+    unusable = [(None, [9, 9]), (5, None), (6, [None, 9]), (7, [float("nan")]), (8, [float("-inf")])]
     vectors = frame(spark, SCHEMA, usable + unusable).selectExpr("*", "0 AS vector", "0 AS distances")
     queries = [(1, [1, 2]), (10, [1, 0, 1, 99])]
     found = search(build_index(vectors), frame(spark, SCHEMA, [*queries, (1, [4, 4]), *unusable]), k=50)
@@ -51,3 +51,28 @@ def test_the_bounds_spare_most_of_clustered_vectors():
         best, _, scored = best_in_bound_order(query, rows, ids, np.argsort(bounds), bounds, 1.0, 10)
         assert best.tolist() == np.argsort(-(rows @ query))[:10].tolist()
         assert scored < len(rows) / 10
+
+
+def test_huge_components_are_scored_exactly_or_fail_loudly(spark, tmp_path):
+    rows = [(0, [2.0**21, 1 / 64]), (1, [2.0**21, 1 / 64]), (2, [2.0**21, 2 / 64]), (3, [0.0, 2.0**54])]
+    frame(spark, SCHEMA, [*rows, (4, [-1e30, 0.0])]).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = jobs.nearest_embeddings(spark, str(tmp_path), k=3)
+    assert bag(found) == bag([(0, 1, 3, 2**60), (0, 2, 2, 2**54 + 2), (0, 3, 1, 2**54 + 1)])
+    with pytest.raises(Exception, match="overflows"):
+        jobs.nearest_embeddings(spark, str(tmp_path), k=4).collect()
+
+
+def test_queries_visit_few_cells_of_clustered_vectors(spark, monkeypatch):
+    random, visit, visited = np.random.default_rng(2), pivot_search._visit, []
+    centres = random.choice([-100, 100], (20, 16))
+    rows = list(enumerate((centres[random.integers(0, 20, 2_000)] + random.integers(-3, 4, (2_000, 16))).tolist()))
+
+    def counting(index, queries, blocks, *settings):
+        visited.append(sum(blocks[row.cells].sum() for row in queries.collect()) / index.cells.blocks.sum())
+        return visit(index, queries, blocks, *settings)
+
+    monkeypatch.setattr(pivot_search, "BLOCK_VALUES", 4_800)
+    monkeypatch.setattr(pivot_search, "_visit", counting)
+    found = search(build_index(frame(spark, SCHEMA, rows)), frame(spark, SCHEMA, rows[:50]), 5, whole_numbers=True)
+    assert bag(found) == bag(brute_force(rows, rows[:50], 5, False))
+    assert sum(visited) / 50 < 0.15

@@ -56,11 +56,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, every: i
 
     def quantized(component: Column) -> Column:
         scaled = scale * component.cast("double")
-        return F.when(F.abs(scaled) < float("inf"), F.floor(scaled))
+        # Larger doubles are whole already, and need not fit the integer that floor returns.
+        return F.when(F.abs(scaled) < 2**53, F.floor(scaled).cast("double")).otherwise(scaled)
 
     vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", F.transform("embedding", quantized))
-    found = search(build_index(vectors), vectors.where(F.col("vec_id") % every == 0), k, skip_own_id=True)
-    return found.withColumn("score", F.col("score").try_cast("long"))
+    queries = vectors.where(F.col("vec_id") % every == 0)
+    return search(build_index(vectors), queries, k, skip_own_id=True, whole_numbers=True)
 
 
 def token_file_index(spark: SparkSession, data_dir: str, output: str | None = None, end_id: int = 2) -> DataFrame:

@@ -5,14 +5,18 @@ a shorter distance from it. The index stores each vector's distances to a few do
 inequality, the largest difference between those and a query's is a lower bound on their distance.
 Candidates are scored in the order of that bound until it exceeds the distance of the k-th best.
 
+The same bound rules out whole cells of the index, from the ranges of their distances. A query first visits its
+nearest cell, for a k-th score, and then only the cells that could match that score.
+
 The bounds skip most candidates where the vectors cluster or have a low intrinsic dimension, and few where
 they fill their space evenly. The result is exact either way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,26 +24,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import arrays
-from tidemark.llm.runtime import batch_function, by_key, map_batches, runs_of
+from tidemark.llm.runtime import batch_function, map_batches, runs_of
 from tidemark.operators.columns import exact_column
-from tidemark.workspace import materialize
+from tidemark.workspace import Scratch, materialize
 
 BLOCK_VALUES = 2**19
-QUERIES_PER_BLOCK = 1_024
-LARGEST_COMPONENT = 1e18
+QUERIES_PER_BLOCK = 4_096
 
 _FIRST_BATCH = 64
+# Beyond this number of tiles, a task takes several in turn.
+_MAX_TASKS = 2**17
 # Distances are stored in single precision; this share of the largest distance covers their rounding.
 _SLACK = 1e-6
+# From this far away the slack spans the whole sphere, so a query may be taken to be no farther.
+_FARTHEST = 1e15
+# A whole score that does not fit 64 bits is kept as this, with its sign.
+_OVERFLOW = 2**63 - 1
 
 
 @dataclass(frozen=True)
 class Space:
-    """The sphere that holds the indexed vectors, and the pivots on it."""
+    """The sphere that holds the indexed vectors, and the pivots on it. Lengths are in ``unit``, lest they overflow."""
 
     dimension: int
     radius_squared: float
     pivots: np.ndarray
+    unit: float = 1.0
 
     def matrix(self, vectors: pa.Array) -> np.ndarray:
         """The vectors as rows. Missing components are zero, and those that no indexed vector has don't count."""
@@ -51,44 +61,76 @@ class Space:
 
     def lifted(self, rows: np.ndarray) -> np.ndarray:
         """Indexed vectors with the coordinate that puts them on the sphere."""
+        rows = rows / self.unit
         return np.column_stack([rows, np.sqrt(np.maximum(self.radius_squared - np.square(rows).sum(axis=1), 0))])
 
+    def placed(self, queries: np.ndarray) -> np.ndarray:
+        """Queries as points, which have 0 for that coordinate."""
+        return np.pad(_in_units(queries, self.unit), ((0, 0), (0, 1)))
+
     def distances(self, points: np.ndarray) -> np.ndarray:
         """A row of distances to the pivots for each point."""
         squares = np.square(points).sum(axis=1)[:, None] + np.square(self.pivots).sum(axis=1)
         return np.sqrt(np.maximum(squares - 2 * points @ self.pivots.T, 0)).astype(np.float32)
 
 
+@dataclass(frozen=True)
+class Cells:
+    """Per cell: the centre that its rows are nearest to, its number of blocks, and its range of distances by pivot."""
+
+    centres: np.ndarray
+    blocks: np.ndarray
+    nearest: np.ndarray
+    farthest: np.ndarray
+
+    def within_reach(self, distances: np.ndarray, reach: float) -> np.ndarray:
+        """The cells that may hold a row no farther than ``reach`` from a query with these distances to the pivots."""
+        bounds = np.maximum(self.nearest - distances, distances - self.farthest).max(axis=1)
+        return np.flatnonzero((bounds <= reach) & (self.blocks > 0))
+
+
 @dataclass(frozen=True)
 class PivotIndex:
-    """A stored ``table`` of ``vec_id``, ``vector`` and pivot ``distances``, with its ``size`` in rows."""
+    """A stored ``table`` of ``vec_id``, ``vector``, pivot ``distances`` and ``cell``."""
 
     table: DataFrame
-    size: int
     space: Space
+    cells: Cells
 
 
 def build_index(
     vectors: DataFrame, *, vec_id: str = "vec_id", vector: str = "embedding", pivots: int = 32, sample: int = 2_048
 ) -> PivotIndex:
-    """Index every usable row. The pivots are spread as far apart as possible over ``sample`` rows.
+    """Index every usable row. Pivots and centres are spread as far apart as possible over ``sample`` rows.
 
-    A row is unusable if its id or vector is null, or a component is null, not finite or beyond
-    ``LARGEST_COMPONENT``. Shorter vectors count as padded with zeros. Rows that share an id are all indexed.
+    A row is unusable if its id or vector is null, or a component is null or not finite. Components are read as
+    doubles, and shorter vectors count as padded with zeros. Rows that share an id are all indexed. There is a cell
+    for each block's worth of rows, but no more than ``sample``; a larger cell is cut into blocks by hash.
     """
     rows = _usable(vectors, vec_id, vector)
-    norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    size, dimension, radius_squared = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
-    bare = Space(max(1, dimension or 0), radius_squared or 0.0, np.empty(0))
-    drawn = rows.orderBy(F.xxhash64("vec_id")).limit(sample).toArrow()["vector"].combine_chunks()
-    space = Space(bare.dimension, bare.radius_squared, _farthest_first(bare.lifted(bare.matrix(drawn)), pivots))
-
-    def pivot_distances(batch: pa.Array) -> pa.Array:
-        table = space.distances(space.lifted(space.matrix(batch)))
-        return arrays.to_lists(table.ravel(), np.arange(len(table) + 1) * table.shape[1])
-
-    distances = batch_function(vectors.sparkSession, pivot_distances, "array<float>")("vector")
-    return PivotIndex(materialize(rows.withColumn("distances", distances), "pivot-table"), size, space)
+    length = F.aggregate("vector", F.lit(0.0), lambda total, x: F.hypot(total, x))
+    size, dimension, radius = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
+    if radius == np.inf:
+        raise ValueError("a vector is too long for its length to fit a double")
+    bare = Space(max(1, dimension or 0), 1.0, np.empty(0), radius or 1.0)
+    block_rows = max(1, BLOCK_VALUES // (bare.dimension + pivots))
+    drawn = bare.lifted(bare.matrix(rows.orderBy(F.xxhash64("vec_id")).limit(sample).toArrow()[1].combine_chunks()))
+    space = replace(bare, pivots=_farthest_first(drawn, pivots))
+    centres = _farthest_first(drawn, -(-size // block_rows))
+
+    def locate(batch: pa.Array) -> pa.Array:
+        points = space.lifted(space.matrix(batch))
+        distances = arrays.to_lists(space.distances(points).ravel(), np.arange(len(batch) + 1) * len(space.pivots))
+        return pa.record_batch({"distances": distances, "cell": _nearest(points, centres)}).to_struct_array()
+
+    located = batch_function(vectors.sparkSession, locate, "struct<distances array<float>, cell long>")("vector")
+    table = materialize(rows.withColumn("located", located).select("vec_id", "vector", "located.*"), "pivot-table")
+    by_pivot = [F.col("distances")[pivot] for pivot in range(len(space.pivots))]
+    ranges = table.groupBy("cell").agg(F.count("*"), F.array(*map(F.min, by_pivot)), F.array(*map(F.max, by_pivot)))
+    cells = Cells(centres, np.zeros(len(centres), np.int64), *np.zeros((2, len(centres), len(by_pivot))))
+    for cell, count, nearest, farthest in ranges.collect():
+        cells.blocks[cell], cells.nearest[cell], cells.farthest[cell] = -(-count // block_rows), nearest, farthest
+    return PivotIndex(table, space, cells)
 
 
 def search(
@@ -99,38 +141,37 @@ def search(
     query_id: str = "vec_id",
     vector: str = "embedding",
     skip_own_id: bool = False,
+    whole_numbers: bool = False,
 ) -> DataFrame:
     """Each usable query's ``k`` best rows, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Ties go to the lower id. Scores are doubles, and exact for whole numbers below 2**53. Of queries that
-    share an id, the lowest vector is taken. Blocks of queries meet blocks of the index, each pair in one task.
+    Ties go to the lower id. Of queries that share an id, the lowest vector is taken. An empty index, or no query,
+    gives no rows. Scores are doubles. If all components are ``whole_numbers``, they are exact 64-bit integers
+    instead, and the search fails if one that it should return does not fit.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    space = index.space
-    distinct = _usable(queries, query_id, vector).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    asked = materialize(distinct, "queries")
-    index_blocks = max(1, -(-index.size * (space.dimension + len(space.pivots)) // BLOCK_VALUES))
-    query_blocks = max(1, -(-asked.count() // QUERIES_PER_BLOCK))
-
-    def own_block(n_blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_blocks))
-
-    def all_blocks(n_blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    spark, space, cells = queries.sparkSession, index.space, index.cells
 
-    indexed = index.table.select("*", own_block(index_blocks).alias("row"), all_blocks(query_blocks).alias("column"))
-    asking = asked.select("*", all_blocks(index_blocks).alias("row"), own_block(query_blocks).alias("column"))
-    both = indexed.unionByName(asking, allowMissingColumns=True)
-    tiles = both.withColumn("tile", F.col("row") * query_blocks + F.col("column"))
+    def own_cell(batch: pa.Array) -> pa.Array:
+        return arrays.to_lists(_nearest(space.placed(space.matrix(batch)), cells.centres), np.arange(len(batch) + 1))
 
-    def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in runs_of(batches, "tile"):
-            yield from _search_tile(tile, space, k, skip_own_id)
+    def cells_to_visit(batch: pa.Array, scores: pa.Array) -> pa.Array:
+        rows = space.matrix(batch)
+        reaches = _reach(rows, scores.fill_null(-np.inf).to_numpy(), space.radius_squared, space.unit)
+        return pa.array(map(cells.within_reach, space.distances(space.placed(rows)), reaches), pa.list_(pa.int64()))
 
-    found = map_batches(by_key(tiles, "tile"), search_tiles, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    distinct = _usable(queries, query_id, vector).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    with Scratch() as scratch:
+        first_cells = batch_function(spark, own_cell, "array<long>")("vector")
+        asked = scratch.store(distinct.withColumn("cells", first_cells), "queries")
+        seeds = _visit(index, asked, np.minimum(cells.blocks, 1), k, skip_own_id, whole_numbers)
+        to_match = seeds.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "double(score) AS score")
+        all_cells = batch_function(spark, cells_to_visit, "array<long>")("vector", "score")
+        visits = materialize(asked.join(to_match, "vec_id", "left").withColumn("cells", all_cells), "queries")
+    found, score = _visit(index, visits, cells.blocks, k, skip_own_id, whole_numbers), F.col("score")
+    fits = F.abs(score) < (_OVERFLOW if whole_numbers else np.inf)
+    return found.withColumn("score", F.when(fits, score).otherwise(F.raise_error("an inner product overflows")))
 
 
 def best_in_bound_order(
@@ -141,46 +182,116 @@ def best_in_bound_order(
     bounds: np.ndarray,
     radius_squared: float,
     k: int,
+    unit: float = 1.0,
+    multiply: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.matmul,
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """The places and scores of the best ``k`` of the rows in ``order``, and how many had to be scored."""
-    norm_squared, ordered_bounds = query @ query, bounds[order]
-    slack = _SLACK * (np.sqrt(norm_squared) + 2 * np.sqrt(radius_squared))
-    best, scores, done, end = order[:0], np.empty(0), 0, len(order)
+    ordered_bounds = bounds[order]
+    best, scores, done, end = order[:0], multiply(rows[:0], query), 0, len(order)
     while done < end:
         batch = order[done : min(end, 3 * done + max(k, _FIRST_BATCH))]
-        batch_scores, done = rows[batch] @ query, done + len(batch)
+        batch_scores, done = multiply(rows[batch], query), done + len(batch)
         competes = batch_scores >= (scores[-1] if len(scores) == k else -np.inf)
         best, scores = np.concatenate([best, batch[competes]]), np.concatenate([scores, batch_scores[competes]])
         kept = np.lexsort((ids[best], -scores))[:k]
         best, scores = best[kept], scores[kept]
         if len(scores) == k:
-            kth_distance = np.sqrt(max(norm_squared + radius_squared - 2 * scores[-1], 0))
-            end = np.searchsorted(ordered_bounds, np.float32(kth_distance + slack), side="right")
+            reach = np.float32(_reach(query, scores[-1], radius_squared, unit))
+            end = np.searchsorted(ordered_bounds, reach, side="right")
     return best, scores, done
 
 
-def _search_tile(tile: pa.RecordBatch, space: Space, k: int, skip_own_id: bool) -> Iterator[pa.RecordBatch]:
+def _visit(
+    index: PivotIndex, queries: DataFrame, blocks: np.ndarray, k: int, skip_own_id: bool, whole_numbers: bool
+) -> DataFrame:
+    """The best rows in the first ``blocks`` of each query's ``cells``. A tile is a block with some of its visitors."""
+    space, columns = index.space, np.zeros_like(blocks)
+    for cell, visitors in queries.select(F.explode("cells").alias("cell")).groupBy("cell").count().collect():
+        columns[cell] = -(-visitors // QUERIES_PER_BLOCK)
+    first_tiles = arrays.offsets_of(blocks * columns)
+
+    def of_cell(numbers: np.ndarray) -> Column:
+        return F.from_json(F.lit(json.dumps(numbers.tolist())), "array<long>")[F.col("cell")]
+
+    def dealt(rows: DataFrame, own: str, counts: np.ndarray, other: str, other_counts: np.ndarray) -> DataFrame:
+        placed = rows.where(of_cell(blocks * columns) > 0)
+        placed = placed.withColumn(own, F.pmod(F.xxhash64("vec_id", "vector"), of_cell(np.maximum(counts, 1))))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), of_cell(other_counts) - 1)))
+
+    indexed = dealt(index.table, "row", index.cells.blocks, "column", columns).where(F.col("row") < of_cell(blocks))
+    visitors = queries.select("vec_id", "vector", F.explode("cells").alias("cell"))
+    both = indexed.unionByName(dealt(visitors, "column", columns, "row", blocks), allowMissingColumns=True)
+    tile = of_cell(first_tiles) + F.col("row") * of_cell(columns) + F.col("column")
+    tiles = both.select("vec_id", "vector", "distances", tile.alias("tile"))
+
+    def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for one in runs_of(batches, "tile"):
+            yield from _search_tile(one, space, k, skip_own_id, whole_numbers)
+
+    n_tasks = int(np.clip(first_tiles[-1], 1, _MAX_TASKS))
+    by_tile = tiles.repartitionById(n_tasks, (F.col("tile") % n_tasks).cast("int")).sortWithinPartitions("tile")
+    schema = f"query_id long, vec_id long, score {'long' if whole_numbers else 'double'}"
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    found = map_batches(by_tile, search_tiles, schema).select("query_id", rank.alias("rank"), "vec_id", "score")
+    return found.where(F.col("rank") <= k)
+
+
+def _search_tile(
+    tile: pa.RecordBatch, space: Space, k: int, skip_own_id: bool, whole_numbers: bool
+) -> Iterator[pa.RecordBatch]:
     indexed, asked = tile.filter(tile["distances"].is_valid()), tile.filter(tile["distances"].is_null())
     if not len(indexed) or not len(asked):
         return
     ids, rows, queries = indexed["vec_id"].to_numpy(), space.matrix(indexed["vector"]), space.matrix(asked["vector"])
     by_pivot = np.ascontiguousarray(arrays.flatten(indexed["distances"])[0].reshape(len(ids), -1).T)
-    to_pivots, gaps, found = space.distances(np.pad(queries, ((0, 0), (0, 1)))), np.empty_like(by_pivot), []
+    to_pivots, gaps, found = space.distances(space.placed(queries)), np.empty_like(by_pivot), []
+    multiply = _whole_products(np.abs(rows).max(axis=0)) if whole_numbers else np.matmul
     for query_id, query, distances in zip(asked["vec_id"].to_numpy(), queries, to_pivots, strict=True):
         bounds = np.abs(np.subtract(by_pivot, distances[:, None], out=gaps), out=gaps).max(axis=0)
         order = np.argsort(bounds)
         order = order[ids[order] != query_id] if skip_own_id else order
-        best, scores, _ = best_in_bound_order(query, rows, ids, order, bounds, space.radius_squared, k)
+        best, scores, _ = best_in_bound_order(
+            query, rows, ids, order, bounds, space.radius_squared, k, space.unit, multiply
+        )
         found.append((np.full(len(best), query_id), ids[best], scores))
     yield pa.record_batch([*map(np.concatenate, zip(*found, strict=True))], names=["query_id", "vec_id", "score"])
 
 
+def _whole_products(largest: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Exact products with rows whose components are at most ``largest``: in doubles where those can't round."""
+    as_integers = np.frompyfunc(int, 1, 1)
+
+    def multiply(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        if largest @ np.abs(query) < 2**52:
+            return (rows @ query).astype(np.int64)
+        return np.clip(as_integers(rows) @ as_integers(query), -_OVERFLOW, _OVERFLOW).astype(np.int64)
+
+    return multiply
+
+
+def _in_units(queries: np.ndarray, unit: float) -> np.ndarray:
+    return np.clip(queries / unit, -_FARTHEST, _FARTHEST)
+
+
+def _reach(queries: np.ndarray, scores: np.ndarray, radius_squared: float, unit: float) -> np.ndarray:
+    """How far from each query a row can be that has at least its score, which may have been cut off from below."""
+    norms, radius = np.linalg.norm(_in_units(queries, unit), axis=-1), np.sqrt(radius_squared)
+    products = np.where(scores > -_OVERFLOW, np.minimum(scores / unit / unit, norms * radius), -np.inf)
+    return np.sqrt(np.maximum(norms**2 + radius_squared - 2 * products, 0)) + _SLACK * (norms + 2 * radius)
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The centres lie on the sphere, so the nearest has the highest inner product."""
+    slices = np.array_split(points, 1 + len(points) * len(centres) // BLOCK_VALUES)
+    return np.concatenate([np.argmax(some @ centres.T, axis=1) for some in slices])
+
+
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     named = rows.select(
         exact_column(key).cast("long").alias("vec_id"), exact_column(vector).cast("array<double>").alias("vector")
     )
     # Spark orders NaN above every number, and a null component makes the whole test null.
-    return named.dropna().where(F.forall("vector", lambda x: F.abs(x) <= LARGEST_COMPONENT))
+    return named.dropna().where(F.forall("vector", lambda x: F.abs(x) < np.inf))
 
 
 def _farthest_first(points: np.ndarray, count: int) -> np.ndarray:
