@@ -73,6 +73,14 @@ def test_odd_and_huge_conversations_read_back_exactly(spark, monkeypatch):
         }
 
 
+def test_a_short_conversation_is_one_row_whatever_its_numbers_and_spells_no_added_token(spark):
+    rows = [(1, 1_023, "user", "a<|endoftext|>"), (1, 1_024, "assistant", "b"), (1, None, "", "")]
+    turns, path = frame(spark, SCHEMA, rows), tokenizer_path(BYTE_BPE)
+    (row,) = records(read_back(format_conversations(turns, path), path))
+    assert [turn["text"] for turn in row["turns"]] == ["a<|endoftext|>", "b", ""]
+    assert FIRST_RESERVED - 1 not in library_ids(BYTE_BPE, row["text"])
+
+
 def test_an_ambiguous_template_is_refused():
     with pytest.raises(ValueError, match="markers must differ"):
         Template(markers={"user": ("<a>", "<end>"), "assistant": ("<b>", "<end>")})

@@ -7,11 +7,13 @@ Control strings inside a text are escaped as well, so that the formatted text is
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import chain, pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from tidemark.llm import arrays
 from tidemark.llm.bpe import Codec, SharedCodec
 from tidemark.llm.runtime import batch_function, text_of, unused_name
 from tidemark.operators.columns import exact_column
+from tidemark.operators.joins import join_small
 
 PART_TURNS = 1_024
 
@@ -41,7 +44,7 @@ class Template:
     A role in ``markers`` has an opening and a closing one. Any other is spelt out between the first two of
     ``named_markers``, and the third closes its text. Loss falls on the texts of the ``learned`` roles, and with
     ``learn_closing`` on their closing markers. Inside a text, the invisible ``escape`` character is doubled,
-    and one is put after the first character of every control string.
+    and one is put after the first character of every control string and of every string in ``also_escaped``.
     """
 
     markers: Mapping[str, tuple[str, str]] = field(default_factory=_STANDARD_MARKERS.copy)
@@ -49,6 +52,7 @@ class Template:
     learned: tuple[str, ...] = ("assistant",)
     learn_closing: bool = False
     escape: str = "\N{WORD JOINER}"
+    also_escaped: tuple[str, ...] = ()
 
     def __post_init__(self):
         usable = {control for control in self.controls if len(control) > 1 and self.escape not in control}
@@ -62,10 +66,10 @@ class Template:
 
     def escaped(self, text: str) -> str:
         """The text without any control string in it."""
-        doubled = text.replace(self.escape, 2 * self.escape)
-        if not any(control in doubled for control in self.controls):
+        doubled, unsafe = text.replace(self.escape, 2 * self.escape), [*self.controls, *self.also_escaped]
+        if not any(control in doubled for control in unsafe):
             return doubled
-        first_character = f"(?s)(?={'|'.join(map(re.escape, self.controls))})."
+        first_character = f"(?s)(?={'|'.join(map(re.escape, unsafe))})."
         return re.sub(first_character, lambda found: found[0] + self.escape, doubled)
 
     def unescaped(self, text: str) -> str:
@@ -93,16 +97,23 @@ def format_conversations(
     """Format conversations under a byte-level BPE: ``conv_id``, ``part``, ``text``, ``token_ids``, ``loss_mask``.
 
     Every row is a turn, repeated ones too. Turns go by number, with null last, and then by role and text. A null
-    role or text is empty, and rows without a conversation id form one conversation. So that no task must hold
-    a huge conversation, a new row starts at every multiple of ``PART_TURNS`` in the turn number, and after
-    that many turns; rows join in the order of ``part``. An ordinary conversation is one row.
+    role or text is empty, rows without a conversation id form one conversation, and an empty table gives no rows.
+    The vocabulary's added tokens are escaped like markers. A conversation of up to ``PART_TURNS`` turns is one row.
+    So that no task must hold a longer one, a new row then starts at every multiple of that in the turn number, and
+    after that many turns; rows join in the order of ``part``.
     """
+    added = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))["added_tokens"]
+    template = replace(template, also_escaped=(*template.also_escaped, *(token["content"] for token in added)))
     number = exact_column(turn).cast("long")
     rows = turns.select(
         exact_column(conv_id).alias("conv_id"),
+        F.xxhash64(exact_column(conv_id)).alias("key"),
         F.coalesce(divide(number, F.lit(PART_TURNS)), F.lit(2**63 - 1)).alias("stretch"),
         F.struct(number.alias("number"), text_of(role).alias("role"), text_of(text).alias("text")).alias("turn"),
     )
+    long_ones = rows.groupBy("key").count().where(F.col("count") > PART_TURNS)
+    stretch = F.when(F.col("count").isNotNull(), F.col("stretch")).otherwise(0)
+    rows = join_small(rows, long_ones, "key", "left").withColumn("stretch", stretch)
     place = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy("turn")) - 1
     pieces = rows.withColumn("piece", divide(place, F.lit(PART_TURNS))).groupBy("conv_id", "stretch", "piece")
     parts = pieces.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
