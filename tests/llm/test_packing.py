@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import operator
 from collections import defaultdict
 from random import Random
 
@@ -56,6 +58,21 @@ def test_bins_hold_every_item_once_and_leave_no_room_for_a_later_one(items):
         assert not any((demands[item] <= room).all() for later in bins[place + 1 :] for item in later)
 
 
+@given(st.lists(st.tuples(st.integers(1, 16), st.just(1), st.integers(0, 8)), min_size=16, max_size=16))
+def test_bins_are_those_of_a_plain_dot_product_loop(items):
+    """All divisors are powers of two, so nothing is rounded and ties are true ties."""
+    capacity, waiting, bins = (16, 4, 8), list(range(16)), []
+    weights = [sum(demands) / 16 / limit**3 for *demands, limit in zip(*items, capacity, strict=True)]
+    while waiting:
+        room = capacity
+        bins.append([])
+        while fitting := [item for item in waiting if all(map(operator.le, items[item], room))]:
+            best = max(fitting, key=lambda item: sum(map(math.prod, zip(weights, items[item], room, strict=True))))
+            room = tuple(map(operator.sub, room, items[best]))
+            bins[-1].append(waiting.pop(waiting.index(best)))
+    assert sorted(fill_bins(np.array(items), np.array(capacity))) == sorted(bins)
+
+
 def test_items_that_need_different_things_are_paired():
     demands = np.array([(5, 1, 5)] * 10 + [(5, 1, 1)] * 10)
     assert len(fill_bins(demands, np.array([10, 4, 6]))) == 10

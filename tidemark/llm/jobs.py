@@ -17,7 +17,7 @@ from tidemark.llm.jaccard_join import JaccardJoin
 from tidemark.llm.labels import is_held_out
 from tidemark.llm.lexical_search import Bm25, rank_documents
 from tidemark.llm.merkle import MerkleManifest, hash_of, siblings_of
-from tidemark.llm.packing import pack_documents
+from tidemark.llm.packing import Limits, pack_documents, pack_examples
 from tidemark.llm.pivot_search import build_index, search
 from tidemark.llm.quality_classifier import fit_quality_model, score_quality
 from tidemark.llm.quality_rules import BASE_COUNTS, apply_rules, calibrate_rules
@@ -36,6 +36,8 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 QUALITY_THRESHOLD = 0.5
 TOXICITY_THRESHOLD = 0.7
+# Few segments keep the attention mask simple, and a limit on loss evens out what sequences weigh in a step.
+CHAT_LIMITS = Limits(tokens=2_048, segments=4, loss_tokens=1_280)
 
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
@@ -161,6 +163,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_into_pieces(read_table(spark, data_dir, "documents")).drop("token_ids")
 
 
+def packed_conversations(spark: SparkSession, data_dir: str, limits: Limits = CHAT_LIMITS) -> DataFrame:
+    """Format all conversations and pack them, with their loss masks, under limits on tokens, segments and loss."""
+    formatted = format_conversations(read_table(spark, data_dir, "conversations"), tokenizer_path(BYTE_TOKENIZER))
+    return pack_examples(formatted, limits, example_id="conv_id", loss_mask="loss_mask")
+
+
 def pack_into_pieces(docs: DataFrame, end_id: int = 1) -> DataFrame:
     """Pack documents and list the sequences piece by piece, each with its checksum and ``token_ids``."""
     sequences = pack_documents(docs, tokenizer_path(WORD_TOKENIZER), end_id, with_bytes=True)
