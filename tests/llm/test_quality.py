@@ -17,8 +17,8 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_TEXTS, documents, junk, prose, words
 from tests.support import bag, frame, records
 from tidemark.llm.labels import labelled
-from tidemark.llm.quality_classifier import Gaussian, fit_quality_model, score_quality
-from tidemark.llm.quality_rules import BASE_COUNTS, apply_rules, binomial_cdf, calibrate_rules
+from tidemark.llm.quality_classifier import Gaussian, features_of, fit_quality_model, score_quality
+from tidemark.llm.quality_rules import BASE_COUNTS, RELAXATIONS, apply_rules, binomial_cdf, calibrate_rules
 from tidemark.llm.text_statistics import count_texts
 
 LABELS = "doc_id bigint, quality int"
@@ -133,3 +133,42 @@ class TestRules:
         for row, text in zip(judged, texts, strict=True):
             assert all(row[name] == plain_counts(text or "")[name] for name in BASE_COUNTS)
             assert (row["counts"], row["relaxation"], row["base_failed"]) == (1, 2, not row["kept"])
+
+
+def test_the_fitted_classes_have_the_plainly_computed_shrunk_moments(spark):
+    random = Random(3)
+    classes = [[junk(random, 80) for _ in range(30)], [prose(random, random.randint(50, 200)) for _ in range(60)]]
+    labels = frame(spark, LABELS, enumerate([0] * 30 + [1] * 60))
+    docs = documents(spark, classes[0] + classes[1]).selectExpr("*", "0 AS _filter_word", "0 AS _salt")
+    model = fit_quality_model(docs, labels, pooling=0.3, shrinkage=0.2)
+    features = [features_of(pa.array(texts)) for texts in classes]
+    own = [np.cov(rows.T, bias=True) for rows in features]
+    pooled = (own[0] + 2 * own[1]) / 3
+    for fitted, rows, covariance in zip((model.bad, model.good), features, own, strict=True):
+        shrunk = 0.8 * (0.7 * covariance + 0.3 * pooled) + 0.2 * np.diag(np.maximum(np.diag(pooled), 1e-4))
+        assert fitted.mean == pytest.approx(rows.mean(axis=0))
+        assert fitted.whitening @ shrunk @ fitted.whitening.T == pytest.approx(np.eye(len(shrunk)), abs=1e-6)
+
+
+def test_cutoffs_and_rungs_are_those_of_a_plain_search(spark):
+    random, rows = Random(4), []
+    for doc_id, proposes in spark.range(900).selectExpr("id", "pmod(xxhash64(id), 3) = 0").collect():
+        is_good = random.random() < 0.7
+        text = " ".join([*words(random, 60), "#" * int(abs(random.gauss(0 if is_good else 60, 25)))])
+        share = text.count("#") / len(text.replace(" ", ""))
+        rows.append((doc_id, text, random.choice("aab"), is_good, proposes, share))
+    docs = frame(spark, DOCS, [row[:3] for row in rows])
+    calibration = calibrate_rules(docs, frame(spark, LABELS, [(row[0], int(row[3])) for row in rows]))
+
+    proposing = [(is_good, share) for *_, is_good, proposes, share in rows if proposes]
+    gains = [sum(-3 if good else 1 for good, share in proposing if share * 200 > step) for step in range(201)]
+    best = [step for step, gain in enumerate(gains) if gain == max(gains)]
+    cutoff, expected = best[len(best) // 2] / 200, {}
+    assert calibration.cutoffs == {"symbols": cutoff}
+    for stratum in "ab":
+        shares = [share for *_, lang, is_good, proposes, share in rows if lang == stratum and is_good and not proposes]
+        for rung in RELAXATIONS:
+            if binomial_cdf(sum(share > cutoff + rung * (1 - cutoff) for share in shares), len(shares), 0.05) > 0.1 / 2:
+                break
+            expected[stratum] = rung
+    assert dict(calibration.strata.select("stratum", "relaxation").collect()) == expected != {}
