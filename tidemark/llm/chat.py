@@ -109,7 +109,7 @@ def format_conversations(
         exact_column(conv_id).alias("conv_id"),
         F.xxhash64(exact_column(conv_id)).alias("key"),
         F.coalesce(divide(number, F.lit(PART_TURNS)), F.lit(2**63 - 1)).alias("stretch"),
-        F.struct(number.alias("number"), text_of(role).alias("role"), text_of(text).alias("text")).alias("turn"),
+        F.struct(number.isNull(), number, text_of(role).alias("role"), text_of(text).alias("text")).alias("turn"),
     )
     long_ones = rows.groupBy("key").count().where(F.col("count") > PART_TURNS)
     stretch = F.when(F.col("count").isNotNull(), F.col("stretch")).otherwise(0)
