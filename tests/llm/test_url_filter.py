@@ -11,7 +11,7 @@ import pytest
 from tests.llm.corpus import words
 from tests.support import bag, frame, records
 from tidemark.llm.jobs import URL_RULES
-from tidemark.llm.url_filter import Rule, fit_url_model, judge_urls, match_rules
+from tidemark.llm.url_filter import Rule, extend_rules, fit_url_model, judge_urls, match_rules
 
 EXAMPLES = "url string, rejected boolean"
 PARSED = {
@@ -38,8 +38,10 @@ def made_up_urls(random, count):
         yield f"http://{host}.example.com/{'/'.join(words(random, 2))}", rejected
 
 
-def plain_log_likelihood(grams, name, spelling, order, min_context):
-    counts = {row["suffix"]: row[name] for row in grams if row[name]}
+def plain_log_likelihood(examples, spelling, order, min_context):
+    texts = ["\x02" * order + example + "\x03" for example in examples]
+    ends = [(text, at) for text in texts for at in range(order, len(text))]
+    counts = Counter(text[at - length : at + 1] for text, at in ends for length in range(order + 1))
     seen, kinds = Counter(), Counter(suffix[:-1] for suffix in counts)
     for suffix, count in counts.items():
         seen[suffix[:-1]] += count
@@ -58,13 +60,16 @@ def test_the_longest_fitting_rule_wins(spark):
     matched = match_rules(frame(spark, "url string", [(url,) for url in PARSED]), URL_RULES)
     assert bag(matched) == bag((url, *expected) for url, expected in PARSED.items())
     assert match_rules(frame(spark, "url string", [("x://a/",)]), []).first().rule is None
+    tied, page = [Rule("allow", "a.b", "/"), Rule("block", "b", "/xy")], frame(spark, "url string", [("x://a.b/xy",)])
+    assert [match_rules(page, rules).first().rule for rules in (tied, tied[::-1])] == ["a.b/", "b/xy"]
     with pytest.raises(ValueError, match="verdict"):
         Rule("maybe", "net")
 
 
 def test_unseen_urls_are_judged_by_the_models_unless_a_rule_fits(spark):
     random = Random(0)
-    model = fit_url_model(frame(spark, EXAMPLES, [*made_up_urls(random, 1_500), ("http://ignored/", None)]), order=3)
+    examples = frame(spark, EXAMPLES, [*made_up_urls(random, 1_500), ("http://ignored/", None)])
+    model = fit_url_model(examples, order=3)
     odd = [None, "", "HTTP://🚀.Example.com/é", "http://a.com/" + "long/" * 20_000, "http://win-7.example.org/fr/"]
     fresh = list(made_up_urls(random, 300))
     pages = frame(spark, EXAMPLES, fresh + [(url, None) for url in odd * 2])
@@ -74,11 +79,15 @@ def test_unseen_urls_are_judged_by_the_models_unless_a_rule_fits(spark):
     known = [row for row in judged if row["rejected"] is not None]
     assert sum((row["verdict"] == "block") == row["rejected"] for row in known) >= 0.98 * len(known)
     assert sum(row["block_probability"] for row in known) == pytest.approx(sum(bad for _, bad in fresh), rel=0.1)
-    by_url, grams = {row["url"]: row for row in judged}, records(model.grams)
+    counted = set(examples.where("pmod(xxhash64(split_part(url, '/', 3)), 5) > 0").dropna().collect())
+    assert sum(tenth.urls for tenth in model.reliability) == examples.dropna().distinct().count() - len(counted)
+    assert all(abs(tenth.predicted - tenth.observed) < 0.05 for tenth in model.reliability if tenth.urls > 50)
+    classes = [[url.removeprefix("http://") for url, label in counted if label == wanted] for wanted in (True, False)]
+    by_url = {row["url"]: row for row in judged}
     assert by_url[odd[-1]]["verdict"] == "allow" and by_url[odd[-1]]["log_ratio"] > 0
     for url in [*odd, fresh[0][0]]:
         spelling = (url or "").lower().removeprefix("http://")
-        rejected, accepted = (plain_log_likelihood(grams, name, spelling, 3, 2) for name in ("rejected", "accepted"))
+        rejected, accepted = (plain_log_likelihood(spellings, spelling, 3, 2) for spellings in classes)
         assert by_url[url]["log_ratio"] == pytest.approx(rejected - accepted, abs=1e-5)
 
 
@@ -86,3 +95,12 @@ def test_without_examples_only_rules_block(spark):
     pages = frame(spark, "url string", [("http://a.net/",), ("http://a.com/",)])
     judged = judge_urls(pages, URL_RULES, fit_url_model(frame(spark, EXAMPLES, []), order=1))
     assert bag(judged.select("verdict", "block_probability")) == bag([("block", 0.5), ("allow", 0.5)])
+
+
+def test_rules_are_extended_to_unlisted_hosts_that_resemble_the_blocked_ones(spark):
+    random = Random(1)
+    hosts = [(f"{''.join(words(random, 2))}.example.com", False) for _ in range(600)]
+    hosts += [(f"cheap-xxl-win-{number}.{'listed' if number % 10 else 'other'}.biz", True) for number in range(300)]
+    pages = frame(spark, EXAMPLES, [(f"http://{host}/{words(random, 1)[0]}", is_spam) for host, is_spam in hosts])
+    judged = extend_rules(pages, [Rule("block", "listed.biz")]).where("rule IS NULL")
+    assert bag(judged.select("rejected", "verdict")) == bag([(False, "allow")] * 600 + [(True, "block")] * 30)

@@ -27,7 +27,7 @@ from tidemark.llm.shingles import Similarity
 from tidemark.llm.token_files import read_token_files, write_token_files
 from tidemark.llm.tokenizer import tokenizer_path
 from tidemark.llm.toxicity import fit_toxicity_model, score_toxicity
-from tidemark.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, match_rules
+from tidemark.llm.url_filter import ALLOW, BLOCK, Rule, extend_rules
 from tidemark.sources.tables import read_table
 from tidemark.workspace import new_folder
 
@@ -45,8 +45,6 @@ URL_RULES = (
     Rule(BLOCK, "example.com", "/de/"),
     Rule(ALLOW, "org", "/fr/"),
 )
-# Words that mark a host as an example of gambling, adult, pharmacy or advertising spam.
-SPAM_HOST_WORDS = ("ads", "adult", "bet", "bets", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
 _ID_BYTES = 4
 _DIGEST = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -129,14 +127,9 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL: by the longest rule that fits, and otherwise by the language models.
 
-    The pages have no labels. The models' rejected examples are the URLs that a rule blocks or whose host
-    holds a spam word, and all others are accepted.
+    The pages have no labels, so the models learn from the rules' verdicts on other hosts.
     """
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    has_spam_word = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(SPAM_HOST_WORDS)))
-    is_rejected = F.col("rule_verdict").eqNullSafe(BLOCK) | has_spam_word
-    model = fit_url_model(match_rules(pages, URL_RULES).withColumn("rejected", is_rejected))
-    judged = judge_urls(pages, URL_RULES, model)
+    judged = extend_rules(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "log_ratio", "block_probability")
 
 

@@ -3,14 +3,16 @@
 One variable-order Markov model is counted from accepted URLs and one from rejected ones. Each predicts a
 character from the longest contexts that it has seen often enough, interpolated with Witten-Bell smoothing.
 A URL's score is the difference of its two log-likelihoods per character, which a logistic curve, fitted on
-held-out URLs, turns into a probability. The models are tables, and grow with the data as they need to.
+held-out hosts, turns into a probability. The models are tables, and grow with the data as they need to.
 """
 
 from __future__ import annotations
 
+import logging
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,6 +23,8 @@ from tidemark.operators.columns import exact_column, with_computed
 from tidemark.operators.joins import join_lookup
 from tidemark.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 ALLOW, BLOCK = "allow", "block"
 
 _START, _END = "\x02", "\x03"
@@ -52,15 +56,27 @@ class Rule:
         return F.concat(F.lit("."), host).endswith(f".{self.host.lower()}") & path.startswith(self.path)
 
 
+class Reliability(NamedTuple):
+    """Some held-out URLs of similar probability: their number, their mean probability, and the share rejected."""
+
+    urls: int
+    predicted: float
+    observed: float
+
+
 @dataclass(frozen=True)
 class UrlModel:
-    """Per class, the ``grams`` of up to ``order`` + 1 characters and their ``contexts``; and the logistic curve."""
+    """Per class, the ``grams`` of up to ``order`` + 1 characters and their ``contexts``; and the logistic curve.
+
+    ``reliability`` tells, for each tenth of the probabilities that occurs, how well the curve fits held-out hosts.
+    """
 
     order: int
     grams: DataFrame
     contexts: DataFrame
     slope: float = 0.0
     intercept: float = 0.0
+    reliability: tuple[Reliability, ...] = ()
 
 
 def match_rules(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
@@ -85,7 +101,7 @@ def match_rules(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Da
 def fit_url_model(
     examples: DataFrame, *, url: str = "url", rejected: str = "rejected", order: int = 4, min_context: int = 2
 ) -> UrlModel:
-    """Count both models on four fifths of the distinct URLs, and calibrate on the rest.
+    """Count both models on the distinct URLs of four fifths of the hosts, and calibrate on the other hosts.
 
     ``rejected`` is boolean; where it is null the row is ignored, and a URL that is ever rejected counts as
     rejected. Contexts of up to ``order`` characters are used where a class has seen them ``min_context`` times.
@@ -93,7 +109,7 @@ def fit_url_model(
     """
     given = examples.select(_spelling(url).alias("spelling"), exact_column(rejected).cast("boolean").alias("rejected"))
     urls = materialize(given.dropna().groupBy("spelling").agg(F.max("rejected").alias("rejected")), "urls")
-    is_held_out = F.pmod(F.xxhash64("spelling"), F.lit(5)) == 0
+    is_held_out = F.pmod(F.xxhash64(_host(F.col("spelling"))), F.lit(5)) == 0
 
     longest = urls.where(~is_held_out).select("rejected", _grams(order).alias("gram")).groupBy("gram")
     counted = longest.agg(F.count_if(~F.col("rejected")).alias("accepted"), F.count_if("rejected").alias("rejected"))
@@ -104,8 +120,10 @@ def fit_url_model(
 
     held_out = urls.where(is_held_out)
     scored = held_out.select(_key(F.col("spelling")).alias("key"), "rejected").join(_log_ratios(held_out, model), "key")
-    histogram = scored.groupBy(F.round("log_ratio", _CALIBRATION_DIGITS), "rejected").count()
-    return UrlModel(order, grams, model.contexts, *_logistic_curve(np.array(histogram.collect(), float).reshape(-1, 3)))
+    bins = scored.groupBy(F.round("log_ratio", _CALIBRATION_DIGITS), "rejected").count()
+    histogram = np.array(bins.collect(), float).reshape(-1, 3)
+    curve = _logistic_curve(histogram)
+    return UrlModel(order, grams, model.contexts, *curve, _reliability(histogram, *curve))
 
 
 def score_urls(pages: DataFrame, model: UrlModel, url: str = "url") -> DataFrame:
@@ -129,6 +147,27 @@ def judge_urls(
     return matched.withColumn("verdict", F.coalesce("rule_verdict", by_model))
 
 
+def extend_rules(pages: DataFrame, rules: Sequence[Rule], url: str = "url", threshold: float = 0.5) -> DataFrame:
+    """``judge_urls`` where there are no labels: the URLs that a rule blocks are the rejected examples, all others not.
+
+    The hosts are halved, and each half is judged by models of the other. So no URL is scored with counts that
+    include it or its host. How well each model is calibrated is logged.
+    """
+    in_first_half = F.pmod(F.xxhash64(_host(_spelling(url)), F.lit("half")), F.lit(2)) == 0
+
+    def judged(is_own: Column) -> DataFrame:
+        others = match_rules(pages.where(~is_own).select(exact_column(url).alias("url")), rules)
+        model = fit_url_model(others.withColumn("rejected", F.col("rule_verdict").eqNullSafe(BLOCK)))
+        log.info("reliability on held-out hosts: %s", model.reliability)
+        return judge_urls(pages.where(is_own), rules, model, url, threshold)
+
+    return judged(in_first_half).union(judged(~in_first_half))
+
+
+def _host(spelling: Column) -> Column:
+    return F.regexp_extract(spelling, "^[^/?#]*", 0)
+
+
 def _lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
@@ -205,3 +244,11 @@ def _logistic_curve(histogram: np.ndarray) -> tuple[float, float]:
         step = np.linalg.solve((design.T * counts * fitted * (1 - fitted)) @ design + penalty, gradient)
         curve -= step / max(1, np.abs(step).max() / 2)
     return float(curve[0]), float(curve[1])
+
+
+def _reliability(histogram: np.ndarray, slope: float, intercept: float) -> tuple[Reliability, ...]:
+    scores, labels, counts = histogram.T
+    predicted = 0.5 + 0.5 * np.tanh(0.5 * (slope * scores + intercept))
+    tenths = np.minimum(10 * predicted, 9).astype(int)
+    weights = [counts * (tenths == tenth) for tenth in np.unique(tenths)]
+    return tuple(Reliability(int(w.sum()), *np.average([predicted, labels], 1, w).tolist()) for w in weights)
