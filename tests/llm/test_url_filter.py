@@ -99,8 +99,8 @@ def test_without_examples_only_rules_block(spark):
 
 def test_rules_are_extended_to_unlisted_hosts_that_resemble_the_blocked_ones(spark):
     random = Random(1)
-    hosts = [(f"{''.join(words(random, 2))}.example.com", False) for _ in range(600)]
-    hosts += [(f"cheap-xxl-win-{number}.{'listed' if number % 10 else 'other'}.biz", True) for number in range(300)]
-    pages = frame(spark, EXAMPLES, [(f"http://{host}/{words(random, 1)[0]}", is_spam) for host, is_spam in hosts])
-    judged = extend_rules(pages, [Rule("block", "listed.biz")]).where("rule IS NULL")
-    assert bag(judged.select("rejected", "verdict")) == bag([(False, "allow")] * 600 + [(True, "block")] * 30)
+    spam = [f"cheap-xxl-win-{number}.example.com" for number in range(100, 160)]
+    hosts = spam * 3 + [f"{''.join(words(random, 2))}.example.com" for _ in range(600)]
+    pages = frame(spark, EXAMPLES, [(f"http://{host}/{words(random, 1)[0]}", host in spam) for host in hosts])
+    judged = extend_rules(pages, [Rule("block", host) for host in spam[1:]]).where("rule IS NULL")
+    assert bag(judged.select("rejected", "verdict")) == bag([(False, "allow")] * 600 + [(True, "block")] * 3)

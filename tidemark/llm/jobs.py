@@ -37,7 +37,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 QUALITY_THRESHOLD = 0.5
 TOXICITY_THRESHOLD = 0.7
 # Few segments keep the attention mask simple, and a limit on loss evens out what sequences weigh in a step.
-CHAT_LIMITS = Limits(tokens=2_048, segments=4, loss_tokens=1_280)
+CHAT_LIMITS = Limits(tokens=4_096, segments=4, loss_tokens=3_200)
 
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
