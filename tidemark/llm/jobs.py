@@ -22,7 +22,7 @@ from tidemark.llm.pivot_search import build_index, search
 from tidemark.llm.quality_classifier import fit_quality_model, score_quality
 from tidemark.llm.quality_rules import BASE_COUNTS, apply_rules, calibrate_rules
 from tidemark.llm.runtime import by_key, map_batches
-from tidemark.llm.sentence_pieces import decode_pieces, encode_pieces
+from tidemark.llm.sentence_pieces import encode_pieces
 from tidemark.llm.shingles import Similarity
 from tidemark.llm.token_files import read_token_files, write_token_files
 from tidemark.llm.tokenizer import tokenizer_path
@@ -101,8 +101,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with a SentencePiece model and decode it again, reporting digests of ids and text."""
-    model = tokenizer_path(PIECE_MODEL)
-    return _round_trip_digests(decode_pieces(encode_pieces(read_table(spark, data_dir, "documents"), model), model))
+    docs = read_table(spark, data_dir, "documents")
+    return _round_trip_digests(encode_pieces(docs, tokenizer_path(PIECE_MODEL), with_decoded=True))
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str, k: int = 20, b_percent: int = 25) -> DataFrame:

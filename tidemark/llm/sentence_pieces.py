@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tidemark.llm import arrays
-from tidemark.llm.runtime import batch_function, map_batches, text_of, worker_state
+from tidemark.llm.runtime import batch_function, map_batches, release_memory, text_of, worker_state
 from tidemark.llm.tokenizer import Memo
 from tidemark.operators.columns import exact_column
 from tidemark.workspace import MAX_BUCKETS, materialize_in_buckets
@@ -104,16 +104,19 @@ def encode_pieces(
     *,
     text: str = "text",
     keep: Sequence[str] = ("doc_id",),
+    with_decoded: bool = False,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The ``keep`` columns and ``token_ids``: the whole text as the library encodes it, without begin or end ids.
 
     Every row gives one row, repeated ones too, and an empty table none. A null text is empty and has no ids, and
-    broken UTF-8 reads as U+FFFD. Kept columns may have any name but ``token_ids``, which is replaced, and any
-    value. No text is cut, so a task needs about ten times the larger of ``block_bytes`` and its longest text.
+    broken UTF-8 reads as U+FFFD. Kept columns may have any name and value; one named like an added column is replaced.
+    No text is cut, so a task needs about ten times the larger of ``block_bytes`` and its longest text.
+    ``with_decoded`` adds what ``decode_pieces`` would, without a second Python process in each task.
     """
     spark, model = docs.sparkSession, SharedPieceModel(docs.sparkSession, model_file)
-    keep = [name for name in keep if name.lower() != "token_ids"]
+    added = {"token_ids": "array<int>"} | ({"decoded": "string"} if with_decoded else {})
+    keep = [name for name in keep if name.lower() not in added]
     if not keep:
         raise ValueError("keep at least one column, to tell the results apart")
     kept = F.struct(*[exact_column(name).alias(f"column_{place}") for place, name in enumerate(keep)])
@@ -127,6 +130,7 @@ def encode_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in batches:
             yield _block(_up_to(block_bytes, chain([first], batches)), model.get(), n_shards)
+            release_memory()
 
     blocks = map_batches(texts, cut, f"kept array<{kept_type}>, {_BLOCK}")
     blocks = materialize_in_buckets(blocks.withColumn("block", F.monotonically_increasing_id()), "block", n_buckets)
@@ -136,8 +140,13 @@ def encode_pieces(
     in_shard_order = F.sort_array(F.collect_list(F.struct("shard", "ids")))["ids"]
     answered = replies.repartition(n_buckets, "block").groupBy("block").agg(in_shard_order.alias("replies"))
     joined = blocks.drop("requests").join(answered.hint("merge"), "block", "left")
-    encoded = map_batches(joined, lambda rows: _lay_out(rows, model.get()), f"kept {kept_type}, token_ids array<int>")
-    return encoded.select("kept.*", "token_ids").toDF(*keep, "token_ids")
+
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _lay_out(batches, model.get()):
+            yield rows.append_column("decoded", model.get().decode(rows["token_ids"])) if with_decoded else rows
+
+    schema = ", ".join(map(" ".join, {"kept": kept_type, **added}.items()))
+    return map_batches(joined, lay_out, schema).select("kept.*", *added).toDF(*keep, *added)
 
 
 def decode_pieces(rows: DataFrame, model_file: str, token_ids: str = "token_ids") -> DataFrame:
