@@ -130,9 +130,9 @@ class _Shape:
 
     def place(self, leaves: DataFrame, order: Sequence[str]) -> DataFrame:
         """Add the number of each leaf's partition, ``part``, and its ``place`` there. No tree is sorted in one task."""
-        numbered = Sequences(leaves, "tree", order).with_position("place").rows
-        position, width = F.col("place") - 1, F.lit(self._spans[self._height])
-        return numbered.withColumns({"part": divide(position, width), "place": position % width})
+        position, width = F.col("place") - 1, self._spans[self._height]
+        numbered = Sequences(leaves, "tree", order, slice_rows=width).with_position("place").rows
+        return numbered.withColumns({"part": divide(position, F.lit(width)), "place": position % width})
 
     def exchange(self, placed: DataFrame) -> DataFrame:
         """Per partition: its tree's ``depth`` and ``root``, and the ``upper`` steps of its leaves' proofs."""
