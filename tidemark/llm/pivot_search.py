@@ -15,6 +15,7 @@ they fill their space evenly. The result is exact either way.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -31,7 +32,7 @@ from tidemark.workspace import Scratch, materialize
 BLOCK_VALUES = 2**19
 QUERIES_PER_BLOCK = 4_096
 
-_FIRST_BATCH = 64
+_FIRST_BATCH, _BATCH_GROWTH = 64, 8
 # Beyond this number of tiles, a task takes several in turn.
 _MAX_TASKS = 2**17
 # Distances are stored in single precision; this share of the largest distance covers their rounding.
@@ -158,7 +159,8 @@ def search(
 
     def cells_to_visit(batch: pa.Array, scores: pa.Array) -> pa.Array:
         rows = space.matrix(batch)
-        reaches = _reach(rows, scores.fill_null(-np.inf).to_numpy(), space.radius_squared, space.unit)
+        seeded = zip(rows, scores.fill_null(-np.inf).to_pylist(), strict=True)
+        reaches = [_reach(_norm(row, space.unit), score, space.radius_squared, space.unit) for row, score in seeded]
         return pa.array(map(cells.within_reach, space.distances(space.placed(rows)), reaches), pa.list_(pa.int64()))
 
     distinct = _usable(queries, query_id, vector).groupBy("vec_id").agg(F.min("vector").alias("vector"))
@@ -186,18 +188,20 @@ def best_in_bound_order(
     multiply: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.matmul,
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """The places and scores of the best ``k`` of the rows in ``order``, and how many had to be scored."""
-    ordered_bounds = bounds[order]
+    ordered_bounds, norm = bounds[order], _norm(query, unit)
     best, scores, done, end = order[:0], multiply(rows[:0], query), 0, len(order)
     while done < end:
-        batch = order[done : min(end, 3 * done + max(k, _FIRST_BATCH))]
-        batch_scores, done = multiply(rows[batch], query), done + len(batch)
-        competes = batch_scores >= (scores[-1] if len(scores) == k else -np.inf)
+        batch = order[done : min(end, _BATCH_GROWTH * done + max(k, _FIRST_BATCH))]
+        # Picking out a large share of the rows takes longer than multiplying them all where they lie.
+        is_large = _BATCH_GROWTH * len(batch) > len(rows)
+        batch_scores = multiply(rows, query)[batch] if is_large else multiply(rows[batch], query)
+        competes, done = batch_scores >= (scores[-1] if len(scores) == k else -np.inf), done + len(batch)
         best, scores = np.concatenate([best, batch[competes]]), np.concatenate([scores, batch_scores[competes]])
         kept = np.lexsort((ids[best], -scores))[:k]
         best, scores = best[kept], scores[kept]
         if len(scores) == k:
-            reach = np.float32(_reach(query, scores[-1], radius_squared, unit))
-            end = np.searchsorted(ordered_bounds, reach, side="right")
+            reach = np.float32(_reach(norm, float(scores[-1]), radius_squared, unit))
+            end = ordered_bounds.searchsorted(reach, side="right")
     return best, scores, done
 
 
@@ -245,8 +249,9 @@ def _search_tile(
     ids, rows, queries = indexed["vec_id"].to_numpy(), space.matrix(indexed["vector"]), space.matrix(asked["vector"])
     by_pivot = np.ascontiguousarray(arrays.flatten(indexed["distances"])[0].reshape(len(ids), -1).T)
     to_pivots, gaps, found = space.distances(space.placed(queries)), np.empty_like(by_pivot), []
-    multiply = _whole_products(np.abs(rows).max(axis=0)) if whole_numbers else np.matmul
-    for query_id, query, distances in zip(asked["vec_id"].to_numpy(), queries, to_pivots, strict=True):
+    are_small = np.abs(queries) @ np.abs(rows).max(axis=0) < 2**52
+    for query_id, query, distances, is_small in zip(asked[0].to_numpy(), queries, to_pivots, are_small, strict=True):
+        multiply = (_small_products if is_small else _large_products) if whole_numbers else np.matmul
         bounds = np.abs(np.subtract(by_pivot, distances[:, None], out=gaps), out=gaps).max(axis=0)
         order = np.argsort(bounds)
         order = order[ids[order] != query_id] if skip_own_id else order
@@ -257,27 +262,29 @@ def _search_tile(
     yield pa.record_batch([*map(np.concatenate, zip(*found, strict=True))], names=["query_id", "vec_id", "score"])
 
 
-def _whole_products(largest: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """Exact products with rows whose components are at most ``largest``: in doubles where those can't round."""
-    as_integers = np.frompyfunc(int, 1, 1)
+def _small_products(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    return (rows @ query).astype(np.int64)
 
-    def multiply(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-        if largest @ np.abs(query) < 2**52:
-            return (rows @ query).astype(np.int64)
-        return np.clip(as_integers(rows) @ as_integers(query), -_OVERFLOW, _OVERFLOW).astype(np.int64)
 
-    return multiply
+def _large_products(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Exact products of whole numbers that doubles would round."""
+    as_integers = np.frompyfunc(int, 1, 1)
+    return np.clip(as_integers(rows) @ as_integers(query), -_OVERFLOW, _OVERFLOW).astype(np.int64)
 
 
 def _in_units(queries: np.ndarray, unit: float) -> np.ndarray:
     return np.clip(queries / unit, -_FARTHEST, _FARTHEST)
 
 
-def _reach(queries: np.ndarray, scores: np.ndarray, radius_squared: float, unit: float) -> np.ndarray:
-    """How far from each query a row can be that has at least its score, which may have been cut off from below."""
-    norms, radius = np.linalg.norm(_in_units(queries, unit), axis=-1), np.sqrt(radius_squared)
-    products = np.where(scores > -_OVERFLOW, np.minimum(scores / unit / unit, norms * radius), -np.inf)
-    return np.sqrt(np.maximum(norms**2 + radius_squared - 2 * products, 0)) + _SLACK * (norms + 2 * radius)
+def _norm(query: np.ndarray, unit: float) -> float:
+    return math.hypot(*_in_units(query, unit).tolist())
+
+
+def _reach(norm: float, score: float, radius_squared: float, unit: float) -> float:
+    """How far from a query of that norm a row can be that has at least the score, unless that has overflowed."""
+    radius = math.sqrt(radius_squared)
+    product = min(score / unit / unit, norm * radius) if abs(score) < _OVERFLOW else -math.inf
+    return math.sqrt(max(norm**2 + radius_squared - 2 * product, 0)) + _SLACK * (norm + 2 * radius)
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
