@@ -11,12 +11,15 @@ def nested(name, depth, innermost):
     return f'{{"{name}":' * depth + innermost + "}" * depth
 
 
+LONG_NAME = '{"' + "n" * 5_000 + '": [1]}'
+_DEEP_PAIR = ", ".join([nested("x", 1_010, "{}")] * 2)
+DEEP_REPEATS = '{"again": ' + nested("lost", 1_050, "1") + ', "again": [' + _DEEP_PAIR + "]}"
 # Valid objects: names that differ only in half a surrogate pair, control characters, and repeats around deep parts.
 HOSTILE = [
     '{"half": {"\\ud800": 1, "?": 2, "\\uDC00": 3, "\\ud83d\\ude00": 4, "\\\\ud800": 5}}',
     '{"\\u0000": {"\\n": 1, " ": 2, "a b": 3}, "huge": 1e999, "tiny": -1e-999}',
-    '{"' + "n" * 5_000 + '": [1]}',
-    '{"again": ' + nested("lost", 1_050, "1") + ', "again": [' + ", ".join([nested("x", 1_010, "{}")] * 2) + "]}",
+    LONG_NAME,
+    DEEP_REPEATS,
 ]
 SET_ASIDE = {
     nested("a", 1_100, "1")[:-1]: "malformed_json",

@@ -159,6 +159,7 @@ def test_a_batch_is_stored_once_even_after_its_expired_folders_are_deleted(spark
     with pytest.raises(Exception, match="made-up failure"):
         table.append(spark.range(1).select(F.raise_error("made-up failure").alias("id")), "topic-0")
     table.append(spark.range(3), "topic-0")
+    assert not table.expired(0)
     table.compact()
     assert [Path(folder).name for folder in table.expired(0)] == ["batch-topic-0.0", "batch-topic-0.1"]
     for folder in table.expired(0):

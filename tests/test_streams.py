@@ -15,7 +15,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.plain_json import HOSTILE, SET_ASIDE, nested
+from tests.plain_json import DEEP_REPEATS, HOSTILE, LONG_NAME, SET_ASIDE, nested
 from tests.support import assert_matches_sql, at, bag, frame, records, run_ahead
 from tidemark.operators import inferred_table
 from tidemark.operators.inferred_table import infer_table
@@ -357,7 +357,8 @@ class TestEvolvingTable:
             below = table.select(F.to_json(".".join([f"d{depth}"] * 32)).alias("below")).dropna()
             assert bag(below) == bag([(nested(f"d{depth}", depth - 32, "7"),)])
         rescued = dict(table.select("rescued_payload", "rescue_reason").dropna(subset="rescue_reason").collect())
-        assert rescued == {nested("d1100", 1_100, "7"): "too_deep_for_a_variant", **SET_ASIDE}
+        layered = dict.fromkeys([nested("d1100", 1_100, "7"), DEEP_REPEATS], "too_deep_for_a_variant")
+        assert rescued == {**layered, LONG_NAME: "members_without_columns", **SET_ASIDE}
 
     def test_a_batch_with_more_members_than_columns_is_rescued_and_stored_once(self, spark, tmp_path, monkeypatch):
         monkeypatch.setattr(inferred_table, "MAX_FIELDS", 16)

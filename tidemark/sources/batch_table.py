@@ -180,14 +180,13 @@ class BatchTable:
     def expired(self, grace_seconds: float = Upkeep.grace_seconds) -> list[str]:
         """The folders that can be deleted now, also while the table is being read and written.
 
-        They were replaced at least ``grace_seconds`` ago, or are attempts of that age at a batch that another
-        attempt has stored. Only folders that a table wrote are listed, by whichever process.
+        They were replaced at least ``grace_seconds`` ago, or are failed attempts at a batch that has since been
+        stored and merged. Only folders that a table wrote are listed, by whichever process.
         """
         owned, state = filesystem.children_holding(self.spark, self.path, _OWNER), self._state()
-        stored, deadline = {*map(_label, state.committed)}, time.time() - grace_seconds
-        unfinished = [folder for folder, begun in owned.items() if folder not in state.committed and begun <= deadline]
-        abandoned = [name for name in unfinished if _label(name) in stored or _is_marked(_label(name), state.marks)]
-        return [f"{self.path}/{name}" for name in sorted([*state.expired(grace_seconds), *abandoned]) if name in owned]
+        failed = [name for name in owned if name not in state.committed and _is_marked(_label(name), state.marks)]
+        settled = [name for name in failed if _label(name) not in map(_label, state.live)]
+        return [f"{self.path}/{name}" for name in sorted([*state.expired(grace_seconds), *settled]) if name in owned]
 
     def _keep_up(self, state: _State, upkeep: Upkeep) -> None:
         for folder in _written_here & {f"{self.path}/{folder}" for folder in state.expired(upkeep.grace_seconds)}:
