@@ -39,7 +39,8 @@ _LEAVES_PER_STEP = 2**17
 def bpe_encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
     """Add ``token_ids`` for each whole text, as the tokenizers library gives them without added special tokens.
 
-    The string of an added token stands for that token. A null text is empty and has no ids.
+    The string of an added token stands for that token. A null text is empty and has no ids. Every row gives one
+    row, so an empty table gives none. A task needs some tens of times its longest text in memory.
     """
     codec = SharedCodec(docs.sparkSession, tokenizer_file)
     encode = batch_function(docs.sparkSession, lambda texts: codec.get().encode(texts), "array<int>")

@@ -47,6 +47,7 @@ class JaccardJoin:
     Words are runs of characters other than blank and tab to carriage return, with A-Z lower-cased. A text
     shorter than a shingle is one shingle. A null or wordless text has none and links to nothing. Rows
     without an id are left out, and of rows that share an id one stands for it: the text with the lowest hash.
+    An empty table gives no rows. A text is held whole, so a task needs some tens of times its longest one.
 
     ``counters``, a power of two, sizes the table that orders shingles by frequency. It never changes the
     result, but with more than a few thousand shingles per counter the false candidates grow.

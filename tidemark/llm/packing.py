@@ -57,7 +57,7 @@ def pack_examples(
     An example stays whole if it fits a sequence, and is otherwise cut into the longest pieces
     that do. Each segment tells its ``example_id``, its ``start`` in the example, its ``length``, its
     ``offset`` in the sequence and the ``example_tokens``. Sequences come unpadded. The result does not
-    depend on how the input is partitioned.
+    depend on how the input is partitioned, and an empty table gives no sequence.
 
     Without ``loss_mask`` every token bears loss and none is returned; where a mask is null or too short,
     its tokens bear none. Null tokens are removed, examples without tokens give no segment, and repeated

@@ -83,7 +83,8 @@ def fit_quality_model(
 
     ``pooling`` is the weight of the pooled covariance and ``shrinkage``, which must be positive, that of
     the identity on standardised features. Without examples of both classes nothing tells them apart, and
-    every text gets the smoothed share of good labels: 0.5 if there are none.
+    every text gets the smoothed share of good labels: 0.5 if there are none. A repeated document counts once per
+    row. A task needs about thirty times its longest text in memory.
     """
     as_lists = batch_function(docs.sparkSession, _feature_lists, "array<double>")
     examples = labelled(docs, labels, doc_id, label, as_lists(text_of(text)).alias("features"))

@@ -87,6 +87,7 @@ def fit_toxicity_model(
 
     Training runs in this process on a sample, drawn by hash, of at most ``max_documents`` documents and
     ``max_bytes`` of text, half of each per class. Scores are corrected for how the classes were sampled.
+    Near copies of a text in the sample are left out of training.
     Without examples of both classes, every text gets the smoothed share of toxic labels: 0.5 if there are none.
     """
     key = F.xxhash64(exact_column(doc_id), text_of(text), F.lit(seed))
