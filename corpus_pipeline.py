@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences: classify, apply the rules, drop near duplicates, pack.
 
-A stage takes the documents that the one before it kept. All but the last return those of them that stay.
+A stage takes the documents that the one before it kept. All but the last return those of them that stay, with
+their columns unchanged whatever these are called. Repeated rows are judged alike, so they stay or go together and
+are each packed. An empty table gives an empty one.
 """
 
 from __future__ import annotations
