@@ -7,7 +7,8 @@ bitmaps, so that only texts with a likely partner are fetched and compared exact
 
 Groups take two passes, so that a huge family of near copies costs no more than its size. First every text
 is compared with one central text of its largest bucket. Then all candidates that this has left in
-different groups are compared, which loses no link that matters.
+different groups are compared, which loses no link that matters. Sites that are still crowded then, as those
+of templated pages are, get longer combinations (see ``crowds``).
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import arrays, shingles
+from tidemark.llm.crowds import thin_crowds
 from tidemark.llm.runtime import batch_function, by_key, map_batches, runs_of, text_of
 from tidemark.llm.shingles import ShingleOrder, Similarity
 from tidemark.operators.columns import exact_column
@@ -30,14 +32,18 @@ from tidemark.operators.components import connected_components
 from tidemark.operators.joins import join_lookup, narrow_to_batch, without_batch
 from tidemark.workspace import Scratch, materialize
 
-COUNTERS = 2**21
+MIN_COUNTERS = 2**21
+MAX_COUNTERS = 2**25
+SHINGLES_PER_COUNTER = 128
 BLOCK_SHINGLES = 2**19
+PARTITION_SHINGLES = 2**24
 
 _COUNTER_STRIPES = 64
 _COUNTING_TASKS_PER_CORE = 4
 # What a set weighs in a block beyond its shingles, which bounds the number of small sets in it.
 _SET_OVERHEAD = 256
 _MEMBER = "site long, doc_id long, component long, probes boolean, size long, parity binary"
+_TEXT_KEY = ["doc_id", "text_hash"]
 _LINK = "a long, b long, intersection long, union long"
 
 
@@ -49,8 +55,8 @@ class JaccardJoin:
     without an id are left out, and of rows that share an id one stands for it: the text with the lowest hash.
     An empty table gives no rows. A text is held whole, so a task needs some tens of times its longest one.
 
-    ``counters``, a power of two, sizes the table that orders shingles by frequency. It never changes the
-    result, but with more than a few thousand shingles per counter the false candidates grow.
+    ``counters``, a power of two, sizes the table that orders shingles by frequency, and by default follows the
+    corpus (see ``counters_for``). It never changes the result, only the number of false candidates.
     """
 
     def __init__(
@@ -60,15 +66,18 @@ class JaccardJoin:
         *,
         doc_id: str = "doc_id",
         text: str = "text",
-        counters: int = COUNTERS,
+        counters: int | None = None,
     ):
-        if counters < _COUNTER_STRIPES or counters.bit_count() != 1:
+        if counters is not None and (counters < _COUNTER_STRIPES or counters.bit_count() != 1):
             raise ValueError(f"counters must be a power of two, at least {_COUNTER_STRIPES}")
         self._similarity = similarity
         self._docs = docs.select(exact_column(doc_id).cast("long"), text_of(text)).toDF("doc_id", "text").dropna()
         self._profiles = _profiles(self._docs, similarity)
         self._sets = self._profiles.where("doc_id = representative AND size > 0")
-        postings = _postings(self._docs, _shingle_order(self._docs, similarity, counters), similarity)
+        n_shingles = self._profiles.agg(F.sum("size")).first()[0] or 0
+        self._partitions = n_shingles // PARTITION_SHINGLES + 1
+        order = _shingle_order(self._docs, similarity, counters or counters_for(n_shingles))
+        postings = _postings(self._docs, order, similarity)
         self._postings = materialize(_with_possible_partner(postings).join(self._sets, "doc_id", "semi"), "postings")
 
     def membership(self) -> DataFrame:
@@ -77,8 +86,7 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every linked pair of representatives, ``a`` below ``b``, with its ``intersection`` and ``union``."""
-        members = _unsettled_members(self._postings.withColumn("component", F.col("doc_id")))
-        return self._compare(members, spanning_only=False).distinct()
+        return self._settle(self._postings.withColumn("component", F.col("doc_id")), spanning_only=False).distinct()
 
     def groups(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id that links lead to."""
@@ -86,7 +94,7 @@ class JaccardJoin:
         known = connected_components(first_links).withColumnRenamed("node", "doc_id")
         labelled = self._postings.join(known, "doc_id", "left").withColumn("component", F.coalesce("root", "doc_id"))
         with Scratch() as scratch:
-            other_links = self._compare(_unsettled_members(scratch.store(labelled, "labelled")), spanning_only=True)
+            other_links = self._settle(scratch.store(labelled, "labelled"), spanning_only=True)
 
         roots = connected_components(first_links.union(other_links))
         lowest = join_lookup(roots, roots.groupBy("root").agg(F.min("node").alias("lowest")), "root")
@@ -94,17 +102,38 @@ class JaccardJoin:
         grouped = join_lookup(self.membership(), by_representative, "representative", "left")
         return grouped.select("doc_id", "n_shingles", F.coalesce("lowest", "representative").alias("component_id"))
 
+    def _settle(self, postings: DataFrame, spanning_only: bool) -> DataFrame:
+        """The links between sets that share a signature and lie in different components."""
+        with Scratch() as scratch:
+            members = scratch.store(_unsettled_members(postings), "unsettled")
+            return self._compare(thin_crowds(members, self._sets_of, self._similarity, scratch), spanning_only)
+
+    def _texts_of(self, named: DataFrame) -> DataFrame:
+        """Each distinct text of the ids in ``named``, and of a few others, with its ``text_hash``."""
+        wanted = narrow_to_batch(self._docs, named, ["doc_id"]).withColumn("text_hash", F.xxhash64("text"))
+        return wanted.dropDuplicates(_TEXT_KEY)
+
+    def _sets_of(self, named: DataFrame) -> DataFrame:
+        """The ``doc_id`` and shingle ``set`` of the documents in ``named``, and of a few others."""
+        similarity, texts = self._similarity, self._texts_of(named).join(self._sets, _TEXT_KEY, "semi")
+
+        def signed_sets(batch: pa.Array) -> pa.Array:
+            return _set_lists(batch, similarity).view(pa.list_(pa.int64()))
+
+        set_of = batch_function(texts.sparkSession, signed_sets, "array<long>")
+        return texts.select("doc_id", set_of("text").alias("set"))
+
     def _compare(self, members: DataFrame, spanning_only: bool) -> DataFrame:
         """The links within each site from a member that ``probes`` to a member of another component."""
         similarity, sets = self._similarity, self._sets
         with Scratch() as scratch:
             described = scratch.store(members.join(sets.select("doc_id", "size", "parity"), "doc_id"), "members")
-            screened = map_batches(by_key(_tiles(described), "tile"), lambda rows: _screen(rows, similarity), _MEMBER)
+            in_tiles = by_key(_tiles(described), "tile", min_partitions=self._partitions)
+            screened = map_batches(in_tiles, lambda rows: _screen(rows, similarity), _MEMBER)
             likely = scratch.store(screened.dropDuplicates(["site", "doc_id"]), "likely")
 
-            wanted = narrow_to_batch(self._docs, likely, ["doc_id"]).withColumn("text_hash", F.xxhash64("text"))
-            tiles, key = _tiles(likely).join(sets.select("doc_id", "text_hash"), "doc_id"), ["doc_id", "text_hash"]
-            with_texts = by_key(tiles.join(wanted.dropDuplicates(key), key), "tile")
+            tiles = _tiles(likely).join(sets.select(*_TEXT_KEY), "doc_id")
+            with_texts = by_key(tiles.join(self._texts_of(likely), _TEXT_KEY), "tile", min_partitions=self._partitions)
             links = map_batches(with_texts, lambda rows: _verify(rows, similarity, spanning_only), _LINK)
             return materialize(links, "links")
 
@@ -118,6 +147,11 @@ def drop_near_duplicates(
     return without_batch(docs, materialize(duplicates, "duplicates").toDF(doc_id), [doc_id])
 
 
+def counters_for(n_shingles: int) -> int:
+    """The counters for a corpus. Two bytes of each are broadcast, so there are at most ``MAX_COUNTERS``."""
+    return min(max(1 << (n_shingles // SHINGLES_PER_COUNTER).bit_length(), MIN_COUNTERS), MAX_COUNTERS)
+
+
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def describe(texts: pa.Array) -> pa.Array:
         sets = shingles.shingle_sets(texts, similarity.words)
@@ -225,7 +259,8 @@ def _unsettled_members(postings: DataFrame) -> DataFrame:
         F.count("*").alias("components"),
     )
     placed = join_lookup(postings, buckets.where("components > 1"), "signature")
-    members = placed.where(_fits(F.col("smallest"), F.col("farthest"))).select("site", "doc_id", "component").distinct()
+    fitting = placed.where(_fits(F.col("smallest"), F.col("farthest")))
+    members = fitting.select("site", "doc_id", "component", "size").distinct()
     return members.withColumn("probes", F.col("component") != F.col("site"))
 
 
@@ -293,6 +328,9 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: Similarity, spanning_
 
 
 def _with_sets(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
-    sets = shingles.shingle_sets(batch["text"], similarity.words)
-    as_lists = arrays.to_lists(np.concatenate(sets), arrays.offsets_of([*map(len, sets)]))
-    return batch.drop_columns("text").append_column("set", as_lists)
+    return batch.drop_columns("text").append_column("set", _set_lists(batch["text"], similarity))
+
+
+def _set_lists(texts: pa.Array, similarity: Similarity) -> pa.ListArray:
+    sets = shingles.shingle_sets(texts, similarity.words)
+    return arrays.to_lists(np.concatenate(sets), arrays.offsets_of([*map(len, sets)]))

@@ -69,9 +69,15 @@ def worker_state(build: Callable[[Hashable], State], argument: Hashable) -> Stat
     return build(argument)
 
 
-def by_key(rows: DataFrame, key: str, *order: str) -> DataFrame:
-    """The rows with each key in one partition, sorted as ``runs_of`` needs them."""
-    return rows.repartition(key).sortWithinPartitions(key, *order)
+def by_key(rows: DataFrame, key: str, *order: str, min_partitions: int = 1) -> DataFrame:
+    """The rows with each key in one partition, sorted as ``runs_of`` needs them.
+
+    Spark merges small partitions of such a shuffle but never splits large ones, so give ``min_partitions`` from the
+    size of the data. It only counts where the session's setting is lower.
+    """
+    is_enough = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) >= min_partitions
+    dealt = rows.repartition(key) if is_enough else rows.repartition(min_partitions, key)
+    return dealt.sortWithinPartitions(key, *order)
 
 
 def runs_of(batches: Iterable[pa.RecordBatch], key: str, max_rows: int = sys.maxsize) -> Iterator[pa.RecordBatch]:

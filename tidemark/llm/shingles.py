@@ -42,6 +42,10 @@ class Similarity:
         """The fewest shingles that a set shares with any set that it links to."""
         return -(-size * self.percent // 100)
 
+    def least_overlap(self, size: int, smallest: int) -> int:
+        """The fewest shingles that a set shares with a partner that has at least ``smallest`` shingles."""
+        return -(-(size + max(smallest, self.smallest_partner(size))) * self.percent // (100 + self.percent))
+
     def largest_partner(self, size: int, missed: np.ndarray) -> np.ndarray:
         """The size of the largest set that can link to this one while lacking ``missed`` of its shingles."""
         return (size - missed) * (100 + self.percent) // self.percent - size
