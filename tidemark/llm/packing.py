@@ -23,6 +23,7 @@ from tidemark.operators.columns import exact_column
 from tidemark.workspace import materialize
 
 POOL_PIECES = 2_048
+PARTITION_TOKENS = 2**26
 
 _BYTES_PER_TOKEN = 3
 _SEQUENCES_PER_BATCH = 256
@@ -86,7 +87,8 @@ def pack_examples(
 
     optional = {"loss_mask array<boolean>": loss_mask, "token_bytes binary": with_bytes}
     schema = ", ".join(["sequence_id long", _SEGMENTS, "token_ids array<int>", *filter(optional.get, optional)])
-    return map_batches(by_key(pooled, "pool", *pieces.columns), pack_pools, schema)
+    partitions = expected_pieces * limits.tokens // PARTITION_TOKENS + 1
+    return map_batches(by_key(pooled, "pool", *pieces.columns, min_partitions=partitions), pack_pools, schema)
 
 
 def pack_documents(
