@@ -184,10 +184,12 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _round_trip_digests(decoded: DataFrame) -> DataFrame:
+    # Spelling the list at once, as "[1, 2]", avoids a string object per id, which a long text has no heap for.
+    listed = F.replace(F.col("token_ids").cast("string"), F.lit(" "), F.lit(""))
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.substring(listed, 2, F.octet_length(listed) - 2), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
