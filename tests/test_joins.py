@@ -8,9 +8,11 @@ from random import Random
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import at, bag, frame, physical_plan, records, largest_task_share
+from tests.support import at, bag, frame, largest_task_share, physical_plan, records, scanned_rows
 from tidemark.operators import components, joins
+from tidemark.sources import filesystem
 
 
 @pytest.mark.parametrize("listed", [1_000, 2])
@@ -74,6 +76,48 @@ def test_a_table_is_narrowed_to_a_batch_of_any_size(spark, monkeypatch):
     assert bag(joins.without_batch(table, spark.range(1_000), ["id"])) == bag(spark.range(1_000, 10_000))
 
 
+@pytest.fixture(scope="module")
+def spread_table(spark, tmp_path_factory):
+    """Each key has rows in two files, some have none, and the folder and columns have awkward names."""
+    folder = str(tmp_path_factory.mktemp("spread") / "a 100% (é)")
+    columns = ["nullif(id % 10000, 7) AS key", "string(id) AS `a.b`", "id AS group", "id AS hash", "id AS _metadata"]
+    spark.range(20_000, numPartitions=40).selectExpr(*columns, "id AS _column_0").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def test_a_filter_grows_with_its_batch(spark):
+    unrelated = spark.range(-200_000, 0)
+    assert joins.narrow_to_batch(unrelated, spark.range(300_000), ["id"]).count() < 200
+
+
+def test_a_batch_that_overfills_the_filter_gets_one_per_group_of_files(spark, spread_table, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 64)
+    batch = spark.range(0, 10_400, 4).selectExpr("nullif(id, 8) AS key")
+    related = bag(spread_table.where("key IS NULL OR (key % 4 = 0 AND key != 8)"))
+    narrowed = bag(joins.narrow_to_batch(spread_table, batch, ["key"]))
+    assert not related - narrowed and max(narrowed.values()) == 1
+    assert (narrowed - related).total() < 1_500
+    assert joins.narrow_to_batch(spread_table.repartition(2), batch, ["key"]).count() > 15_000
+
+    rest = joins.without_batch(spread_table, batch, ["key"])
+    assert rest.columns == spread_table.columns
+    assert bag(rest) == bag(spread_table.where("key IS NULL OR key % 4 != 0 OR key = 8"))
+
+
+def test_a_large_batch_may_share_no_key_with_the_files(spark, spread_table, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 64)
+    table, batch = spread_table.where("group < 500").select("hash", "key"), spark.range(-600, 0).toDF("key")
+    assert joins.narrow_to_batch(table, batch, ["key"]).isEmpty()
+    assert bag(joins.without_batch(table, batch, ["key"])) == bag(table)
+
+
+def test_groups_of_files_read_each_row_once(spark, spread_table):
+    group = F.pmod(F.xxhash64(filesystem.file_of_each_row(spread_table)), F.lit(3))
+    assert sum(scanned_rows(spread_table.where(group == number)) for number in range(3)) == 20_000
+    assert filesystem.file_of_each_row(spread_table.dropDuplicates(["key"])) is None
+    assert filesystem.file_of_each_row(spark.range(3)) is None
+
+
 def test_wide_intervals_that_are_not_broadcast_share_their_points_evenly(unbroadcast, low_limits):
     hourly = "timestamp_ntz'2024-01-01' + make_dt_interval(0, id) AS t"
     points = unbroadcast.range(4_000, numPartitions=32).selectExpr(hourly)

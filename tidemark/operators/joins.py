@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +17,8 @@ from pyspark.sql.types import StructType
 from tidemark.functions.numbers import divide
 from tidemark.functions.timestamps import MICROSECOND, epoch_micros
 from tidemark.operators.columns import exact_column, unused_name
-from tidemark.workspace import materialize
+from tidemark.sources import filesystem
+from tidemark.workspace import Scratch, materialize, new_folder
 
 Key = str | Sequence[str]
 
@@ -28,6 +32,14 @@ _SALTS = 1_024
 _STREAM_SALTS = 32
 _SAMPLED_PER_HOT_KEY = 100
 
+# Keys per word of a Bloom filter that lets about 0.05% of other keys pass, and of one that lets 3% pass.
+_ROOMY_FILTER, _FULL_FILTER = 2, 8
+_MIN_FILTER_WORDS = 2**12
+# Where the runs of six bits start in a key's hash, each of which picks one bit of its word.
+_FILTER_SHIFTS = range(32, 62, 6)
+_LOTS_PER_FILTER = 16
+_FILTERS_AT_ONCE = 2
+
 # Bucket widths for interval joins, from an hour to millennia, each _FAN_OUT times the one before.
 _FAN_OUT = 32
 _BUCKET_MICROS = [timedelta(hours=1) // MICROSECOND * _FAN_OUT**level for level in range(6)]
@@ -108,18 +120,17 @@ def join_lookup(
 def narrow_to_batch(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop rows of a large table that can't share a key with ``batch``, before a join shuffles them.
 
-    The batch's keys are broadcast as a Bloom filter of at most ``FILTER_WORDS`` 64-bit words, whatever
-    its size. Of the unrelated rows it lets about 0.2% pass for two million keys, and 30% for fifty million.
+    The batch is counted, and its keys are broadcast as a Bloom filter of that size, up to ``FILTER_WORDS`` 64-bit
+    words. If they would overfill it, as 17 million do, the table's files are read in groups, each with a filter of
+    just the keys that it holds, and the result is stored. So about 3% of the unrelated rows pass at most, and only
+    keys are shuffled. A table that is no scan of files can't be divided, and more of its rows then pass.
     """
-    return _filtered(table, batch, key, "left_semi")
+    return _with_filters(table, batch, key, lambda rows, keys: keys.filtered(rows, "left_semi"))
 
 
 def without_batch(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An anti-join that shuffles only the rows which ``narrow_to_batch`` keeps. Both sides are read twice."""
-    doubtful = narrow_to_batch(table, batch, key)
-    keys = batch.select(*[exact_column(column).alias(f"_batch_key_{place}") for place, column in enumerate(key)])
-    is_same = [doubtful[column] == keys[place] for place, column in enumerate(key)]
-    return _filtered(table, batch, key, "left_anti").union(doubtful.join(keys, is_same, "left_anti"))
+    """An anti-join that shuffles only the rows which ``narrow_to_batch`` keeps. Both sides are read repeatedly."""
+    return _with_filters(table, batch, key, lambda rows, keys: keys.taken_from(rows))
 
 
 def join_intervals(points: DataFrame, time: str, intervals: DataFrame, start: str, end: str) -> DataFrame:
@@ -152,14 +163,82 @@ def _as_one(key: Key) -> Column:
     return F.col(key) if isinstance(key, str) else F.xxhash64(*key)
 
 
-def _filtered(table: DataFrame, batch: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    hashed = F.xxhash64(*map(exact_column, key))
-    word = F.pmod(hashed, F.lit(FILTER_WORDS))
-    bits = _bit(F.shiftright(hashed, 40)).bitwiseOR(_bit(F.shiftright(hashed, 50)))
-    word_name, bits_name = unused_name("_filter_word", table), unused_name("_filter_bits", table)
-    words = batch.groupBy(word.alias(word_name)).agg(F.bit_or(bits).alias(bits_name))
-    is_covered = (word == F.col(word_name)) & (bits.bitwiseAND(F.col(bits_name)) == bits)
-    return table.join(F.broadcast(words), is_covered, how)
+class _KeyFilter:
+    """The keys of a batch of ``size`` rows. All bits of a key lie in one word, so the filter is probed by a join."""
+
+    def __init__(self, batch: DataFrame, key: Sequence[str], size: int):
+        self._batch, self._key = batch, key
+        self._n_words = min(max(size // _ROOMY_FILTER, _MIN_FILTER_WORDS), FILTER_WORDS)
+
+    def filtered(self, rows: DataFrame, how: str) -> DataFrame:
+        """The rows that may have one of the keys (``left_semi``), or those that surely don't (``left_anti``)."""
+        hashed = _hash_of(self._key)
+        word = F.pmod(hashed, F.lit(self._n_words))
+        bits = reduce(lambda some, bit: some.bitwiseOR(bit), [_bit(F.shiftright(hashed, at)) for at in _FILTER_SHIFTS])
+        word_name, bits_name = unused_name("_filter_word", rows), unused_name("_filter_bits", rows)
+        words = self._batch.groupBy(word.alias(word_name)).agg(F.bit_or(bits).alias(bits_name))
+        is_covered = (word == F.col(word_name)) & (bits.bitwiseAND(F.col(bits_name)) == bits)
+        return rows.join(F.broadcast(words), is_covered, how)
+
+    def taken_from(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that have none of the keys."""
+        doubtful = self.filtered(rows, "left_semi")
+        keys = _renumbered(self._batch.select(*map(exact_column, self._key)))
+        is_same = [doubtful[column] == keys[place] for place, column in enumerate(self._key)]
+        return self.filtered(rows, "left_anti").union(doubtful.join(keys, is_same, "left_anti"))
+
+
+def _with_filters(
+    table: DataFrame, batch: DataFrame, key: Sequence[str], apply: Callable[[DataFrame, _KeyFilter], DataFrame]
+) -> DataFrame:
+    """Apply the batch's filter to the table, or one filter to each group of its files."""
+    size, capacity = batch.count(), FILTER_WORDS * _FULL_FILTER
+    if size <= capacity or (file := filesystem.file_of_each_row(table)) is None:
+        return apply(table, _KeyFilter(batch, key, size))
+
+    # Files are dealt into lots, and lots are grouped by the number of keys that they turn out to hold.
+    spark, folder = table.sparkSession, new_folder(table.sparkSession, "filtered")
+    n_lots = _LOTS_PER_FILTER * size // capacity
+    lot, hashed = F.pmod(F.xxhash64(file), F.lit(n_lots)), _hash_of(key).alias("hash")
+    fields = F.struct(*[exact_column(column).alias(f"key_{place}") for place, column in enumerate(key)])
+    places = table.select(hashed, lot.alias("lot")).distinct()
+    held = batch.select(hashed, fields.alias("key")).distinct().join(places, "hash").drop("hash")
+    with Scratch() as scratch, ThreadPoolExecutor(_FILTERS_AT_ONCE) as pool:
+        by_lot = scratch.store(held.hint("rebalance", "lot"), "held-keys", partition_by=["lot"])
+
+        def store(group: _Lots) -> None:
+            keys = by_lot.where(F.col("lot").between(group.first, group.last)).select("key.*").toDF(*key)
+            rows = apply(table.where(lot.between(group.first, group.last)), _KeyFilter(keys, key, group.keys))
+            _renumbered(rows).write.parquet(f"{folder}/{group.first}")
+
+        list(pool.map(store, _grouped(dict(by_lot.groupBy("lot").count().collect()), n_lots, capacity)))
+    stored = spark.read.schema(_renumbered(table).schema).parquet(folder, recursiveFileLookup=True)
+    return stored.toDF(*table.columns)
+
+
+class _Lots(NamedTuple):
+    first: int
+    last: int
+    keys: int
+
+
+def _grouped(keys_by_lot: Mapping[int, int], n_lots: int, capacity: int) -> Iterator[_Lots]:
+    """Cover all lots by runs that hold at most ``capacity`` keys, or else those of a single lot."""
+    first, keys = 0, 0
+    for lot, more in sorted(keys_by_lot.items()):
+        if keys and keys + more > capacity:
+            yield _Lots(first, lot - 1, keys)
+            first, keys = lot, 0
+        keys += more
+    yield _Lots(first, n_lots - 1, keys)
+
+
+def _hash_of(key: Sequence[str]) -> Column:
+    return F.xxhash64(*map(exact_column, key))
+
+
+def _renumbered(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*[f"_column_{place}" for place in range(len(rows.columns))])
 
 
 def _bit(place: Column) -> Column:

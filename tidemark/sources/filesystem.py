@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -42,6 +42,18 @@ def size_of(spark: SparkSession, folder: str) -> int:
     return fs.getContentSummary(location).getLength()
 
 
+def file_of_each_row(rows: DataFrame) -> Column | None:
+    """The path that a row was read from, by which a filter skips whole files. None unless ``rows`` is a plain scan.
+
+    After a join or an aggregation, a row need not come from the same file each time.
+    """
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    is_scan = plan.nodeName() == "LogicalRelation" and rows.inputFiles()
+    return rows.metadataColumn("_metadata")["file_path"] if is_scan else None
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     fs, location = _resolve(spark, path)
