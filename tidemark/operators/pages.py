@@ -71,7 +71,8 @@ def next_positions(
         held = some.select("topic_id").join(cursors.where(F.col("shard").isin(*shards)), "topic_id", "left").collect()
         saved = {(row["topic_id"], row["shard"]): row["cursor_version"] for row in held}
         starts = _starts(changes, sorted({row["topic_id"] for row in held}), shards, saved)
-        pages = find_pages(changes, match_topics(changes, some), starts, page_rows)
+        # The topics of one search are few, and in one partition they are grouped without a shuffle.
+        pages = find_pages(changes, match_topics(changes, some.coalesce(1)), starts, page_rows)
         return local_table(spark, [(*key, *page) for key, page in pages.items()], _MOVE).coalesce(1)
 
     turns = -(-topics.count() * len(shards) // POSITIONS_PER_SEARCH)
@@ -119,13 +120,18 @@ def _spacing(glance: list[Row]) -> int:
     return -(-sum(usual) // len(usual)) if usual else 1
 
 
-def _lowest_in_windows(matches: DataFrame, windows: list[tuple], page_rows: int) -> list[Row]:
-    """Per window with matches: the highest of as many as there is room for, and their number."""
-    schema = "topic_id string, shard string, _after bigint, _until bigint, _room bigint"
-    bounds = F.broadcast(local_table(matches.sparkSession, windows, schema))
+def _lowest_in_windows(matches: DataFrame, windows: list[tuple], page_rows: int) -> list[tuple]:
+    """Per window with matches: its topic and shard, the highest of as many as there is room for, and their number.
+
+    A match travels as its version and the number of its window, so no name is shuffled, hashed or sorted.
+    """
+    schema = "_window int, topic_id string, shard string, _after bigint, _until bigint, _room bigint"
+    bounds = local_table(matches.sparkSession, [(number, *window) for number, window in enumerate(windows)], schema)
     scanned = matches.where(within(Span(*window[1:4]) for window in windows)).select(*CURSOR_KEY, "doc_version")
-    inside = scanned.join(bounds, list(CURSOR_KEY)).where("doc_version > _after AND doc_version <= _until").distinct()
-    placed = inside.withColumn("_place", F.row_number().over(Window.partitionBy(*CURSOR_KEY).orderBy("doc_version")))
+    inside = scanned.join(F.broadcast(bounds), list(CURSOR_KEY)).where("doc_version > _after AND doc_version <= _until")
+    place = F.row_number().over(Window.partitionBy("_window").orderBy("doc_version"))
+    placed = inside.select("_window", "_room", "doc_version").distinct().withColumn("_place", place)
     # The constant limit lets each task drop all but a page before the shuffle.
     lowest = placed.where((F.col("_place") <= page_rows) & (F.col("_place") <= F.col("_room")))
-    return lowest.groupBy(*CURSOR_KEY).agg(F.max("doc_version"), F.count("*")).collect()
+    found = lowest.groupBy("_window").agg(F.max("doc_version"), F.count("*")).collect()
+    return [(*windows[number][:2], last, taken) for number, last, taken in found]
