@@ -56,6 +56,15 @@ def test_follow_starts_from_existing_rows(spark, subscription, small_data, tmp_p
     assert bag(tracker_table(spark, tracker).read().drop("tie_break")) == bag(spark.read.parquet(existing))
 
 
+def test_follow_can_settle_into_one_folder(spark, subscription, small_data, fatal_keys, tmp_path):
+    existing, tracker = f"{small_data}/tracker_rows.parquet", tmp_path / "tracker"
+    topic = ["--query", FATAL, "--fields", "*", "--tracker", str(tracker), "--start-from", existing]
+    main(["follow", *subscription, *topic, "--settle-seconds", "0"])
+    assert len(list(tracker.iterdir())) == 1
+    keys = fatal_keys | bag(spark.read.parquet(existing).select("row_key"))
+    assert bag(tracker_table(spark, str(tracker)).read().select("row_key")) == keys
+
+
 def test_follow_into_a_database(spark, subscription, fatal_keys, tmp_path):
     url = database.embedded_database(spark, str(tmp_path))
     main(["follow", *subscription, "--query", FATAL, "--fields", "id", "--tracker", "t", "--database-url", url])

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import shutil
+import time
 from datetime import timedelta
+from itertools import count, islice
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
@@ -143,6 +146,32 @@ def test_folders_stay_flat_over_ten_restarts(spark, tmp_path, monkeypatch, new_p
     assert versions(table.read()) == {"hot": 9, "foreign": 0}
 
 
+def test_a_process_that_settles_leaves_one_folder_however_many_batches_it_had(spark, tmp_path, monkeypatch):
+    batches, left = count(), set()
+    for n_batches in (7, 1, 3, 0):
+        table = tracker_table(spark, str(tmp_path), Upkeep(max_folders=3))
+        for number in islice(batches, n_batches):
+            table.append(offers(spark, ("hot", number, "s"), (f"key {number}", 0, "s")), f"topic-{number}")
+        table.settle(grace_seconds=0)
+        start_new_process(monkeypatch)
+        earlier, left = left, set(tmp_path.iterdir())
+        assert earlier <= left and len(left - earlier) == min(n_batches, 1)
+    table.append(offers(spark, ("hot", 99, "s")), "topic-10")
+    assert versions(table.read()) == {"hot": 10} | {f"key {number}": 0 for number in range(11)}
+
+
+def test_settling_gives_open_readers_their_time(spark, tmp_path, monkeypatch):
+    table, seen = tracker_table(spark, str(tmp_path)), []
+    for number in range(2):
+        table.append(offers(spark, ("hot", number, "s")), f"topic-{number}")
+    opened = table.read()
+    clock = SimpleNamespace(time=time.time, sleep=lambda seconds: seen.append((round(seconds, -2), versions(opened))))
+    monkeypatch.setattr(batch_table, "time", clock)
+    table.settle()
+    assert seen == [(Upkeep.grace_seconds, {"hot": 1})]
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_an_append_lists_nothing_however_many_batches_there_are(spark, tmp_path, monkeypatch):
     table = BatchTable(spark, str(tmp_path), "id bigint")
     table.append(spark.range(1), "topic-0")

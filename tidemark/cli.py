@@ -51,6 +51,8 @@ def _follow(args: argparse.Namespace) -> None:
         preview=args.preview,
     )
     _run_until_signalled(tracking.follow_topic(spark, settings))
+    if args.settle_seconds is not None and not settings.database_url:
+        tracker_table(spark, settings.tracker).settle(args.settle_seconds)
 
 
 def _capture(args: argparse.Namespace) -> None:
@@ -128,6 +130,11 @@ def _parser() -> argparse.ArgumentParser:
         _add_tracking(options)
     follow.add_argument("--start-from", help="a Parquet table of existing rows for a tracker that is still empty")
     follow.add_argument("--preview", action="store_true", help=f"print up to {PREVIEW_ROWS} documents of each batch")
+    follow.add_argument(
+        "--settle-seconds",
+        type=float,
+        help="before exiting, merge this run's tracker folders into one, and delete the others after this long",
+    )
 
     watch = add(_monitor)
     _add_subscription(watch, monitor.POLL_SECONDS)

@@ -7,7 +7,8 @@ small manifest, and from then on is read in their place.
 
 The manifests also tell when each folder was retired, so any run knows which ones no reader can still have open.
 A process deletes those of them that it wrote itself, through whichever table object. It never deletes what
-another process wrote: ``expired`` lists that for whoever operates the storage.
+another process wrote: ``expired`` lists that for whoever operates the storage. A process that ends with ``settle``
+leaves just one folder behind.
 """
 
 from __future__ import annotations
@@ -172,6 +173,21 @@ class BatchTable:
         if self._state().live:
             self.rewrite(lambda rows: rows)
 
+    def settle(self, grace_seconds: float = Upkeep.grace_seconds) -> None:
+        """End a run of writes with upkeep: merge this process's folders into one, and delete its others.
+
+        No later process would delete them, so this waits until open readers have had ``grace_seconds`` to finish.
+        It rewrites no more than the run wrote.
+        """
+        state = self._state()
+        if len(own := self._own(state.live)) > 1:
+            self._replace(state, own, self._read(own), _MERGED)
+            state = self._state()
+        if spent := self._own(folder for folder in state.committed if _label(folder) in state.retired):
+            last_retired = max(state.retired[_label(folder)] for folder in spent)
+            time.sleep(max(0, last_retired + grace_seconds - time.time()))
+            self._remove_own(spent)
+
     def superseded(self) -> list[str]:
         """The committed folders that new readers no longer open, and that may be deleted."""
         state = self._state()
@@ -188,10 +204,16 @@ class BatchTable:
         settled = [name for name in failed if _label(name) not in map(_label, state.live)]
         return [f"{self.path}/{name}" for name in sorted([*state.expired(grace_seconds), *settled]) if name in owned]
 
-    def _keep_up(self, state: _State, upkeep: Upkeep) -> None:
-        for folder in _written_here & {f"{self.path}/{folder}" for folder in state.expired(upkeep.grace_seconds)}:
+    def _own(self, folders: Iterable[str]) -> list[str]:
+        return [folder for folder in folders if f"{self.path}/{folder}" in _written_here]
+
+    def _remove_own(self, folders: Iterable[str]) -> None:
+        for folder in _written_here & {f"{self.path}/{folder}" for folder in folders}:
             filesystem.remove_own_folder(self.spark, folder)
             _written_here.discard(folder)
+
+    def _keep_up(self, state: _State, upkeep: Upkeep) -> None:
+        self._remove_own(state.expired(upkeep.grace_seconds))
         if len(state.live) <= upkeep.max_folders:
             return
         sizes = {folder: filesystem.size_of(self.spark, f"{self.path}/{folder}") for folder in state.live}
