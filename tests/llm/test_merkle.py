@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS
 from tests.support import bag, frame, largest_task_share, physical_plan, records
 from tidemark.llm.jobs import manifest_audit
-from tidemark.llm.merkle import MerkleManifest, fold_proof
+from tidemark.llm.merkle import build_manifest, fold_proof, open_manifest
 
 SCHEMA = "doc_id bigint, source string, lang string, n_chars bigint, text string"
 
@@ -64,7 +64,7 @@ def test_trees_of_every_size_equal_those_built_level_by_level(spark, fanout, par
     sources = [f"s{size}" for size in [*range(1, 30), 81, 82, 126] for _ in range(size)]
     ids = Random(0).sample(range(-500, 5_000), len(sources))
     rows = [(doc_id, source, "en", 1, "x") for doc_id, source in zip(ids, sources, strict=True)]
-    proofs = MerkleManifest(frame(spark, SCHEMA, rows), fanout, partition_leaves=partition_leaves).proofs()
+    proofs = build_manifest(frame(spark, SCHEMA, rows), fanout, partition_leaves=partition_leaves).proofs()
     folded = proofs.withColumn("folded", fold_proof(F.col("leaf"), F.col("proof")))
     assert bag(folded) == bag((*row, row[3]) for row in plain_manifest(rows, fanout))
 
@@ -74,7 +74,7 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     rows = [(place // 2, sources[place % 7], None, None, text) for place, text in enumerate(ODD_TEXTS)]
     rows += [rows[0], rows[0], (0, None, "", 0, ""), (None, "a", "en", 1, "x"), (99, "a", "en", 1, "long " * 4_000_000)]
     docs = frame(spark, SCHEMA, rows).withColumns({name: F.lit(1) for name in ("leaf", "tree", "part", "key", "_salt")})
-    checked = MerkleManifest(docs, 3, partition_leaves=3).verify(docs)
+    checked = build_manifest(docs, 3, partition_leaves=3).verify(docs)
     assert bag(checked) == bag((*row, row[3], True) for row in plain_manifest(rows, 3))
 
 
@@ -89,12 +89,37 @@ def test_only_changed_and_missing_rows_fail(spark):
 
 def test_a_lone_row_is_its_own_root(spark):
     row = (7, "s", "en", 1, "x")
-    assert bag(MerkleManifest(frame(spark, SCHEMA, [row])).proofs()) == bag([(7, *[leaf(row)] * 3, [])])
+    assert bag(build_manifest(frame(spark, SCHEMA, [row])).proofs()) == bag([(7, *[leaf(row)] * 3, [])])
 
 
 def test_a_hot_source_is_shared_among_tasks_and_no_proof_is_shuffled(unbroadcast, low_limits):
     rows = [(number, "hot" if number % 10 else f"s{number % 7}", "en", 1, "x") for number in range(1_000)]
-    proofs = MerkleManifest(frame(unbroadcast, SCHEMA, rows), 3, partition_leaves=9).proofs()
+    proofs = build_manifest(frame(unbroadcast, SCHEMA, rows), 3, partition_leaves=9).proofs()
     assert bag(proofs) == bag(plain_manifest(rows, 3))
     assert largest_task_share(proofs) < 0.3
     assert not any("lower" in node for node in physical_plan(proofs).split("\n\n") if ") Exchange\n" in node)
+
+
+def test_a_saved_manifest_audits_a_copy_against_the_published_root(spark, tmp_path):
+    rows = [(number, f"s{number % 2}", "en", 1, "x") for number in range(14)] + [(None, None, None, None, None)] * 2
+    manifest = build_manifest(frame(spark, SCHEMA, rows), 3, partition_leaves=3)
+    manifest.save(str(tmp_path))
+    session, published = spark.newSession(), manifest.root()
+    opened, same = open_manifest(session, str(tmp_path)), frame(session, SCHEMA, rows)
+    assert bag(opened.verify(same, published)) == bag((*row, published, True) for row in plain_manifest(rows, 3))
+    assert opened.verify(same, digest(["another dataset"])).where("verified").isEmpty()
+    assert opened.unlisted(same).isEmpty()
+
+    new, changed = (50, "s0", "en", 1, "x"), (0, "s0", "en", 1, "y")
+    copy = frame(session, SCHEMA, [new, changed, *rows[2:], rows[5], rows[5], rows[-1]])
+    surplus = {new: 1, changed: 1, rows[5]: 2, rows[-1]: 1}
+    assert bag(opened.unlisted(copy)) == bag((row[0], leaf(row), times) for row, times in surplus.items())
+
+
+def test_an_empty_manifest_is_saved_and_a_missing_one_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="no complete manifest"):
+        open_manifest(spark, str(tmp_path))
+    build_manifest(frame(spark, SCHEMA, [])).save(str(tmp_path))
+    opened, row = open_manifest(spark, str(tmp_path)), (7, "s", "en", 1, "x")
+    assert opened.root() is None
+    assert bag(opened.unlisted(frame(spark, SCHEMA, [row]))) == bag([(7, leaf(row), 1)])

@@ -16,7 +16,7 @@ from tidemark.llm.chat import format_conversations, read_back
 from tidemark.llm.jaccard_join import JaccardJoin
 from tidemark.llm.labels import is_held_out
 from tidemark.llm.lexical_search import Bm25, rank_documents
-from tidemark.llm.merkle import MerkleManifest, hash_of, siblings_of
+from tidemark.llm.merkle import build_manifest, hash_of, siblings_of
 from tidemark.llm.packing import Limits, pack_documents, pack_examples
 from tidemark.llm.pivot_search import build_index, search
 from tidemark.llm.quality_classifier import fit_quality_model, score_quality
@@ -113,7 +113,7 @@ def benchmark_matches(spark: SparkSession, data_dir: str, k: int = 20, b_percent
 
 def manifest_audit(docs: DataFrame, copy: DataFrame, fanout: int = 3) -> DataFrame:
     """Build the manifest of ``docs``, and check a ``copy`` of them against it row by row."""
-    checked = MerkleManifest(docs, fanout).verify(copy)
+    checked = build_manifest(docs, fanout).verify(copy)
     return checked.withColumn("proof", hash_of(siblings_of(F.col("proof")))).withColumnRenamed("proof", "proof_sha256")
 
 

@@ -12,21 +12,25 @@ larger than many documents, are only spelt out after the last shuffle.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from itertools import count, takewhile
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import divide
 from tidemark.operators.columns import exact_column, with_computed
 from tidemark.operators.joins import join_lookup, join_small
 from tidemark.operators.sequences import Sequences
+from tidemark.sources import filesystem
 from tidemark.workspace import Scratch, materialize
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 PARTITION_LEAVES = 1_024
 
+_FORMAT_FILE = "manifest.json"
 _PROOF = "array<struct<before array<string>, after array<string>>>"
 
 
@@ -56,8 +60,29 @@ def fold_proof(leaf: Column, proof: Column) -> Column:
     return F.when(leaf.isNotNull(), F.aggregate(proof, leaf, parent))
 
 
-class MerkleManifest:
-    """The manifest of ``docs``, whose working tables are stored when it is created.
+@dataclass(frozen=True)
+class _Format:
+    """What a reader of a manifest must know to hash rows and find their proofs."""
+
+    fanout: int
+    partition_leaves: int
+    doc_id: str
+    fields: Sequence[str]
+
+    def leaves(self, docs: DataFrame, *others: Column) -> DataFrame:
+        return docs.select(exact_column(self.doc_id).alias("doc_id"), leaf_of(self.fields).alias("leaf"), *others)
+
+
+def build_manifest(
+    docs: DataFrame,
+    fanout: int = 2,
+    *,
+    doc_id: str = "doc_id",
+    source: str = "source",
+    fields: Sequence[str] = FIELDS,
+    partition_leaves: int = PARTITION_LEAVES,
+) -> MerkleManifest:
+    """The manifest of ``docs``, stored in working tables.
 
     A source's leaves ascend by id, and sources by their bytes, null first in both. While a level has several
     nodes, every ``fanout`` of them, and at the end what is left, are hashed into one. So a lone leaf is its own
@@ -65,32 +90,47 @@ class MerkleManifest:
     field differs from an empty one, texts of any length are hashed whole, and columns that are not among the
     ``fields`` don't count. An empty table has no root and gives no rows. ``partition_leaves`` never changes a hash.
     """
+    if fanout < 2:
+        raise ValueError("the fanout must be at least 2")
+    form, shape = _Format(fanout, partition_leaves, doc_id, list(fields)), _Shape(fanout, partition_leaves)
+    with Scratch() as scratch:
+        leaves = scratch.store(form.leaves(docs, _sort_key(exact_column(source)).alias("tree")), "leaves")
+        placed = materialize(shape.place(leaves, ["doc_id", "leaf"]), "leaves")
+        partitions = scratch.store(shape.exchange(placed), "partitions")
+
+        firsts = partitions.where("part = 0").select(F.lit(""), "tree", "root").toDF("tree", "source", "leaf")
+        subroots = scratch.store(shape.place(firsts, ["source"]), "subroots")
+        sources = shape.proofs(subroots, shape.exchange(subroots))
+        tops = sources.select("source", "root", "proof").toDF("tree", "root", "top")
+        joined = join_small(partitions.withColumnRenamed("root", "subroot"), tops, "tree")
+        to_the_root = joined.withColumn("upper", F.concat("upper", "top")).drop("top")
+        return MerkleManifest(placed, materialize(to_the_root, "partitions"), form)
+
+
+def open_manifest(spark: SparkSession, path: str) -> MerkleManifest:
+    """The manifest that any application saved at ``path``. The documents themselves are not needed."""
+    if not filesystem.exists(spark, f"{path}/{_FORMAT_FILE}"):
+        raise ValueError(f"{path} holds no complete manifest")
+    form = _Format(**json.loads(filesystem.read_text(spark, f"{path}/{_FORMAT_FILE}")))
+    return MerkleManifest(spark.read.parquet(f"{path}/leaves"), spark.read.parquet(f"{path}/partitions"), form)
+
 
-    def __init__(
-        self,
-        docs: DataFrame,
-        fanout: int = 2,
-        *,
-        doc_id: str = "doc_id",
-        source: str = "source",
-        fields: Sequence[str] = FIELDS,
-        partition_leaves: int = PARTITION_LEAVES,
-    ):
-        if fanout < 2:
-            raise ValueError("the fanout must be at least 2")
-        self._doc_id, self._fields, self._shape = doc_id, fields, _Shape(fanout, partition_leaves)
-        with Scratch() as scratch:
-            leaves = scratch.store(self._leaves(docs, _sort_key(exact_column(source)).alias("tree")), "leaves")
-            self._placed = materialize(self._shape.place(leaves, ["doc_id", "leaf"]), "leaves")
-            partitions = scratch.store(self._shape.exchange(self._placed), "partitions")
-
-            firsts = partitions.where("part = 0").select(F.lit(""), "tree", "root").toDF("tree", "source", "leaf")
-            subroots = scratch.store(self._shape.place(firsts, ["source"]), "subroots")
-            sources = self._shape.proofs(subroots, self._shape.exchange(subroots))
-            tops = sources.select("source", "root", "proof").toDF("tree", "root", "top")
-            joined = join_small(partitions.withColumnRenamed("root", "subroot"), tops, "tree")
-            to_the_root = joined.withColumn("upper", F.concat("upper", "top")).drop("top")
-            self._partitions = materialize(to_the_root, "partitions")
+class MerkleManifest:
+    """A hash per row and an upper proof per partition, as ``build_manifest`` and ``open_manifest`` give them."""
+
+    def __init__(self, placed: DataFrame, partitions: DataFrame, form: _Format):
+        self._placed, self._partitions, self._format = placed, partitions, form
+        self._shape = _Shape(form.fanout, form.partition_leaves)
+
+    def root(self) -> str | None:
+        """The one hash to publish for the dataset; None if it is empty."""
+        return next((row["root"] for row in self._partitions.select("root").take(1)), None)
+
+    def save(self, path: str) -> None:
+        """Write the manifest into a new folder. The file that describes it comes last, and marks it as complete."""
+        self._placed.write.parquet(f"{path}/leaves")
+        self._partitions.write.parquet(f"{path}/partitions")
+        filesystem.write_text(self._placed.sparkSession, f"{path}/{_FORMAT_FILE}", json.dumps(asdict(self._format)))
 
     def proofs(self) -> DataFrame:
         """Per row: ``doc_id``, ``leaf``, its source's ``subroot``, the ``root`` and the ``proof``.
@@ -99,25 +139,36 @@ class MerkleManifest:
         """
         return self._shape.proofs(self._placed, self._partitions).select("doc_id", "leaf", "subroot", "root", "proof")
 
-    def verify(self, presented: DataFrame) -> DataFrame:
+    def verify(self, presented: DataFrame, trusted_root: str | None = None) -> DataFrame:
         """``proofs`` with the ``folded_root`` of the presented row of each id, and whether it is ``verified``.
 
         Of presented rows that share an id, an unchanged one is taken if there is any, else the lowest by hash. A
-        row that is not presented has no folded root and fails. Rows under ids that the manifest lacks are ignored.
+        row that is not presented has no folded root and fails. Added rows are left to ``unlisted``. Whoever can change
+        the data may be able to change its manifest too, so give the ``trusted_root`` that was published.
         """
         key = _sort_key(F.col("doc_id")).alias("key")
-        offered = materialize(self._leaves(presented).select(key, "leaf").distinct(), "presented")
+        offered = materialize(self._format.leaves(presented).select(key, "leaf").distinct(), "presented")
         lowest = offered.groupBy("key").agg(F.min("leaf").alias("lowest"))
         matched = join_lookup(self._placed.select("*", key), lowest, "key", "left")
         matched = join_lookup(matched, offered.withColumn("same", F.col("leaf")), ["key", "leaf"], "left")
         leaves = matched.select(*self._placed.columns, F.coalesce("same", "lowest").alias("presented"))
         proven = self._shape.proofs(leaves, self._partitions)
         folded = proven.withColumn("folded_root", fold_proof(F.col("presented"), F.col("proof")))
-        verified = F.col("folded_root").eqNullSafe(F.col("root")).alias("verified")
+        expected = F.col("root") if trusted_root is None else F.lit(trusted_root)
+        verified = F.col("folded_root").eqNullSafe(expected).alias("verified")
         return folded.select("doc_id", "leaf", "subroot", "root", "proof", "folded_root", verified)
 
-    def _leaves(self, docs: DataFrame, *others: Column) -> DataFrame:
-        return docs.select(exact_column(self._doc_id).alias("doc_id"), leaf_of(self._fields).alias("leaf"), *others)
+    def unlisted(self, presented: DataFrame) -> DataFrame:
+        """The ``doc_id`` and ``leaf`` of presented rows that are new, changed or repeated, and their ``surplus``.
+
+        That is how many more times the row is presented than listed. A copy is exact if every row of ``verify`` is
+        verified and none is unlisted.
+        """
+        listed = self._placed.select("leaf", F.lit(-1).alias("surplus"))
+        offered = self._format.leaves(presented).withColumn("surplus", F.lit(1))
+        by_leaf = offered.unionByName(listed, allowMissingColumns=True).groupBy("leaf")
+        balance = by_leaf.agg(F.min("doc_id").alias("doc_id"), F.sum("surplus").alias("surplus"))
+        return balance.where("surplus > 0").select("doc_id", "leaf", "surplus")
 
 
 class _Shape:
