@@ -71,6 +71,20 @@ def test_rankings_equal_brute_force_in_one_block_or_several(spark, block_term_by
     assert bag(found) == bag(brute_force(docs, items, 7, b=25))
 
 
+def test_a_bar_from_some_files_keeps_rankings_and_ties_and_spares_most_rows(spark, tmp_path, monkeypatch):
+    session, random, sent, ranked = spark.newSession(), Random(2), [], lexical_search._ranked
+    session.conf.set("spark.sql.files.openCostInBytes", str(2**30))
+    monkeypatch.setattr(lexical_search, "_ranked", lambda best: sent.append(best.cache().count()) or ranked(best))
+    copied = prose(random, 40)
+    docs = [(doc_id, prose(random, 40) if doc_id % 3 else copied) for doc_id in range(1_500)] + [(1_500, "lonely")]
+    docs += [docs[0], (None, copied)]
+    items = list(enumerate([copied, "lonely", *[prose(random, 8) for _ in range(20)]]))
+    frame(session, DOCS, docs).repartition(lexical_search.BAR_FILES).write.parquet(str(tmp_path / "docs"))
+    found = rank_documents(session.read.parquet(str(tmp_path / "docs")), frame(session, ITEMS, items), 3)
+    assert bag(found) == bag(brute_force(docs, items, 3))
+    assert len(sent) == 2 and sum(sent) < 0.7 * 3 * len(items) * lexical_search.BAR_FILES
+
+
 def test_blocks_keep_to_their_size_unless_one_item_exceeds_it():
     items = [(number, Counter({b"x" * size: 1})) for number, size in enumerate([8, 8, 8, 98, 8])]
     assert [list(block) for block in lexical_search._blocks(items, 25)] == [[0, 1], [2], [3], [4]]

@@ -5,6 +5,9 @@ only matches a whole term. The automaton is broadcast and the corpus is scanned
 frequencies, and once to count each document's terms, map them to the items that ask for them, and keep the
 best documents. No text and no posting is shuffled, only a count per term and ``k`` rows per item from each task.
 
+With many tasks even those add up. So the square root of the number of files is ranked first, and each item's
+``k``-th document there sets a bar. No document below it can be among the best, and tasks don't send those.
+
 The score is BM25 in whole numbers, so it does not depend on the order in which its parts are added.
 """
 
@@ -33,6 +36,8 @@ from tidemark.workspace import new_folder
 
 # An automaton takes up to about forty times the bytes of its terms.
 BLOCK_TERM_BYTES = 2**21
+# With fewer files than this, setting a bar costs more than it saves.
+BAR_FILES = 128
 
 _GUARD = b" "
 # Turns A-Z into a-z, and every other ASCII character that is no letter or digit into the guard.
@@ -83,6 +88,18 @@ class Statistics(NamedTuple):
     frequencies: np.ndarray
 
 
+class Bar(NamedTuple):
+    """Per item: the score that a document must reach, and the highest id with which reaching it is enough."""
+
+    scores: np.ndarray
+    doc_ids: np.ndarray
+
+    @classmethod
+    def lowest(cls, n_items: int) -> Bar:
+        """The bar that any match passes."""
+        return cls(np.ones(n_items, np.int64), np.full(n_items, np.iinfo(np.int64).max))
+
+
 class ItemAutomaton:
     """The terms of a block of items. Items are numbered as given, and terms in the order of their first use."""
 
@@ -176,7 +193,7 @@ def rank_documents(
     corpus = docs.select(exact_column(doc_id).cast("long"), text_of(text)).toDF("doc_id", "text")
     asked = items.select(exact_column(item_id), text_of(item_text)).toDF("item_id", "text").distinct()
     id_type = asked.schema["item_id"].dataType.simpleString()
-    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), "doc_id"))
+    some_files = _some_files(corpus)
 
     filesystem.make_folder(spark, folder)
     in_order = asked.repartition("item_id").sortWithinPartitions("item_id").toLocalIterator()
@@ -184,7 +201,10 @@ def rank_documents(
         automaton = spark.sparkContext.broadcast(ItemAutomaton(list(block.values())))
         statistics = _corpus_statistics(corpus, automaton)
         if statistics.frequencies.any():
-            best = _best_per_task(corpus, automaton, statistics, scoring, k).withColumn("rank", rank)
+            bar = Bar.lowest(len(block))
+            if some_files is not None:
+                bar = _bar_of(_best_per_task(some_files, automaton, statistics, scoring, k, bar), len(block), k)
+            best = _ranked(_best_per_task(corpus, automaton, statistics, scoring, k, bar))
             numbered = pa.table({"item": np.arange(len(block)), "item_id": list(block)})
             ids = F.broadcast(spark.createDataFrame(numbered, f"item long, item_id {id_type}"))
             best.where(F.col("rank") <= k).join(ids, "item").drop("item").write.parquet(folder, "append")
@@ -193,23 +213,45 @@ def rank_documents(
 
 
 class _Leaders:
-    """The ``k`` best documents so far for each item."""
+    """The ``k`` best documents so far for each item, of those that pass the bar."""
 
-    def __init__(self, n_items: int, k: int):
-        self._k, self._to_reach = k, np.ones(n_items, np.int64)
+    def __init__(self, bar: Bar, k: int):
+        self._k, self._bar = k, Bar(*map(np.copy, bar))
         self.rows = np.empty((3, 0), np.int64)
 
     def offer(self, doc_ids: np.ndarray, scores: np.ndarray) -> None:
-        places, items = np.nonzero(scores >= self._to_reach)
+        places, items = np.nonzero(scores >= self._bar.scores)
+        passes = (scores[places, items] > self._bar.scores[items]) | (doc_ids[places] <= self._bar.doc_ids[items])
+        places, items = places[passes], items[passes]
         if not len(items):
             return
         rows = np.hstack([self.rows, [items, doc_ids[places], scores[places, items]]])
         rows = rows[:, np.lexsort((rows[1], -rows[2], rows[0]))]
         ranks = 1 + np.arange(rows.shape[1]) - np.searchsorted(rows[0], rows[0])
-        self._to_reach[rows[0, ranks == self._k]] = rows[2, ranks == self._k]
+        filled, last_ids, last_scores = rows[:, ranks == self._k]
+        self._bar.scores[filled], self._bar.doc_ids[filled] = last_scores, last_ids
         self.rows = rows[:, ranks <= self._k]
 
 
+def _some_files(corpus: DataFrame) -> DataFrame | None:
+    """The documents that set the bar. As many rows are then shuffled from them as pass it in all the others."""
+    file, n_files = filesystem.file_of_each_row(corpus), len(corpus.inputFiles())
+    if file is None or n_files < BAR_FILES:
+        return None
+    return corpus.where(F.xxhash64(file) % math.isqrt(n_files) == 0)
+
+
+def _bar_of(best: DataFrame, n_items: int, k: int) -> Bar:
+    lasts, bar = _ranked(best).where(F.col("rank") == k).toArrow(), Bar.lowest(n_items)
+    filled = lasts["item"].to_numpy()
+    bar.scores[filled], bar.doc_ids[filled] = lasts["score"].to_numpy(), lasts["doc_id"].to_numpy()
+    return bar
+
+
+def _ranked(best: DataFrame) -> DataFrame:
+    return best.withColumn("rank", F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")))
+
+
 def _item_terms(rows: Iterable[Row]) -> Iterator[tuple[object, Counter[bytes]]]:
     for item_id, texts in groupby(rows, itemgetter("item_id")):
         if terms := Counter(term for row in texts for term in row["text"].encode().translate(_FOLDING).split()):
@@ -248,14 +290,14 @@ def _corpus_statistics(corpus: DataFrame, automaton: Broadcast[ItemAutomaton]) -
 
 
 def _best_per_task(
-    corpus: DataFrame, automaton: Broadcast[ItemAutomaton], statistics: Statistics, scoring: Bm25, k: int
+    corpus: DataFrame, automaton: Broadcast[ItemAutomaton], statistics: Statistics, scoring: Bm25, k: int, bar: Bar
 ) -> DataFrame:
     """The second scan."""
     documents, terms, frequencies = statistics
     weights = scoring.weights(frequencies, documents)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaders = _Leaders(automaton.value.n_items, k)
+        leaders = _Leaders(bar, k)
         for batch in batches:
             hits, doc_ids = automaton.value.scan(batch["text"]), batch["doc_id"].to_numpy()
             dampers = scoring.dampers(hits.lengths, documents, terms)[hits.texts]
