@@ -11,10 +11,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+import corpus_pipeline
 from tests.llm.corpus import BYTE_BPE, WORD_BPE, junk, library_ids, prose
 from tests.llm.test_jaccard_join import plain_set
 from tests.llm.test_sentence_pieces import library as piece_library
 from tidemark.llm import jobs
+from tidemark.sources.tables import read_table
 
 REPEATS = 1_000
 PASSAGE = " " + prose(Random(0), 4_000)[:20_000].strip()
@@ -88,3 +90,22 @@ def test_the_rules_count_every_word(spark, data_dir):
 @pytest.mark.parametrize("job", [jobs.quality_scores, jobs.toxicity_scores])
 def test_the_classifiers_give_a_probability(spark, data_dir, job):
     assert 0 <= long_row(job(spark, data_dir))["score"] <= 1
+
+
+def test_a_conversation_reads_back_whole(spark, data_dir):
+    role = "if(doc_id = 0, 'assistant', 'user') AS role"
+    docs = read_table(spark, data_dir, "documents").where("doc_id < 2")
+    (row,) = jobs.chat_digests(docs.selectExpr("0L AS conv_id", "1 - doc_id AS turn", role, "text")).collect()
+    assert row["turns_sha256"] == sha256(f"user\n{PASSAGE * 2}\nassistant\n{LONG_TEXT}\n".encode()).hexdigest()
+    assert (row["loss_chars"], row["loss_sha256"]) == (len(LONG_TEXT), sha256(LONG_TEXT.encode()).hexdigest())
+
+
+def test_the_pipeline_rejects_the_text_for_its_repeats_and_packs_the_prose(spark, data_dir):
+    packed = {row["doc_id"] for row in corpus_pipeline.run(spark, data_dir).select("doc_id").collect()}
+    assert packed == set(range(3, 120, 2))
+
+
+def test_removing_near_duplicates_keeps_the_text_unchanged(spark, data_dir):
+    kept = corpus_pipeline.remove_near_duplicates(spark, read_table(spark, data_dir, "documents"), data_dir)
+    digests = kept.where("doc_id < 2").selectExpr("doc_id", "sha2(text, 256)")
+    assert dict(digests.collect()) == {0: sha256(LONG_TEXT.encode()).hexdigest()}

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import chain, pairwise
@@ -20,11 +20,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.functions.numbers import divide
 from tidemark.llm import arrays
 from tidemark.llm.bpe import Codec, SharedCodec
-from tidemark.llm.runtime import batch_function, text_of, unused_name
+from tidemark.llm.runtime import map_batches, text_of
 from tidemark.operators.columns import exact_column
 from tidemark.operators.joins import join_small
 
@@ -32,8 +33,8 @@ PART_TURNS = 1_024
 
 _SEGMENTS_PER_TURN, _TEXT_SEGMENT = 5, 3
 _STANDARD_MARKERS = {"system": ("<<SYS>>", "<</SYS>>"), "user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")}
-_FORMATTED = "struct<text string, token_ids array<int>, loss_mask array<boolean>>"
-_READ = "struct<turns array<struct<role string, text string>>, loss_text string>"
+_FORMATTED = "text string, token_ids array<int>, loss_mask array<boolean>"
+_READ = "turns array<struct<role string, text string>>, loss_text string"
 _TURN = pa.struct({"role": pa.string(), "text": pa.string()})
 
 
@@ -119,20 +120,29 @@ def format_conversations(
     parts = pieces.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
     codec = SharedCodec(turns.sparkSession, tokenizer_file)
-    assemble = batch_function(turns.sparkSession, lambda lists: _assemble(lists, codec.get(), template), _FORMATTED)
-    formatted = parts.withColumn("formatted", assemble("turns"))
-    return formatted.select("conv_id", F.struct("stretch", "piece").alias("part"), "formatted.*")
+    named = parts.select("conv_id", F.struct("stretch", "piece").alias("part"), "turns")
+    return _in_place_of(named, ["turns"], lambda lists: _assemble(lists, codec.get(), template), _FORMATTED)
 
 
 def read_back(formatted: DataFrame, tokenizer_file: str, template: Template = Template()) -> DataFrame:
-    """Add the ``turns`` that each row's ids spell, and the unescaped ``loss_text`` under its mask."""
-    codec, name = SharedCodec(formatted.sparkSession, tokenizer_file), unused_name(formatted, "read")
-    read = batch_function(formatted.sparkSession, lambda ids, masks: _read(ids, masks, codec.get(), template), _READ)
-    both = formatted.withColumn(name, read("token_ids", "loss_mask"))
-    return both.withColumns({part: F.col(name)[part] for part in ("turns", "loss_text")}).drop(name)
+    """Replace each row's ids and mask by the ``turns`` that they spell, and the unescaped ``loss_text``."""
+    codec, rows = SharedCodec(formatted.sparkSession, tokenizer_file), formatted.drop("turns", "loss_text")
+    return _in_place_of(rows, ["token_ids", "loss_mask"], lambda *lists: _read(*lists, codec.get(), template), _READ)
 
 
-def _assemble(conversations: pa.Array, codec: Codec, template: Template) -> pa.Array:
+def _in_place_of(rows: DataFrame, inputs: list[str], kernel: Callable[..., pa.RecordBatch], outputs: str) -> DataFrame:
+    """Swap columns for what ``kernel`` makes of them. A column function would hold both in the heap several times."""
+
+    def swap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others, made = batch.drop_columns(inputs), kernel(*batch.select(inputs).columns)
+            yield pa.record_batch(others.columns + made.columns, names=others.column_names + made.column_names)
+
+    schema = StructType([*rows.drop(*inputs).schema.toNullable(), *StructType.fromDDL(outputs)])
+    return map_batches(rows, swap, schema.toDDL())
+
+
+def _assemble(conversations: pa.Array, codec: Codec, template: Template) -> pa.RecordBatch:
     turns, first_reserved = conversations.flatten(), len(codec.vocabulary.token_bytes)
     roles, texts = turns.field("role").to_pylist(), turns.field("text").to_pylist()
     strings = pa.array(chain.from_iterable(map(template.segments, roles, texts)), pa.string())
@@ -153,10 +163,10 @@ def _assemble(conversations: pa.Array, codec: Codec, template: Template) -> pa.A
         "token_ids": arrays.regroup(ids, bounds),
         "loss_mask": arrays.to_lists(np.cumsum(edges[:-1], dtype=np.int8) > 0, starts[bounds]),
     }
-    return pa.record_batch(columns).to_struct_array()
+    return pa.record_batch(columns)
 
 
-def _read(token_ids: pa.Array, loss_masks: pa.Array, codec: Codec, template: Template) -> pa.Array:
+def _read(token_ids: pa.Array, loss_masks: pa.Array, codec: Codec, template: Template) -> pa.RecordBatch:
     """Decode what follows each marker, once whole and once as far as the mask covers it."""
     (ids, offsets), mask = arrays.flatten(token_ids), arrays.flatten(loss_masks)[0]
     first_reserved = len(codec.vocabulary.token_bytes)
@@ -176,4 +186,4 @@ def _read(token_ids: pa.Array, loss_masks: pa.Array, codec: Codec, template: Tem
         turns.append([turn_at(at) for at in range(first, last) if markers[at] in before_text])
         loss_texts.append("".join(map(template.unescaped, masked[first:last])))
     columns = {"turns": pa.array(turns, pa.list_(_TURN)), "loss_text": pa.array(loss_texts, pa.string())}
-    return pa.record_batch(columns).to_struct_array()
+    return pa.record_batch(columns)

@@ -140,13 +140,14 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     """
     tokenizer = tokenizer_path(BYTE_TOKENIZER)
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    parts = read_back(format_conversations(turns, tokenizer), tokenizer).select(
+    formatted = format_conversations(turns, tokenizer).withColumn("formatted_chars", F.length("text")).drop("text")
+    parts = read_back(formatted, tokenizer).select(
         "conv_id",
         "part",
         F.size("turns").alias("n_turns"),
         F.array_join(lines, "").alias("transcript"),
         "loss_text",
-        F.length("text").alias("formatted_chars"),
+        "formatted_chars",
     )
     return map_batches(by_key(parts, "conv_id", "part"), _digest_conversations, _DIGEST)
 
