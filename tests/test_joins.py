@@ -66,6 +66,12 @@ def test_a_broadcast_side_keeps_its_values(spark):
     assert joins.broadcast_if_small(rows).exceptAll(rows).isEmpty()
 
 
+@pytest.mark.parametrize("n_rows", [0, 2])
+def test_a_side_of_empty_nested_lists_is_measured_and_broadcast(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("id", "cast(array() AS array<struct<names array<string>>>) AS steps")
+    assert bag(joins.broadcast_if_small(rows)) == bag((number, []) for number in range(n_rows))
+
+
 def test_a_table_is_narrowed_to_a_batch_of_any_size(spark, monkeypatch):
     table, batch = spark.range(10_000), spark.range(9_990, 10_010)
     assert bag(joins.narrow_to_batch(table, batch, ["id"])) == bag((number,) for number in range(9_990, 10_000))

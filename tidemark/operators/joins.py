@@ -256,6 +256,7 @@ def _measured_broadcast(rows: DataFrame) -> DataFrame | None:
     schema = rows.schema.toNullable()
     relaxed = rows.select(*[exact_column(column.name).cast(column.dataType) for column in schema])
     head = relaxed.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+    # Arrow's nbytes reads offsets that an empty nested list need not have, and can then crash the process.
+    if head.num_rows > MAX_BROADCAST_ROWS or head.get_total_buffer_size() > MAX_BROADCAST_BYTES:
         return None
     return F.broadcast(rows.sparkSession.createDataFrame(head, schema))
