@@ -163,7 +163,7 @@ def _up_to(most_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     """Take batches until they reach that size."""
     for batch in batches:
         yield batch
-        most_bytes -= batch.nbytes + _ROW_BYTES * len(batch)
+        most_bytes -= batch.get_total_buffer_size() + _ROW_BYTES * len(batch)
         if most_bytes <= 0:
             return
 
