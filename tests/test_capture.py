@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tests.support import bag, frame
+from tests.support import bag, frame, physical_plan
 from tidemark.batch.capture import CaptureSettings, ChangeCapture, capture_changes, delivery_history
 from tidemark.sources.batch_table import Upkeep
 from tidemark.sources.collection import Source
@@ -78,6 +79,23 @@ def test_the_trackers_storage_follows_its_keys_and_not_the_runs(spark, settings)
     assert ChangeCapture(spark, settings).log.read().count() == 8
 
 
+def test_the_history_shuffles_the_documents_once(unbroadcast):
+    flagged = [
+        (("a", 2, "x", "first", 1), True, False),
+        (("b", 2, "x", "same run", 1), True, True),
+        (("a", 3, "x", "update", 2), False, True),
+        (("a", 3, "x", "update", 2), False, True),
+        (("a", 3, "y", "same version", 2), True, True),
+        (("a", 4, None, "no id", 3), False, False),
+    ]
+    schema = "shard string, doc_version bigint, id string, message string, run_no bigint"
+    log = frame(unbroadcast, schema, [row for row, *_ in flagged])
+    tracker = frame(unbroadcast, "doc_version bigint, tie_break string", [(2, "b"), (3, "a"), (4, None)])
+    history = delivery_history(log, tracker)
+    assert bag(history) == bag([(*row[:-1], *flags) for row, *flags in flagged])
+    assert len(re.findall(r"Exchange\nInput .*message#", physical_plan(history))) == 1
+
+
 def test_a_run_refuses_to_start_without_its_settings(spark, settings):
     with pytest.raises(ValueError, match="missing settings: tracker"):
         replace(settings, tracker="")

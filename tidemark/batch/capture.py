@@ -103,9 +103,18 @@ def capture_changes(spark: SparkSession, settings: CaptureSettings, run_day: dat
 
 
 def delivery_history(log: DataFrame, tracker: DataFrame) -> DataFrame:
-    """The log, with whether each delivery ``is_new``, as the first of its document, and is still ``in_tracker``."""
-    firsts = log.groupBy("id").agg(F.min("run_no").alias("_first_run"))
+    """The log, with whether each delivery ``is_new``, as the first of its document, and is still ``in_tracker``.
+
+    Both are worked out on keys alone and joined on the same columns, so the documents are shuffled only once.
+    Of the tracker, only ``doc_version`` and ``tie_break`` are needed.
+    """
+    keys, delivery = log.select(*CHANGE_KEY, "id", "run_no"), F.struct("id", "run_no")
+    runs = keys.groupBy("id").agg(F.min("run_no").alias("_first_run"), F.max("run_no").alias("_last_run"))
+    updated = join_lookup(keys, runs.where(F.col("_first_run") < F.col("_last_run")), "id")
+    later = updated.where(F.col("run_no") > F.col("_first_run"))
+    updates = later.groupBy(*CHANGE_KEY).agg(F.collect_set(delivery).alias("_updates"))
     held = tracker.select(F.col("tie_break").alias("shard"), "doc_version", F.lit(True).alias("_held"))
-    joined = join_lookup(log, firsts, "id", "left").join(held, list(CHANGE_KEY), "left")
-    is_new, in_tracker = F.col("run_no").eqNullSafe(F.col("_first_run")), F.col("_held").isNotNull()
+    joined = log.join(updates, list(CHANGE_KEY), "left").join(held, list(CHANGE_KEY), "left")
+    is_new = F.col("id").isNotNull() & ~F.array_contains("_updates", delivery).eqNullSafe(True)
+    in_tracker = F.col("_held").isNotNull()
     return joined.select(*log.drop("run_no").columns, is_new.alias("is_new"), in_tracker.alias("in_tracker"))
