@@ -24,7 +24,7 @@ from tidemark.plans.catalog import expected_sql, jobs_in
 from tidemark.sources import collection
 from tidemark.sources.batch_table import BatchTable, Upkeep
 from tidemark.sources.collection import Source, topic_subscribe
-from tidemark.sources.stores import REPLAY_SCHEMA, tracker_table
+from tidemark.sources.stores import REPLAY_SCHEMA, TRACKER_SCHEMA, tracker_table
 from tidemark.sources.tables import read_table, stream_table
 from tidemark.streaming import activity, delivery, stages, tracking
 from tidemark.streaming.evolution import EvolvingTable
@@ -307,6 +307,58 @@ def test_a_long_run_keeps_its_tracker_small_and_reports_each_batch_once(spark, t
     assert len(list((tmp_path / "tracker").iterdir())) <= 6
 
 
+class TestGrowthReport:
+    @pytest.fixture
+    def tracker(self, spark, tmp_path):
+        tracker = tracker_table(spark, str(tmp_path / "tracker"))
+        rows = [("old", "k", "{}", 5, None), ("unversioned", "k", "{}", None, None), ("idle", "k", "{}", 1, None)]
+        tracker.load(frame(spark, TRACKER_SCHEMA, rows))
+        return tracker
+
+    @pytest.fixture
+    def follow(self, spark, tmp_path, tracker):
+        """Runs a batch per list of keys and versions, and returns the counts that each was reported with."""
+
+        def run(*batches, after_each=lambda: None):
+            schema = f"{FEED_SCHEMA}, indexed_at timestamp_ntz"
+            source = Source(str(tmp_path / "feed"), options={"maxFilesPerTrigger": "1"}, schema=schema)
+            for day, changes in enumerate(batches, 1):
+                rows = [("d", version, "s", None, "m", key, at(f"2024-01-{day:02d}")) for key, version in changes]
+                frame(spark, schema, rows).coalesce(1).write.parquet(source.path, mode="append")
+            report = BatchTable(spark, str(tmp_path / "report"), tracking.GROWTH_SCHEMA)
+            append, subscription = report.append, Subscription("topic", str(tmp_path / "checkpoints"))
+            report.append = lambda rows, batch: (append(rows, batch), after_each())
+            feed = topic_subscribe(spark, source)
+            run_to_end(tracking.track_and_report(feed, Topic("t"), tracker, report, subscription))
+            return [tuple(row[1:]) for row in report.read().orderBy("indexed_day").collect()]
+
+        return run
+
+    def test_a_batch_reads_the_tracker_once_and_without_payloads(self, follow, tracker, monkeypatch):
+        read, columns = tracker.read, []
+
+        def noted_read(**options):
+            rows = read(**options)
+            columns.append(rows.columns)
+            return rows
+
+        monkeypatch.setattr(tracker, "read", noted_read)
+        assert follow([("a", 2)], [("b", 3)], [("old", 6)]) == [(4, 1, 0), (5, 1, 0), (5, 0, 1)]
+        assert len(columns) == 3 + 1
+        assert sum("payload" not in names for names in columns) == 3
+
+    def test_null_keys_repeats_and_batches_without_changes(self, follow):
+        first = [(None, 2), (None, 2), ("null", 3), ("", 4), ("old", 4)]
+        batches = first, [("too early", 1), ("no version", None)], [("unversioned", 2), (None, 9), ("a", 7)], first
+        assert follow(*batches) == [(5, 2, 0), (6, 1, 2), (6, 0, 0)]
+
+    def test_the_count_follows_a_tracker_that_is_rewritten_between_batches(self, follow, tracker):
+        def drop_idle():
+            tracker.rewrite(lambda rows: rows.where("row_key != 'idle'"))
+
+        assert follow([("a", 2)], [("b", 3)], after_each=drop_idle) == [(4, 1, 0), (4, 1, 0)]
+
+
 class TestEvolvingTable:
     @pytest.fixture
     def land(self, spark, tmp_path):

Read the tracker once per batch in stream_tracker_upkeep

Symptom: Every batch scanned the whole tracker twice, once to compare the batch's keys, payloads included, and once to shuffle and count all keys.
Evidence: On 96,566 changes in 30 batches the query read 3,437,585 rows in 189 file scans and 516 stages, and shuffled 50.4 MB.
Fix: Stored folders never change, so track_and_report counts them once and adds the new keys that each batch's read finds; it counts in full again after a restart, upkeep or a rewrite. That read now leaves the payloads out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1565 -> 1239 s, shuffle 4.97 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 17.42 -> 8.51 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6275 -> 3761 s, shuffle 28.84 -> 18.93 GB, spill 0.00 -> 0.00 GB, read 103.98 -> 50.29 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1562 -> 1102 s, shuffle 4.94 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 17.30 -> 8.50 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -113,7 +113,11 @@ class BatchTable:
 
         ``narrow`` may drop whole keys, or columns that the merge can do without, before the stored rows are merged.
         """
-        return self._read([folder for folder in self._state().live if _label(folder) != f"{_BATCH}{before}"], narrow)
+        return self._read(self.folders(before), narrow)
+
+    def folders(self, before: str | None = None) -> list[str]:
+        """The folders that such a ``read`` opens. They never change, so the same folders hold the same rows."""
+        return [folder for folder in self._state().live if _label(folder) != f"{_BATCH}{before}"]
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Merge ``rows`` among themselves and store them like ``append``."""
