@@ -8,6 +8,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag, frame, physical_plan
 from tidemark.batch.capture import CaptureSettings, ChangeCapture, capture_changes, delivery_history
@@ -52,6 +53,41 @@ def test_each_run_delivers_what_lies_past_its_shards_positions(spark, settings):
     assert payloads == {"t1": '{"id":"x"}', "null": '{"id":"y"}'}
 
 
+def test_a_run_fetches_each_new_document_once(spark, settings):
+    fetched = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def matches(_):
+        fetched.add(1)
+        return True
+
+    overwrite(spark, settings, ("a", 2, "x", "t1"), ("a", 3, "y", "t2"))
+    assert capture_changes(spark, replace(settings, query=matches("id"), shards=["a"])).count() == 2
+    assert fetched.value == 2
+
+
+@pytest.mark.parametrize("documents", [[], [("a", 1, "x", "t"), ("a", None, "y", "t"), ("b", 0, None, None)]])
+def test_a_first_run_with_nothing_to_deliver_stores_nothing(spark, settings, documents):
+    overwrite(spark, settings, *documents)
+    delivered = capture_changes(spark, settings)
+    assert delivered.isEmpty()
+    assert delivered.columns == ["shard", "doc_version", "id", "time_stamp", "run_day", "run_no"]
+    assert not [path for path in Path(settings.checkpoint_root).rglob("*") if path.is_file()]
+    assert not Path(settings.tracker).exists()
+
+
+def test_an_idle_run_uses_no_run_number_and_starts_no_upkeep(spark, settings):
+    odd = [(None, None), ("x", ""), ("x", "")]
+    for version in (2, 3, 4):
+        overwrite(spark, settings, *[("a", version, *document) for document in odd])
+        capture_changes(spark, settings)
+        written = set(Path(settings.checkpoint_root).rglob("*"))
+        assert capture_changes(spark, settings).isEmpty()
+        assert set(Path(settings.checkpoint_root).rglob("*")) == written
+    logged = ChangeCapture(spark, settings).log.read().select("run_no", "id", "time_stamp")
+    assert bag(logged) == bag((run_no, *document) for run_no in (1, 2, 3) for document in odd)
+
+
 @pytest.mark.parametrize("failing", ["log", "tracker", "positions"])
 def test_a_failed_run_moves_no_position_and_the_next_one_finishes_it(spark, settings, failing):
     def fail(*_):

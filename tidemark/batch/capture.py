@@ -19,7 +19,7 @@ from tidemark.operators.latest import CHANGE_KEY
 from tidemark.operators.topics import Topic, topic_fields, topic_filter, topic_folder
 from tidemark.operators.tracker import tracker_row
 from tidemark.session import require_settings
-from tidemark.sources.batch_table import BatchTable, Upkeep, no_rows
+from tidemark.sources.batch_table import BatchTable, Upkeep
 from tidemark.sources.collection import Source, scan_collection
 from tidemark.sources.stores import cursor_table, open_tracker
 
@@ -66,7 +66,7 @@ class ChangeCapture:
         self._fields = Topic(settings.topic_id, settings.query, settings.doc_fields).payload_fields(documents)
         self._matches = topic_fields(topic_filter(documents, settings.query), ["id", *self._fields, "time_stamp"])
         logged = f"{self._matches.schema.toDDL()}, run_day date, run_no bigint"
-        self.log = BatchTable(spark, f"{folder}/log", logged, upkeep=settings.upkeep)
+        self.log = BatchTable(spark, f"{folder}/log", logged, upkeep=settings.upkeep, skip_empty=True)
         self.positions = cursor_table(spark, f"{folder}/positions", settings.upkeep)
         self.tracker = open_tracker(spark, settings.tracker, settings.database_url, settings.upkeep)
 
@@ -83,11 +83,11 @@ class ChangeCapture:
 
         run_no, settings = max(finished, logged) + 1, self._settings
         fresh = changes_since(self._matches, self.positions.read(), settings.topic_id, settings.shards)
-        if fresh.isEmpty():
-            return no_rows(fresh.sparkSession, self.log.schema)
         stamp = {"run_day": F.lit((run_day or datetime.now(UTC).date()).isoformat()), "run_no": F.lit(run_no)}
-        delivered = self.log.append(fresh.withColumns(stamp), f"{_RUN}-{run_no}")
-        self._finish(delivered, run_no)
+        batch = f"{_RUN}-{run_no}"
+        delivered = self.log.append(fresh.withColumns(stamp), batch)
+        if self.log.holds(batch):
+            self._finish(delivered, run_no)
         return delivered
 
     def _finish(self, delivered: DataFrame, run_no: int) -> None:
